@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
+from crosswalk.functions.logic import as_flag
 from crosswalk.operators.mutations import highest_id, latest_per_key, union_all, update_from
-from crosswalk.operators.ordered import OrderedGroups, row_number
+from crosswalk.operators.ordered import OrderedGroups, RunningSum
 from crosswalk.records.audit import audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
 from crosswalk.records.queue import DONE, to_queue_rows
 from crosswalk.settings import Settings
-from crosswalk.sources.schemas import LINEAGE, SCHEMAS, with_lineage
+from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
 from crosswalk.sources.tables import Tables
 
 
@@ -39,12 +40,11 @@ def with_new_code_ids(pending: DataFrame, tables: Tables, families: Sequence[Fam
 
     Whether an entry inserts or updates depends on its code id alone, not on its action type.
     """
-    inserts = pending.filter(F.col("code_id").isNull())
-    groups = OrderedGroups(inserts, ["family"], ["queue_id"])
-    numbered = groups.scan(inserts, cheap_to_reread=True, new_code_id=row_number())
+    inserts = F.col("code_id").isNull()
+    in_queue_order = OrderedGroups(pending, ["family"], ["queue_id"])
+    numbered = in_queue_order.scan(pending, new_code_id=RunningSum(as_flag(inserts)))
     taken = per_family({family: highest_id(tables.read(family.code_table), "code_id") for family in families})
-    updates = pending.filter(F.col("code_id").isNotNull())
-    return union_all([numbered.withColumn("new_code_id", taken + F.col("new_code_id")), updates])
+    return numbered.withColumn("new_code_id", F.when(inserts, taken + F.col("new_code_id")))
 
 
 def hl7_updates(batch: DataFrame) -> DataFrame:
@@ -111,4 +111,4 @@ def done_rows(batch: DataFrame) -> DataFrame:
         "modified_at": F.col("applied_at"),
         "code_id": F.coalesce("code_id", "new_code_id"),
     }
-    return to_queue_rows(batch, changes)
+    return to_queue_rows(batch, changes, INSERTED_CODE)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.apply.batch import audit_rows, next_codes, next_providers, stamp, with_new_code_ids
-from crosswalk.families import LAB, MAPPING_KEY, PM, Family
+from crosswalk.families import Family, LAB, MAPPING_COLUMNS, PM
 from crosswalk.operators.mutations import id_if_not_new
 from crosswalk.records.audit import AUDIT_LOG, audit_user_id
 from crosswalk.records.interfaces import in_family
@@ -26,7 +26,7 @@ def pending_actions(spark: SparkSession, source: str, settings: Settings = DEFAU
     tables = open_tables(spark, source)
     return pending_entries(tables.read(QUEUE)).select(
         "queue_id",
-        *MAPPING_KEY,
+        *MAPPING_COLUMNS,
         "code_id",
         "code",
         "internal_code",

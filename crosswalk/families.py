@@ -15,7 +15,11 @@ FACILITY_FLAG = "F"
 
 # Interface ids overlap between the families, so the family is part of every key.
 INTERFACE_KEY = ["family", "interface_id"]
-MAPPING_KEY = ["family", "interface_id", "provider_id"]
+
+# A mapping is one provider on one interface. Results show these columns from coarse to fine. Joins and groups
+# list them in reverse: Spark sorts fastest when the first key already tells most rows apart.
+MAPPING_COLUMNS = ["family", "interface_id", "provider_id"]
+MAPPING_KEY = ["provider_id", "interface_id", "family"]
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from crosswalk.settings import DateRange
 
-EPOCH = datetime(1970, 1, 1)
+LAST_INSTANT = datetime.max.time()
 
 
 def time_literal(moment: datetime | date) -> Column:
     """A clock-face time; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def date_literal(day: date | None) -> Column:
-    """A date, typed as one even when it is null."""
-    return F.lit(day and day.isoformat()).cast("date")
+def date_literal(day: date) -> Column:
+    """A calendar day."""
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def duration(span: timedelta) -> Column:
     """An interval of whole seconds that can be added to a time or compared with a difference of times."""
-    return F.make_dt_interval(days=F.lit(span.days), secs=F.lit(span.seconds))
+    return F.expr(f"INTERVAL '{span // timedelta(seconds=1)}' SECOND")
 
 
 def day_of(time: str) -> Column:
@@ -47,8 +47,10 @@ def hour_of(time: str) -> Column:
 
 
 def falls_in(time: str, days: DateRange) -> Column:
-    """Whether a time lies on one of the days. Spark pushes this to the scan as a range of times."""
-    return day_of(time).between(date_literal(days.start), date_literal(days.end))
+    """Whether a time lies on one of the days, as a range of times that a scan can filter by."""
+    if None in days:
+        return F.lit(False)
+    return F.col(time).between(time_literal(days.start), time_literal(datetime.combine(days.end, LAST_INSTANT)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -58,7 +60,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that a time falls in, when the clock is divided into slots of equal length."""
-    return F.floor(seconds_between(time_literal(EPOCH), time) / int(length.total_seconds()))
+    return F.call_function("div", time - time_literal(datetime.min), duration(length))
 
 
 def utc_to_local(time: Column | str, zone: str) -> Column:

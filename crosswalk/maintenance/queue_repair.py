@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.apply.batch import audit_rows, done_rows, stamp
-from crosswalk.families import MAPPING_KEY
+from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY
 from crosswalk.functions.clock import utc_to_local
 from crosswalk.functions.logic import as_flag, first_match
 from crosswalk.operators.joins import join_skewed
+from crosswalk.operators.mutations import union_all
 from crosswalk.plans.actions import needed_actions
 from crosswalk.plans.scope import Scope
 from crosswalk.records.audit import AUDIT_LOG, entry_family, logged_value
@@ -29,7 +30,7 @@ def half_applied(tables: Tables, settings: Settings) -> DataFrame:
 
     ``new_code_id`` is that row. ``was_audited`` is 1 if the change was logged since the entry was queued.
     """
-    in_place = provider_codes(tables).select(*MAPPING_KEY, "code", F.col("code_id").alias("new_code_id"))
+    in_place = provider_codes(tables).select(*MAPPING_COLUMNS, "code", F.col("code_id").alias("new_code_id"))
     written = (
         join_skewed(pending_entries(tables.read(QUEUE)), in_place, [*MAPPING_KEY, "code"])
         .filter(F.col("code_id").isNull() | (F.col("code_id") == F.col("new_code_id")))
@@ -55,12 +56,12 @@ def recover_half_applied(
     """
     store = open_store(spark, source, output)
     found = stage(stamp(half_applied(store.tables, settings), store.tables, settings))
-    queue_rows = _pending_except(store.tables, found).unionByName(done_rows(found))
+    queue_rows = union_all([_pending_except(store.tables, found), done_rows(found)])
     store.commit(
         Change.overwrite_where(QUEUE, pending_condition(), queue_rows),
         Change.append(AUDIT_LOG, audit_rows(found.filter(F.col("was_audited") == 0))),
     )
-    return found.select("queue_id", *MAPPING_KEY, F.col("new_code_id").alias("code_id"), "was_audited")
+    return found.select("queue_id", *MAPPING_COLUMNS, F.col("new_code_id").alias("code_id"), "was_audited")
 
 
 def obsolete(scope: Scope) -> DataFrame:
@@ -91,7 +92,7 @@ def withdraw_obsolete_actions(
         Change.append(WITHDRAWN_ROWS, withdrawn.select(*QUEUE_COLUMNS, "reason", "kept_queue_id")),
         marks=reserve_queue_ids(store.tables),
     )
-    return withdrawn.select("queue_id", *MAPPING_KEY, "reason", "kept_queue_id")
+    return withdrawn.select("queue_id", *MAPPING_COLUMNS, "reason", "kept_queue_id")
 
 
 def _pending_except(tables: Tables, leaving: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswalk.operators.literals import parameter_table
 from crosswalk.records.queue import QUEUE, QUEUE_CONSTRAINTS
 from crosswalk.sources.schemas import SCHEMAS
-from crosswalk.sources.store import Change, open_side_store
+from crosswalk.sources.scratch import new_location
+from crosswalk.sources.store import Change, open_store
 from crosswalk.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
     accepted = incoming.filter(~broken)
     refused = incoming.filter(broken).withColumn("violations", QUEUE_CONSTRAINTS.violations())
 
-    store = open_side_store(spark, source, output)
+    store = open_store(spark, source, output or new_location(spark))
     if store.is_new:
         store.commit(Change.overwrite(QUEUE, parameter_table(spark, [], SCHEMAS[QUEUE])))
     else:

@@ -55,18 +55,24 @@ def archive_done_actions(
 
 def code_fates(tables: Tables, family: Family) -> DataFrame:
     """Every row of a code table with the ``current_code_id`` of its item and its ``fate`` in a compaction."""
-    item = ["interface_id", "item_kind", "item_id"]
+    item = ["item_id", "item_kind", "interface_id"]
     rows = tables.read_with_lineage(family.code_table).withColumn("item_kind", item_flag())
-    versions = rows.filter(is_version())
-    newest = versions.groupBy(*item).agg(F.max("code_id").alias("current_code_id"))
-    placed = union_all([join_skewed(versions, newest, item), delete_where(rows, is_version())])
+    revised = (
+        rows.filter(is_version())
+        .groupBy(*item)
+        .agg(F.max("code_id").alias("newest"), F.count("*").alias("versions"))
+        .filter(F.col("versions") > 1)
+    )
+    current_code_id = F.when(is_version(), F.coalesce("newest", "code_id"))
+    placed = join_skewed(rows, revised, item, "left").withColumn("current_code_id", current_code_id)
     fates = {
         "untouched": F.col("current_code_id").isNull(),
         "current": F.col("code_id") == F.col("current_code_id"),
         "held": F.col("is_awaited"),
     }
     marked = mark_matches(placed, pending_entries(tables.read(QUEUE), [family]), ["code_id"], "is_awaited")
-    return marked.withColumns({"family": F.lit(family.name), "fate": first_match(fates, "archived")})
+    judged = marked.withColumns({"family": F.lit(family.name), "fate": first_match(fates, "archived")})
+    return judged.drop("item_kind", "newest", "versions", "is_awaited")
 
 
 def compact_code_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -22,4 +22,4 @@ def repeat_for(rows: DataFrame, parameters: Iterable[Sequence], schema: StructTy
 
 def parameter_table(spark: SparkSession, parameters: Iterable[Sequence], schema: StructType) -> DataFrame:
     """One row per tuple of parameters. Unlike ``createDataFrame``, reading it starts no Python worker."""
-    return repeat_for(spark.range(1, numPartitions=1), parameters, schema).select(schema.names)
+    return repeat_for(spark.range(1, numPartitions=1).drop("id"), parameters, schema)

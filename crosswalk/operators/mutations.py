@@ -38,16 +38,12 @@ def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> D
     ``updates`` has one row per key, and its other columns are the ones to set; those that the target lacks
     are added, null on unmatched rows. Every target row with the key is updated. A null key matches nothing.
     """
-    assigned = [name for name in updates.columns if name not in keys]
+    assigned, present = [name for name in updates.columns if name not in keys], set(target.columns)
     joined = join_skewed(target, updates.select(*keys, F.struct(*assigned).alias("_new")), keys, "left")
-    matched = F.col("_new").isNotNull()
-
-    def next_value(name: str) -> Column:
-        old = F.col(name) if name in target.columns else None
-        return F.when(matched, F.col(f"_new.{name}")).otherwise(old).alias(name)
-
-    columns = dict.fromkeys([*target.columns, *assigned])
-    return joined.select(*(next_value(name) if name in assigned else name for name in columns))
+    values = {name: name for name in target.columns}
+    for name in assigned:
+        values[name] = f"IF(_new IS NULL, {name if name in present else 'NULL'}, _new.{name}) AS {name}"
+    return joined.selectExpr(*values.values())
 
 
 def highest_id(table: DataFrame, column: str) -> Column:

@@ -128,26 +128,28 @@ class OrderedGroups:
 
         rows = (rows if cheap_to_reread else stage(rows)).withColumns(inputs)
         slice_key = [*self._keys, "_slice"]
-        slices = Window.partitionBy(*self._keys).orderBy("_slice")
-        position = F.struct(*self._order)
-        carries = [measure.carry(name, slices).alias(name) for name, measure in measures.items()]
-        carried = (
-            self._sliced(rows, "inner")
-            .groupBy(*slice_key)
-            .agg(*(measure.summary(name, position).alias(name) for name, measure in measures.items()))
-            .select(*slice_key, F.struct(*carries).alias("_carried"))
-        )
-        results = {
-            name: measure.combine(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()
-        }
+        results = {name: measure.combine(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()}
         # There are at most two slices per cut, so the broadcast is bounded by MAX_CUTS.
         return (
             self._windowed(self._sliced(rows, "left"), slice_key, measures)
-            .join(F.broadcast(carried), slice_key, "left")
+            .join(F.broadcast(self._carried(rows, measures)), slice_key, "left")
             .withColumns(results)
             .select(rows.columns)
         )
 
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For every slice of a group that has cuts, what the other slices contribute to each measure."""
+        every_slice = self._cuts.select(*self._keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+        slices, position = Window.partitionBy(*self._keys).orderBy("_slice"), F.struct(*self._order)
+        carries = F.struct(*(measure.carry(name, slices).alias(name) for name, measure in measures.items()))
+        return (
+            self._sliced(rows.dropna("all", subset=list(measures)), "inner")
+            .unionByName(every_slice, allowMissingColumns=True)
+            .groupBy("_slice", *self._keys)
+            .agg(*(measure.summary(name, position).alias(name) for name, measure in measures.items()))
+            .select(*self._keys, "_slice", carries.alias("_carried"))
+        )
+
     def _windowed(self, rows: DataFrame, keys: list[str], measures: dict[str, Measure]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
@@ -156,19 +158,19 @@ class OrderedGroups:
         """The sorted cuts of each group that was sampled more than once, and the most that one group has."""
         spark = rows.sparkSession
         wanted = min(MAX_CUTS, CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        sample = (
+        draws = (
             rows.select(*self._keys, *self._order, F.rand(seed=0).alias("_draw"))
             .filter(F.col("_draw") < 1 / ROWS_PER_SLICE)
+            .withColumn("_group", F.xxhash64(*self._keys))
             .orderBy("_draw")
             .limit(wanted)
-            .toArrow()
         )
-        draws = Counter(zip(*(sample[key].to_pylist() for key in self._keys), strict=True))
-        most = max(draws.values(), default=0)
+        sample = draws.toArrow()
+        most = max(Counter(sample["_group"].to_pylist()).values(), default=0)
         if most < 2:
             return None, 0
         cuts = (
-            spark.createDataFrame(sample)
+            spark.createDataFrame(sample, draws.schema)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
             .filter(F.size("_cuts") > 1)

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.families import MAPPING_KEY, PM
+from crosswalk.families import MAPPING_COLUMNS, PM
 from crosswalk.functions.logic import first_match
 from crosswalk.functions.text import fold_value, is_one_of
 from crosswalk.plans.scope import Scope
@@ -17,7 +17,7 @@ from crosswalk.records.interfaces import is_on
 INSERT = "Insert"
 UPDATE = "Update"
 
-ACTION_COLUMNS = [*MAPPING_KEY, "facility_id", "action_type", "code_id", "new_code"]
+ACTION_COLUMNS = [*MAPPING_COLUMNS, "facility_id", "action_type", "code_id", "new_code"]
 
 
 def skip_reason(scope: Scope) -> Column:

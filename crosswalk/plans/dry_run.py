@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import LAB, MAPPING_KEY, PM
+from crosswalk.families import LAB, MAPPING_COLUMNS, PM
 from crosswalk.plans.actions import needed_actions, skip_reason
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
 from crosswalk.settings import DEFAULTS, Settings
@@ -38,8 +38,8 @@ def gap_constraint_violations(spark: SparkSession, source: str, settings: Settin
     gaps = Scope.live(open_tables(spark, source), settings).gaps()
     return (
         gaps.filter(GAP_CONSTRAINTS.are_broken())
-        .select(*MAPPING_KEY, "facility_id", F.inline(GAP_CONSTRAINTS.violations()))
-        .select(*MAPPING_KEY, "violation", "facility_id", "value_length")
+        .select(*MAPPING_COLUMNS, "facility_id", F.inline(GAP_CONSTRAINTS.violations()))
+        .select(*MAPPING_COLUMNS, "violation", "facility_id", "value_length")
     )
 
 
@@ -52,4 +52,4 @@ def skipped_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     """The gaps for which no action will ever be queued, with the reason. Only staff can close them."""
     scope = Scope.live(open_tables(spark, source), settings, [PM])
     reason = skip_reason(scope).alias("reason")
-    return scope.gaps().select(*MAPPING_KEY, "facility_id", "specialty", "code_id", reason).dropna(subset="reason")
+    return scope.gaps().select(*MAPPING_COLUMNS, "facility_id", "specialty", "code_id", reason).dropna(subset="reason")

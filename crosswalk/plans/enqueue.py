@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.families import FAMILIES, INTERFACE_KEY, MAPPING_KEY, PROVIDER_FLAG
+from crosswalk.families import FAMILIES, INTERFACE_KEY, MAPPING_COLUMNS, MAPPING_KEY, PROVIDER_FLAG
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import first_match
 from crosswalk.operators.joins import mark_matches
@@ -42,7 +42,7 @@ class Tally(NamedTuple):
 def assess(gaps: DataFrame, scope: Scope) -> DataFrame:
     """What a load needs to know of each gap. ``action_type`` is null if the gap is skipped."""
     return gaps.select(
-        *MAPPING_KEY,
+        *MAPPING_COLUMNS,
         "facility_id",
         "code_id",
         "new_code",
@@ -68,7 +68,7 @@ class Proposal:
     def merge(self, interfaces: Sequence[Interface]) -> Change:
         """The change that queues the actions of these interfaces. New ids rise in the order given."""
         actions = self._gaps.filter(is_on(interfaces) & F.col("action_type").isNotNull()).select(
-            *MAPPING_KEY,
+            *MAPPING_COLUMNS,
             "facility_id",
             "action_type",
             "code_id",

@@ -8,22 +8,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from crosswalk.families import PM
 from crosswalk.functions.clock import date_literal
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.records.interfaces import Interface, automated_interface_rows, in_family, is_on
 from crosswalk.settings import DEFAULTS, DateRange, Settings
-from crosswalk.sources.schemas import ID, INT, TEXT, schema_of
+from crosswalk.sources.schemas import DATE, ID, INT, TEXT, schema_of
 from crosswalk.sources.tables import open_tables
 
 # The only match method there is: a code is correct if it equals the provider's NPI.
 MATCH_BY_NPI = 1
 
-REQUEST_SCHEMA = schema_of(
-    family=TEXT, interface_id=ID, match_method=INT, start_date=DateType(), end_date=DateType()
-)
+REQUEST_SCHEMA = schema_of(family=TEXT, interface_id=ID, match_method=INT, start_date=DATE, end_date=DATE)
 
 
 class Request(NamedTuple):

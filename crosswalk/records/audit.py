@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.families import FAMILIES, MAPPING_KEY, PM, PROVIDER_FLAG
+from crosswalk.families import FAMILIES, MAPPING_COLUMNS, MAPPING_KEY, PM, PROVIDER_FLAG
 from crosswalk.functions.logic import first_match
 from crosswalk.functions.text import is_one_of
 from crosswalk.operators.joins import mark_members
@@ -31,7 +31,7 @@ def provider_changes(audit_log: DataFrame) -> DataFrame:
     return (
         audit_log.filter(is_one_of("flag", PROVIDER_FLAG))
         .withColumns({"family": entry_family(), "provider_id": F.col("key_field")})
-        .select(*MAPPING_KEY, "updated_at", "value", "user_id")
+        .select(*MAPPING_COLUMNS, "updated_at", "value", "user_id")
         .dropna(subset=[*MAPPING_KEY, "updated_at"])
     )
 

@@ -13,7 +13,7 @@ from crosswalk.functions.text import is_one_of
 from crosswalk.operators.mutations import latest_per_key, union_all
 from crosswalk.sources.tables import Tables
 
-ITEM_KEY = ["family", "interface_id", "flag", "item_id"]
+ITEM_KEY = ["item_id", "flag", "interface_id", "family"]
 ITEM_FLAGS = (PROVIDER_FLAG, FACILITY_FLAG)
 
 
@@ -61,7 +61,8 @@ def code_versions(
 
 def in_force(versions: DataFrame) -> DataFrame:
     """The newest version per interface and item, with the number of ``versions``."""
-    return latest_per_key(versions, ITEM_KEY, "code_id", F.count("*").alias("versions"))
+    newest = latest_per_key(versions, ITEM_KEY, "code_id", F.count("*").alias("versions"))
+    return newest.select(*reversed(ITEM_KEY), *newest.columns[len(ITEM_KEY) :])
 
 
 def provider_codes(tables: Tables, families: Sequence[Family] = FAMILIES) -> DataFrame:

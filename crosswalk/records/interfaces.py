@@ -41,7 +41,7 @@ class Interface(NamedTuple):
 
 def in_family(family: Family) -> Column:
     """Whether a row belongs to the family."""
-    return F.col("family") == family.name
+    return F.expr(f"family = '{family.name}'")
 
 
 def per_family(values: Mapping[Family, Column]) -> Column:

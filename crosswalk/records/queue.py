@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import seconds_between
@@ -93,22 +94,19 @@ def pending_entries(queue: DataFrame, families: Sequence[Family] = FAMILIES) ->
     return entries(queue.filter(pending_condition(families)))
 
 
-def to_queue_rows(rows: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:
+def to_queue_rows(rows: DataFrame, changes: Mapping[str, Column] | None = None, *extra: StructField) -> DataFrame:
     """Turn entries back into stored rows, after applying ``changes`` to them.
 
     The common columns go to the columns of the entry's own family. Those of the other family keep what the
-    entry has in them, and any column that it lacks is null.
+    entry has in them, and any column that it lacks is null. ``extra`` columns are kept as well.
     """
-    rows = rows.withColumns(dict(changes or {}))
     present = set(rows.columns)
     stored = {
-        field.name: F.col(field.name) if field.name in present else F.lit(None).cast(field.dataType)
-        for field in SCHEMAS[QUEUE]
+        column: F.expr(f"IF(family = '{family.name}', {common}, {column if column in present else 'NULL'})")
+        for family in FAMILIES
+        for common, column in family.queue_columns.items()
     }
-    for family in FAMILIES:
-        for common, column in family.queue_columns.items():
-            stored[column] = F.when(in_family(family), F.col(common)).otherwise(stored[column])
-    return rows.select(*(value.alias(name) for name, value in stored.items()))
+    return rows.withColumns(dict(changes or {})).withColumns(stored).to(StructType([*SCHEMAS[QUEUE], *extra]))
 
 
 def turnaround_seconds() -> Column:

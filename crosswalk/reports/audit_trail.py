@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import LAB, MAPPING_KEY
-from crosswalk.functions.clock import duration, month_of, time_literal, time_slot, utc_to_local
+from crosswalk.families import LAB, MAPPING_COLUMNS, MAPPING_KEY
+from crosswalk.functions.clock import duration, month_of, time_literal, utc_to_local
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.functions.text import same_text, text_differs
 from crosswalk.operators.joins import join_skewed
@@ -37,7 +36,7 @@ def mapping_history(spark: SparkSession, source: str) -> DataFrame:
     value = F.struct("value")
     instants = timeline.scan(_instants(changes), before=Previous(value), next_at=Next(F.col("updated_at")))
     numbered = timeline.scan(instants, version_no=RunningSum(fails(F.col("before") == value).cast("int")))
-    return numbered.groupBy(*MAPPING_KEY, "version_no", "value").agg(
+    return numbered.groupBy(*MAPPING_COLUMNS, "version_no", "value").agg(
         F.min("updated_at").alias("valid_from"),
         F.max_by("next_at", "updated_at").alias("valid_to"),
         F.count("*").alias("entries"),
@@ -58,7 +57,7 @@ def manual_overrides(
         timeline.scan(changes.distinct(), automatic=Previous(automatic))
         .filter(~F.col("is_automatic") & soon & text_differs("value", "automatic.value"))
         .select(
-            *MAPPING_KEY,
+            *MAPPING_COLUMNS,
             "user_id",
             F.col("updated_at").alias("edited_at"),
             F.col("value").alias("manual_value"),
@@ -92,7 +91,7 @@ def lab_code_at_appointment(spark: SparkSession, source: str, settings: Settings
         )
 
     # A log entry has no encounter id, so it sorts before an appointment at the same time and applies to it.
-    timeline = OrderedGroups(events(past, changes), ["interface_id", "provider_id"], ["at", "encounter_id"])
+    timeline = OrderedGroups(events(past, changes), ["provider_id", "interface_id"], ["at", "encounter_id"])
     visits = join_skewed(past.distinct(), providers, ["provider_id"], "left_semi")
     logged = join_skewed(_instants(changes), providers, ["provider_id"]).withColumn(
         "is_wrong", fails(same_text("value", "npi"))
@@ -112,43 +111,33 @@ def lab_code_at_appointment(spark: SparkSession, source: str, settings: Settings
 
 
 def unaudited_actions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Applied queue entries for which the log shows no entry with their value at their local time."""
+    """Applied queue entries for which the log shows no entry with their value within a minute of their time.
+
+    Queue and log are sorted into one timeline. Only the log entries just before and just after a queue entry
+    can be the nearest, so nothing is compared with everything else around it.
+    """
     tables = open_tables(spark, source)
-    # Inside a struct, a null value matches a null value.
+    # Inside a struct, a null value is a key like any other.
     applied = entries(tables.read(QUEUE).filter(is_done())).select(
-        "queue_id",
-        *MAPPING_KEY,
+        *MAPPING_COLUMNS,
         utc_to_local("modified_at", settings.time_zone).alias("local_time"),
         F.struct(logged_value().alias("value")).alias("logged"),
+        "queue_id",
     )
-    changes = provider_changes(tables.read(AUDIT_LOG)).withColumn("logged", F.struct("value"))
-    unconfirmed = _mark_near(applied, changes, [*MAPPING_KEY, "logged"]).filter(fails(F.col("is_near")))
-    reasons = {"no_time": F.col("local_time").isNull(), "other_value": F.col("is_near")}
-    return _mark_near(unconfirmed, changes, MAPPING_KEY).select(
-        "queue_id", *MAPPING_KEY, "local_time", first_match(reasons, "no_entry").alias("reason")
-    )
-
-
-def _mark_near(applied: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set ``is_near``: whether a change with the same keys lies within the tolerance of ``local_time``.
-
-    The clock is cut into slots as long as the span searched, so a span covers the end of one slot and the
-    start of the next. Only the last change of the one and the first of the next can decide the answer. Each
-    row thus meets one summary row, however many changes there are around its time.
-    """
-    span, tolerance = 2 * LOGGING_TOLERANCE, duration(LOGGING_TOLERANCE)
-    slot, at = time_slot(F.col("updated_at"), span), F.col("updated_at")
-    summaries = (
-        changes.select(*keys, at, F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot"))
-        .groupBy(*keys, "slot")
-        .agg(
-            F.max(F.when(F.col("ahead") == 0, at)).alias("last_in_slot"),
-            F.min(F.when(F.col("ahead") == 1, at)).alias("first_in_next"),
-        )
-    )
-    earliest, latest = F.col("local_time") - tolerance, F.col("local_time") + tolerance
-    return (
-        join_skewed(applied.withColumn("slot", time_slot(earliest, span)), summaries, [*keys, "slot"], "left")
-        .withColumn("is_near", (F.col("last_in_slot") >= earliest) | (F.col("first_in_next") <= latest))
-        .drop("slot", "last_in_slot", "first_in_next")
+    changes = provider_changes(tables.read(AUDIT_LOG)).select(
+        *MAPPING_COLUMNS, F.col("updated_at").alias("local_time"), F.struct("value").alias("logged")
     )
+    like = union_all([applied, changes])
+    at, tolerance = F.col("local_time"), duration(LOGGING_TOLERANCE)
+    logged_at = F.when(F.col("queue_id").isNull(), at)
+    is_near = (F.col("before") >= at - tolerance) | (F.col("after") <= at + tolerance)
+
+    events = union_all([applied, changes.distinct()])
+    for answer, keys in {"has_entry": MAPPING_KEY, "is_confirmed": [*MAPPING_KEY, "logged"]}.items():
+        timeline = OrderedGroups(like, keys, ["local_time", "queue_id"])
+        events = timeline.scan(events, before=Previous(logged_at), after=Next(logged_at))
+        events = events.withColumn(answer, is_near).drop("before", "after")
+
+    reason = first_match({"no_time": at.isNull(), "other_value": F.col("has_entry")}, "no_entry")
+    unconfirmed = events.filter(F.col("queue_id").isNotNull() & fails(F.col("is_confirmed")))
+    return unconfirmed.select("queue_id", *MAPPING_COLUMNS, "local_time", reason.alias("reason"))

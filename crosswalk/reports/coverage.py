@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from crosswalk.families import INTERFACE_KEY, MAPPING_KEY
-from crosswalk.functions.clock import falls_in
+from crosswalk.families import INTERFACE_KEY, MAPPING_COLUMNS
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.operators.joins import join_skewed, mark_matches
 from crosswalk.operators.literals import parameter_table, repeat_for
 from crosswalk.operators.mutations import union_all
+from crosswalk.operators.range_sets import RangeSets
 from crosswalk.plans.actions import action_type, skip_reason
 from crosswalk.plans.scope import Scope
 from crosswalk.records.appointments import WORKPLACE_KEY, appointments
@@ -19,7 +18,7 @@ from crosswalk.records.facilities import ready_facilities
 from crosswalk.records.interfaces import on_each_interface
 from crosswalk.records.providers import eligible, screened
 from crosswalk.settings import DEFAULTS, DateRange, Settings, month_end, shift_months
-from crosswalk.sources.schemas import ID, INT, schema_of
+from crosswalk.sources.schemas import DATE, ID, INT, schema_of
 from crosswalk.sources.tables import open_tables
 
 # The what-if runs of gap_counts_by_run_date: this many month ends, each with these window widths in months.
@@ -34,7 +33,7 @@ def interface_coverage(spark: SparkSession, source: str, settings: Settings = DE
     # A provider has at most one row per interface, so this window is small.
     earlier_family = F.lag("family").over(Window.partitionBy("provider_id").orderBy("family"))
     mappings = scope.mappings(scope.working_providers()).select(
-        *MAPPING_KEY, "facility_id", "is_correct", "code_id", earlier_family.alias("earlier_family")
+        *MAPPING_COLUMNS, "facility_id", "is_correct", "code_id", earlier_family.alias("earlier_family")
     )
     mappings = mappings.withColumn("opens_family", fails(F.col("earlier_family") == F.col("family")))
     # A rollup of no rows has no total, so add one row that counts for nothing.
@@ -93,7 +92,7 @@ def provider_outcomes(spark: SparkSession, source: str, settings: Settings = DEF
     outcome = F.coalesce(
         "ruled_out", F.when(F.col("is_correct") == 1, "correct"), skip_reason(scope), F.lower(action_type())
     )
-    return scope.with_code_status(pairs).select(*MAPPING_KEY, outcome.alias("outcome"))
+    return scope.with_code_status(pairs).select(*MAPPING_COLUMNS, outcome.alias("outcome"))
 
 
 def gap_counts_by_run_date(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,27 +104,20 @@ def gap_counts_by_run_date(spark: SparkSession, source: str, settings: Settings
     scope = Scope.live(open_tables(spark, source), settings)
     run_dates = [month_end(shift_months(settings.run_date, -back)) for back in range(TRIAL_RUN_DATES)]
     trials = [(day, months) for day in run_dates for months in TRIAL_WINDOW_MONTHS]
-    windows = [DateRange.around(*trial) for trial in trials]
-    numbered = [(*trial, bit) for bit, trial in enumerate(trials)]
-    trial_schema = schema_of(run_date=DateType(), window_months=INT, bit=INT)
+    windows = RangeSets([DateRange.around(*trial) for trial in trials])
 
-    all_days = DateRange(min(days.start for days in windows), max(days.end for days in windows))
-    bits = sum(F.when(falls_in("enc_ts", days), 1 << bit).otherwise(0) for bit, days in enumerate(windows))
-    working_in = (
-        appointments(scope.tables.read("encounters"), settings, all_days)
-        .groupBy(*WORKPLACE_KEY)
-        .agg(F.bit_or(bits).alias("trials"))
-    )
-    gaps = scope.gaps(eligible(scope.tables, settings).join(working_in, WORKPLACE_KEY))
+    booked = appointments(scope.tables.read("encounters"), settings, windows.span)
+    working = eligible(scope.tables, settings).join(windows.of_events(booked, WORKPLACE_KEY, "enc_ts"), WORKPLACE_KEY)
     counts = (
-        repeat_for(gaps, numbered, trial_schema)
-        .filter(F.getbit("trials", "bit") == 1)
-        .groupBy(*INTERFACE_KEY, "bit")
-        .agg(F.count("*").alias("gaps"), F.count_distinct("facility_id").alias("gap_facilities"))
+        windows.count(scope.gaps(working), ["facility_id", *INTERFACE_KEY], "gaps")
+        .groupBy(*INTERFACE_KEY, "range_no")
+        .agg(F.sum("gaps").alias("gaps"), F.count("*").alias("gap_facilities"))
     )
+    numbered = [(number, *trial) for number, trial in enumerate(trials)]
+    every_trial = parameter_table(spark, numbered, schema_of(range_no=INT, run_date=DATE, window_months=INT))
     return (
-        on_each_interface(parameter_table(spark, numbered, trial_schema), scope.interfaces)
-        .join(counts, [*INTERFACE_KEY, "bit"], "left")
+        on_each_interface(every_trial, scope.interfaces)
+        .join(counts, [*INTERFACE_KEY, "range_no"], "left")
         .select(*INTERFACE_KEY, "run_date", "window_months", "gaps", "gap_facilities")
-        .fillna(0, ["gaps", "gap_facilities"])
+        .fillna(0)
     )

@@ -63,7 +63,7 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     orphan = F.col("id").isNotNull() & F.col("exists").isNull()
     counts = (
         _used_ids(tables)
-        .join(existing.withColumn("exists", F.lit(True)), ["target", "id"], "left")
+        .join(existing.withColumn("exists", F.lit(True)), ["id", "target"], "left")
         .groupBy("foreign_key")
         .agg(
             F.sum("count").alias("checked_rows"),
@@ -98,14 +98,14 @@ def _used_ids(tables: Tables) -> DataFrame:
 def retired_item_codes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Codes that live interfaces still hold for items that are out of use, with each item's last appointment."""
     tables = open_tables(spark, source)
-    item = ["flag", "item_id"]
+    item = ["item_id", "flag"]
     codes = (
         code_versions(tables)
         .filter(is_on(live_interfaces(tables)))
         .groupBy(*ITEM_KEY)
         .agg(F.max("code_id").alias("code_id"))
     )
-    both_items = F.stack(F.lit(2), F.lit(PROVIDER_FLAG), "provider_id", F.lit(FACILITY_FLAG), "facility_id")
+    both_items = F.stack(F.lit(2), "provider_id", F.lit(PROVIDER_FLAG), "facility_id", F.lit(FACILITY_FLAG))
     last_seen = (
         tables.read("encounters")
         .filter(is_appointment(settings))
@@ -118,7 +118,7 @@ def retired_item_codes(spark: SparkSession, source: str, settings: Settings = DE
         .withColumn("reason", F.coalesce("state", F.lit("unknown")))
         .filter(F.col("reason") != "in_use")
         .join(last_seen, item, "left")
-        .select("family", "code_id", "interface_id", *item, "reason", "last_appt")
+        .select("family", "code_id", "interface_id", "flag", "item_id", "reason", "last_appt")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import MAPPING_KEY, PM
+from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.functions.text import fold, same_text, text_differs
 from crosswalk.operators.joins import join_skewed
@@ -20,7 +20,7 @@ from crosswalk.sources.tables import Tables, open_tables
 
 def _current_codes(tables: Tables) -> DataFrame:
     return provider_codes(tables).select(
-        *MAPPING_KEY, F.col("code_id").alias("current_code_id"), F.col("code").alias("current_code")
+        *MAPPING_COLUMNS, F.col("code_id").alias("current_code_id"), F.col("code").alias("current_code")
     )
 
 
@@ -31,7 +31,7 @@ def stale_pending_actions(spark: SparkSession, source: str, settings: Settings =
     stored_rows = code_rows(tables).select("family", "code_id", F.lit(True).alias("row_exists"))
 
     pending = join_skewed(pending_entries(tables.read(QUEUE)), npis, ["provider_id"], "left")
-    pending = join_skewed(pending, stored_rows, ["family", "code_id"], "left")
+    pending = join_skewed(pending, stored_rows, ["code_id", "family"], "left")
     pending = join_skewed(pending, _current_codes(tables), MAPPING_KEY, "left")
     verdicts = {
         "dead_interface": fails(is_on(live_interfaces(tables))),
@@ -41,7 +41,7 @@ def stale_pending_actions(spark: SparkSession, source: str, settings: Settings =
         "already_present": same_text("code", "current_code"),
         "wrong_target": ~F.col("code_id").eqNullSafe(F.col("current_code_id")),
     }
-    return pending.select("queue_id", *MAPPING_KEY, "current_code_id", first_match(verdicts, "valid").alias("verdict"))
+    return pending.select("queue_id", *MAPPING_COLUMNS, "current_code_id", first_match(verdicts, "valid").alias("verdict"))
 
 
 def conflicting_pending_writes(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +80,7 @@ def mapping_drift(spark: SparkSession, source: str) -> DataFrame:
     """Mappings whose code in force is no longer the one that the queue last applied, and how that came about."""
     tables = open_tables(spark, source)
     applied = mapping_entries(tables.read(QUEUE).filter(is_done())).select(
-        *MAPPING_KEY, "queue_id", F.col("modified_at").alias("applied_at"), F.col("code").alias("applied_code"), "code_id"
+        *MAPPING_COLUMNS, "queue_id", F.col("modified_at").alias("applied_at"), F.col("code").alias("applied_code"), "code_id"
     )
     differs = text_differs("applied_code", "current_code")
     drifts = {
@@ -93,5 +93,5 @@ def mapping_drift(spark: SparkSession, source: str) -> DataFrame:
         .join(_current_codes(tables), MAPPING_KEY, "left")
         .withColumn("drift", first_match(drifts))
         .filter(F.col("drift").isNotNull())
-        .drop("code_id")
+        .select(*applied.drop("code_id").columns, "current_code_id", "current_code", "drift")
     )

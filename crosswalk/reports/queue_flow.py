@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosswalk.families import INTERFACE_KEY, MAPPING_KEY
+from crosswalk.families import INTERFACE_KEY, MAPPING_COLUMNS, MAPPING_KEY
 from crosswalk.functions.clock import date_literal, month_of, seconds_between, time_literal
 from crosswalk.functions.logic import as_flag
 from crosswalk.operators.calendars import fill_quiet_days, nearest_day
@@ -89,7 +89,7 @@ def approx_turnaround_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def recurring_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Mappings that were queued again after a fix had been applied, with how long the shortest fix held."""
     queued = mapping_entries(open_tables(spark, source).read(QUEUE)).select(
-        *MAPPING_KEY, "queue_id", "is_implemented", "created_at", "modified_at"
+        *MAPPING_COLUMNS, "queue_id", "is_implemented", "created_at", "modified_at"
     )
     # The struct keeps the value non-null, so that it always comes from the row just before.
     fix = F.struct(F.when(is_done(), F.col("modified_at")).alias("applied_at"))
@@ -98,7 +98,7 @@ def recurring_gaps(spark: SparkSession, source: str) -> DataFrame:
     came_back = fixed_at <= queued_at
     return (
         history.scan(queued, cheap_to_reread=True, before=Previous(fix))
-        .groupBy(*MAPPING_KEY)
+        .groupBy(*MAPPING_COLUMNS)
         .agg(
             F.count("*").alias("actions"),
             F.count_if(came_back).alias("return_count"),

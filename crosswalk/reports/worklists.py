@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_KEY, PM
+from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag, first_match
 from crosswalk.functions.text import same_text
@@ -46,11 +46,11 @@ def visiting_provider_gaps(spark: SparkSession, source: str, settings: Settings
     scope = Scope.live(open_tables(spark, source), settings)
     providers = eligible(scope.tables, settings).withColumnRenamed("facility_id", "home_facility_id")
     at_work = join_skewed(activity(scope.tables.read("encounters"), settings), providers, ["provider_id"])
-    columns = [*MAPPING_KEY, "facility_id", "home_facility_id", "first_appt", "appointments"]
+    columns = [*MAPPING_COLUMNS, "facility_id", "home_facility_id", "first_appt", "appointments"]
     gaps = stage(scope.gaps(at_work).select(*columns))
     at_home = F.col("facility_id") == F.col("home_facility_id")
     visiting = mark_matches(gaps.filter(~at_home), gaps.filter(at_home), MAPPING_KEY, "also_home_gap")
-    return visiting.withColumn("also_home_gap", as_flag(F.col("also_home_gap")))
+    return visiting.select(*columns, as_flag(F.col("also_home_gap")).alias("also_home_gap"))
 
 
 def unready_facility_impact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

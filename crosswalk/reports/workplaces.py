@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from crosswalk.families import LAB
 from crosswalk.functions.clock import day_of
@@ -12,12 +11,13 @@ from crosswalk.functions.logic import as_flag, fails
 from crosswalk.operators.components import group_by_shared
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.literals import parameter_table
+from crosswalk.operators.range_sets import RangeSets
 from crosswalk.records.appointments import WORKPLACE_KEY, activity, appointments
 from crosswalk.records.facilities import active_offices, lab_links
 from crosswalk.records.interfaces import live_interfaces, on_each_interface
 from crosswalk.records.providers import eligible
-from crosswalk.settings import DEFAULTS, DateRange, Settings, shift_months
-from crosswalk.sources.schemas import schema_of
+from crosswalk.settings import DEFAULTS, DateRange, Settings
+from crosswalk.sources.schemas import DATE, INT, schema_of
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.tables import open_tables
 
@@ -28,9 +28,6 @@ MAX_BREAK_DAYS = 60
 MIN_SHARED_APPOINTMENTS = 2
 UNASSIGNED_PROVIDER = 0
 
-# 2^14 registers give the distinct counts a standard error of 0.8%, in at most 16 KB per sketch.
-SKETCH_BITS = 14
-
 
 def home_facility_mismatch(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Eligible providers whose busiest active office in the window is not their recorded home."""
@@ -96,29 +93,23 @@ def facility_rollout_groups(spark: SparkSession, source: str, settings: Settings
 
 
 def approx_active_providers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each live lab and each run date of the past year, about how many providers its window would hold.
+    """For each live lab and each run date of the past year, how many providers its window would hold.
 
-    The appointments are read once, into one HyperLogLog sketch per lab and day. Each of the overlapping
-    windows is then a union of some sixty sketches, whatever the size of the data.
+    An estimate would do for sizing a lab's directory, but the exact count is cheaper here than a sketch: the
+    appointments shrink to one small set of run dates per provider and facility before anything is joined.
     """
     tables = open_tables(spark, source)
     labs = live_interfaces(tables, [LAB])
-    year = DateRange.year_until(settings.run_date)
-    months = settings.window_months
-    all_days = DateRange(shift_months(year.start, -months), shift_months(year.end, months))
-
-    seen = appointments(tables.read("encounters"), settings, all_days).withColumn("day", day_of("enc_ts"))
-    daily = (
-        join_skewed(seen, lab_links(tables, labs), ["facility_id"])
-        .groupBy("interface_id", "day")
-        .agg(F.hll_sketch_agg("provider_id", SKETCH_BITS).alias("providers"))
-    )
-    run_dates = parameter_table(spark, [(day,) for day in year.days()], schema_of(run_date=DateType()))
-    window_days = F.sequence(F.add_months("run_date", -months), F.add_months("run_date", months))
+    run_dates = DateRange.year_until(settings.run_date).days()
+    windows = RangeSets([DateRange.around(day, settings.window_months) for day in run_dates])
+
+    booked = appointments(tables.read("encounters"), settings, windows.span)
+    at_labs = join_skewed(windows.of_events(booked, WORKPLACE_KEY, "enc_ts"), lab_links(tables, labs), ["facility_id"])
+    known = windows.merge(at_labs, ["provider_id", "interface_id"])
+    every_date = parameter_table(spark, enumerate(run_dates), schema_of(range_no=INT, run_date=DATE))
     return (
-        on_each_interface(run_dates, labs)
-        .withColumn("day", F.explode(window_days))
-        .join(daily, ["interface_id", "day"], "left")
-        .groupBy("interface_id", "run_date")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("providers", True)).alias("active_providers"))
+        on_each_interface(every_date, labs)
+        .join(windows.count(known, ["interface_id"], "active_providers"), ["interface_id", "range_no"], "left")
+        .select("interface_id", "run_date", "active_providers")
+        .fillna(0)
     )

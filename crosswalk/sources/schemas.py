@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+DATE = DateType()
 ID = LongType()
 INT = IntegerType()
 TEXT = StringType()
@@ -86,8 +88,10 @@ SCHEMAS = {
     ),
 }
 
-# Stored beside the declared columns of the rows that an apply run writes: the queue row behind the write.
+# An apply run stores these beside the declared columns: on every row that it writes, the queue row behind the
+# write, and on a queue row, the id of the code row that was inserted for it.
 LINEAGE = StructField("source_queue_id", ID)
+INSERTED_CODE = StructField("new_code_id", ID)
 
 
 def with_lineage(schema: StructType) -> StructType:

@@ -13,11 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from crosswalk.operators.mutations import delete_where, latest_per_key
 from crosswalk.sources import files
-from crosswalk.sources.schemas import SCHEMAS, with_lineage
+from crosswalk.sources.schemas import LINEAGE, SCHEMAS
 
 MANIFESTS = "_manifests"
 
@@ -102,9 +102,13 @@ class Tables:
         """A source table with its declared schema, or any other table as a job wrote it."""
         return self.entries[table].read(self.spark, SCHEMAS.get(table))
 
+    def read_with(self, table: str, extra: StructField) -> DataFrame:
+        """A source table with a column that jobs store beside the declared ones; null where none has."""
+        return self.entries[table].read(self.spark, StructType([*SCHEMAS[table], extra]))
+
     def read_with_lineage(self, table: str) -> DataFrame:
         """A source table with ``source_queue_id``, which is null on the rows that no action wrote."""
-        return self.entries[table].read(self.spark, with_lineage(SCHEMAS[table]))
+        return self.read_with(table, LINEAGE)
 
 
 def table_path(folder: str, table: str) -> str:

@@ -40,7 +40,7 @@ def stream_apply_queue(
         arrived = stage(queue_rows.join(tables.read(QUEUE).filter(is_done()), "queue_id", "left_anti"), spark)
         batch = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, settings))
         providers = _overwritten_rows(tables.read_with_lineage("providers"), hl7_updates(batch), "provider_id")
-        recorded = done_rows(batch).unionByName(delete_where(arrived, F.expr(pending_condition())))
+        recorded = union_all([done_rows(batch), delete_where(arrived, F.expr(pending_condition()))])
         return [
             *(_code_change(tables, original, batch, family) for family in FAMILIES),
             Change.upsert("providers", providers, ["provider_id"]),

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_KEY, PM
+from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.clock import duration, hour_of, time_slot, utc_to_local
 from crosswalk.functions.logic import as_flag, fails
 from crosswalk.records.audit import AUDIT_LOG, LOGGING_TOLERANCE, entry_family, manual_edits, provider_changes, with_origin
@@ -23,6 +23,9 @@ HOURLY_COUNTS = "audit_hourly"
 CONFIRMATIONS = "audit_confirmations"
 SESSIONS = "edit_sessions"
 
+# Long enough that few queue entries have to wait in two slots for their audit entry.
+MATCH_SLOT = timedelta(minutes=15)
+
 SESSION_GAP = timedelta(minutes=30)
 SESSION_KEY = ["user_id", "session_start"]
 SESSION_COUNTS = ("edits", "pm_edits", "lab_edits")
@@ -128,27 +131,26 @@ def stream_audit_confirmation(
     """Match applied queue entries with the audit entries of their time, whichever comes first; return all matches.
 
     The time slot is part of the join key. That spreads a mapping with a long history over all partitions, and
-    lets a row search only the state of its own two minutes.
+    lets a row search only the state of its own few minutes.
     """
     store = open_store(spark, source, output)
-    span, tolerance = 2 * LOGGING_TOLERANCE, duration(LOGGING_TOLERANCE)
-    applied_at = F.col("applied_at")
-    first_slot = time_slot(applied_at - tolerance, span)
+    applied_at, tolerance = F.col("applied_at"), duration(LOGGING_TOLERANCE)
+    earliest, latest = applied_at - tolerance, applied_at + tolerance
     applied = (
-        mapping_entries(read_feed(spark, source, QUEUE, pace).filter(is_done() & F.col("modified_at").isNotNull()))
-        .select("queue_id", *MAPPING_KEY, utc_to_local("modified_at", settings.time_zone).alias("applied_at"))
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        mapping_entries(read_feed(spark, source, QUEUE, pace).filter(is_done()))
+        .select("queue_id", *MAPPING_COLUMNS, utc_to_local("modified_at", settings.time_zone).alias("applied_at"))
+        .withColumn("slot", F.explode(F.sequence(time_slot(earliest, MATCH_SLOT), time_slot(latest, MATCH_SLOT))))
     )
     logged = (
         provider_changes(read_feed(spark, source, AUDIT_LOG, pace))
-        .select(*MAPPING_KEY, F.col("updated_at").alias("audited_at"))
+        .select(*MAPPING_COLUMNS, F.col("updated_at").alias("audited_at"))
         .distinct()
-        .withColumn("slot", time_slot(F.col("audited_at"), span))
+        .withColumn("slot", time_slot(F.col("audited_at"), MATCH_SLOT))
     )
     matches = (
         applied.join(logged, [*MAPPING_KEY, "slot"])
-        .filter(F.col("audited_at").between(applied_at - tolerance, applied_at + tolerance))
-        .select("queue_id", "audited_at", *MAPPING_KEY)
+        .filter(F.col("audited_at").between(earliest, latest))
+        .select("queue_id", "audited_at", *MAPPING_COLUMNS)
     )
     run_stream(store, CONFIRMATIONS, matches, lambda found: [Change.append(CONFIRMATIONS, found)], pace)
     return stored_or_empty(store, CONFIRMATIONS, matches.schema)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from crosswalk.operators.literals import parameter_table
+from crosswalk.sources import files
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.sources.store import Change, Store
 
@@ -26,6 +28,9 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a query borrows the session's settings, so queries start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,28 +59,31 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
 
 
 def run_stream(
-    store: Store, name: str, rows: DataFrame, changes_for: Callable[[DataFrame], Sequence[Change]], pace: Pace, output_mode: str = "append"
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    changes_for: Callable[[DataFrame], Sequence[Change]],
+    pace: Pace,
+    mode: str = "append",
 ) -> None:
     """Commit the changes that each micro-batch of ``rows`` calls for.
 
     The batch number is committed along with them. After a stop Spark offers its last batch again, and a batch
     that the store already has is passed over. So nothing is lost or done twice.
     """
-    mark = f"stream:{name}"
+    checkpoint = f"{store.location}/{CHECKPOINTS}/{name}"
+    if checkpoint in store.tables.marks and not files.list_names(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which files the store has taken in")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.tables.marks.get(mark, -1):
-            store.commit(*changes_for(batch), marks={mark: batch_id})
+        if batch_id > store.tables.marks.get(checkpoint, -1):
+            store.commit(*changes_for(batch), marks={checkpoint: batch_id})
         else:
             # Spark saves the state of a batch only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
-        rows.writeStream.foreachBatch(commit_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/{CHECKPOINTS}/{name}")
-    )
-    with _state_store_defaults(store.spark):
+    writer = rows.writeStream.foreachBatch(commit_batch).outputMode(mode).option("checkpointLocation", checkpoint)
+    with _STARTING, _state_store_defaults(store.spark):
         query = _paced(writer, pace).start()
     try:
         query.awaitTermination()

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import MAPPING_KEY
+from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY
 from crosswalk.plans.enqueue import Proposal, assess, queue_since
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
 from crosswalk.records.appointments import WORKPLACE_KEY, workplaces
@@ -36,7 +36,7 @@ def stream_plan_queue(
     """
     store = open_store(spark, source, output)
     scope = Scope.live(store.tables, settings)
-    columns = [*MAPPING_KEY, "facility_id", "facility_code", "specialty", "new_code", "has_existing", "code_id"]
+    columns = [*MAPPING_COLUMNS, "facility_id", "facility_code", "specialty", "new_code", "has_existing", "code_id"]
     possible_gaps = stage(scope.gaps(eligible(store.tables, settings)).select(*columns))
 
     def plan(encounters: DataFrame) -> list[Change]:
