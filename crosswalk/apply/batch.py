@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag
-from crosswalk.operators.mutations import highest_id, latest_per_key, union_all, update_from
+from crosswalk.operators.mutations import latest_per_key, update_from
 from crosswalk.operators.ordered import OrderedGroups, RunningSum
 from crosswalk.records.audit import audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
@@ -43,7 +43,7 @@ def with_new_code_ids(pending: DataFrame, tables: Tables, families: Sequence[Fam
     inserts = F.col("code_id").isNull()
     in_queue_order = OrderedGroups(pending, ["family"], ["queue_id"])
     numbered = in_queue_order.scan(pending, new_code_id=RunningSum(as_flag(inserts)))
-    taken = per_family({family: highest_id(tables.read(family.code_table), "code_id") for family in families})
+    taken = per_family({family: tables.highest_id(family.code_table) for family in families})
     return numbered.withColumn("new_code_id", F.when(inserts, taken + F.col("new_code_id")))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crosswalk.apply.batch import audit_rows, next_codes, next_providers, stamp, with_new_code_ids
 from crosswalk.families import Family, LAB, MAPPING_COLUMNS, PM
-from crosswalk.operators.mutations import id_if_not_new
 from crosswalk.records.audit import AUDIT_LOG, audit_user_id
 from crosswalk.records.interfaces import in_family
 from crosswalk.records.queue import QUEUE, pending_entries
@@ -41,7 +40,7 @@ def sync_provider_hl7(spark: SparkSession, source: str, output: str | None = Non
     store = open_side_store(spark, source, output)
     pending = pending_entries(store.tables.read(QUEUE), [PM])
     store.commit(Change.overwrite("providers", next_providers(store.tables, pending)))
-    return store.tables.read_with_lineage("providers")
+    return store.tables.read("providers", LINEAGE)
 
 
 def upsert_pm_codes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -61,12 +60,12 @@ def append_audit_entries(
     store = open_side_store(spark, source, output)
     pending = stamp(pending_entries(store.tables.read(QUEUE)), store.tables, settings)
     store.commit(Change.append(AUDIT_LOG, audit_rows(pending)))
-    return store.tables.read_with_lineage(AUDIT_LOG)
+    return store.tables.read(AUDIT_LOG, LINEAGE)
 
 
 def _upsert_codes(store: Store, family: Family) -> DataFrame:
     before, table = store.tables, family.code_table
     batch = with_new_code_ids(pending_entries(before.read(QUEUE), [family]), before, [family])
     store.commit(Change.overwrite(table, next_codes(before, batch, family)))
-    old_code_id = id_if_not_new(before.read(table), "code_id").alias("old_code_id")
-    return store.tables.read_with_lineage(table).select(*SCHEMAS[table].names, old_code_id, LINEAGE.name)
+    old_code_id = before.id_if_present(table).alias("old_code_id")
+    return store.tables.read(table, LINEAGE).select(*SCHEMAS[table].names, old_code_id, LINEAGE.name)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from crosswalk.apply import cycle, restart, run, steps
-from crosswalk.maintenance import queue_repair, queue_setup, retention
+from crosswalk.maintenance import consolidation, queue_repair, queue_setup, retention
 from crosswalk.models import cancellation, edit_patterns, gap_return, inflow
 from crosswalk.plans import dry_run, loaders, requests, status
 from crosswalk.reports import (
@@ -61,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         queue_repair.withdraw_obsolete_actions,
         retention.archive_done_actions,
         retention.compact_code_versions,
+        consolidation.consolidate_store,
         coverage.interface_coverage,
         coverage.provider_outcomes,
         coverage.gap_counts_by_run_date,

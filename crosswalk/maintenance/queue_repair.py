@@ -16,7 +16,7 @@ from crosswalk.plans.scope import Scope
 from crosswalk.records.audit import AUDIT_LOG, entry_family, logged_value
 from crosswalk.records.codes import provider_codes
 from crosswalk.records.interfaces import is_on
-from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, pending_condition, pending_entries, reserve_queue_ids
+from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, pending_condition, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
@@ -90,7 +90,7 @@ def withdraw_obsolete_actions(
     store.commit(
         Change.overwrite_where(QUEUE, pending_condition(), _pending_except(store.tables, withdrawn)),
         Change.append(WITHDRAWN_ROWS, withdrawn.select(*QUEUE_COLUMNS, "reason", "kept_queue_id")),
-        marks=reserve_queue_ids(store.tables),
+        marks=store.tables.reserve_ids(QUEUE),
     )
     return withdrawn.select("queue_id", *MAPPING_COLUMNS, "reason", "kept_queue_id")
 

@@ -13,10 +13,10 @@ from crosswalk.functions.logic import first_match
 from crosswalk.operators.joins import join_skewed, mark_matches
 from crosswalk.operators.mutations import delete_where, union_all
 from crosswalk.records.codes import is_version, item_flag
-from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, is_done, pending_entries, reserve_queue_ids
+from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, is_done, pending_entries
 from crosswalk.session import map_concurrently
 from crosswalk.settings import DEFAULTS, Settings, shift_months
-from crosswalk.sources.schemas import SCHEMAS, with_lineage
+from crosswalk.sources.schemas import LINEAGE, SCHEMAS, with_lineage
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
 from crosswalk.sources.tables import Tables
@@ -46,7 +46,7 @@ def archive_done_actions(
     store.commit(
         Change.append(QUEUE_ARCHIVE, leaving, partition_by="archive_month"),
         Change.overwrite(QUEUE, delete_where(queue, expired)),
-        marks=reserve_queue_ids(store.tables),
+        marks=store.tables.reserve_ids(QUEUE),
     )
     places = {"queue": QUEUE, "archive": QUEUE_ARCHIVE}
     stored = (store.tables.read(table).withColumn("stored_in", F.lit(place)) for place, table in places.items())
@@ -56,7 +56,7 @@ def archive_done_actions(
 def code_fates(tables: Tables, family: Family) -> DataFrame:
     """Every row of a code table with the ``current_code_id`` of its item and its ``fate`` in a compaction."""
     item = ["item_id", "item_kind", "interface_id"]
-    rows = tables.read_with_lineage(family.code_table).withColumn("item_kind", item_flag())
+    rows = tables.read(family.code_table, LINEAGE).withColumn("item_kind", item_flag())
     revised = (
         rows.filter(is_version())
         .groupBy(*item)

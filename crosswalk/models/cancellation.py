@@ -29,7 +29,8 @@ def predict_cancellation(spark: SparkSession, source: str, settings: Settings =
     """
     is_past = F.col("enc_ts") < time_literal(settings.run_date.replace(day=1))
     encounters = open_tables(spark, source).read("encounters")
-    past, later = stage(_bookings(encounters.filter(is_past), settings)), _bookings(encounters.filter(~is_past), settings)
+    past = stage(_bookings(encounters.filter(is_past), settings).drop("encounter_id"))
+    later = _bookings(encounters.filter(~is_past), settings)
 
     records = stage(
         past.select("cancelled", F.posexplode(F.array(*TRAITS)).alias("trait", "value"))

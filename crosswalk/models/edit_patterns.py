@@ -88,6 +88,6 @@ def _score_volume(rows: DataFrame, staff_days: DataFrame) -> DataFrame:
     has_record = F.count("*").over(user) > PRIOR_DAYS
     staff_volume = staff_days.agg(F.percentile_approx(volume, 0.5)).scalar()
     spread = F.when(has_record, MAD_TO_DEVIATION * F.median(F.abs(volume - usual)).over(user))
-    return rows.withColumn("usual_volume", F.when(has_record, F.median(volume).over(user)).otherwise(staff_volume)).withColumns(
-        {"usual_edits": usual * usual, "volume_score": (volume - usual) / F.greatest(spread, F.lit(CHANCE_DEVIATION))}
-    )
+    score = (volume - usual) / F.greatest(spread, F.lit(CHANCE_DEVIATION))
+    rows = rows.withColumn("usual_volume", F.when(has_record, F.median(volume).over(user)).otherwise(staff_volume))
+    return rows.withColumns({"usual_edits": usual * usual, "volume_score": score})

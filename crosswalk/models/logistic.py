@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,6 @@ def fit_probability(examples: DataFrame, features: Mapping[str, Column], label:
 
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
     model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
-    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients.toArray()))
-    log_odds = sum((weight * feature for weight, feature in zip(weights, features.values(), strict=True)), F.lit(intercept))
+    intercept, *weights = np.around([model.intercept, *model.coefficients.toArray()], WEIGHT_DIGITS).tolist()
+    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features.values(), strict=True))
     return 1 / (1 + F.exp(-log_odds))

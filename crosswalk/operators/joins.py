@@ -17,6 +17,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     was just aggregated or joined on the same keys is not shuffled again, which silently turns the splitting
     off. Passing its keys through an identity expression makes Spark forget that partitioning. This costs
     nothing while Spark finds the lookup small enough to broadcast, and one shuffle of the lookup beyond that.
+
+    Spark also holds back if the next step groups by the same keys, so aggregate before this join, not after it.
     """
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 

@@ -44,13 +44,3 @@ def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> D
     for name in assigned:
         values[name] = f"IF(_new IS NULL, {name if name in present else 'NULL'}, _new.{name}) AS {name}"
     return joined.selectExpr(*values.values())
-
-
-def highest_id(table: DataFrame, column: str) -> Column:
-    """The id after which new rows are numbered, as a scalar subquery; 0 for an empty table."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
-
-
-def id_if_not_new(earlier: DataFrame, column: str) -> Column:
-    """A row's id, or null if it was given out after the table held the ``earlier`` rows."""
-    return F.when(F.col(column) <= highest_id(earlier, column), F.col(column))

@@ -23,6 +23,9 @@ ROWS_PER_SLICE = 10_000
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 50_000
 
+# In a large shuffle, the draws are first thinned out by one task per this many partitions.
+PARTITIONS_PER_THINNER = 100
+
 
 class Measure(Protocol):
     """A window function that can be put together from slices. ``name`` is the column that holds its input."""
@@ -106,7 +109,7 @@ def row_number() -> RunningSum:
 
 
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and sorted by the ``order`` columns, rising with nulls first.
+    """Rows grouped by ``keys`` and sorted by the ``order`` columns, rising with nulls first.
 
     Creating it scans ``like`` once to find the large groups. That can be the rows to be windowed, or anything
     cheaper to read whose keys are distributed alike, such as the same rows before a join.
@@ -127,61 +130,58 @@ class OrderedGroups:
             return self._windowed(rows.withColumns(inputs), self._keys, measures)
 
         rows = (rows if cheap_to_reread else stage(rows)).withColumns(inputs)
-        slice_key = [*self._keys, "_slice"]
         results = {name: measure.combine(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()}
         # There are at most two slices per cut, so the broadcast is bounded by MAX_CUTS.
         return (
-            self._windowed(self._sliced(rows, "left"), slice_key, measures)
-            .join(F.broadcast(self._carried(rows, measures)), slice_key, "left")
+            self._windowed(self._sliced(rows, "left"), [*self._keys, "_slice"], measures)
+            .withColumn("_group", F.struct(*self._keys))
+            .join(F.broadcast(self._carried(rows, measures)), ["_slice", "_group"], "left")
             .withColumns(results)
             .select(rows.columns)
         )
 
-    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """For every slice of a group that has cuts, what the other slices contribute to each measure."""
-        every_slice = self._cuts.select(*self._keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
-        slices, position = Window.partitionBy(*self._keys).orderBy("_slice"), F.struct(*self._order)
-        carries = F.struct(*(measure.carry(name, slices).alias(name) for name, measure in measures.items()))
-        return (
-            self._sliced(rows.dropna("all", subset=list(measures)), "inner")
-            .unionByName(every_slice, allowMissingColumns=True)
-            .groupBy("_slice", *self._keys)
-            .agg(*(measure.summary(name, position).alias(name) for name, measure in measures.items()))
-            .select(*self._keys, "_slice", carries.alias("_carried"))
-        )
-
     def _windowed(self, rows: DataFrame, keys: list[str], measures: dict[str, Measure]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cuts of each group that was sampled more than once, and the most that one group has."""
+        """The sorted cuts of each group that was drawn more than once, and the most that one group has.
+
+        A group is named by a struct of its keys, which matches itself in a join even if a key is null.
+        """
         spark = rows.sparkSession
-        wanted = min(MAX_CUTS, CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        draws = (
-            rows.select(*self._keys, *self._order, F.rand(seed=0).alias("_draw"))
-            .filter(F.col("_draw") < 1 / ROWS_PER_SLICE)
-            .withColumn("_group", F.xxhash64(*self._keys))
-            .orderBy("_draw")
-            .limit(wanted)
-        )
-        sample = draws.toArrow()
-        most = max(Counter(sample["_group"].to_pylist()).values(), default=0)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        draws = rows.select(
+            F.struct(*self._keys).alias("_group"), F.struct(*self._order).alias("_cut"), F.rand(seed=0).alias("_draw")
+        ).filter(F.col("_draw") < 1 / ROWS_PER_SLICE)
+        if (thinners := partitions // PARTITIONS_PER_THINNER) > 1:
+            draws = draws.repartition(thinners)
+        sample = draws.orderBy("_draw").limit(min(MAX_CUTS, CUTS_PER_PARTITION * partitions)).toArrow()
+        most = max(Counter(map(repr, sample["_group"].to_pylist())).values(), default=0)
         if most < 2:
             return None, 0
-        cuts = (
-            spark.createDataFrame(sample, draws.schema)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-            .filter(F.size("_cuts") > 1)
-        )
-        return cuts, most
+        by_group = spark.createDataFrame(sample, draws.schema).groupBy("_group")
+        return by_group.agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")).filter(F.size("_cuts") > 1), most
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_slice``, the number of the group's cuts at or before the row, found by binary search."""
         position, passed = F.struct(*self._order), F.col("_slice")
-        rows = rows.join(F.broadcast(self._cuts), self._keys, how).withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_group": F.struct(*self._keys), "_slice": F.lit(0)})
+        rows = rows.join(F.broadcast(self._cuts), "_group", how)
         for power in reversed(range(self._most_cuts.bit_length())):
             ahead = passed + 2**power
             rows = rows.withColumn("_slice", F.when(F.get("_cuts", ahead - 1) <= position, ahead).otherwise(passed))
         return rows.drop("_cuts")
+
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For every slice of a group that has cuts, what the other slices contribute to each measure."""
+        every_slice = self._cuts.select("_group", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+        slices, position = Window.partitionBy("_group").orderBy("_slice"), F.struct(*self._order)
+        carries = F.struct(*(measure.carry(name, slices).alias(name) for name, measure in measures.items()))
+        return (
+            self._sliced(rows.dropna("all", subset=list(measures)), "inner")
+            .unionByName(every_slice, allowMissingColumns=True)
+            .groupBy("_slice", "_group")
+            .agg(*(measure.summary(name, position).alias(name) for name, measure in measures.items()))
+            .select("_slice", "_group", carries.alias("_carried"))
+        )

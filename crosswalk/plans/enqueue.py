@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from crosswalk.families import FAMILIES, INTERFACE_KEY, MAPPING_COLUMNS, MAPPING_KEY, PROVIDER_FLAG
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import first_match
-from crosswalk.operators.joins import mark_matches
+from crosswalk.operators.joins import join_skewed, mark_matches
 from crosswalk.operators.literals import parameter_table
-from crosswalk.operators.mutations import id_if_not_new, update_from
+from crosswalk.operators.mutations import update_from
 from crosswalk.operators.ordered import OrderedGroups, row_number
 from crosswalk.plans.actions import action_type, skip_reason
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
 from crosswalk.records.interfaces import Interface, families_of, in_family, is_on
-from crosswalk.records.queue import PENDING, QUEUE, last_queue_id, pending_condition, pending_entries, to_queue_rows
+from crosswalk.records.queue import PENDING, QUEUE, pending_condition, pending_entries, to_queue_rows
 from crosswalk.sources.schemas import ID, TEXT, schema_of
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change
@@ -67,6 +67,15 @@ class Proposal:
 
     def merge(self, interfaces: Sequence[Interface]) -> Change:
         """The change that queues the actions of these interfaces. New ids rise in the order given."""
+        rows = self._merged(self._pending, interfaces)
+        return Change.overwrite_where(QUEUE, pending_condition(self._families), rows)
+
+    def merge_few(self, interfaces: Sequence[Interface]) -> Change:
+        """``merge`` for a few actions on a long backlog: only the rows that they touch are written."""
+        touched = join_skewed(self._pending, self._gaps, MAPPING_KEY, "left_semi")
+        return Change.upsert(QUEUE, self._merged(touched, interfaces), ["queue_id"])
+
+    def _merged(self, pending: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
         actions = self._gaps.filter(is_on(interfaces) & F.col("action_type").isNotNull()).select(
             *MAPPING_COLUMNS,
             "facility_id",
@@ -75,10 +84,8 @@ class Proposal:
             *(F.col("new_code").alias(name) for name in ("code", "internal_code", "provider_hl7_id")),
             "is_queued",
         )
-        refreshed = update_from(self._pending, actions.filter("is_queued").drop("is_queued"), MAPPING_KEY)
-        added = self._new_rows(actions.filter(~F.col("is_queued")), interfaces)
-        rows = to_queue_rows(refreshed).unionByName(added)
-        return Change.overwrite_where(QUEUE, pending_condition(self._families), rows)
+        refreshed = update_from(pending, actions.filter("is_queued").drop("is_queued"), MAPPING_KEY)
+        return to_queue_rows(refreshed).unionByName(self._new_rows(actions.filter(~F.col("is_queued")), interfaces))
 
     def _count(self) -> Mapping[tuple[str, int], Tally]:
         wanted, queued = F.col("action_type").isNotNull(), F.col("is_queued")
@@ -94,7 +101,7 @@ class Proposal:
         groups = OrderedGroups(actions, INTERFACE_KEY, ["provider_id"])
         numbered = groups.scan(actions, cheap_to_reread=True, number=row_number())
         values = {
-            "queue_id": last_queue_id(self._scope.tables) + F.col("taken") + F.col("number"),
+            "queue_id": self._scope.tables.highest_id(QUEUE) + F.col("taken") + F.col("number"),
             "mapping_type": first_match({family.mapping_type: in_family(family) for family in FAMILIES}),
             "flag": F.lit(PROVIDER_FLAG),
             "is_implemented": F.lit(PENDING),
@@ -105,4 +112,4 @@ class Proposal:
 
 def queue_since(before: Tables, after: Tables) -> DataFrame:
     """The whole queue of ``after``, with ``old_queue_id`` set on the rows that were there ``before``."""
-    return after.read(QUEUE).withColumn("old_queue_id", id_if_not_new(before.read(QUEUE), "queue_id"))
+    return after.read(QUEUE).withColumn("old_queue_id", before.id_if_present(QUEUE))

@@ -17,17 +17,12 @@ from crosswalk.functions.clock import seconds_between
 from crosswalk.functions.logic import first_match
 from crosswalk.functions.text import fold_value, is_one_of
 from crosswalk.operators.constraints import Constraints
-from crosswalk.operators.mutations import highest_id
-from crosswalk.records.interfaces import in_family, per_family
+from crosswalk.records.interfaces import per_family
 from crosswalk.sources.schemas import SCHEMAS
-from crosswalk.sources.tables import Tables
 
 QUEUE = "mapping_queue"
 QUEUE_COLUMNS = SCHEMAS[QUEUE].names
 
-# The mark that remembers the highest id of rows that have left the queue.
-RESERVED_IDS = "highest_queue_id"
-
 # The values of is_implemented.
 PENDING = 0
 DONE = 1
@@ -113,13 +108,3 @@ def turnaround_seconds() -> Column:
     """How long a done row waited to be applied; null for other rows and if its times make no sense."""
     created, applied = F.col("created_at"), F.col("modified_at")
     return F.when(is_done() & (applied >= created), seconds_between(created, applied))
-
-
-def last_queue_id(tables: Tables) -> Column:
-    """The highest id that a queue row has, or had before it was archived or withdrawn."""
-    return F.greatest(highest_id(tables.read(QUEUE), "queue_id"), F.lit(tables.marks.get(RESERVED_IDS)))
-
-
-def reserve_queue_ids(tables: Tables) -> dict[str, int]:
-    """The mark to commit along with a removal of queue rows, so that their ids are never given out again."""
-    return {RESERVED_IDS: tables.spark.range(1, numPartitions=1).select(last_queue_id(tables)).first()[0]}

@@ -20,7 +20,7 @@ from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.tables import Tables, open_tables
 
 # What gets pasted along with a code: space, tab, carriage return, line feed and no-break space.
-STRAY_WHITE_SPACE = " \t\r\n "
+STRAY_WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 
 # A value on at least one in this many of a family's provider rows cannot be one person's identifier.
 FILLER_ONE_IN = 1_000

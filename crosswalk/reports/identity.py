@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crosswalk.functions.logic import as_flag
 from crosswalk.functions.npi import is_placeholder, is_well_formed
 from crosswalk.operators.components import group_by_shared
-from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.near_matches import pairs_within_one_edit
 from crosswalk.records.providers import accounts, has_home
 from crosswalk.settings import DEFAULTS, Settings

@@ -41,7 +41,8 @@ def stale_pending_actions(spark: SparkSession, source: str, settings: Settings =
         "already_present": same_text("code", "current_code"),
         "wrong_target": ~F.col("code_id").eqNullSafe(F.col("current_code_id")),
     }
-    return pending.select("queue_id", *MAPPING_COLUMNS, "current_code_id", first_match(verdicts, "valid").alias("verdict"))
+    verdict = first_match(verdicts, "valid").alias("verdict")
+    return pending.select("queue_id", *MAPPING_COLUMNS, "current_code_id", verdict)
 
 
 def conflicting_pending_writes(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +81,11 @@ def mapping_drift(spark: SparkSession, source: str) -> DataFrame:
     """Mappings whose code in force is no longer the one that the queue last applied, and how that came about."""
     tables = open_tables(spark, source)
     applied = mapping_entries(tables.read(QUEUE).filter(is_done())).select(
-        *MAPPING_COLUMNS, "queue_id", F.col("modified_at").alias("applied_at"), F.col("code").alias("applied_code"), "code_id"
+        *MAPPING_COLUMNS,
+        "queue_id",
+        F.col("modified_at").alias("applied_at"),
+        F.col("code").alias("applied_code"),
+        "code_id",
     )
     differs = text_differs("applied_code", "current_code")
     drifts = {

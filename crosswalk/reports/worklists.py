@@ -33,9 +33,9 @@ def appointments_at_risk(spark: SparkSession, source: str, settings: Settings =
         .groupBy(*WORKPLACE_KEY)
         .agg(F.count_if(in_family(PM)).alias("pm_gaps"), F.count_if(in_family(LAB)).alias("lab_gaps"))
     )
-    at_risk = join_skewed(upcoming, gap_counts, WORKPLACE_KEY).select(*upcoming.columns, "pm_gaps", "lab_gaps")
     worklists = OrderedGroups(upcoming, ["facility_id"], ["enc_ts", "encounter_id"])
-    return worklists.scan(at_risk.distinct(), worklist_rank=row_number())
+    ranked = worklists.scan(join_skewed(upcoming.distinct(), gap_counts, WORKPLACE_KEY), worklist_rank=row_number())
+    return ranked.select(*upcoming.columns, "pm_gaps", "lab_gaps", "worklist_rank")
 
 
 def visiting_provider_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

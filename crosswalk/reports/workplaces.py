@@ -30,23 +30,25 @@ UNASSIGNED_PROVIDER = 0
 
 
 def home_facility_mismatch(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Eligible providers whose busiest active office in the window is not their recorded home."""
+    """Eligible providers whose busiest active office in the window is not their home. A tie goes to the home."""
     tables = open_tables(spark, source)
-    homes = eligible(tables, settings).select("provider_id", F.col("facility_id").alias("home_facility_id"))
     offices = active_offices(tables, settings).select("facility_id")
     at_offices = join_skewed(activity(tables.read("encounters"), settings), offices, ["facility_id"], "left_semi")
-    away = F.col("facility_id") != F.col("home_facility_id")
-    busiest_first = F.struct(-F.col("appointments"), away, "facility_id")
+    homes = eligible(tables, settings).select(*WORKPLACE_KEY, F.col("facility_id").alias("home_facility_id"))
+    at_home = F.col("home_facility_id").isNotNull()
+    # Both sides have each pair once, so the join has no hot key however many offices a provider works at.
     return (
-        join_skewed(at_offices, homes, ["provider_id"])
-        .groupBy("provider_id", "home_facility_id")
+        at_offices.join(homes, WORKPLACE_KEY, "full")
+        .fillna(0, "appointments")
+        .groupBy("provider_id")
         .agg(
-            F.min_by("facility_id", busiest_first).alias("busiest_facility_id"),
+            F.max("home_facility_id").alias("home_facility_id"),
+            F.min_by("facility_id", F.struct(-F.col("appointments"), "facility_id")).alias("busiest_facility_id"),
             F.max("appointments").alias("busiest_appointments"),
-            F.sum(F.when(away, 0).otherwise(F.col("appointments"))).alias("home_appointments"),
+            F.sum(F.when(at_home, F.col("appointments"))).alias("home_appointments"),
             F.sum("appointments").alias("total_appointments"),
         )
-        .filter(F.col("busiest_facility_id") != F.col("home_facility_id"))
+        .filter(F.col("busiest_appointments") > F.col("home_appointments"))
     )
 
 

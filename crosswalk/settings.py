@@ -78,6 +78,8 @@ class Settings:
         retired_prefix: What staff put in front of a surname or facility code to retire it.
         cancelled_status: The status of a cancelled encounter.
         placeholder_npi_prefixes: How the NPIs start that were entered only to fill the field.
+        acknowledge_updates: If false, a batch apply run marks only inserts as done. Updates stay pending, and so
+            are applied and audited again by every run.
     """
 
     run_at: datetime = datetime(2024, 3, 31, 17)
@@ -94,6 +96,7 @@ class Settings:
     retired_prefix: str = "zz"
     cancelled_status: str = "CANC"
     placeholder_npi_prefixes: Sequence[str] = ("9999999", "0000000")
+    acknowledge_updates: bool = True
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is not None:

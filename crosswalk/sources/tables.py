@@ -7,6 +7,7 @@ make up each of its tables.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from crosswalk.operators.mutations import delete_where, latest_per_key
+from crosswalk.operators.mutations import delete_where, latest_per_key, union_all
 from crosswalk.sources import files
-from crosswalk.sources.schemas import LINEAGE, SCHEMAS
+from crosswalk.sources.schemas import SCHEMAS
 
 MANIFESTS = "_manifests"
 
@@ -34,29 +35,30 @@ class Layer:
         folders: Where the rows are.
         where: Earlier rows that meet this SQL condition are superseded.
         key: Earlier rows are superseded by a row with the same values in these columns.
-        base_path: The common parent of folders that are divided into ``column=value`` subfolders.
+        partition_by: The column by whose values each folder is divided into subfolders.
     """
 
     folders: Sequence[str]
     where: str | None = None
     key: Sequence[str] = ()
-    base_path: str | None = None
+    partition_by: str | None = None
 
-    def scan(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The layer's own rows."""
-        reader = spark.read.schema(schema)
-        if self.base_path:
-            return reader.option("basePath", self.base_path).parquet(*self.folders).select(schema.names)
-        return reader.parquet(*self.folders)
+    def scan(self, spark: SparkSession, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+        """The layer's own rows, or only those that agree with a row of ``matching`` in its columns."""
+        options = {"basePath": posixpath.dirname(self.folders[0])} if self.partition_by else {}
+        rows = spark.read.schema(schema).options(**options).parquet(*self.folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def on_top_of(self, earlier: DataFrame, schema: StructType) -> DataFrame:
+    def on_top_of(self, earlier: DataFrame, schema: StructType, matching: DataFrame | None) -> DataFrame:
         """The table once this layer is added to its earlier rows."""
         spark = earlier.sparkSession
         if not self.key:
             kept = delete_where(earlier, F.expr(self.where)) if self.where else earlier
-            return kept.unionByName(self.scan(spark, schema))
+            return kept.unionByName(self.scan(spark, schema, matching))
         stored = StructType(list(schema)).add(VERSION, LongType()).add(DELETED, BooleanType())
-        upserts = self.scan(spark, stored)
+        upserts = self.scan(spark, stored, matching)
         newest = latest_per_key(upserts, self.key, VERSION).filter(~F.col(DELETED)).drop(VERSION, DELETED)
         return earlier.join(upserts, list(self.key), "left_anti").unionByName(newest).select(schema.names)
 
@@ -73,12 +75,19 @@ class TableFiles:
         """The entry that was saved as ``document``."""
         return cls(document["columns"], [Layer(**layer) for layer in document["layers"]])
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+    @property
+    def folders(self) -> list[str]:
+        """The folders of all layers."""
+        return [folder for layer in self.layers for folder in layer.folders]
+
+    def read(
+        self, spark: SparkSession, schema: StructType | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The table's rows, with the given columns or else with all that it was written with."""
         schema = schema or StructType.fromDDL(self.columns)
-        rows = self.layers[0].scan(spark, schema)
+        rows = self.layers[0].scan(spark, schema, matching)
         for layer in self.layers[1:]:
-            rows = layer.on_top_of(rows, schema)
+            rows = layer.on_top_of(rows, schema, matching)
         return rows
 
 
@@ -98,17 +107,41 @@ class Tables:
     version: int = 0
     marks: Mapping[str, int] = field(default_factory=dict)
 
-    def read(self, table: str) -> DataFrame:
-        """A source table with its declared schema, or any other table as a job wrote it."""
-        return self.entries[table].read(self.spark, SCHEMAS.get(table))
-
-    def read_with(self, table: str, extra: StructField) -> DataFrame:
-        """A source table with a column that jobs store beside the declared ones; null where none has."""
-        return self.entries[table].read(self.spark, StructType([*SCHEMAS[table], extra]))
-
-    def read_with_lineage(self, table: str) -> DataFrame:
-        """A source table with ``source_queue_id``, which is null on the rows that no action wrote."""
-        return self.read_with(table, LINEAGE)
+    def read(self, table: str, *extra: StructField, matching: DataFrame | None = None) -> DataFrame:
+        """A source table with its declared schema, or any other table as a job wrote it.
+
+        Args:
+            table: Its name.
+            extra: Columns that jobs store beside a source table's declared ones; null on all other rows.
+            matching: Key columns of the only rows that are wanted. Each layer is narrowed down to them in its
+                scan, so that looking up a few keys does not shuffle the table.
+        """
+        schema = StructType([*SCHEMAS[table], *extra]) if table in SCHEMAS else None
+        return self.entries[table].read(self.spark, schema, matching)
+
+    def highest_id(self, table: str) -> Column:
+        """The id after which a source table's new rows are numbered, as a scalar subquery; 0 if it is empty.
+
+        Rows that have left the table still count, so that no id is ever given out twice.
+        """
+        key = SCHEMAS[table][:1]
+        ever_stored = union_all(layer.scan(self.spark, key) for layer in self.entries[table].layers)
+        highest = F.greatest(F.max(*key.names), F.lit(self.marks.get(id_mark(table))))
+        return ever_stored.agg(F.coalesce(highest, F.lit(0))).scalar()
+
+    def id_if_present(self, table: str) -> Column:
+        """For rows of a later state of the table: the row's id, or null if it has been given out since."""
+        row_id = F.col(SCHEMAS[table].names[0])
+        return F.when(row_id <= self.highest_id(table), row_id)
+
+    def reserve_ids(self, table: str) -> dict[str, int]:
+        """The mark to commit along with a removal of rows, which keeps their ids taken."""
+        return {id_mark(table): self.spark.range(1, numPartitions=1).select(self.highest_id(table)).first()[0]}
+
+
+def id_mark(table: str) -> str:
+    """The name of the mark that holds the highest id that a table has had."""
+    return f"highest id of {table}"
 
 
 def table_path(folder: str, table: str) -> str:

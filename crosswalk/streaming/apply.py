@@ -9,10 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.apply.batch import audit_rows, code_inserts, code_updates, done_rows, hl7_updates, stamp, with_new_code_ids
+from crosswalk.apply.batch import (
+    audit_rows,
+    code_inserts,
+    code_updates,
+    done_rows,
+    hl7_updates,
+    stamp,
+    with_new_code_ids,
+)
 from crosswalk.families import FAMILIES, Family
 from crosswalk.functions.logic import fails
-from crosswalk.operators.mutations import delete_where, highest_id, id_if_not_new, union_all
+from crosswalk.operators.mutations import delete_where, union_all
 from crosswalk.records.audit import AUDIT_LOG
 from crosswalk.records.codes import in_common_shape
 from crosswalk.records.queue import QUEUE, is_done, pending_condition, pending_entries
@@ -37,9 +45,10 @@ def stream_apply_queue(
 
     def apply(queue_rows: DataFrame) -> list[Change]:
         tables = store.tables
-        arrived = stage(queue_rows.join(tables.read(QUEUE).filter(is_done()), "queue_id", "left_anti"), spark)
+        finished = tables.read(QUEUE, matching=queue_rows.select("queue_id")).filter(is_done())
+        arrived = stage(queue_rows.join(finished, "queue_id", "left_anti"), spark)
         batch = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, settings))
-        providers = _overwritten_rows(tables.read_with_lineage("providers"), hl7_updates(batch), "provider_id")
+        providers = _overwritten_rows(tables, "providers", hl7_updates(batch), "provider_id")
         recorded = union_all([done_rows(batch), delete_where(arrived, F.expr(pending_condition()))])
         return [
             *(_code_change(tables, original, batch, family) for family in FAMILIES),
@@ -51,9 +60,9 @@ def stream_apply_queue(
     run_stream(store, "apply", read_feed(spark, source, QUEUE, pace), apply, pace)
     return union_all(
         in_common_shape(
-            store.tables.read_with_lineage(family.code_table),
+            store.tables.read(family.code_table, LINEAGE),
             family,
-            id_if_not_new(original.read(family.code_table), "code_id").alias("old_code_id"),
+            original.id_if_present(family.code_table).alias("old_code_id"),
             LINEAGE.name,
         )
         for family in FAMILIES
@@ -63,13 +72,14 @@ def stream_apply_queue(
 def _code_change(tables: Tables, original: Tables, batch: DataFrame, family: Family) -> Change:
     table = family.code_table
     # The feed cannot know the ids that this job gives out. An entry that names one names a vanished row.
-    updates = code_updates(batch, family).filter(F.col("code_id") <= highest_id(original.read(table), "code_id"))
-    updated = _overwritten_rows(tables.read_with_lineage(table), updates, "code_id")
+    updates = code_updates(batch, family).filter(F.col("code_id") <= original.highest_id(table))
+    updated = _overwritten_rows(tables, table, updates, "code_id")
     return Change.upsert(table, updated.unionByName(code_inserts(batch, family)), ["code_id"])
 
 
-def _overwritten_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def _overwritten_rows(tables: Tables, table: str, updates: DataFrame, key: str) -> DataFrame:
     """The stored rows for which there is a newer update than the one that last wrote them, with its values."""
+    stored = tables.read(table, LINEAGE, matching=updates.select(key))
     is_newer = fails(F.col(f"stored.{LINEAGE.name}") > F.col(f"update.{LINEAGE.name}"))
     columns = (f"update.{name}" if name in updates.columns else f"stored.{name}" for name in stored.columns)
     return stored.alias("stored").join(updates.alias("update"), key).filter(is_newer).select(*columns)

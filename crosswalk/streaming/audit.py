@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.clock import duration, hour_of, time_slot, utc_to_local
 from crosswalk.functions.logic import as_flag, fails
-from crosswalk.records.audit import AUDIT_LOG, LOGGING_TOLERANCE, entry_family, manual_edits, provider_changes, with_origin
+from crosswalk.records.audit import (
+    AUDIT_LOG,
+    LOGGING_TOLERANCE,
+    entry_family,
+    manual_edits,
+    provider_changes,
+    with_origin,
+)
 from crosswalk.records.queue import QUEUE, is_done, mapping_entries
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.schemas import ID, TIME, schema_of
@@ -73,7 +80,7 @@ def stream_edit_sessions(
 
     def extend_sessions(edits: DataFrame) -> list[Change]:
         fragments = stage(_session_fragments(edits), spark)
-        stored = stored_or_empty(store, SESSIONS, SESSION_SCHEMA)
+        stored = stored_or_empty(store, SESSIONS, SESSION_SCHEMA, matching=fragments.select("user_id").distinct())
         return [Change.upsert(SESSIONS, _session_changes(fragments, stored), SESSION_KEY)]
 
     edits = manual_edits(read_feed(spark, source, AUDIT_LOG, pace), store.tables, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from crosswalk.operators.literals import parameter_table
 from crosswalk.sources import files
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.sources.store import Change, Store
+from crosswalk.sources.tables import open_tables
 
 CHECKPOINTS = "_checkpoints"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,10 +54,16 @@ CATCH_UP = Pace()
 
 
 def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """A table of a plain folder as a stream, with its declared schema."""
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    """A table as a stream of the files in its folder, with its declared schema."""
+    path, *later_writes = open_tables(spark, source).entries[table].folders
+    if later_writes:
+        raise ValueError(f"{table} has been changed in {source}, so it is no longer one folder to follow")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     # Written as a pattern, the path may be a folder of files or, which a file stream otherwise refuses, one file.
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(f"{source}/{{{table}}}.parquet")
+    pattern = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
+    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(pattern)
 
 
 def run_stream(
@@ -72,7 +80,7 @@ def run_stream(
     that the store already has is passed over. So nothing is lost or done twice.
     """
     checkpoint = f"{store.location}/{CHECKPOINTS}/{name}"
-    if checkpoint in store.tables.marks and not files.list_names(store.spark, checkpoint):
+    if checkpoint in store.tables.marks and not files.exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which files the store has taken in")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -97,9 +105,11 @@ def keep_current(store: Store, table: str, totals: DataFrame, key: Sequence[str]
     return stored_or_empty(store, table, totals.schema)
 
 
-def stored_or_empty(store: Store, table: str, schema: StructType) -> DataFrame:
+def stored_or_empty(store: Store, table: str, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
     """A stream's table, which does not exist until the stream has seen its first file."""
-    return store.tables.read(table) if table in store.tables.entries else parameter_table(store.spark, [], schema)
+    if table not in store.tables.entries:
+        return parameter_table(store.spark, [], schema)
+    return store.tables.read(table, matching=matching)
 
 
 def _paced(writer: DataStreamWriter, pace: Pace) -> DataStreamWriter:

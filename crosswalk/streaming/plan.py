@@ -45,7 +45,7 @@ def stream_plan_queue(
         broken = gaps.filter(GAP_CONSTRAINTS.are_broken()).withColumn("violations", GAP_CONSTRAINTS.violations())
         sound = assess(gaps, scope).filter(~F.col("is_broken"))
         proposal = Proposal(sound, replace(scope, tables=store.tables))
-        return [proposal.merge(scope.interfaces), Change.upsert(QUARANTINED_GAPS, broken, MAPPING_KEY)]
+        return [proposal.merge_few(scope.interfaces), Change.upsert(QUARANTINED_GAPS, broken, MAPPING_KEY)]
 
     # Another window brings other appointments into scope, so it starts again from the first file.
     name = f"plan_{settings.window.label}"

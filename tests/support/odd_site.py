@@ -32,7 +32,8 @@ EDGE_TIMES = [
 PAUSES = [
     *[timedelta(0), timedelta(microseconds=1), timedelta(seconds=60), timedelta(seconds=60, microseconds=1)],
     *[timedelta(seconds=-60), timedelta(seconds=-61), timedelta(minutes=30), timedelta(minutes=30, seconds=1)],
-    *[timedelta(hours=24), timedelta(days=30), timedelta(days=30, microseconds=1), timedelta(days=60), timedelta(days=61)],
+    *[timedelta(hours=24), timedelta(days=30), timedelta(days=30, microseconds=1)],
+    *[timedelta(days=60), timedelta(days=61)],
 ]
 
 
@@ -79,7 +80,7 @@ class _OddSite:
 
     def code(self, provider):
         npi = self.npis.get(provider) or "0"
-        slips = [npi.swapcase() + " ", f" {npi}", f"{npi} ", npi[1:], npi[:-2] + npi[-2:][::-1], f"é{npi[1:]}"]
+        slips = [npi.swapcase() + " ", f" {npi}", f"{npi}\xa0", npi[1:], npi[:-2] + npi[-2:][::-1], f"é{npi[1:]}"]
         return self.mostly(npi, [*slips, None, "", " ", "TBD", "tbd ", self.npis[self.pick(PROVIDER_IDS)]], 0.5)
 
     def ids(self, count):

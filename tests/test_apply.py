@@ -10,6 +10,7 @@ from crosswalk.apply.run import apply_lab, apply_pending, apply_pm
 from crosswalk.apply.steps import upsert_pm_codes
 from crosswalk.families import FAMILIES
 from crosswalk.settings import DEFAULTS
+from crosswalk.sources.schemas import LINEAGE
 from crosswalk.sources.store import Store, open_store
 from crosswalk.sources.tables import open_tables
 from tests.support.clinic import LOCAL_RUN_AT, NPI, RUN_AT, SYSTEM_USER, Clinic
@@ -19,7 +20,7 @@ from tests.support.tables import assert_same_rows, specified, values
 
 def assert_fully_applied(tables, source):
     for table, name in CORRECTIONS.items():
-        stored = tables.read_with_lineage(table)
+        stored = tables.read(table, LINEAGE)
         assert_same_rows(stored, specified(source, name).select(stored.columns))
     queue = tables.read("mapping_queue")
     for family in FAMILIES:
@@ -48,8 +49,8 @@ def test_an_insert_in_each_family(spark, tmp_path):
         (1, 0, SYSTEM_USER, LOCAL_RUN_AT, "D", NPI, 101),
         (1, 1, SYSTEM_USER, LOCAL_RUN_AT, "D", f"{NPI}:{NPI}", 100),
     ]
-    queue = values(tables.read("mapping_queue"), "queue_id", "is_implemented", "modified_at", "pm_code_id", "lab_code_id")
-    assert queue == [(1, 1, RUN_AT, 2, None), (2, 1, RUN_AT, None, 1)]
+    columns = ["queue_id", "is_implemented", "modified_at", "pm_code_id", "lab_code_id"]
+    assert values(tables.read("mapping_queue"), *columns) == [(1, 1, RUN_AT, 2, None), (2, 1, RUN_AT, None, 1)]
 
 
 def test_stale_and_clashing_entries_are_all_applied_and_the_newest_prevails(spark, tmp_path):
@@ -70,6 +71,19 @@ def test_stale_and_clashing_entries_are_all_applied_and_the_newest_prevails(spar
     assert values(tables.read("mapping_queue"), "is_implemented") == [(1,)] * 4
 
 
+@pytest.mark.parametrize(("acknowledge_updates", "states", "logged"), [(True, [1, 1], 2), (False, [0, 1], 3)])
+def test_updates_are_applied_again_only_if_left_pending(spark, tmp_path, acknowledge_updates, states, logged):
+    clinic = Clinic()
+    clinic.add_code(100, "BAD")
+    clinic.enqueue(LAB, 100, code_id=1)
+    clinic.enqueue(LAB, 101)
+    store = open_store(spark, clinic.write(tmp_path))
+    for _ in range(2):
+        apply_pending(store, Settings(acknowledge_updates=acknowledge_updates), [LAB])
+    assert values(store.tables.read("mapping_queue"), "queue_id", "is_implemented") == list(enumerate(states, 1))
+    assert store.tables.read("audit_log").count() == logged
+
+
 def test_both_runs_store_all_tables_and_further_runs_commit_nothing(spark, odd, tmp_path):
     for job in (apply_lab, apply_pm, apply_lab, apply_pm):
         job(spark, odd, str(tmp_path))

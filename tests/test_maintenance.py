@@ -7,6 +7,7 @@ import pytest
 
 from crosswalk import LAB, PM
 from crosswalk.families import FAMILIES
+from crosswalk.maintenance.consolidation import consolidate_store
 from crosswalk.maintenance.queue_repair import WITHDRAWN_ROWS, recover_half_applied, withdraw_obsolete_actions
 from crosswalk.maintenance.queue_setup import REFUSED_ROWS, create_mapping_queue
 from crosswalk.maintenance.retention import archive_done_actions, compact_code_versions
@@ -92,3 +93,17 @@ def test_compaction_loses_no_row_and_changes_no_code_in_force(spark, odd, tmp_pa
         assert values(archive, "code_id") == values(archived.filter(f"family = '{family.name}'"), "code_id")
         assert bag(after.read(table)) + bag(archive, without=["source_queue_id"]) == bag(before.read(table))
     assert_same_rows(current_codes(spark, str(tmp_path)), specified(odd, "current_codes"), without=["versions"])
+
+
+def test_consolidating_keeps_every_row_and_lists_the_folders_that_are_no_longer_read(spark, odd, tmp_path):
+    store = str(tmp_path)
+    for job in (archive_done_actions, archive_done_actions, recover_half_applied):
+        job(spark, odd, store)
+    before = open_tables(spark, store)
+    unused = {row.folder for row in consolidate_store(spark, store, store).collect()}
+    after = open_tables(spark, store)
+    for table, entry in after.entries.items():
+        assert len(entry.folders) == 1
+        assert_same_rows(after.read(table), before.read(table))
+    in_use = {folder for entry in after.entries.values() for folder in entry.folders}
+    assert unused == {f"file:{folder}" for folder in tmp_path.glob("*/write=*")} - in_use

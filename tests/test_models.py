@@ -1,6 +1,6 @@
 """The models: exact labels, accuracy on held-out rows, and no use of what was not yet known."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from random import Random
 
 import pytest
@@ -64,7 +64,9 @@ def test_cancellation_probabilities_ignore_the_status_of_the_scored_bookings(spa
         return {**row, "status": "CANC"} if is_scored else row
 
     changed = write_tables(tmp_path, {"encounters": map(all_cancelled, odd_rows["encounters"])})
-    first, second = (dict(values(predict_cancellation(spark, at), "encounter_id", "probability")) for at in (odd, changed))
+    first, second = (
+        dict(values(predict_cancellation(spark, source), "encounter_id", "probability")) for source in (odd, changed)
+    )
     assert first == {encounter_id: second[encounter_id] for encounter_id in first}
 
 
@@ -90,7 +92,7 @@ def test_days_are_unusual_only_against_the_editors_own_habits(spark, tmp_path):
 
     def edit(user_id, day, hour, times):
         for second in range(times):
-            clinic.add("audit_log", user_id=user_id, updated_at=datetime(*day.timetuple()[:3], hour) + timedelta(0, second))
+            clinic.add("audit_log", user_id=user_id, updated_at=datetime.combine(day, time(hour, *divmod(second, 60))))
 
     for day in (date(2023, 4, 3) + timedelta(days=later) for later in range(210)):
         edit(night_owl, day, 2, random.randint(180, 220))

@@ -10,7 +10,7 @@ from crosswalk import PM
 from crosswalk.families import FAMILIES, MAPPING_COLUMNS
 from crosswalk.jobs import JOBS
 from crosswalk.records.queue import QUEUE, entries
-from crosswalk.sources.schemas import SCHEMAS
+from crosswalk.sources.schemas import LINEAGE, SCHEMAS
 from crosswalk.sources.store import Store
 from crosswalk.sources.tables import open_tables
 from crosswalk.streaming.apply import stream_apply_queue
@@ -83,8 +83,8 @@ def test_continuous_applying_carries_out_each_entry_once(run_with_crashes, odd,
     expected = specified(odd, "stream_apply_queue")
     assert_same_rows(codes, expected, without=["code_id"])
     assert values(codes, "family", "code_id", "old_code_id") == values(expected, "family", "code_id", "old_code_id")
-    assert_same_rows(tables.read_with_lineage("providers"), specified(odd, "sync_provider_hl7"))
-    assert_same_rows(tables.read_with_lineage("audit_log"), specified(odd, "append_audit_entries"))
+    assert_same_rows(tables.read("providers", LINEAGE), specified(odd, "sync_provider_hl7"))
+    assert_same_rows(tables.read("audit_log", LINEAGE), specified(odd, "append_audit_entries"))
 
     queue = tables.read(QUEUE)
     assert queue.count() == len(odd_rows[QUEUE])
