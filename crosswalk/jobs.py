@@ -51,6 +51,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dry_run.gap_constraint_violations,
         dry_run.skipped_gaps,
         dry_run.mapping_actions,
+        dry_run.pm_actions,
+        dry_run.lab_actions,
         steps.pending_actions,
         steps.sync_provider_hl7,
         steps.upsert_pm_codes,
@@ -68,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         worklists.appointments_at_risk,
         worklists.visiting_provider_gaps,
         worklists.unready_facility_impact,
+        worklists.unconnected_facilities,
         workplaces.home_facility_mismatch,
         workplaces.provider_activity_periods,
         workplaces.facility_rollout_groups,
@@ -83,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         identity.provider_identity_clusters,
         queue_checks.stale_pending_actions,
         queue_checks.conflicting_pending_writes,
+        queue_checks.hl7_side_effects,
         queue_checks.mapping_drift,
         queue_flow.queue_backlog_daily,
         queue_flow.queue_turnaround,

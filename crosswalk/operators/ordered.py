@@ -118,8 +118,14 @@ class OrderedGroups:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
+        self._like = like
         self._cuts, self._most_cuts = self._sample_cuts(like)
 
+    def divided_by(self, key: str) -> OrderedGroups:
+        """The same order in groups with one more key. If no group was large, none is looked for again."""
+        like = self._like.limit(0) if self._cuts is None else self._like
+        return OrderedGroups(like, [*self._keys, key], self._order)
+
     def scan(self, rows: DataFrame, *, cheap_to_reread: bool = False, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 

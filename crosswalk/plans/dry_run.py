@@ -48,6 +48,16 @@ def mapping_actions(spark: SparkSession, source: str, settings: Settings = DEFAU
     return needed_actions(Scope.live(open_tables(spark, source), settings))
 
 
+def pm_actions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The actions that the automated PM interfaces need. No lab code or link is read."""
+    return needed_actions(Scope.automated(open_tables(spark, source), settings, [PM]))
+
+
+def lab_actions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The actions that the automated labs need. No PM code is read."""
+    return needed_actions(Scope.automated(open_tables(spark, source), settings, [LAB]))
+
+
 def skipped_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The gaps for which no action will ever be queued, with the reason. Only staff can close them."""
     scope = Scope.live(open_tables(spark, source), settings, [PM])

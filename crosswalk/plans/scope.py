@@ -54,9 +54,9 @@ class Scope:
         return cls(tables, settings, live_interfaces(tables, families))
 
     @classmethod
-    def automated(cls, tables: Tables, settings: Settings) -> Scope:
-        """The interfaces that the scheduled run looks after."""
-        return cls(tables, settings, automated_interfaces(tables, settings))
+    def automated(cls, tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> Scope:
+        """The interfaces of the families that the scheduled run looks after."""
+        return cls(tables, settings, automated_interfaces(tables, settings, families))
 
     def workplaces(self, days: DateRange | None = None) -> DataFrame:
         """The pairs of provider and facility with an appointment on the days; by default, in the window."""
@@ -65,7 +65,9 @@ class Scope:
     def working_providers(self, pairs: DataFrame | None = None) -> DataFrame:
         """The eligible providers whose home is among their workplaces, which can be passed in as ``pairs``."""
         pairs = self.workplaces() if pairs is None else pairs
-        return eligible(self.tables, self.settings).join(pairs, WORKPLACE_KEY, "left_semi")
+        # The pairs are distinct. Spark would move a semi-join between the joins on the provider id, and so pay
+        # for one more shuffle.
+        return eligible(self.tables, self.settings).join(pairs, WORKPLACE_KEY)
 
     def with_code_status(self, pairs: DataFrame) -> DataFrame:
         """Add the code in force, ``has_existing`` and ``is_correct`` to pairs of provider and interface.

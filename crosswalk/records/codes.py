@@ -68,5 +68,9 @@ def in_force(versions: DataFrame) -> DataFrame:
 def provider_codes(tables: Tables, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """``(family, interface_id, provider_id, code_id, code, internal_code, versions)`` of the codes in force."""
     versions = code_versions(tables, families, [PROVIDER_FLAG]).drop("flag")
-    by_provider = versions.withColumnRenamed("item_id", "provider_id")
-    return latest_per_key(by_provider, MAPPING_KEY, "code_id", F.count("*").alias("versions"))
+    by_provider, tally = versions.withColumnRenamed("item_id", "provider_id"), F.count("*").alias("versions")
+    if len(families) > 1:
+        return latest_per_key(by_provider, MAPPING_KEY, "code_id", tally)
+    # Spark drops a constant from a join's key but not from a group's, and would then shuffle the codes twice.
+    newest = latest_per_key(by_provider.drop("family"), ["provider_id", "interface_id"], "code_id", tally)
+    return newest.withColumn("family", F.lit(families[0].name))

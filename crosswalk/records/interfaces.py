@@ -57,11 +57,11 @@ def _interface_rows(tables: Tables, families: Sequence[Family]) -> DataFrame:
     )
 
 
-def automated_interface_rows(tables: Tables, settings: Settings) -> DataFrame:
+def automated_interface_rows(tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The live interfaces that the scheduled run looks after, chosen by name."""
     automated_lab = in_family(LAB) & F.col("name").ilike(settings.lab_name_pattern)
     automated_pm = in_family(PM) & is_one_of("name", settings.pm_name)
-    return _interface_rows(tables, FAMILIES).filter(F.col("is_live") & (automated_lab | automated_pm))
+    return _interface_rows(tables, families).filter(F.col("is_live") & (automated_lab | automated_pm))
 
 
 def listed_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> list[Interface]:
@@ -74,9 +74,9 @@ def live_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> li
     return _in_planning_order(_interface_rows(tables, families).filter("is_live"))
 
 
-def automated_interfaces(tables: Tables, settings: Settings) -> list[Interface]:
+def automated_interfaces(tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> list[Interface]:
     """The interfaces that the scheduled run looks after, in planning order."""
-    return _in_planning_order(automated_interface_rows(tables, settings))
+    return _in_planning_order(automated_interface_rows(tables, settings, families))
 
 
 def _in_planning_order(rows: DataFrame) -> list[Interface]:

@@ -82,23 +82,19 @@ def lab_code_at_appointment(spark: SparkSession, source: str, settings: Settings
     changes = provider_changes(tables.read(AUDIT_LOG)).filter(is_on(labs))
 
     def events(visits: DataFrame, logged: DataFrame) -> DataFrame:
-        visits = join_skewed(visits, lab_links(tables, labs), ["facility_id"])
-        return union_all(
-            [
-                visits.selectExpr("interface_id", "provider_id", "enc_ts AS at", "facility_id", "encounter_id"),
-                logged.withColumnRenamed("updated_at", "at").drop("family", "user_id", "value", "npi"),
-            ]
-        )
+        at_labs = join_skewed(visits.withColumnRenamed("enc_ts", "at"), lab_links(tables, labs), ["facility_id"])
+        return union_all([at_labs, logged.withColumnRenamed("updated_at", "at")]).drop("family")
 
     # A log entry has no encounter id, so it sorts before an appointment at the same time and applies to it.
     timeline = OrderedGroups(events(past, changes), ["provider_id", "interface_id"], ["at", "encounter_id"])
-    visits = join_skewed(past.distinct(), providers, ["provider_id"], "left_semi")
-    logged = join_skewed(_instants(changes), providers, ["provider_id"]).withColumn(
-        "is_wrong", fails(same_text("value", "npi"))
+    judged = (
+        join_skewed(events(past.distinct(), _instants(changes)), providers, ["provider_id"])
+        .withColumn("is_wrong", F.when(F.col("encounter_id").isNull(), fails(same_text("value", "npi"))))
+        .drop("value", "npi")
     )
     was_wrong = F.col("was_wrong")
     return (
-        timeline.scan(events(visits, logged), was_wrong=Previous(F.col("is_wrong")))
+        timeline.scan(judged, was_wrong=Previous(F.col("is_wrong")))
         .filter(F.col("encounter_id").isNotNull())
         .groupBy("interface_id", "facility_id", month_of("at").alias("appt_month"))
         .agg(
@@ -127,14 +123,13 @@ def unaudited_actions(spark: SparkSession, source: str, settings: Settings = DEF
     changes = provider_changes(tables.read(AUDIT_LOG)).select(
         *MAPPING_COLUMNS, F.col("updated_at").alias("local_time"), F.struct("value").alias("logged")
     )
-    like = union_all([applied, changes])
     at, tolerance = F.col("local_time"), duration(LOGGING_TOLERANCE)
     logged_at = F.when(F.col("queue_id").isNull(), at)
     is_near = (F.col("before") >= at - tolerance) | (F.col("after") <= at + tolerance)
 
+    by_mapping = OrderedGroups(union_all([applied, changes]), MAPPING_KEY, ["local_time", "queue_id"])
     events = union_all([applied, changes.distinct()])
-    for answer, keys in {"has_entry": MAPPING_KEY, "is_confirmed": [*MAPPING_KEY, "logged"]}.items():
-        timeline = OrderedGroups(like, keys, ["local_time", "queue_id"])
+    for answer, timeline in {"has_entry": by_mapping, "is_confirmed": by_mapping.divided_by("logged")}.items():
         events = timeline.scan(events, before=Previous(logged_at), after=Next(logged_at))
         events = events.withColumn(answer, is_near).drop("before", "after")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.families import INTERFACE_KEY, MAPPING_COLUMNS
 from crosswalk.functions.logic import fails, first_match
-from crosswalk.operators.joins import join_skewed, mark_matches
+from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import union_all
 from crosswalk.operators.range_sets import RangeSets
@@ -82,11 +82,12 @@ def provider_outcomes(spark: SparkSession, source: str, settings: Settings = DEF
         .groupBy("facility_id")
         .agg(F.collect_list(interface).alias("ready_on"))
     )
-    providers = mark_matches(screened(scope.tables, settings), scope.workplaces(), WORKPLACE_KEY, "works_at_home")
+    workplaces = scope.workplaces().withColumn("works_at_home", F.lit(True))
+    providers = screened(scope.tables, settings).join(workplaces, WORKPLACE_KEY, "left")
     pairs = on_each_interface(join_skewed(providers, ready_on, ["facility_id"], "left"), scope.interfaces)
     out_of_scope = {
         "facility_not_ready": fails(F.array_contains("ready_on", interface)),
-        "no_appointment": ~F.col("works_at_home"),
+        "no_appointment": F.col("works_at_home").isNull(),
     }
     pairs = pairs.withColumn("ruled_out", F.coalesce("ruled_out", first_match(out_of_scope)))
     outcome = F.coalesce(

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalk.apply.batch import hl7_updates
 from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.functions.text import fold, same_text, text_differs
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import latest_per_key
+from crosswalk.plans.scope import Scope
 from crosswalk.records.codes import code_rows, provider_codes
-from crosswalk.records.interfaces import in_family, is_on, live_interfaces
+from crosswalk.records.interfaces import in_family, is_on, live_interfaces, on_each_interface
 from crosswalk.records.providers import eligible
 from crosswalk.records.queue import QUEUE, is_done, mapping_entries, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.schemas import LINEAGE
 from crosswalk.sources.tables import Tables, open_tables
 
 
@@ -77,6 +80,25 @@ def conflicting_pending_writes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def hl7_side_effects(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """PM mappings that are correct today and that the pending queue would break by changing the HL7 id.
+
+    A provider has one HL7 id for all interfaces, and every PM entry overwrites it. So an outdated entry for one
+    interface spoils the provider's codes on all the others. ``queue_id`` names that entry.
+    """
+    scope = Scope.live(open_tables(spark, source), settings, [PM])
+    writes = hl7_updates(pending_entries(scope.tables.read(QUEUE), [PM])).withColumnsRenamed(
+        {"hl7_id": "next_hl7_id", LINEAGE.name: "queue_id"}
+    )
+    written = eligible(scope.tables, settings).join(writes, "provider_id")
+    changing = written.filter(text_differs("hl7_id", "next_hl7_id"))
+    return (
+        scope.with_code_status(on_each_interface(changing, scope.interfaces))
+        .filter(F.col("is_correct") == 1)
+        .select("interface_id", "provider_id", "code_id", "hl7_id", "next_hl7_id", "queue_id")
+    )
+
+
 def mapping_drift(spark: SparkSession, source: str) -> DataFrame:
     """Mappings whose code in force is no longer the one that the queue last applied, and how that came about."""
     tables = open_tables(spark, source)

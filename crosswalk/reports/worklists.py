@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
+from crosswalk.families import FAMILIES, INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag, first_match
 from crosswalk.functions.text import same_text
 from crosswalk.operators.joins import join_skewed, mark_matches
+from crosswalk.operators.literals import repeat_for
+from crosswalk.operators.mutations import union_all
 from crosswalk.operators.ordered import OrderedGroups, row_number
 from crosswalk.plans.scope import Scope
 from crosswalk.records.appointments import WORKPLACE_KEY, activity, appointments
-from crosswalk.records.facilities import pm_setups
+from crosswalk.records.facilities import active_offices, lab_links, pm_setups
 from crosswalk.records.interfaces import in_family
 from crosswalk.records.providers import eligible
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.schemas import TEXT, schema_of
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.tables import open_tables
 
@@ -74,3 +77,20 @@ def unready_facility_impact(spark: SparkSession, source: str, settings: Settings
     impact = impact.withColumn("urgency", -F.col("blocked_appointments"))
     ranking = OrderedGroups(impact, ["interface_id"], ["urgency", "facility_id"])
     return ranking.scan(impact, cheap_to_reread=True, fix_rank=row_number()).drop("urgency")
+
+
+def unconnected_facilities(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Active offices with working providers that a whole family of interfaces does not know.
+
+    An office without a code on any live PM interface, or without a link to any live lab, appears in no gap and
+    in no list of unready facilities. Its providers go unmapped without anyone noticing.
+    """
+    scope = Scope.live(open_tables(spark, source), settings)
+    staffed = scope.working_providers().groupBy("facility_id").agg(F.count("*").alias("working_providers"))
+    offices = active_offices(scope.tables, settings).join(staffed, "facility_id")
+    known = union_all([pm_setups(scope.tables, settings, scope.interfaces), lab_links(scope.tables, scope.interfaces)])
+    return (
+        repeat_for(offices, ([family.name] for family in FAMILIES), schema_of(family=TEXT))
+        .join(known, ["facility_id", "family"], "left_anti")
+        .select("family", "facility_id", "name", "facility_code", "working_providers")
+    )
