@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag
-from crosswalk.operators.mutations import latest_per_key, update_from
+from crosswalk.operators.mutations import latest_per_key, union_all, update_from
 from crosswalk.operators.ordered import OrderedGroups, RunningSum
 from crosswalk.records.audit import audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
 from crosswalk.records.queue import DONE, to_queue_rows
 from crosswalk.settings import Settings
 from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
+from crosswalk.sources.store import Change
 from crosswalk.sources.tables import Tables
 
 
@@ -79,15 +80,21 @@ def code_inserts(batch: DataFrame, family: Family) -> DataFrame:
     return rows.to(with_lineage(SCHEMAS[family.code_table]))
 
 
-def next_providers(tables: Tables, batch: DataFrame) -> DataFrame:
-    """The providers table after the batch."""
-    return update_from(tables.read("providers"), hl7_updates(batch), ["provider_id"])
+def provider_change(tables: Tables, batch: DataFrame, whole: bool = True) -> Change:
+    """What the batch does to the providers: the ``whole`` next table, or only the rows that it writes."""
+    return _change(tables, "providers", hl7_updates(batch), [], whole)
 
 
-def next_codes(tables: Tables, batch: DataFrame, family: Family) -> DataFrame:
-    """A family's code table after the batch. An update of a row that has vanished changes nothing."""
-    updated = update_from(tables.read(family.code_table), code_updates(batch, family), ["code_id"])
-    return updated.unionByName(code_inserts(batch, family))
+def code_change(tables: Tables, batch: DataFrame, family: Family, whole: bool = True) -> Change:
+    """What the batch does to a family's codes. An update of a row that has vanished changes nothing."""
+    return _change(tables, family.code_table, code_updates(batch, family), [code_inserts(batch, family)], whole)
+
+
+def _change(tables: Tables, table: str, updates: DataFrame, inserts: Sequence[DataFrame], whole: bool) -> Change:
+    key = SCHEMAS[table].names[:1]
+    stored = tables.read(table, matching=None if whole else updates.select(key))
+    rows = union_all([update_from(stored, updates, key), *inserts])
+    return Change.overwrite(table, rows) if whole else Change.upsert(table, rows, key)
 
 
 def audit_rows(batch: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.apply.batch import audit_rows, next_codes, next_providers, stamp, with_new_code_ids
+from crosswalk.apply.batch import audit_rows, code_change, provider_change, stamp, with_new_code_ids
 from crosswalk.families import Family, LAB, MAPPING_COLUMNS, PM
 from crosswalk.records.audit import AUDIT_LOG, audit_user_id
 from crosswalk.records.interfaces import in_family
@@ -39,7 +39,7 @@ def sync_provider_hl7(spark: SparkSession, source: str, output: str | None = Non
     """Write and return the providers with the HL7 id of their newest pending PM entry."""
     store = open_side_store(spark, source, output)
     pending = pending_entries(store.tables.read(QUEUE), [PM])
-    store.commit(Change.overwrite("providers", next_providers(store.tables, pending)))
+    store.commit(provider_change(store.tables, pending))
     return store.tables.read("providers", LINEAGE)
 
 
@@ -66,6 +66,6 @@ def append_audit_entries(
 def _upsert_codes(store: Store, family: Family) -> DataFrame:
     before, table = store.tables, family.code_table
     batch = with_new_code_ids(pending_entries(before.read(QUEUE), [family]), before, [family])
-    store.commit(Change.overwrite(table, next_codes(before, batch, family)))
+    store.commit(code_change(before, batch, family))
     old_code_id = before.id_if_present(table).alias("old_code_id")
     return store.tables.read(table, LINEAGE).select(*SCHEMAS[table].names, old_code_id, LINEAGE.name)

@@ -13,12 +13,14 @@ from crosswalk.sources.scratch import stage
 from crosswalk.sources.tables import open_tables
 
 USER_DAY = ["user_id", "edit_day"]
-HOURS_PER_SHIFT = 4
+
+# An edit shows that its author is about for this many hours before and after it.
+NEARBY_HOURS = 3
 
 # Each user's habits start from this many imagined days of all staff, so that newcomers can be judged too.
 PRIOR_DAYS = 5
 
-# A shift or a weekday is odd for a user who works in it on less than this share of their other days.
+# An hour or a weekday is odd for a user who works in it on less than this share of their other days.
 ODD_SHARE = 0.02
 
 # A day is a bulk change from this many robust standard deviations above the user's usual volume.
@@ -33,17 +35,20 @@ def unusual_edit_days(spark: SparkSession, source: str, settings: Settings = DEF
 
     ``reasons`` lists how the day departs from it: ``bulk`` for far more edits than ``usual_edits``,
     ``odd_hours`` for edits at a time of day when they hardly ever work, and ``odd_weekday`` likewise. The log
-    is first reduced to one row per user, day and shift, so even the busiest user is a small group.
+    is first reduced to one row per user, day and hour, so even the busiest user is a small group.
     """
     tables = open_tables(spark, source)
-    shift = F.floor(F.hour("updated_at") / HOURS_PER_SHIFT).alias("habit")
-    shifts = stage(
+    offset = F.col("offset")
+    hours = stage(
         manual_edits(tables.read(AUDIT_LOG), tables, settings)
-        .groupBy("user_id", day_of("updated_at").alias("edit_day"), shift)
-        .agg(F.count("*").alias("edits"))
+        .groupBy("user_id", day_of("updated_at").alias("edit_day"), F.hour("updated_at").alias("hour"))
+        .count()
+        .withColumn("offset", F.explode(F.sequence(F.lit(-NEARBY_HOURS), F.lit(NEARBY_HOURS))))
+        .groupBy(*USER_DAY, F.pmod(F.col("hour") + offset, F.lit(24)).alias("habit"))
+        .agg(F.sum(F.when(offset == 0, F.col("count")).otherwise(0)).alias("edits"))
     )
     days = stage(
-        _mark_odd_habits(shifts)
+        _mark_odd_habits(hours)
         .groupBy(*USER_DAY)
         .agg(F.sum("edits").alias("edits"), F.sum(F.col("edits") * F.col("is_odd")).alias("odd_hour_edits"))
     )
@@ -73,7 +78,7 @@ def _mark_odd_habits(rows: DataFrame) -> DataFrame:
     other_days = F.max("day_no").over(user) - 1
     other_days_alike = F.count("*").over(Window.partitionBy("user_id", "habit")) - 1
     share = (other_days_alike + PRIOR_DAYS * F.col("staff_share")) / (other_days + PRIOR_DAYS)
-    # There are six shifts and seven weekdays, which bounds the broadcast.
+    # There are 24 hours and seven weekdays, which bounds the broadcast.
     return (
         rows.join(F.broadcast(staff), "habit")
         .withColumn("day_no", F.dense_rank().over(user.orderBy("edit_day")))
@@ -90,4 +95,4 @@ def _score_volume(rows: DataFrame, staff_days: DataFrame) -> DataFrame:
     spread = F.when(has_record, MAD_TO_DEVIATION * F.median(F.abs(volume - usual)).over(user))
     score = (volume - usual) / F.greatest(spread, F.lit(CHANCE_DEVIATION))
     rows = rows.withColumn("usual_volume", F.when(has_record, F.median(volume).over(user)).otherwise(staff_volume))
-    return rows.withColumns({"usual_edits": usual * usual, "volume_score": score})
+    return rows.withColumns({"usual_edits": F.rint(usual * usual), "volume_score": score})

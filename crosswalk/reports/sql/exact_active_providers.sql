@@ -1,4 +1,4 @@
--- The true numbers that approx_active_providers estimates.
+-- For each live lab and run date, the distinct providers with an appointment in the date's window.
 -- uses: appointments, live_interfaces
 WITH run_dates AS (
     SELECT DATE '2023-04-01' + CAST(later AS INTEGER) AS run_date FROM range(366) days(later)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """How much the files and folders hold together."""
+    resolved = (_resolve(spark, path) for path in paths)
+    return sum(file_system.getContentSummary(location).getLength() for file_system, location in resolved)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if there is no such folder."""
     file_system, location = _resolve(spark, folder)
@@ -62,10 +70,27 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/temporary-{uuid4().hex}"
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    folder = _make_unique_folder(spark, parent)
+    file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the block ends."""
+    folder = _make_unique_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)

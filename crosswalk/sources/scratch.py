@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from crosswalk.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str] = ContextVar("block_folder")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a session on one machine may leave it unset."""
@@ -37,11 +42,22 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     read with ``spark`` if that is given, which frees a micro-batch from the restrictions of its stream's session.
     """
     spark = spark or rows.sparkSession
-    folder = f"{_staging_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    folder = f"{_block_folder.get(None) or _application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages as soon as it ends, so that a job that never stops does not fill the disk."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
 @cache
-def _staging_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return files.folder_until_exit(spark, parent)

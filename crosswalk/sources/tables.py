@@ -57,10 +57,14 @@ class Layer:
         if not self.key:
             kept = delete_where(earlier, F.expr(self.where)) if self.where else earlier
             return kept.unionByName(self.scan(spark, schema, matching))
+        superseded = self.scan(spark, StructType([schema[name] for name in self.key]), matching)
+        current = self.newest(spark, schema, matching).filter(~F.col(DELETED)).drop(DELETED)
+        return earlier.join(superseded, list(self.key), "left_anti").unionByName(current).select(schema.names)
+
+    def newest(self, spark: SparkSession, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+        """The last upsert of each key in a layer that has a key, with its ``DELETED`` column."""
         stored = StructType(list(schema)).add(VERSION, LongType()).add(DELETED, BooleanType())
-        upserts = self.scan(spark, stored, matching)
-        newest = latest_per_key(upserts, self.key, VERSION).filter(~F.col(DELETED)).drop(VERSION, DELETED)
-        return earlier.join(upserts, list(self.key), "left_anti").unionByName(newest).select(schema.names)
+        return latest_per_key(self.scan(spark, stored, matching), self.key, VERSION).drop(VERSION)
 
 
 @dataclass(frozen=True)
@@ -119,6 +123,10 @@ class Tables:
         schema = StructType([*SCHEMAS[table], *extra]) if table in SCHEMAS else None
         return self.entries[table].read(self.spark, schema, matching)
 
+    def size_in_bytes(self, table: str) -> int:
+        """How much a table's files hold."""
+        return files.size_in_bytes(self.spark, self.entries[table].folders)
+
     def highest_id(self, table: str) -> Column:
         """The id after which a source table's new rows are numbered, as a scalar subquery; 0 if it is empty.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from crosswalk.operators.literals import parameter_table
 from crosswalk.sources import files
 from crosswalk.sources.schemas import SCHEMAS
+from crosswalk.sources.scratch import short_lived_staging
 from crosswalk.sources.store import Change, Store
 from crosswalk.sources.tables import open_tables
 
@@ -85,7 +86,8 @@ def run_stream(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.tables.marks.get(checkpoint, -1):
-            store.commit(*changes_for(batch), marks={checkpoint: batch_id})
+            with short_lived_staging(store.spark):
+                store.commit(*changes_for(batch), marks={checkpoint: batch_id})
         else:
             # Spark saves the state of a batch only if the batch is computed.
             batch.write.format("noop").mode("append").save()

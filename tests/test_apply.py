@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from crosswalk import LAB, PM, Settings
+from crosswalk.apply import run
 from crosswalk.apply.restart import DrillStop, stop_run
 from crosswalk.apply.run import apply_lab, apply_pending, apply_pm
 from crosswalk.apply.steps import upsert_pm_codes
@@ -92,6 +93,15 @@ def test_both_runs_store_all_tables_and_further_runs_commit_nothing(spark, odd,
     assert_fully_applied(tables, odd)
 
 
+def test_a_few_entries_do_not_rewrite_large_tables(spark, odd, monkeypatch):
+    monkeypatch.setattr(run, "REWRITE_BYTES", 0)
+    monkeypatch.setattr(run, "REWRITE_BYTES_PER_ENTRY", 1)
+    store = open_store(spark, odd)
+    apply_pending(store, DEFAULTS, FAMILIES)
+    assert all(odd in store.tables.entries[table].folders[0] for table in CORRECTIONS)
+    assert_fully_applied(store.tables, odd)
+
+
 def test_a_stopped_run_shows_nothing_and_its_restart_writes_only_the_rest(spark, odd, tmp_path):
     with pytest.raises(DrillStop):
         apply_pending(open_store(spark, odd, str(tmp_path)), DEFAULTS, FAMILIES, before_acknowledging=stop_run)

@@ -1,4 +1,4 @@
-"""The jobs that use sketches stay within their error bounds."""
+"""The jobs that may estimate stay within their error bounds."""
 
 import math
 from collections import defaultdict
@@ -12,19 +12,13 @@ from crosswalk.reports.code_quality import frequent_code_values
 from crosswalk.reports.queue_flow import QUANTILES, approx_turnaround_quantiles
 from crosswalk.reports.workplaces import approx_active_providers
 from tests.support.clinic import QUEUED_AT, Clinic
-from tests.support.tables import add_file, assert_same_rows, dicts, specified, values, write_tables
+from tests.support.tables import add_file, assert_same_rows, dicts, specified, write_tables
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "odd", "empty"])
-def test_active_providers_are_within_five_percent_or_two(spark, request, tables):
+def test_active_providers_are_counted_without_error(spark, request, tables):
     source = request.getfixturevalue(tables)
-    estimates, truths = (
-        {(lab, day): providers for lab, day, providers in values(rows, "interface_id", "run_date", "active_providers")}
-        for rows in (approx_active_providers(spark, source), specified(source, "exact_active_providers"))
-    )
-    assert estimates.keys() == truths.keys()
-    for key, truth in truths.items():
-        assert abs(estimates[key] - truth) <= (max(2, 0.05 * truth) if truth else 0)
+    assert_same_rows(approx_active_providers(spark, source), specified(source, "exact_active_providers"))
 
 
 @pytest.fixture

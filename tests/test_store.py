@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from crosswalk.operators.literals import parameter_table
+from crosswalk.sources import files
 from crosswalk.sources import store as store_module
 from crosswalk.sources.schemas import ID, SCHEMAS, schema_of
-from crosswalk.sources.scratch import shared_folder, stage
+from crosswalk.sources.scratch import shared_folder, short_lived_staging, stage
 from crosswalk.sources.snapshot import SchemaError, snapshot_source_tables, take_snapshot
 from crosswalk.sources.store import Change, open_output, open_store
 from crosswalk.sources.tables import DELETED, open_tables
@@ -45,6 +46,17 @@ def test_any_sequence_of_changes_reads_like_a_table_that_was_changed_in_place(sp
         assert sum(bool(layer.key or layer.where) for layer in stored.entries["t"].layers) < 6
 
 
+def test_many_small_upserts_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SUPERSEDING_WRITES", 3)
+    store = open_output(spark, str(tmp_path))
+    store.commit(Change.overwrite("t", spark.range(50_000).selectExpr("id AS key", "id AS value")))
+    (base,) = store.tables.entries["t"].folders
+    for rows in ([(1, 10), (2, None)], [(1, 11)], [(3, None), (-1, 12)]):
+        store.commit(Change.upsert("t", pairs(spark, rows).selectExpr("*", f"value IS NULL AS {DELETED}"), ["key"]))
+    assert [folder == base for folder in store.tables.entries["t"].folders] == [True, False]
+    assert sorted(store.tables.read("t").filter("key < 5").collect()) == [(-1, 12), (0, 0), (1, 11), (4, 4)]
+
+
 def test_a_commit_with_a_failed_write_changes_no_table(spark, tmp_path):
     store = open_output(spark, str(tmp_path))
     store.commit(Change.overwrite("a", pairs(spark, [(1, 1)])))
@@ -78,6 +90,14 @@ def test_staged_rows_are_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_short_lived_staging_removes_only_its_own_rows(spark):
+    lasting = stage(pairs(spark, [(1, 1)]))
+    with short_lived_staging(spark):
+        (passing,) = stage(lasting).inputFiles()
+    assert not files.exists(spark, passing)
+    assert lasting.collect() == [(1, 1)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
