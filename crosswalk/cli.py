@@ -23,7 +23,7 @@ from crosswalk.session import build_session
 from crosswalk.settings import Settings
 from crosswalk.sources.jdbc import Database
 from crosswalk.sources.snapshot import SchemaError
-from crosswalk.streaming.feeds import Pace
+from crosswalk.streaming.feeds import Feed
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "settings" in parameters:
         command.add_argument("--settings", type=_json_file, default={}, metavar="FILE", help="the site's rules as JSON")
         command.add_argument("--run-at", type=datetime.fromisoformat, help="the run time in UTC; by default, now")
-    if "pace" in parameters:
+    if "feed" in parameters:
+        command.add_argument("--feed", metavar="FOLDER", help="where new files arrive, if not in the source")
         command.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
         command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     command.add_argument("--result", metavar="FOLDER", help="write the returned rows to a new Parquet folder")
@@ -94,8 +95,8 @@ def _arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> di
     arguments = {name: value for name, value in vars(options).items() if name in OPTIONS and value is not None}
     if "settings" in parameters:
         arguments["settings"] = Settings(run_at=options.run_at or datetime.now(UTC), **options.settings)
-    if "pace" in parameters:
-        arguments["pace"] = Pace(every=options.every, max_files=options.max_files)
+    if "feed" in parameters:
+        arguments["feed"] = Feed(options.feed, options.every, options.max_files)
     return arguments
 
 

@@ -89,7 +89,7 @@ SCHEMAS = {
 }
 
 # An apply run stores these beside the declared columns: on every row that it writes, the queue row behind the
-# write, and on a queue row, the id of the code row that was inserted for it.
+# write, and where that was an insert, the id that the new code row got.
 LINEAGE = StructField("source_queue_id", ID)
 INSERTED_CODE = StructField("new_code_id", ID)
 

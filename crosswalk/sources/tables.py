@@ -104,12 +104,14 @@ class Tables:
         entries: The files of each table.
         version: The number of the commit that left them; 0 for a plain folder.
         marks: Progress that was committed together with the tables, such as a stream's last batch.
+        source: The location that their store started from, if any.
     """
 
     spark: SparkSession
     entries: Mapping[str, TableFiles]
     version: int = 0
     marks: Mapping[str, int] = field(default_factory=dict)
+    source: str | None = None
 
     def read(self, table: str, *extra: StructField, matching: DataFrame | None = None) -> DataFrame:
         """A source table with its declared schema, or any other table as a job wrote it.
@@ -164,7 +166,7 @@ def last_commit(spark: SparkSession, location: str) -> Tables | None:
         return None
     manifest = files.read_json(spark, f"{location}/{MANIFESTS}/{names[-1]}")
     entries = {table: TableFiles.from_json(entry) for table, entry in manifest["tables"].items()}
-    return Tables(spark, entries, manifest["version"], manifest["marks"])
+    return Tables(spark, entries, manifest["version"], manifest["marks"], manifest["source"])
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:

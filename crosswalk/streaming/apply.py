@@ -6,7 +6,7 @@ older entry that arrives later cannot undo a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.apply.batch import (
@@ -25,11 +25,11 @@ from crosswalk.records.audit import AUDIT_LOG
 from crosswalk.records.codes import in_common_shape
 from crosswalk.records.queue import QUEUE, is_done, pending_condition, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
-from crosswalk.sources.schemas import LINEAGE
+from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
-from crosswalk.sources.tables import Tables, open_tables
-from crosswalk.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from crosswalk.sources.tables import Tables
+from crosswalk.streaming.feeds import CATCH_UP, Feed, read_feed, run_stream
 
 
 def stream_apply_queue(
@@ -37,49 +37,54 @@ def stream_apply_queue(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Apply arriving queue rows to the stored codes, providers, audit log and queue; return both code tables."""
     store = open_store(spark, source, output)
-    original = open_tables(spark, source)
 
     def apply(queue_rows: DataFrame) -> list[Change]:
         tables = store.tables
         finished = tables.read(QUEUE, matching=queue_rows.select("queue_id")).filter(is_done())
         arrived = stage(queue_rows.join(finished, "queue_id", "left_anti"), spark)
         batch = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, settings))
-        providers = _overwritten_rows(tables, "providers", hl7_updates(batch), "provider_id")
         recorded = union_all([done_rows(batch), delete_where(arrived, F.expr(pending_condition()))])
         return [
-            *(_code_change(tables, original, batch, family) for family in FAMILIES),
-            Change.upsert("providers", providers, ["provider_id"]),
+            *(_code_change(tables, batch, family) for family in FAMILIES),
+            _provider_change(tables, batch),
             Change.append(AUDIT_LOG, audit_rows(batch)),
             Change.upsert(QUEUE, recorded, ["queue_id"]),
         ]
 
-    run_stream(store, "apply", read_feed(spark, source, QUEUE, pace), apply, pace)
+    run_stream(store, "apply", read_feed(spark, source, QUEUE, feed), apply, feed)
+    old_code_id = F.when(_is_original(), F.col("code_id")).alias("old_code_id")
     return union_all(
-        in_common_shape(
-            store.tables.read(family.code_table, LINEAGE),
-            family,
-            original.id_if_present(family.code_table).alias("old_code_id"),
-            LINEAGE.name,
-        )
+        in_common_shape(store.tables.read(family.code_table, LINEAGE, INSERTED_CODE), family, old_code_id, LINEAGE.name)
         for family in FAMILIES
     )
 
 
-def _code_change(tables: Tables, original: Tables, batch: DataFrame, family: Family) -> Change:
-    table = family.code_table
+def _is_original() -> Column:
+    """Whether a code row was there before this job, which marks the rows that it inserts."""
+    return F.col(INSERTED_CODE.name).isNull()
+
+
+def _provider_change(tables: Tables, batch: DataFrame) -> Change:
+    updates = hl7_updates(batch)
+    stored = tables.read("providers", LINEAGE, matching=updates.select("provider_id"))
+    return Change.upsert("providers", _overwritten_rows(stored, updates, "provider_id"), ["provider_id"])
+
+
+def _code_change(tables: Tables, batch: DataFrame, family: Family) -> Change:
+    updates = code_updates(batch, family)
+    stored = tables.read(family.code_table, LINEAGE, INSERTED_CODE, matching=updates.select("code_id"))
     # The feed cannot know the ids that this job gives out. An entry that names one names a vanished row.
-    updates = code_updates(batch, family).filter(F.col("code_id") <= original.highest_id(table))
-    updated = _overwritten_rows(tables, table, updates, "code_id")
-    return Change.upsert(table, updated.unionByName(code_inserts(batch, family)), ["code_id"])
+    updated = _overwritten_rows(stored.filter(_is_original()), updates, "code_id")
+    inserted = code_inserts(batch, family).withColumn(INSERTED_CODE.name, F.col("code_id"))
+    return Change.upsert(family.code_table, updated.unionByName(inserted), ["code_id"])
 
 
-def _overwritten_rows(tables: Tables, table: str, updates: DataFrame, key: str) -> DataFrame:
+def _overwritten_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The stored rows for which there is a newer update than the one that last wrote them, with its values."""
-    stored = tables.read(table, LINEAGE, matching=updates.select(key))
     is_newer = fails(F.col(f"stored.{LINEAGE.name}") > F.col(f"update.{LINEAGE.name}"))
     columns = (f"update.{name}" if name in updates.columns else f"stored.{name}" for name in stored.columns)
     return stored.alias("stored").join(updates.alias("update"), key).filter(is_newer).select(*columns)

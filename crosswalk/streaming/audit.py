@@ -24,7 +24,15 @@ from crosswalk.sources.schemas import ID, TIME, schema_of
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
 from crosswalk.sources.tables import DELETED
-from crosswalk.streaming.feeds import CATCH_UP, Pace, keep_current, read_feed, run_stream, stored_or_empty
+from crosswalk.streaming.feeds import (
+    CATCH_UP,
+    Feed,
+    keep_current,
+    read_feed,
+    run_stream,
+    stored_or_empty,
+    without_repeats,
+)
 
 HOURLY_COUNTS = "audit_hourly"
 CONFIRMATIONS = "audit_confirmations"
@@ -44,13 +52,13 @@ def stream_audit_hourly(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep the counts of automatic and manual changes per interface and hour current, and return them."""
     store = open_store(spark, source, output)
     key = [*INTERFACE_KEY, "hour_start"]
     counts = (
-        with_origin(read_feed(spark, source, AUDIT_LOG, pace), store.tables, settings)
+        with_origin(read_feed(spark, source, AUDIT_LOG, feed), store.tables, settings)
         .withColumns({"family": entry_family(), "hour_start": hour_of("updated_at")})
         .dropna(subset=key)
         .groupBy(*key)
@@ -60,7 +68,7 @@ def stream_audit_hourly(
             F.count_if(~F.col("is_automatic")).alias("manual_entries"),
         )
     )
-    return keep_current(store, HOURLY_COUNTS, counts, key, pace)
+    return keep_current(store, HOURLY_COUNTS, counts, key, feed)
 
 
 def stream_edit_sessions(
@@ -68,7 +76,7 @@ def stream_edit_sessions(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep the table of each user's editing sessions current, and return it.
 
@@ -83,8 +91,8 @@ def stream_edit_sessions(
         stored = stored_or_empty(store, SESSIONS, SESSION_SCHEMA, matching=fragments.select("user_id").distinct())
         return [Change.upsert(SESSIONS, _session_changes(fragments, stored), SESSION_KEY)]
 
-    edits = manual_edits(read_feed(spark, source, AUDIT_LOG, pace), store.tables, settings)
-    run_stream(store, SESSIONS, edits, extend_sessions, pace)
+    edits = manual_edits(read_feed(spark, source, AUDIT_LOG, feed), store.tables, settings)
+    run_stream(store, SESSIONS, edits, extend_sessions, feed)
     return stored_or_empty(store, SESSIONS, SESSION_SCHEMA)
 
 
@@ -133,7 +141,7 @@ def stream_audit_confirmation(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Match applied queue entries with the audit entries of their time, whichever comes first; return all matches.
 
@@ -144,20 +152,17 @@ def stream_audit_confirmation(
     applied_at, tolerance = F.col("applied_at"), duration(LOGGING_TOLERANCE)
     earliest, latest = applied_at - tolerance, applied_at + tolerance
     applied = (
-        mapping_entries(read_feed(spark, source, QUEUE, pace).filter(is_done()))
+        mapping_entries(read_feed(spark, source, QUEUE, feed).filter(is_done()))
         .select("queue_id", *MAPPING_COLUMNS, utc_to_local("modified_at", settings.time_zone).alias("applied_at"))
         .withColumn("slot", F.explode(F.sequence(time_slot(earliest, MATCH_SLOT), time_slot(latest, MATCH_SLOT))))
     )
-    logged = (
-        provider_changes(read_feed(spark, source, AUDIT_LOG, pace))
-        .select(*MAPPING_COLUMNS, F.col("updated_at").alias("audited_at"))
-        .distinct()
-        .withColumn("slot", time_slot(F.col("audited_at"), MATCH_SLOT))
-    )
+    changes = provider_changes(read_feed(spark, source, AUDIT_LOG, feed))
+    instants = changes.select(*MAPPING_KEY, F.col("updated_at").alias("audited_at"))
+    logged = without_repeats(instants, instants.columns).withColumn("slot", time_slot(F.col("audited_at"), MATCH_SLOT))
     matches = (
         applied.join(logged, [*MAPPING_KEY, "slot"])
         .filter(F.col("audited_at").between(earliest, latest))
         .select("queue_id", "audited_at", *MAPPING_COLUMNS)
     )
-    run_stream(store, CONFIRMATIONS, matches, lambda found: [Change.append(CONFIRMATIONS, found)], pace)
+    run_stream(store, CONFIRMATIONS, matches, lambda found: [Change.append(CONFIRMATIONS, found)], feed)
     return stored_or_empty(store, CONFIRMATIONS, matches.schema)

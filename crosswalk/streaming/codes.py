@@ -8,15 +8,15 @@ from crosswalk.families import FAMILIES
 from crosswalk.operators.mutations import union_all
 from crosswalk.records.codes import ITEM_KEY, in_common_shape, in_force, only_versions
 from crosswalk.sources.store import open_store
-from crosswalk.streaming.feeds import CATCH_UP, Pace, keep_current, read_feed
+from crosswalk.streaming.feeds import CATCH_UP, Feed, keep_current, read_feed
 
 CURRENT_CODES = "current_codes"
 
 
 def stream_current_codes(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep the lookup table of codes in force current, and return it. A late old version changes no code."""
-    feeds = (in_common_shape(read_feed(spark, source, family.code_table, pace), family) for family in FAMILIES)
+    feeds = (in_common_shape(read_feed(spark, source, family.code_table, feed), family) for family in FAMILIES)
     current = in_force(only_versions(union_all(feeds)))
-    return keep_current(open_store(spark, source, output), CURRENT_CODES, current, ITEM_KEY, pace)
+    return keep_current(open_store(spark, source, output), CURRENT_CODES, current, ITEM_KEY, feed)

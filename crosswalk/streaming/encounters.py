@@ -13,7 +13,15 @@ from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
-from crosswalk.streaming.feeds import CATCH_UP, Pace, keep_current, read_feed, run_stream, stored_or_empty
+from crosswalk.streaming.feeds import (
+    CATCH_UP,
+    Feed,
+    keep_current,
+    read_feed,
+    run_stream,
+    stored_or_empty,
+    without_repeats,
+)
 
 LANDED = "encounters_by_month"
 QUARANTINED = "encounters_quarantine"
@@ -24,14 +32,13 @@ REQUIRED_COLUMNS = ("provider_id", "facility_id", "enc_ts")
 
 
 def stream_encounter_ingest(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Land each encounter once, in a table divided by month or in a quarantine; return the rows of both."""
     store = open_store(spark, source, output)
     usable = F.col("problem").isNull()
     arrivals = (
-        read_feed(spark, source, "encounters", pace)
-        .dropDuplicates(["encounter_id"])
+        without_repeats(read_feed(spark, source, "encounters", feed), ["encounter_id"])
         .withColumn("problem", first_match({name: F.col(name).isNull() for name in REQUIRED_COLUMNS}))
         .withColumn("enc_month", F.when(usable, month_of("enc_ts")))
     )
@@ -43,7 +50,7 @@ def stream_encounter_ingest(
             Change.append(QUARANTINED, rows.filter(~usable).drop("enc_month")),
         ]
 
-    run_stream(store, LANDED, arrivals, land, pace)
+    run_stream(store, LANDED, arrivals, land, feed)
     stored = union_all(stored_or_empty(store, table, arrivals.schema) for table in (LANDED, QUARANTINED))
     return stored.select(*SCHEMAS["encounters"].names, "enc_month", "problem")
 
@@ -53,13 +60,13 @@ def stream_encounter_activity(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep the table of who works where in the planning window current, and return it.
 
     Each window has a table and a checkpoint of its own, since counts of different windows must not mix.
     """
-    booked = appointments(read_feed(spark, source, "encounters", pace), settings, settings.window)
-    totals = summarize_activity(booked.dropDuplicates(["encounter_id"]))
+    booked = appointments(read_feed(spark, source, "encounters", feed), settings, settings.window)
+    totals = summarize_activity(without_repeats(booked, ["encounter_id"]))
     table = f"{ACTIVITY}_{settings.window.label}"
-    return keep_current(open_store(spark, source, output), table, totals, WORKPLACE_KEY, pace)
+    return keep_current(open_store(spark, source, output), table, totals, WORKPLACE_KEY, feed)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -36,43 +37,59 @@ _STARTING = Lock()
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes in its files.
+class Feed:
+    """Where a stream's files arrive, and how it takes them in.
 
     Attributes:
+        location: A folder with the ``<table>.parquet`` to follow, if that is not the job's source.
         every: Look for new files at this interval, such as ``"1 minute"``, and never return. By default a job
             takes in what is there, returns, and goes on from that point when it is next started.
         max_files: The most files in a micro-batch. If given, it replaces ``max_bytes``.
         max_bytes: The most bytes in a micro-batch, so that a large backlog is taken in steps.
     """
 
+    location: str | None = None
     every: str | None = None
     max_files: int | None = None
     max_bytes: int = 64 * 2**30
 
 
-CATCH_UP = Pace()
+CATCH_UP = Feed()
 
 
-def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
+def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataFrame:
     """A table as a stream of the files in its folder, with its declared schema."""
-    path, *later_writes = open_tables(spark, source).entries[table].folders
+    path, *later_writes = open_tables(spark, feed.location or source).entries[table].folders
     if later_writes:
-        raise ValueError(f"{table} has been changed in {source}, so it is no longer one folder to follow")
+        raise ValueError(f"Jobs have changed {table}, so it is no longer one folder to follow; name a feed location")
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     # Written as a pattern, the path may be a folder of files or, which a file stream otherwise refuses, one file.
     pattern = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    limit = {"maxFilesPerTrigger": feed.max_files} if feed.max_files else {"maxBytesPerTrigger": feed.max_bytes}
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(pattern)
 
 
+def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream without the rows whose key it has seen before, however long ago.
+
+    Spark sends all copies of a row to the one task that keeps its state. So copies within an Arrow batch are
+    dropped before that shuffle, and a flood of one row reaches that task as a trickle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+
 def run_stream(
     store: Store,
     name: str,
     rows: DataFrame,
     changes_for: Callable[[DataFrame], Sequence[Change]],
-    pace: Pace,
+    feed: Feed,
     mode: str = "append",
 ) -> None:
     """Commit the changes that each micro-batch of ``rows`` calls for.
@@ -94,16 +111,16 @@ def run_stream(
 
     writer = rows.writeStream.foreachBatch(commit_batch).outputMode(mode).option("checkpointLocation", checkpoint)
     with _STARTING, _state_store_defaults(store.spark):
-        query = _paced(writer, pace).start()
+        query = _triggered(writer, feed).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(store: Store, table: str, totals: DataFrame, key: Sequence[str], pace: Pace) -> DataFrame:
+def keep_current(store: Store, table: str, totals: DataFrame, key: Sequence[str], feed: Feed) -> DataFrame:
     """Keep a stored table equal to a streaming aggregate by upserting the rows that change; return the table."""
-    run_stream(store, table, totals, lambda changed: [Change.upsert(table, changed, key)], pace, "update")
+    run_stream(store, table, totals, lambda changed: [Change.upsert(table, changed, key)], feed, "update")
     return stored_or_empty(store, table, totals.schema)
 
 
@@ -114,8 +131,8 @@ def stored_or_empty(store: Store, table: str, schema: StructType, matching: Data
     return store.tables.read(table, matching=matching)
 
 
-def _paced(writer: DataStreamWriter, pace: Pace) -> DataStreamWriter:
-    return writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
+def _triggered(writer: DataStreamWriter, feed: Feed) -> DataStreamWriter:
+    return writer.trigger(processingTime=feed.every) if feed.every else writer.trigger(availableNow=True)
 
 
 @contextmanager

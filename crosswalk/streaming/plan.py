@@ -16,7 +16,7 @@ from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import Change, open_store
 from crosswalk.sources.tables import open_tables
-from crosswalk.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
+from crosswalk.streaming.feeds import CATCH_UP, Feed, read_feed, run_stream
 
 QUARANTINED_GAPS = "gaps_quarantine"
 
@@ -26,7 +26,7 @@ def stream_plan_queue(
     source: str,
     output: str | None = None,
     settings: Settings = DEFAULTS,
-    pace: Pace = CATCH_UP,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Merge the actions that arriving appointments call for into the stored queue, and return the queue.
 
@@ -34,7 +34,7 @@ def stream_plan_queue(
     into scope is found once, and a batch only looks up its own. A stream cannot take back a load: a gap that
     breaks a constraint goes to ``gaps_quarantine`` alone, and its interface carries on.
     """
-    store = open_store(spark, source, output)
+    store, original = open_store(spark, source, output), open_tables(spark, source)
     scope = Scope.live(store.tables, settings)
     columns = [*MAPPING_COLUMNS, "facility_id", "facility_code", "specialty", "new_code", "has_existing", "code_id"]
     possible_gaps = stage(scope.gaps(eligible(store.tables, settings)).select(*columns))
@@ -49,5 +49,5 @@ def stream_plan_queue(
 
     # Another window brings other appointments into scope, so it starts again from the first file.
     name = f"plan_{settings.window.label}"
-    run_stream(store, name, read_feed(spark, source, "encounters", pace), plan, pace)
-    return queue_since(open_tables(spark, source), store.tables)
+    run_stream(store, name, read_feed(spark, source, "encounters", feed), plan, feed)
+    return queue_since(original, store.tables)

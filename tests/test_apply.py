@@ -11,7 +11,7 @@ from crosswalk.apply.run import apply_lab, apply_pending, apply_pm
 from crosswalk.apply.steps import upsert_pm_codes
 from crosswalk.families import FAMILIES
 from crosswalk.settings import DEFAULTS
-from crosswalk.sources.schemas import LINEAGE
+from crosswalk.sources.schemas import LINEAGE, SCHEMAS
 from crosswalk.sources.store import Store, open_store
 from crosswalk.sources.tables import open_tables
 from tests.support.clinic import LOCAL_RUN_AT, NPI, RUN_AT, SYSTEM_USER, Clinic
@@ -85,12 +85,15 @@ def test_updates_are_applied_again_only_if_left_pending(spark, tmp_path, acknowl
     assert store.tables.read("audit_log").count() == logged
 
 
-def test_both_runs_store_all_tables_and_further_runs_commit_nothing(spark, odd, tmp_path):
-    for job in (apply_lab, apply_pm, apply_lab, apply_pm):
-        job(spark, odd, str(tmp_path))
-    tables = open_tables(spark, str(tmp_path))
-    assert tables.version == 2
-    assert_fully_applied(tables, odd)
+def test_both_runs_store_all_tables_and_further_runs_change_none(spark, odd, tmp_path):
+    states = []
+    for _ in range(2):
+        apply_lab(spark, odd, str(tmp_path))
+        apply_pm(spark, odd, str(tmp_path))
+        states.append(open_tables(spark, str(tmp_path)))
+    first, second = states
+    assert_fully_applied(first, odd)
+    assert all(second.entries[table] == first.entries[table] for table in SCHEMAS)
 
 
 def test_a_few_entries_do_not_rewrite_large_tables(spark, odd, monkeypatch):

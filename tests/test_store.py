@@ -85,6 +85,12 @@ def test_a_plain_folder_is_never_written_to(spark, odd):
     assert shared_folder(spark) in store.location
 
 
+def test_a_store_is_not_continued_with_another_source(spark, odd, empty, tmp_path):
+    open_store(spark, odd, str(tmp_path)).commit()
+    with pytest.raises(ValueError, match="was not started from"):
+        open_store(spark, empty, str(tmp_path))
+
+
 def test_staged_rows_are_in_the_shared_folder(spark):
     (file,) = stage(pairs(spark, [(1, 1)])).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

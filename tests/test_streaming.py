@@ -15,7 +15,7 @@ from crosswalk.sources.store import Store
 from crosswalk.sources.tables import open_tables
 from crosswalk.streaming.apply import stream_apply_queue
 from crosswalk.streaming.audit import stream_audit_hourly, stream_edit_sessions
-from crosswalk.streaming.feeds import Pace
+from crosswalk.streaming.feeds import Feed
 from crosswalk.streaming.plan import QUARANTINED_GAPS
 from tests.support.clinic import Clinic
 from tests.support.tables import add_file, assert_same_rows, specified, values, write_tables
@@ -102,8 +102,8 @@ def test_a_late_entry_changes_neither_a_newer_value_nor_a_new_row_and_a_repeat_d
         clinic.enqueue(PM, 100, code, code_id)
     older, newer, insert, vanished = clinic.rows[QUEUE]
     for arrivals in ([newer, insert], [older, vanished, insert]):
-        add_file(source, QUEUE, arrivals)
-        codes = stream_apply_queue(spark, source, output)
+        add_file(tmp_path / "feed", QUEUE, arrivals)
+        codes = stream_apply_queue(spark, source, output, feed=Feed(str(tmp_path / "feed")))
     assert values(codes, "code_id", "code", "source_queue_id") == [(1, "NEWER", 2), (2, "INSERTED", 3)]
 
 
@@ -112,12 +112,17 @@ def test_a_late_entry_unites_two_sessions(spark, tmp_path):
     for hour, minute in [(10, 0), (9, 0), (10, 31), (9, 30)]:
         entry = {"user_id": 5, "interface_type": 1, "updated_at": datetime(2024, 3, 1, hour, minute)}
         add_file(source, "audit_log", [entry])
-    sessions = stream_edit_sessions(spark, source, str(tmp_path / "store"), pace=Pace(max_files=1))
+    sessions = stream_edit_sessions(spark, source, str(tmp_path / "store"), feed=Feed(max_files=1))
     assert open_tables(spark, str(tmp_path / "store")).version == 5
     spans = sorted((f"{row.session_start:%H:%M}", f"{row.session_end:%H:%M}", row.edits) for row in sessions.collect())
     assert spans == [("09:00", "10:00", 3), ("10:31", "10:31", 1)]
 
 
+def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, odd, tmp_path):
+    with pytest.raises(FileNotFoundError, match="audit_log"):
+        stream_audit_hourly(spark, odd, feed=Feed(str(tmp_path)))
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, odd):
     before = spark.conf.getAll
     stream_audit_hourly(spark, odd)
