@@ -177,7 +177,8 @@ class OrderedGroups:
         for power in reversed(range(self._most_cuts.bit_length())):
             ahead = passed + 2**power
             rows = rows.withColumn("_slice", F.when(F.get("_cuts", ahead - 1) <= position, ahead).otherwise(passed))
-        return rows.drop("_cuts")
+        # The optimizer expands a join key's whole derivation, which triples with each step. It stops at a generator.
+        return rows.drop("_cuts").withColumn("_slice", F.explode(F.array(passed)))
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For every slice of a group that has cuts, what the other slices contribute to each measure."""

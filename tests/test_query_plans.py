@@ -4,9 +4,11 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crosswalk.jobs import JOBS
+from crosswalk.operators import ordered
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import OrderedGroups, row_number
 from crosswalk.plans.dry_run import mapping_actions
@@ -71,3 +73,13 @@ def test_a_hot_group_is_windowed_by_many_tasks(one_hot_key, set_conf):
     placed = numbered.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert placed["task"].value_counts().max() < 100_000
     assert placed[placed["key"] == 0].sort_values("id")["number"].diff().dropna().eq(1).all()
+
+
+def test_a_group_can_have_as_many_cuts_as_a_large_cluster_would_give_it(one_hot_key, set_conf, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 10)
+    set_conf({"spark.sql.shuffle.partitions": "8000"})
+    groups = OrderedGroups(one_hot_key, ["key"], ["id"])
+    set_conf({"spark.sql.shuffle.partitions": "8"})
+    numbered = groups.scan(one_hot_key, number=row_number())
+    compared = numbered.withColumn("plain", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert compared.filter("number = plain").count() == 600_000
