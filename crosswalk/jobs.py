@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dry_run.mapping_actions,
         dry_run.pm_actions,
         dry_run.lab_actions,
+        dry_run.plan_report,
         steps.pending_actions,
         steps.sync_provider_hl7,
         steps.upsert_pm_codes,

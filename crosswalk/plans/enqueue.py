@@ -7,7 +7,7 @@ twice equals planning once. Only pending rows are read and rewritten; the queue'
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -51,6 +51,16 @@ def assess(gaps: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def count_per_interface(marked: DataFrame) -> DataFrame:
+    """The ``Tally`` of each interface, from assessed gaps that are marked with ``is_queued``."""
+    wanted, queued = F.col("action_type").isNotNull(), F.col("is_queued")
+    return marked.groupBy(*INTERFACE_KEY).agg(
+        F.count_if("is_broken").alias("broken_gaps"),
+        F.count_if(wanted & ~queued).alias("new_actions"),
+        F.count_if(wanted & queued).alias("queued_actions"),
+    )
+
+
 class Proposal:
     """Assessed gaps set against the pending rows, computed once so that they can be counted before merging.
 
@@ -63,38 +73,35 @@ class Proposal:
         self._families = families_of(scope.interfaces)
         self._pending = pending_entries(scope.tables.read(QUEUE), self._families)
         self._gaps = stage(mark_matches(assessed, self._pending, MAPPING_KEY, "is_queued"))
-        self.tallies = self._count()
+        counts = count_per_interface(self._gaps).collect()
+        self.tallies = defaultdict(Tally, {(row.family, row.interface_id): Tally(*row[2:]) for row in counts})
 
     def merge(self, interfaces: Sequence[Interface]) -> Change:
         """The change that queues the actions of these interfaces. New ids rise in the order given."""
-        rows = self._merged(self._pending, interfaces)
+        added = self._new_rows(interfaces)
+        if not any(self.tallies[interface.key].queued for interface in interfaces):
+            return Change.append(QUEUE, added)
+        rows = self._refreshed(self._pending, interfaces).unionByName(added)
         return Change.overwrite_where(QUEUE, pending_condition(self._families), rows)
 
     def merge_few(self, interfaces: Sequence[Interface]) -> Change:
         """``merge`` for a few actions on a long backlog: only the rows that they touch are written."""
         touched = join_skewed(self._pending, self._gaps, MAPPING_KEY, "left_semi")
-        return Change.upsert(QUEUE, self._merged(touched, interfaces), ["queue_id"])
-
-    def _merged(self, pending: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
-        actions = self._gaps.filter(is_on(interfaces) & F.col("action_type").isNotNull()).select(
-            *MAPPING_COLUMNS,
-            "facility_id",
-            "action_type",
-            "code_id",
-            *(F.col("new_code").alias(name) for name in ("code", "internal_code", "provider_hl7_id")),
-            "is_queued",
-        )
-        refreshed = update_from(pending, actions.filter("is_queued").drop("is_queued"), MAPPING_KEY)
-        return to_queue_rows(refreshed).unionByName(self._new_rows(actions.filter(~F.col("is_queued")), interfaces))
-
-    def _count(self) -> Mapping[tuple[str, int], Tally]:
-        wanted, queued = F.col("action_type").isNotNull(), F.col("is_queued")
-        per_interface = self._gaps.groupBy(*INTERFACE_KEY).agg(
-            F.count_if("is_broken"), F.count_if(wanted & ~queued), F.count_if(wanted & queued)
-        )
-        return defaultdict(Tally, {tuple(row[:2]): Tally(*row[2:]) for row in per_interface.collect()})
-
-    def _new_rows(self, actions: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
+        rows = self._refreshed(touched, interfaces).unionByName(self._new_rows(interfaces))
+        return Change.upsert(QUEUE, rows, ["queue_id"])
+
+    def _actions(self, interfaces: Sequence[Interface], is_queued: bool) -> DataFrame:
+        """The actions that have a pending row, or those that have none, as the values that they give an entry."""
+        wanted = is_on(interfaces) & F.col("action_type").isNotNull() & (F.col("is_queued") == is_queued)
+        new_codes = (F.col("new_code").alias(name) for name in ("code", "internal_code", "provider_hl7_id"))
+        return self._gaps.filter(wanted).select(*MAPPING_COLUMNS, "facility_id", "action_type", "code_id", *new_codes)
+
+    def _refreshed(self, pending: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
+        return to_queue_rows(update_from(pending, self._actions(interfaces, is_queued=True), MAPPING_KEY))
+
+    def _new_rows(self, interfaces: Sequence[Interface]) -> DataFrame:
+        """Each interface gets the next block of ids, and fills it in the order of its providers."""
+        actions = self._actions(interfaces, is_queued=False)
         sizes = (self.tallies[interface.key].new for interface in interfaces)
         blocks = [(*i.key, taken) for i, taken in zip(interfaces, accumulate(sizes, initial=0), strict=False)]
         offsets = parameter_table(actions.sparkSession, blocks, schema_of(family=TEXT, interface_id=ID, taken=ID))

@@ -112,7 +112,10 @@ def _session_fragments(edits: DataFrame) -> DataFrame:
 
 
 def _session_changes(fragments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that the fragments create or extend, and a deletion for each stored one that they absorb."""
+    """The sessions that the fragments create or extend, and a deletion for each stored one that they absorb.
+
+    The first piece of a session takes on its totals. Any other piece that was a stored session is deleted.
+    """
     gap = duration(SESSION_GAP)
     reach = fragments.groupBy("user_id").agg((F.min("session_start") - gap).alias("earliest"))
     nearby = stored.join(reach, "user_id").filter(F.col("session_end") >= F.col("earliest")).drop("earliest")

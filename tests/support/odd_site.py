@@ -41,17 +41,23 @@ def odd_site(seed):
     """The rows of all twelve tables, by table."""
     tables = _OddSite(Random(seed)).tables()
     _add_taken_over_practice(tables)
+    _add_office(tables, 80, "UNKNOWN", {80: "Cardiology"})
     return tables
 
 
 def _add_taken_over_practice(tables):
     """An office on one interface per family, whose gaps break every constraint."""
     code = "TAKEN-OVER1"
-    tables["facilities"].append({"facility_id": 70, "code": code, "hl7_id": code, "pos": 11, "deleted": 0})
+    _add_office(tables, 70, code, {70: None, 71: "é" * 61})
     tables["lab_facility_links"].append({"interface_id": 4, "facility_id": 70})
     tables["pm_codes"].append({"code_id": -70, "interface_id": 2, "item_id": 70, "external_code": code, "flag": "F"})
-    for provider, specialty in {70: None, 71: "é" * 61}.items():
-        at_home = {"provider_id": provider, "facility_id": 70}
+
+
+def _add_office(tables, facility, code, specialties):
+    """An office that no interface knows, with a working provider for each of the specialties."""
+    tables["facilities"].append({"facility_id": facility, "code": code, "hl7_id": code, "pos": 11, "deleted": 0})
+    for provider, specialty in specialties.items():
+        at_home = {"provider_id": provider, "facility_id": facility}
         tables["providers"].append({**at_home, "npi": "1700000004", "specialty": specialty})
         tables["users"].append({"user_id": provider, "last_name": "Neu", "status": 0, "user_type": 1, "deleted": 0})
         visit = {"enc_ts": datetime(2024, 4, 2), "enc_type": 1, "status": "PEN", "deleted": 0}
