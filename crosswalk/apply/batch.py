@@ -15,7 +15,7 @@ from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag
 from crosswalk.operators.mutations import latest_per_key, union_all, update_from
-from crosswalk.operators.ordered import OrderedGroups, RunningSum
+from crosswalk.operators.ordered import OrderedGroups, RunningSum, draw_cuts
 from crosswalk.records.audit import audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
 from crosswalk.records.queue import DONE, to_queue_rows
@@ -42,7 +42,7 @@ def with_new_code_ids(pending: DataFrame, tables: Tables, families: Sequence[Fam
     Whether an entry inserts or updates depends on its code id alone, not on its action type.
     """
     inserts = F.col("code_id").isNull()
-    in_queue_order = OrderedGroups(pending, ["family"], ["queue_id"])
+    in_queue_order = OrderedGroups(draw_cuts(pending), ["family"], ["queue_id"])
     numbered = in_queue_order.scan(pending, new_code_id=RunningSum(as_flag(inserts)))
     taken = per_family({family: tables.highest_id(family.code_table) for family in families})
     return numbered.withColumn("new_code_id", F.when(inserts, taken + F.col("new_code_id")))

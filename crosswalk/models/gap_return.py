@@ -14,7 +14,7 @@ from crosswalk.functions.npi import is_placeholder
 from crosswalk.functions.text import is_one_of, same_text
 from crosswalk.models.logistic import fit_probability
 from crosswalk.operators.joins import join_skewed
-from crosswalk.operators.ordered import OrderedGroups, RunningSum
+from crosswalk.operators.ordered import OrderedGroups, RunningSum, draw_cuts
 from crosswalk.plans.actions import INSERT
 from crosswalk.records.queue import QUEUE, is_done, mapping_entries
 from crosswalk.settings import DEFAULTS, Settings, shift_months
@@ -79,7 +79,7 @@ def _fixes(queue: DataFrame) -> DataFrame:
         .filter(F.col("at").isNotNull())
     )
     # Nulls sort first, so a row that is created at the very time of a probe is counted by it.
-    timeline = OrderedGroups(events, MAPPING_KEY, ["at", "probe", "queue_id"])
+    timeline = OrderedGroups(draw_cuts(events), MAPPING_KEY, ["at", "probe", "queue_id"])
     counted = (
         timeline.scan(events, cheap_to_reread=True, so_far=RunningSum(as_flag(F.col("probe").isNull())))
         .filter(F.col("probe").isNotNull())

@@ -108,23 +108,28 @@ def row_number() -> RunningSum:
     return RunningSum(F.lit(1))
 
 
+def draw_cuts(rows: DataFrame) -> DataFrame:
+    """A random few of the rows, as the points at which ``OrderedGroups`` may cut their groups."""
+    return rows.filter(F.rand(seed=0) < 1 / ROWS_PER_SLICE)
+
+
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns, rising with nulls first.
 
-    Creating it scans ``like`` once to find the large groups. That can be the rows to be windowed, or anything
-    cheaper to read whose keys are distributed alike, such as the same rows before a join.
+    Creating it reads ``draws`` once to find the large groups. They come from ``draw_cuts``, on the rows to be
+    windowed or on anything cheaper whose keys are distributed alike, such as the same rows before a join.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, draws: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._draws = draws
         self._keys = list(keys)
         self._order = list(order)
-        self._like = like
-        self._cuts, self._most_cuts = self._sample_cuts(like)
+        self._cuts, self._most_cuts = self._choose_cuts()
 
     def divided_by(self, key: str) -> OrderedGroups:
         """The same order in groups with one more key. If no group was large, none is looked for again."""
-        like = self._like.limit(0) if self._cuts is None else self._like
-        return OrderedGroups(like, [*self._keys, key], self._order)
+        draws = self._draws.limit(0) if self._cuts is None else self._draws
+        return OrderedGroups(draws, [*self._keys, key], self._order)
 
     def scan(self, rows: DataFrame, *, cheap_to_reread: bool = False, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -150,19 +155,18 @@ class OrderedGroups:
         window = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
 
-    def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each group that was drawn more than once, and the most that one group has.
 
         A group is named by a struct of its keys, which matches itself in a join even if a key is null.
         """
-        spark = rows.sparkSession
+        spark = self._draws.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        draws = rows.select(
-            F.struct(*self._keys).alias("_group"), F.struct(*self._order).alias("_cut"), F.rand(seed=0).alias("_draw")
-        ).filter(F.col("_draw") < 1 / ROWS_PER_SLICE)
+        draws = self._draws.select(F.struct(*self._keys).alias("_group"), F.struct(*self._order).alias("_cut"))
+        draws = draws.withColumn("_turn", F.rand(seed=-1))
         if (thinners := partitions // PARTITIONS_PER_THINNER) > 1:
             draws = draws.repartition(thinners)
-        sample = draws.orderBy("_draw").limit(min(MAX_CUTS, CUTS_PER_PARTITION * partitions)).toArrow()
+        sample = draws.orderBy("_turn").limit(min(MAX_CUTS, CUTS_PER_PARTITION * partitions)).toArrow()
         most = max(Counter(map(repr, sample["_group"].to_pylist())).values(), default=0)
         if most < 2:
             return None, 0

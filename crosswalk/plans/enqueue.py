@@ -20,7 +20,7 @@ from crosswalk.functions.logic import first_match
 from crosswalk.operators.joins import join_skewed, mark_matches
 from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import update_from
-from crosswalk.operators.ordered import OrderedGroups, row_number
+from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.actions import action_type, skip_reason
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
 from crosswalk.records.interfaces import Interface, families_of, in_family, is_on
@@ -105,7 +105,7 @@ class Proposal:
         sizes = (self.tallies[interface.key].new for interface in interfaces)
         blocks = [(*i.key, taken) for i, taken in zip(interfaces, accumulate(sizes, initial=0), strict=False)]
         offsets = parameter_table(actions.sparkSession, blocks, schema_of(family=TEXT, interface_id=ID, taken=ID))
-        groups = OrderedGroups(actions, INTERFACE_KEY, ["provider_id"])
+        groups = OrderedGroups(draw_cuts(actions), INTERFACE_KEY, ["provider_id"])
         numbered = groups.scan(actions, cheap_to_reread=True, number=row_number())
         values = {
             "queue_id": self._scope.tables.highest_id(QUEUE) + F.col("taken") + F.col("number"),

@@ -13,7 +13,7 @@ from crosswalk.functions.logic import fails, first_match
 from crosswalk.functions.text import same_text, text_differs
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import union_all
-from crosswalk.operators.ordered import Next, OrderedGroups, Previous, RunningSum
+from crosswalk.operators.ordered import Next, OrderedGroups, Previous, RunningSum, draw_cuts
 from crosswalk.records.appointments import appointments
 from crosswalk.records.audit import AUDIT_LOG, LOGGING_TOLERANCE, logged_value, provider_changes, with_origin
 from crosswalk.records.facilities import lab_links
@@ -31,7 +31,7 @@ def _instants(changes: DataFrame) -> DataFrame:
 def mapping_history(spark: SparkSession, source: str) -> DataFrame:
     """Which value each provider mapping had from when to when. Entries that repeat the value are collapsed."""
     changes = provider_changes(open_tables(spark, source).read(AUDIT_LOG))
-    timeline = OrderedGroups(changes, MAPPING_KEY, ["updated_at"])
+    timeline = OrderedGroups(draw_cuts(changes), MAPPING_KEY, ["updated_at"])
     # Inside a struct, a null value is a value like any other.
     value = F.struct("value")
     instants = timeline.scan(_instants(changes), before=Previous(value), next_at=Next(F.col("updated_at")))
@@ -50,7 +50,7 @@ def manual_overrides(
     tables = open_tables(spark, source)
     changes = with_origin(provider_changes(tables.read(AUDIT_LOG)), tables, settings)
     # At one time, manual entries sort first and so see only strictly earlier automatic ones.
-    timeline = OrderedGroups(changes, MAPPING_KEY, ["updated_at", "is_automatic", "value"])
+    timeline = OrderedGroups(draw_cuts(changes), MAPPING_KEY, ["updated_at", "is_automatic", "value"])
     automatic = F.when(F.col("is_automatic"), F.struct("updated_at", "value"))
     soon = F.col("updated_at") - F.col("automatic.updated_at") <= duration(timedelta(hours=within_hours))
     return (
@@ -85,8 +85,9 @@ def lab_code_at_appointment(spark: SparkSession, source: str, settings: Settings
         at_labs = join_skewed(visits.withColumnRenamed("enc_ts", "at"), lab_links(tables, labs), ["facility_id"])
         return union_all([at_labs, logged.withColumnRenamed("updated_at", "at")]).drop("family")
 
+    draws = events(draw_cuts(past), draw_cuts(changes))
     # A log entry has no encounter id, so it sorts before an appointment at the same time and applies to it.
-    timeline = OrderedGroups(events(past, changes), ["provider_id", "interface_id"], ["at", "encounter_id"])
+    timeline = OrderedGroups(draws, ["provider_id", "interface_id"], ["at", "encounter_id"])
     judged = (
         join_skewed(events(past.distinct(), _instants(changes)), providers, ["provider_id"])
         .withColumn("is_wrong", F.when(F.col("encounter_id").isNull(), fails(same_text("value", "npi"))))
@@ -127,7 +128,7 @@ def unaudited_actions(spark: SparkSession, source: str, settings: Settings = DEF
     logged_at = F.when(F.col("queue_id").isNull(), at)
     is_near = (F.col("before") >= at - tolerance) | (F.col("after") <= at + tolerance)
 
-    by_mapping = OrderedGroups(union_all([applied, changes]), MAPPING_KEY, ["local_time", "queue_id"])
+    by_mapping = OrderedGroups(draw_cuts(union_all([applied, changes])), MAPPING_KEY, ["local_time", "queue_id"])
     events = union_all([applied, changes.distinct()])
     for answer, timeline in {"has_entry": by_mapping, "is_confirmed": by_mapping.divided_by("logged")}.items():
         events = timeline.scan(events, before=Previous(logged_at), after=Next(logged_at))

@@ -11,7 +11,7 @@ from crosswalk.families import INTERFACE_KEY, MAPPING_COLUMNS, MAPPING_KEY
 from crosswalk.functions.clock import date_literal, month_of, seconds_between, time_literal
 from crosswalk.functions.logic import as_flag
 from crosswalk.operators.calendars import fill_quiet_days, nearest_day
-from crosswalk.operators.ordered import OrderedGroups, Previous
+from crosswalk.operators.ordered import OrderedGroups, Previous, draw_cuts
 from crosswalk.records.queue import QUEUE, interface_entries, is_done, is_pending, mapping_entries, turnaround_seconds
 from crosswalk.settings import DEFAULTS, DateRange, Settings
 from crosswalk.sources.tables import open_tables
@@ -93,7 +93,7 @@ def recurring_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
     # The struct keeps the value non-null, so that it always comes from the row just before.
     fix = F.struct(F.when(is_done(), F.col("modified_at")).alias("applied_at"))
-    history = OrderedGroups(queued, MAPPING_KEY, ["created_at", "queue_id"])
+    history = OrderedGroups(draw_cuts(queued), MAPPING_KEY, ["created_at", "queue_id"])
     fixed_at, queued_at = F.col("before.applied_at"), F.col("created_at")
     came_back = fixed_at <= queued_at
     return (

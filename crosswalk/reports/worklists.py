@@ -12,7 +12,7 @@ from crosswalk.functions.text import same_text
 from crosswalk.operators.joins import join_skewed, mark_matches
 from crosswalk.operators.literals import repeat_for
 from crosswalk.operators.mutations import union_all
-from crosswalk.operators.ordered import OrderedGroups, row_number
+from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.scope import Scope
 from crosswalk.records.appointments import WORKPLACE_KEY, activity, appointments
 from crosswalk.records.facilities import active_offices, lab_links, pm_setups
@@ -36,7 +36,7 @@ def appointments_at_risk(spark: SparkSession, source: str, settings: Settings =
         .groupBy(*WORKPLACE_KEY)
         .agg(F.count_if(in_family(PM)).alias("pm_gaps"), F.count_if(in_family(LAB)).alias("lab_gaps"))
     )
-    worklists = OrderedGroups(upcoming, ["facility_id"], ["enc_ts", "encounter_id"])
+    worklists = OrderedGroups(draw_cuts(upcoming), ["facility_id"], ["enc_ts", "encounter_id"])
     ranked = worklists.scan(join_skewed(upcoming.distinct(), gap_counts, WORKPLACE_KEY), worklist_rank=row_number())
     return ranked.select(*upcoming.columns, "pm_gaps", "lab_gaps", "worklist_rank")
 
@@ -75,7 +75,7 @@ def unready_facility_impact(spark: SparkSession, source: str, settings: Settings
     )
     impact = stage(unready.join(blocked, setup_key, "left").fillna(0).drop("family"))
     impact = impact.withColumn("urgency", -F.col("blocked_appointments"))
-    ranking = OrderedGroups(impact, ["interface_id"], ["urgency", "facility_id"])
+    ranking = OrderedGroups(draw_cuts(impact), ["interface_id"], ["urgency", "facility_id"])
     return ranking.scan(impact, cheap_to_reread=True, fix_rank=row_number()).drop("urgency")
 
 

@@ -17,7 +17,9 @@ def add_file(folder, table, rows):
     location = Path(folder) / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(location.iterdir())):04}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), location / name)
+    # Spark ignores names that start with a dot, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), location / f".{name}")
+    (location / f".{name}").rename(location / name)
 
 
 def write_tables(folder, rows_by_table):

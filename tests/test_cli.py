@@ -9,7 +9,7 @@ from crosswalk import Settings
 from crosswalk.cli import COMMANDS, main
 from crosswalk.sources.tables import open_tables
 from tests.support.clinic import NPI, Clinic
-from tests.support.tables import values
+from tests.support.tables import add_file, values
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in COMMANDS)])
@@ -31,6 +31,23 @@ def test_a_cycle_with_site_settings_and_a_run_time(spark, tmp_path):
     assert values(open_tables(spark, str(store)).read("audit_log"), "updated_at") == [(datetime(2025, 6, 15, 12),)]
 
 
+def test_regions_are_given_as_a_list(spark, tmp_path):
+    clinic = Clinic()
+    clinic.add_provider(100, pm=())
+    source = clinic.write(tmp_path)
+    options = f"--regions 2={source},9={source} --output {tmp_path}/store --run-at 2024-03-31 --result {tmp_path}/rows"
+    assert main(["plan_regions", *options.split()]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/rows"), "region_id") == [(2,), (9,)]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_stream_can_follow_a_folder_of_its_own(tmp_path, capsys):
+    add_file(tmp_path / "feed", "audit_log", [{"user_id": 5, "updated_at": datetime(2024, 3, 1, 9)}])
+    options = f"--source {Clinic().write(tmp_path)} --output {tmp_path}/store --feed {tmp_path}/feed"
+    assert main(["stream_edit_sessions", *options.split()]) == 0
+    assert "2024-03-01 09:00:00" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_rejected_request_ends_with_an_error_code(tmp_path, caplog):
     options = f"--output {tmp_path}/store --family pm --interface-id 7 --start-date 2024-01-01 --end-date 2024-02-01"

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from crosswalk.jobs import JOBS
 from crosswalk.operators import ordered
 from crosswalk.operators.joins import join_skewed
-from crosswalk.operators.ordered import OrderedGroups, row_number
+from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.dry_run import mapping_actions
 from crosswalk.plans.loaders import plan_all
-from crosswalk.records.queue import QUEUE
+from crosswalk.records.queue import QUEUE, pending_entries
 from crosswalk.sources.tables import open_tables
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
@@ -40,6 +40,11 @@ def test_all_interfaces_share_one_narrow_filtered_scan_of_the_encounters(spark,
     assert "encounter_id" not in scan
 
 
+def test_drawing_cuts_reads_only_the_columns_that_it_needs(spark, odd):
+    draws = draw_cuts(pending_entries(open_tables(spark, odd).read(QUEUE))).select("family", "queue_id")
+    assert "ReadSchema: struct<queue_id:bigint,mapping_type:string,is_implemented:int>" in plan_of(draws)
+
+
 def test_planning_does_not_rewrite_the_queues_history(spark, odd, tmp_path):
     plan_all(spark, odd, str(tmp_path))
     _, written = open_tables(spark, str(tmp_path)).entries[QUEUE].layers
@@ -69,7 +74,7 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_aggregated_on_it(one_hot_ke
 
 def test_a_hot_group_is_windowed_by_many_tasks(one_hot_key, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    numbered = OrderedGroups(one_hot_key, ["key"], ["id"]).scan(one_hot_key, number=row_number())
+    numbered = OrderedGroups(draw_cuts(one_hot_key), ["key"], ["id"]).scan(one_hot_key, number=row_number())
     placed = numbered.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert placed["task"].value_counts().max() < 100_000
     assert placed[placed["key"] == 0].sort_values("id")["number"].diff().dropna().eq(1).all()
@@ -78,7 +83,7 @@ def test_a_hot_group_is_windowed_by_many_tasks(one_hot_key, set_conf):
 def test_a_group_can_have_as_many_cuts_as_a_large_cluster_would_give_it(one_hot_key, set_conf, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 10)
     set_conf({"spark.sql.shuffle.partitions": "8000"})
-    groups = OrderedGroups(one_hot_key, ["key"], ["id"])
+    groups = OrderedGroups(draw_cuts(one_hot_key), ["key"], ["id"])
     set_conf({"spark.sql.shuffle.partitions": "8"})
     numbered = groups.scan(one_hot_key, number=row_number())
     compared = numbered.withColumn("plain", F.row_number().over(Window.partitionBy("key").orderBy("id")))

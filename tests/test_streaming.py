@@ -1,5 +1,6 @@
 """Streams end with the result of their SQL whatever the order of arrival, and however they are stopped."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from random import Random
 
@@ -11,11 +12,11 @@ from crosswalk.families import FAMILIES, MAPPING_COLUMNS
 from crosswalk.jobs import JOBS
 from crosswalk.records.queue import QUEUE, entries
 from crosswalk.sources.schemas import LINEAGE, SCHEMAS
-from crosswalk.sources.store import Store
+from crosswalk.sources.store import Store, open_store
 from crosswalk.sources.tables import open_tables
 from crosswalk.streaming.apply import stream_apply_queue
 from crosswalk.streaming.audit import stream_audit_hourly, stream_edit_sessions
-from crosswalk.streaming.feeds import Feed
+from crosswalk.streaming.feeds import CHECKPOINTS, Feed
 from crosswalk.streaming.plan import QUARANTINED_GAPS
 from tests.support.clinic import Clinic
 from tests.support.tables import add_file, assert_same_rows, specified, values, write_tables
@@ -118,6 +119,31 @@ def test_a_late_entry_unites_two_sessions(spark, tmp_path):
     assert spans == [("09:00", "10:00", 3), ("10:31", "10:31", 1)]
 
 
+def test_a_stream_that_keeps_running_takes_in_files_as_they_arrive(spark, tmp_path):
+    source, output = write_tables(tmp_path / "source", {}), str(tmp_path / "store")
+    entry = {"interface_id": 1, "interface_type": 1, "updated_at": datetime(2024, 3, 1, 9)}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_audit_hourly, spark, source, output, feed=Feed(every="100 milliseconds"))
+        while not spark.streams.active and not running.done():
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            for seen in (1, 2):
+                add_file(source, "audit_log", [entry])
+                query.processAllAvailable()
+                assert values(open_tables(spark, output).read("audit_hourly"), "entries") == [(seen,)]
+        finally:
+            query.stop()
+    assert values(running.result(), "entries") == [(2,)]
+
+
+def test_a_stream_whose_checkpoint_is_gone_refuses_to_start_over(spark, odd, tmp_path):
+    store = open_store(spark, odd, str(tmp_path))
+    store.commit(marks={f"{store.location}/{CHECKPOINTS}/audit_hourly": 3})
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        stream_audit_hourly(spark, odd, str(tmp_path))
+
+
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, odd, tmp_path):
     with pytest.raises(FileNotFoundError, match="audit_log"):
         stream_audit_hourly(spark, odd, feed=Feed(str(tmp_path)))
