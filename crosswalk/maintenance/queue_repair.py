@@ -31,19 +31,22 @@ def half_applied(tables: Tables, settings: Settings) -> DataFrame:
     ``new_code_id`` is that row. ``was_audited`` is 1 if the change was logged since the entry was queued.
     """
     in_place = provider_codes(tables).select(*MAPPING_COLUMNS, "code", F.col("code_id").alias("new_code_id"))
-    written = (
+    written = stage(
         join_skewed(pending_entries(tables.read(QUEUE)), in_place, [*MAPPING_KEY, "code"])
         .filter(F.col("code_id").isNull() | (F.col("code_id") == F.col("new_code_id")))
         .withColumn("value", logged_value())
     )
+    change = [*MAPPING_KEY, "value"]
+    # Such entries are normally few enough to broadcast, and Spark then runs the semi-join before any shuffle.
     last_logged = (
         tables.read(AUDIT_LOG)
-        .groupBy(entry_family().alias("family"), "interface_id", F.col("key_field").alias("provider_id"), "value")
+        .withColumns({"family": entry_family(), "provider_id": F.col("key_field")})
+        .groupBy(*change)
         .agg(F.max("updated_at").alias("last_logged_at"))
+        .join(written.select(*change).distinct(), change, "left_semi")
     )
     logged_since = F.col("last_logged_at") >= utc_to_local("created_at", settings.time_zone)
-    with_log = join_skewed(written, last_logged, [*MAPPING_KEY, "value"], "left")
-    return with_log.withColumn("was_audited", as_flag(logged_since))
+    return join_skewed(written, last_logged, change, "left").withColumn("was_audited", as_flag(logged_since))
 
 
 def recover_half_applied(

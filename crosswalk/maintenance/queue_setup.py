@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswalk.operators.literals import parameter_table
 from crosswalk.records.queue import QUEUE, QUEUE_CONSTRAINTS
 from crosswalk.sources.schemas import SCHEMAS
-from crosswalk.sources.scratch import new_location
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import Change, open_output, open_store
 from crosswalk.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -29,8 +28,9 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
     accepted = incoming.filter(~broken)
     refused = incoming.filter(broken).withColumn("violations", QUEUE_CONSTRAINTS.violations())
 
-    store = open_store(spark, source, output or new_location(spark))
+    store = open_output(spark, output)
     if store.is_new:
+        store = open_store(spark, source, store.location)
         store.commit(Change.overwrite(QUEUE, parameter_table(spark, [], SCHEMAS[QUEUE])))
     else:
         accepted = accepted.join(store.tables.read(QUEUE), "queue_id", "left_anti")

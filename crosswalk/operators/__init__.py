@@ -1 +1 @@
-"""DataFrame operators that know nothing about providers or codes. None of them is slowed by a hot key."""
+"""DataFrame operators that know nothing about providers or codes. All of them expect hot keys."""

@@ -1,2 +1,3 @@
+-- The queue after the scheduled planning run.
 -- uses: planned_queues
 SELECT * EXCLUDE (run) FROM planned_queues WHERE run = 'scheduled'

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crosswalk.apply.cycle import reconcile_all
 from crosswalk.jobs import JOBS
+from crosswalk.maintenance.queue_repair import half_applied
 from crosswalk.operators import ordered
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.dry_run import mapping_actions
 from crosswalk.plans.loaders import plan_all
 from crosswalk.records.queue import QUEUE, pending_entries
+from crosswalk.settings import DEFAULTS
 from crosswalk.sources.tables import open_tables
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
@@ -88,3 +91,13 @@ def test_a_group_can_have_as_many_cuts_as_a_large_cluster_would_give_it(one_hot_
     numbered = groups.scan(one_hot_key, number=row_number())
     compared = numbered.withColumn("plain", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert compared.filter("number = plain").count() == 600_000
+
+
+@pytest.mark.parametrize(
+    ("build", "table"),
+    [(reconcile_all, "pm_codes"), (lambda spark, at: half_applied(open_tables(spark, at), DEFAULTS), "audit_log")],
+)
+def test_a_few_entries_narrow_a_large_table_down_before_it_is_shuffled(spark, odd, set_conf, build, table):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    above_scan = plan_of(build(spark, odd)).split(f"/{table}.parquet")[0]
+    assert "LeftSemi" in above_scan.rsplit("Exchange hashpartitioning", 1)[-1]
