@@ -3,6 +3,9 @@
 Each text is turned into its patterns: itself with a gap in place of one character, or with a gap inserted at
 one position. Two different texts share a pattern exactly if one insertion, deletion or replacement turns one
 into the other. Joining on the pattern therefore misses no pair and proposes none in vain.
+
+Spark takes exploded rows to be as small as the rows that they came from, and would broadcast them. The joins on
+such rows are therefore fixed as merge joins.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.operators.joins import join_skewed
+from crosswalk.session import shuffle_partitions
 from crosswalk.sources.scratch import stage
 
 # The rows with one text are paired in shares of about this many, each share under a join key of its own.
@@ -25,7 +29,7 @@ def pairs_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, row_
     Returns ``low`` and ``high``, the two rows as structs in the order of their unique ``row_id``, and
     ``distance``, 0 or 1. The work grows with the rows and with the pairs found, not with the size of a block.
     """
-    key = [*block, text]
+    key = [text, *block]
     shares = F.ceil(F.count("*") / ROWS_PER_SHARE).cast("int")
     texts = stage(rows.groupBy(*key).agg(F.count("*").alias("holders"), shares.alias("shares")))
     same = texts.filter(F.col("holders") > 1).select(*key, "shares", F.col(text).alias("other_text"))
@@ -36,13 +40,16 @@ def pairs_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, row_
         "share", F.pmod(F.hash(f"one.{row_id}"), F.col("shares"))
     )
     others = rows.select(*block, F.col(text).alias("other_text"), whole_row.alias("other"))
-    others = join_skewed(others, matches, [*block, "other_text"]).withColumn(
+    others = join_skewed(others, matches, ["other_text", *block]).withColumn(
         "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     )
+    # Few rows go into this join and many can come out. A fixed number of partitions keeps Spark from merging them.
+    meeting, partitions = [*key, "other_text", "share"], shuffle_partitions(rows.sparkSession)
+    ones, others = (side.repartition(partitions, *meeting) for side in (ones, others))
     in_order = F.col(f"one.{row_id}") < F.col(f"other.{row_id}")
     differ = F.col(text) != F.col("other_text")
     return (
-        ones.join(others, [*key, "other_text", "share"])
+        ones.join(others.hint("merge"), meeting)
         .filter(differ | in_order)
         .select(
             F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("low"),
@@ -65,7 +72,7 @@ def _one_edit_apart(texts: DataFrame, block: Sequence[str], text: str) -> DataFr
     )
     others = patterns.select(*block, "pattern", value.alias("other_text"))
     return (
-        patterns.join(others, [*block, "pattern"])
+        patterns.join(others.hint("merge"), ["pattern", *block])
         .filter((value < F.col("other_text")) & (F.levenshtein(value, "other_text", 1) == 1))
         .drop("pattern")
         .distinct()

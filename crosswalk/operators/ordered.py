@@ -16,6 +16,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crosswalk.session import shuffle_partitions
 from crosswalk.sources.scratch import stage
 
 # One row in this many becomes a cut, until there are as many cuts as the shuffle can make use of.
@@ -161,7 +162,7 @@ class OrderedGroups:
         A group is named by a struct of its keys, which matches itself in a join even if a key is null.
         """
         spark = self._draws.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         draws = self._draws.select(F.struct(*self._keys).alias("_group"), F.struct(*self._order).alias("_cut"))
         draws = draws.withColumn("_turn", F.rand(seed=-1))
         if (thinners := partitions // PARTITIONS_PER_THINNER) > 1:

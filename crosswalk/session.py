@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these, so the jobs also run on a session that was made elsewhere.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -30,6 +32,11 @@ def build_session(name: str = "crosswalk", conf: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before it merges small ones."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

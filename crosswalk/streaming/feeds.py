@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from crosswalk.operators.literals import parameter_table
+from crosswalk.session import SHUFFLE_PARTITIONS
 from crosswalk.sources import files
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.sources.scratch import short_lived_staging
@@ -21,7 +22,6 @@ from crosswalk.sources.store import Change, Store
 from crosswalk.sources.tables import open_tables
 
 CHECKPOINTS = "_checkpoints"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State is never evicted, so it is kept on disk, and a checkpoint holds only what a batch has changed.
 STATE_STORE_CONF = {

@@ -16,6 +16,7 @@ from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.dry_run import mapping_actions
 from crosswalk.plans.loaders import plan_all
 from crosswalk.records.queue import QUEUE, pending_entries
+from crosswalk.reports.identity import likely_duplicate_providers
 from crosswalk.settings import DEFAULTS
 from crosswalk.sources.tables import open_tables
 
@@ -101,3 +102,8 @@ def test_a_few_entries_narrow_a_large_table_down_before_it_is_shuffled(spark, od
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
     above_scan = plan_of(build(spark, odd)).split(f"/{table}.parquet")[0]
     assert "LeftSemi" in above_scan.rsplit("Exchange hashpartitioning", 1)[-1]
+
+
+def test_exploded_name_patterns_are_never_broadcast(spark, odd):
+    joins = re.findall(r"(\w+Join) \[[^]]*(?:pattern|share)#", plan_of(likely_duplicate_providers(spark, odd)))
+    assert set(joins) == {"SortMergeJoin"}
