@@ -30,10 +30,11 @@ def pairs_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, row_
     ``distance``, 0 or 1. The work grows with the rows and with the pairs found, not with the size of a block.
     """
     key = [text, *block]
-    shares = F.ceil(F.count("*") / ROWS_PER_SHARE).cast("int")
-    texts = stage(rows.groupBy(*key).agg(F.count("*").alias("holders"), shares.alias("shares")))
+    holders = F.count("*")
+    shares = F.ceil(holders / ROWS_PER_SHARE).cast("int").alias("shares")
+    texts = stage(rows.groupBy(*key).agg(F.min(row_id).alias("text_id"), holders.alias("holders"), shares))
     same = texts.filter(F.col("holders") > 1).select(*key, "shares", F.col(text).alias("other_text"))
-    matches = same.unionByName(_one_edit_apart(texts, block, text))
+    matches = stage(same.unionByName(_one_edit_apart(texts, block, text)))
 
     whole_row = F.struct(*rows.columns)
     ones = join_skewed(rows.select(*key, whole_row.alias("one")), matches, key).withColumn(
@@ -60,20 +61,27 @@ def pairs_within_one_edit(rows: DataFrame, block: Sequence[str], text: str, row_
 
 
 def _one_edit_apart(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Each two of a block's distinct texts that are one edit apart, the greater one as ``other_text``."""
+    """Each two of a block's distinct texts that are one edit apart, once, the second as ``other_text``."""
     crowded = texts.groupBy(*block).count().filter(F.col("count") > 1)
     value, place = F.col(text), F.col("place")
-    # Patterns are hashed, so a long text costs more rows but no wider ones.
-    gaps = (F.xxhash64(place, F.left(value, place), F.substr(value, place + 1 + replaced)) for replaced in (0, 1))
+    # Only a hash and an id are shuffled, so a long text costs more rows but no wider ones.
+    gaps = (F.xxhash64(*block, place, F.left(value, place), F.substr(value, place + rest)) for rest in (1, 2))
     patterns = (
         join_skewed(texts, crowded, block, "left_semi")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .select(*block, text, "shares", F.explode(F.array(*gaps)).alias("pattern"))
+        .select("text_id", F.explode(F.array(*gaps)).alias("pattern"))
     )
-    others = patterns.select(*block, "pattern", value.alias("other_text"))
-    return (
-        patterns.join(others.hint("merge"), ["pattern", *block])
-        .filter((value < F.col("other_text")) & (F.levenshtein(value, "other_text", 1) == 1))
+    candidates = (
+        patterns.join(patterns.withColumnRenamed("text_id", "other_id").hint("merge"), "pattern")
+        .filter(F.col("text_id") < F.col("other_id"))
         .drop("pattern")
         .distinct()
     )
+    # Comparing the blocks and the texts themselves rules out a chance match of two hashes.
+    others = texts.select(F.col("text_id").alias("other_id"), *block, value.alias("other_text"))
+    return (
+        candidates.join(texts, "text_id")
+        .join(others, ["other_id", *block])
+        .filter(F.levenshtein(value, "other_text", 1) == 1)
+        .select(text, *block, "shares", "other_text")
+    )

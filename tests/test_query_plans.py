@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crosswalk.apply.cycle import reconcile_all
 from crosswalk.jobs import JOBS
 from crosswalk.maintenance.queue_repair import half_applied
-from crosswalk.operators import ordered
+from crosswalk.operators import near_matches, ordered
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.dry_run import mapping_actions
@@ -104,6 +104,7 @@ def test_a_few_entries_narrow_a_large_table_down_before_it_is_shuffled(spark, od
     assert "LeftSemi" in above_scan.rsplit("Exchange hashpartitioning", 1)[-1]
 
 
-def test_exploded_name_patterns_are_never_broadcast(spark, odd):
-    joins = re.findall(r"(\w+Join) \[[^]]*(?:pattern|share)#", plan_of(likely_duplicate_providers(spark, odd)))
-    assert set(joins) == {"SortMergeJoin"}
+def test_exploded_name_patterns_are_never_broadcast(spark, odd, monkeypatch):
+    monkeypatch.setattr(near_matches, "stage", lambda rows: rows)
+    joins = re.findall(r"(\w+Join) \[[^]]*(pattern|share)#", plan_of(likely_duplicate_providers(spark, odd)))
+    assert set(joins) == {("SortMergeJoin", "pattern"), ("SortMergeJoin", "share")}
