@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Working memory is a few dozen times this. Only a single text that is longer makes a larger batch.
 BATCH_BYTES = 1 << 20
 
+# 2**64 / φ, an odd number whose multiples are spread evenly.
+GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
@@ -107,6 +110,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every run of ``width`` values, from two shorter runs at a time, which may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def phrase_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words."""
+    return slide(word_hashes, width, lambda left, right: scramble(left * GOLDEN_GAMMA + right))
+
+
 class Words:
     """The words of a batch of texts, numbered through the whole batch.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.bpe import encode_and_decode
 from crosswalk.llm.columns import text_of, words_of
+from crosswalk.llm.embeddings import similar_vectors
+from crosswalk.llm.lm_scoring import score_documents
+from crosswalk.llm.minhash import near_duplicates
 from crosswalk.llm.mixing import Recipe, mix_sources
 from crosswalk.llm.quality import judge_quality
 from crosswalk.llm.sharding import write_shards
@@ -19,6 +22,7 @@ from crosswalk.sources.tables import table_path
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+FOLDS, HELD_OUT_FOLD = 7, 2
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
 
 
@@ -27,6 +31,11 @@ def read_table(spark: SparkSession, corpus: str, table: str, *columns: str) -> D
     return spark.read.parquet(table_path(corpus, table)).select(*columns or "*")
 
 
+def embedding_components(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per vector: how many others have a cosine of 0.9 or more with it, and the group that such links connect."""
+    return similar_vectors(read_table(spark, corpus, "embeddings"))
+
+
 def token_digests(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: the number of its BPE ids, and the SHA-256 of those ids and of what they decode to."""
     documents = read_table(spark, corpus, "documents", "doc_id", "text")
@@ -50,6 +59,12 @@ def document_shards(spark: SparkSession, corpus: str, output: str | None = None)
     return sizes.join(directory, "shard").select("doc_id", "n_bytes", *directory.columns)
 
 
+def language_model_scores(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: its probability by a model, and by word counts, learned from all but a seventh of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    return score_documents(read_table(spark, corpus, "documents"), tokenizer_file(RANKS_FILE, tokenizers), held_out)
+
+
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: the words lost to passages of 35 words or more that recur, and the SHA-256 of the rest."""
     cut = remove_repeats(read_table(spark, corpus, "documents", "doc_id", "text"))
@@ -64,6 +79,11 @@ def token_lengths(spark: SparkSession, corpus: str, tokenizers: str | None = Non
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def near_duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: the class of documents whose five-word shingles link it at a similarity of 0.8 or more."""
+    return near_duplicates(read_table(spark, corpus, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: its quality measures, whether it is kept, and what the line rules remove from it."""
     judged = judge_quality(read_table(spark, corpus, "documents", "doc_id", "text"))

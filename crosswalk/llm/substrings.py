@@ -26,7 +26,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.llm.batches import Words, from_bytes, lists, map_texts, offsets_of, ranges, rebatch, scramble, struct
+from crosswalk.llm.batches import (
+    Words,
+    from_bytes,
+    lists,
+    map_texts,
+    offsets_of,
+    phrase_hashes,
+    ranges,
+    rebatch,
+    slide,
+    struct,
+)
 from crosswalk.llm.columns import pack, text_of, unpack
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import union_all
@@ -136,9 +147,9 @@ def _winnow(search: RepeatSearch, batches: Batches) -> Batches:
         windows = ranges(words.bounds[:-1], np.maximum(words.counts - search.min_words + 1, 0))
         if not len(windows):
             continue
-        phrases = _slide(words.hashes(), search.anchor_words, lambda left, right: scramble(scramble(left) + right))
+        phrases = phrase_hashes(words.hashes(), search.anchor_words)
         ranked = phrases & ~position_bits | np.arange(len(phrases), dtype=np.uint64)
-        anchors = (_slide(ranked, search.reach + 1, np.minimum)[windows] & position_bits).astype(np.int64)
+        anchors = (slide(ranked, search.reach + 1, np.minimum)[windows] & position_bits).astype(np.int64)
         firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
         starts, anchors = windows[firsts], anchors[firsts]
         owners = np.searchsorted(words.bounds, starts, "right") - 1
@@ -152,15 +163,6 @@ def _winnow(search: RepeatSearch, batches: Batches) -> Batches:
         )
 
 
-def _slide(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
-    """Combine every run of ``width`` values, from two shorter runs at a time, which may overlap."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _keyed(batch: pa.RecordBatch, owners: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
