@@ -22,6 +22,9 @@ from crosswalk.sources.scratch import stage
 # A task collapses this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 200
 
+# Edges are not spread thinner than this, since a task that holds more of them collapses more.
+EDGES_PER_TASK = 1_000_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -67,7 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        ranked = edges.distinct().select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+        edges = stage(edges.distinct())
+        edges = edges.coalesce(1 + edges.count() // EDGES_PER_TASK)
+        ranked = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
         stars = stage(ranked.mapInArrow(_collapser(BATCHES_PER_CHUNK), "node long, root long"))
         merged = stars.groupBy("node").agg(
             F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("into"),

@@ -48,15 +48,23 @@ def set_conf(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    """The folder with the sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """A medical group's tables with 1,500 providers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """A medical group's tables with 15,000 providers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

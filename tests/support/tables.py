@@ -32,9 +32,8 @@ def write_tables(folder, rows_by_table):
 def run_sql(source, sql):
     """Run DuckDB over the tables of a plain folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
