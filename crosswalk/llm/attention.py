@@ -37,7 +37,7 @@ class Architecture:
         hidden: The units of the hidden layer.
         classes: The frequency classes of the output.
         embeddings: The input embeddings. The most frequent ids have their own; the others share the last quarter.
-        batch_windows: The windows in a batch.
+        batch_windows: The windows in a batch. With a power of two, the rows of a matrix collide in the CPU's cache.
         learning_rate: Adam's step size at the start of training.
     """
 
@@ -47,7 +47,7 @@ class Architecture:
     hidden: int = 24
     classes: int = 32
     embeddings: int = 1024
-    batch_windows: int = 128
+    batch_windows: int = 125
     learning_rate: float = 0.02
 
     def __post_init__(self) -> None:
@@ -61,13 +61,12 @@ class Architecture:
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """With one head, the key projection folds into ``query`` and the value projection into ``from_context``."""
+        """With one head, the key projection folds into ``query`` and the value projection into ``hidden``."""
         return {
             "embedding": (self.embeddings, self.width),
             "query": (self.width, self.width),
             "distance_bias": (self.context,),
-            "from_token": (self.hidden, self.width),
-            "from_context": (self.hidden, self.width),
+            "hidden": (self.hidden, 2 * self.width),
             "output": (self.classes, self.hidden + 1),
         }
 
@@ -94,6 +93,7 @@ class Model:
 
         distance = np.arange(sizes.context - sizes.stride, sizes.context) - np.arange(sizes.context)[:, None]
         self._causal_mask, self._distance = distance >= 0, distance.clip(min=0)
+        self._embedding_cells = np.arange(sizes.embeddings * sizes.width).reshape(sizes.embeddings, -1)
 
         count = sum(math.prod(shape) for shape in sizes.shapes().values())
         self.flat = np.random.default_rng(seed).normal(0, sizes.width**-0.5, count).astype(np.float32)
@@ -109,7 +109,7 @@ class Model:
             batch = slice(first, first + self.architecture.batch_windows)
             rows, targets, scored = self._batch(windows[starts[batch]], used[batch])
             odds = self._forward(weights, rows)[-1]
-            chance = odds[self._class.take(targets), np.arange(len(targets))] / odds.sum(axis=0)
+            chance = odds.take(self._target_cells(targets)) / odds.sum(axis=0)
             each = (np.log(chance) + self._log_within_class.take(targets)) * scored
             totals[batch] = each.reshape(len(rows), -1).sum(axis=1)
         return run_sums(totals, bounds) / math.log(10)
@@ -131,30 +131,29 @@ class Model:
     def gradient(self, weights: dict[str, np.ndarray], windows: np.ndarray, used: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the first ``used`` targets of each window."""
         rows, targets, scored = self._batch(windows, used)
-        inputs, current, queries, attention, gathered, hidden, d_logits = self._forward(weights, rows)
+        inputs, queries, attention, features, hidden, d_logits = self._forward(weights, rows)
         share = scored.astype(inputs.dtype) / int(used.sum())
         d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[self._class.take(targets) * len(targets) + np.arange(len(targets))] -= share
+        d_logits.ravel()[self._target_cells(targets)] -= share
 
         d_hidden = weights["output"][:, :-1].T @ d_logits
         d_hidden *= hidden[:-1] > 0
-        d_gathered = weights["from_context"].T @ d_hidden
-        d_scores = _by_window(inputs, d_gathered)
-        d_scores -= np.einsum("ij,ij->j", d_gathered, gathered)
+        d_current, d_gathered = (weights["hidden"].T @ d_hidden).reshape(features.shape)
+        d_scores = _by_window(inputs, d_gathered, np.empty_like(attention))
+        d_scores -= np.einsum("ij,ij->j", d_gathered, features[1])
         d_scores *= attention
-        d_queries = _by_window(inputs.transpose(0, 2, 1), d_scores)
+        d_queries = _by_window(inputs.mT, d_scores, np.empty_like(queries))
+        d_current += weights["query"].T @ d_queries
 
-        d_inputs = _split(attention, len(rows)) @ _token_major(d_gathered, len(rows))
-        d_inputs += _split(d_scores, len(rows)) @ _token_major(queries, len(rows))
-        d_current = d_hidden.T @ weights["from_token"] + d_queries.T @ weights["query"]
-        d_inputs[:, -self.architecture.stride :] += d_current.reshape(len(rows), -1, self.architecture.width)
+        d_inputs = _split(attention, len(rows)) @ _split(d_gathered, len(rows)).mT
+        d_inputs += _split(d_scores, len(rows)) @ _split(queries, len(rows)).mT
+        d_inputs[:, -self.architecture.stride :] += _split(d_current, len(rows)).mT
         by_place = np.ones(len(rows), inputs.dtype) @ d_scores.reshape(len(d_scores), len(rows), -1)
         gradients = {
-            "embedding": _sum_by_row(rows.ravel(), d_inputs.reshape(rows.size, -1), self.architecture.embeddings),
-            "query": d_queries @ current,
+            "embedding": self._sum_by_row(rows.ravel(), d_inputs),
+            "query": d_queries @ features[0].T,
             "distance_bias": np.bincount(self._distance.ravel(), by_place.ravel()),
-            "from_token": d_hidden @ current,
-            "from_context": d_hidden @ gathered.T,
+            "hidden": d_hidden @ features.reshape(-1, len(targets)).T,
             "output": d_logits @ hidden.T,
         }
         return np.concatenate([gradients[name].ravel() for name in weights], dtype=inputs.dtype)
@@ -164,20 +163,31 @@ class Model:
 
         From the queries on they have one column per scored position, so every sum runs over whole rows.
         """
-        inputs = weights["embedding"].take(rows, axis=0)
-        current = inputs[:, -self.architecture.stride :].reshape(-1, self.architecture.width)
-        queries = weights["query"] @ current.T
-        attention = _exponential(_by_window(inputs, queries))
+        sizes, inputs = self.architecture, weights["embedding"].take(rows, axis=0)
+        positions = len(rows) * sizes.stride
+        current, gathered = features = np.empty((2, sizes.width, positions), inputs.dtype)
+        _split(current, len(rows))[:] = inputs[:, -sizes.stride :].mT
+        queries = weights["query"] @ current
+        attention = _exponential(_by_window(inputs, queries, np.empty((sizes.context, positions), inputs.dtype)))
         attention *= np.tile(np.exp(weights["distance_bias"])[self._distance] * self._causal_mask, len(rows))
         attention *= 1 / attention.sum(axis=0)
-        gathered = _by_window(inputs.transpose(0, 2, 1), attention)
+        _by_window(inputs.mT, attention, gathered)
 
         # The last unit is always 1 and carries the output's bias.
-        hidden = np.empty((self.architecture.hidden + 1, len(current)), inputs.dtype)
-        np.add(weights["from_token"] @ current.T, weights["from_context"] @ gathered, out=hidden[:-1])
+        hidden = np.empty((sizes.hidden + 1, positions), inputs.dtype)
+        np.matmul(weights["hidden"], features.reshape(-1, positions), out=hidden[:-1])
         hidden[-1] = 1
         hidden.clip(0, np.inf, out=hidden)
-        return inputs, current, queries, attention, gathered, hidden, _exponential(weights["output"] @ hidden)
+        return inputs, queries, attention, features, hidden, _exponential(weights["output"] @ hidden)
+
+    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class is in the flattened odds."""
+        return self._class.take(targets) * len(targets) + np.arange(len(targets))
+
+    def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._embedding_cells.size, values.dtype)
+        np.add.at(sums, self._embedding_cells.take(rows, axis=0).ravel(), values.ravel())
+        return sums
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Lay the texts out with end ids before and after each, so that no window reaches into another text.
@@ -222,20 +232,7 @@ def _split(columns: np.ndarray, windows: int) -> np.ndarray:
     return columns.reshape(len(columns), windows, -1).transpose(1, 0, 2)
 
 
-def _token_major(columns: np.ndarray, windows: int) -> np.ndarray:
-    """Each window's columns as the rows of a matrix."""
-    return np.ascontiguousarray(columns.T).reshape(windows, -1, len(columns))
-
-
-def _by_window(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _by_window(matrices: np.ndarray, columns: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Multiply each window's matrix with that window's columns."""
-    product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
-    np.matmul(matrices, _split(columns, len(matrices)), out=_split(product, len(matrices)))
-    return product
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    width = values.shape[1]
-    sums = np.zeros(size * width, values.dtype)
-    np.add.at(sums, np.arange(size * width).reshape(size, width).take(rows, axis=0).ravel(), values.ravel())
-    return sums
+    np.matmul(matrices, _split(columns, len(matrices)), out=_split(out, len(matrices)))
+    return out

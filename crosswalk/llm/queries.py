@@ -20,6 +20,7 @@ from crosswalk.sources.scratch import new_location
 from crosswalk.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -62,7 +63,8 @@ def document_shards(spark: SparkSession, corpus: str, output: str | None = None)
 def language_model_scores(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: its probability by a model, and by word counts, learned from all but a seventh of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
-    return score_documents(read_table(spark, corpus, "documents"), tokenizer_file(RANKS_FILE, tokenizers), held_out)
+    documents = read_table(spark, corpus, "documents")
+    return score_documents(documents, tokenizer_file(MULTILINGUAL_RANKS_FILE, tokenizers), held_out)
 
 
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
