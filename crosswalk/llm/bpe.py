@@ -30,6 +30,16 @@ from crosswalk.llm.vocabulary import broadcast_file, parse_ranks
 # The pieces of a text that GPT-2 style vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16. The regex module knows them; tiktoken splits them as symbols.
+NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_LETTER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{NEWER_LETTERS}]")
+
 ID_BYTES = 4
 
 # A task remembers this many pieces, and as many pairs of tokens; longer pieces hardly ever come again.
@@ -67,14 +77,14 @@ class Codec:
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._compatible = Memo(self._survives_merging)
         self._pieces = Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        ids_of = self._pieces.__getitem__
-        return pa.array([b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()], pa.binary())
+        pieces = map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, NEWER_LETTER).to_pylist())
+        return pa.array([b"".join(map(self._pieces.__getitem__, own)) for own in pieces], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each run of packed ids stands for; null if it holds an id that is not in the vocabulary."""
@@ -87,6 +97,12 @@ class Codec:
         packed = self.encode(texts)
         return struct(token_ids=packed, decoded=self.decode(packed))
 
+    def _split(self, text: str, has_newer_letter: bool) -> list[str]:
+        if not has_newer_letter:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(NEWER_LETTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
         if piece in self._packed:

@@ -25,9 +25,11 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns and the results. A result takes the place of a column with its name."""
+    # The results are computed first, or Spark might take a name in them for one of the caller's columns.
+    computed = packed.select("row", *(value.alias(f"result {name}") for name, value in results.items()))
     columns = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
-    columns |= {name.lower(): value.alias(name) for name, value in results.items()}
-    return packed.select(*columns.values())
+    columns |= {name.lower(): F.col(f"`result {name}`").alias(name) for name in results}
+    return computed.select(*columns.values())
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, value -> isfinite(value))) = len(embedding)
-      AND len(list_filter(embedding, value -> value <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda value: isfinite(value))) = len(embedding)
+      AND len(list_filter(embedding, lambda value: value <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other_id
     FROM usable a JOIN usable b ON len(a.vector) = len(b.vector) AND a.vec_id <> b.vec_id

@@ -32,7 +32,7 @@ def next_id_chances(model, context):
     weights = TINY.unpack(model.flat)
     inputs = weights["embedding"][model._row[context]]
     attention = np.exp(inputs @ weights["query"] @ inputs[-1] + weights["distance_bias"][: len(context)][::-1])
-    hidden = weights["from_token"] @ inputs[-1] + weights["from_context"] @ (attention @ inputs / attention.sum())
+    hidden = weights["hidden"] @ np.append(inputs[-1], attention @ inputs / attention.sum())
     odds = np.exp(weights["output"] @ np.append(np.maximum(hidden, 0), 1))
     return (odds / odds.sum())[model._class] * np.exp(model._log_within_class)
 

@@ -4,14 +4,16 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from crosswalk.llm.url_lists import ACTIONS, judge_captures, validity_intervals
+from crosswalk.operators.literals import parameter_table
+from crosswalk.sources.schemas import TEXT, schema_of
 from tests.llm.corpus import rows_of
 
-TIME = pa.timestamp("us")
-ENTRIES = pa.schema({"list": pa.string(), "pattern": pa.string(), "action": pa.string(), "listed_at": TIME})
-CAPTURES = pa.schema({"url": pa.string(), "fetched_at": TIME})
+ENTRIES = schema_of(list=TEXT, pattern=TEXT, action=TEXT, listed_at=TEXT)
+CAPTURES = schema_of(url=TEXT, fetched_at=TEXT)
 TICK = timedelta(microseconds=1)
 
 
@@ -19,8 +21,10 @@ def day(number):
     return datetime(2024, 3, number, 2, 30)
 
 
-def frame(spark, schema, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+def frame(spark, schema, rows, time_type="timestamp_ntz"):
+    """The rows, whose last value is a time in UTC."""
+    time = schema.names[-1]
+    return parameter_table(spark, rows, schema).withColumn(time, F.concat(time, F.lit("Z")).cast(time_type))
 
 
 def test_entries_become_intervals(spark):
@@ -65,11 +69,11 @@ def test_verdicts_worked_out_by_hand(spark):
     captures = frame(spark, CAPTURES, [*expected, *expected]).selectExpr("*", "1 AS at", "2 AS pattern", "3 AS blocked")
     found = rows_of(judge_captures(captures, frame(spark, ENTRIES, entries)))
     assert len(found) == 2 * len(expected) and all((row["at"], row["pattern"]) == (1, 2) for row in found)
-    naive = {(row["url"], row["fetched_at"] and row["fetched_at"].replace(tzinfo=None)): row["blocked"] for row in found}
-    assert naive == expected
+    assert {(row["url"], row["fetched_at"]): row["blocked"] for row in found} == expected
 
 
-def test_long_random_histories_match_a_replay(spark):
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp"])
+def test_long_random_histories_match_a_replay(spark, time_type):
     draw = random.Random(0)
     hosts, paths = ["test", "a.test", "b.a.test", "b.test"], ["", "/x", "/x/y", "/y"]
 
@@ -89,8 +93,9 @@ def test_long_random_histories_match_a_replay(spark):
         ]
         return max(covering, default=[False])[-1]
 
+    numbered = [(f"http://{host}{path}#{number:03}", time) for number, (host, path, time) in enumerate(captures)]
     found = judge_captures(
-        frame(spark, CAPTURES, [(f"http://{host}{path}#{n:03}", time) for n, (host, path, time) in enumerate(captures)]),
+        frame(spark, CAPTURES, numbered, time_type),
         frame(spark, ENTRIES, [(name, host + path, action, time) for name, host, path, action, time in entries]),
     )
     in_order = sorted(rows_of(found), key=lambda row: row["url"][-3:])
