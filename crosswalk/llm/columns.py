@@ -18,6 +18,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space. Gaps that are one space already are left alone, which is faster."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The given working columns, beside all of the caller's in one struct ``row`` where no name can clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.llm.bpe import encode_and_decode
-from crosswalk.llm.columns import text_of, words_of
+from crosswalk.llm.columns import single_spaced, text_of
 from crosswalk.llm.embeddings import similar_vectors
 from crosswalk.llm.lm_scoring import score_documents
 from crosswalk.llm.minhash import near_duplicates
@@ -70,7 +70,7 @@ def language_model_scores(spark: SparkSession, corpus: str, tokenizers: str | No
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: the words lost to passages of 35 words or more that recur, and the SHA-256 of the rest."""
     cut = remove_repeats(read_table(spark, corpus, "documents", "doc_id", "text"))
-    digest = F.sha2(F.array_join(words_of(text_of("text")), " "), 256)
+    digest = F.sha2(single_spaced(text_of("text")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
