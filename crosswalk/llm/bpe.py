@@ -2,8 +2,8 @@
 
 Two tokens are *compatible* if merging their joined bytes by rank gives those same two tokens back. A sequence of
 tokens is the BPE encoding of its bytes exactly if all its neighbours are compatible, so every prefix of a text has
-one such sequence. The encoder searches for it instead of merging: an Aho-Corasick automaton finds all tokens in
-the text, the longest is tried first, and a dead end gives the previous token up. No match is tried twice.
+one such sequence. The encoder searches for it instead of merging: an Aho-Corasick automaton finds the longest
+match, shorter ones are tried after it, and a dead end gives the previous token up. No dead end is entered twice.
 
 Every operator here is a plain map without a shuffle. Ids are packed as little-endian unsigned 32-bit integers,
 which a training loader reads with ``numpy.frombuffer(token_ids, "<u4")``.
@@ -12,7 +12,8 @@ which a training loader reads with ``numpy.frombuffer(token_ids, "<u4")``.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sized
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.batches import lists, map_texts, raw_bytes, struct
 from crosswalk.llm.columns import text_of, with_fields
-from crosswalk.llm.vocabulary import broadcast_file, parse_ranks
+from crosswalk.llm.vocabulary import parse_ranks, read_file
 
 # The pieces of a text that GPT-2 style vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,24 +43,28 @@ NEWER_LETTER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[
 
 ID_BYTES = 4
 
-# A task remembers this many pieces, and as many pairs of tokens; longer pieces hardly ever come again.
-MEMO_ENTRIES = 340_000
-MEMO_KEY_LENGTH = 40
+# Stands between two tokens in a key. It is not Latin-1, so no token contains it.
+JOINT = "\u0100"
+
+# What each memo of a Python worker may hold, and about what an entry and each character of its key take up.
+MEMO_BYTES = 100 << 20
+ENTRY_BYTES, CHARACTER_BYTES = 130, 4
 
 
 class Memo(dict):
     """The results of a function, computed on first use. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
+    def __init__(self, compute: Callable[[str], Any]) -> None:
         super().__init__()
-        self._compute = compute
+        self._compute, self._bytes = compute, 0
 
-    def __missing__(self, key: Sized) -> Any:
+    def __missing__(self, key: str) -> Any:
         value = self._compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        if self._bytes > MEMO_BYTES:
+            self.clear()
+            self._bytes = 0
+        self._bytes += ENTRY_BYTES + CHARACTER_BYTES * len(key)
+        self[key] = value
         return value
 
 
@@ -78,6 +83,8 @@ class Codec:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
         self._pattern = regex.compile(pattern)
+        self._longest_token = max(map(len, ranks))
+        self._leading_token = Memo(self._find_leading_token)
         self._compatible = Memo(self._survives_merging)
         self._pieces = Memo(self._encode_piece)
 
@@ -107,26 +114,27 @@ class Codec:
         piece = text.encode().decode("latin-1")
         if piece in self._packed:
             return self._packed[piece]
-        size, compatible = len(piece), self._compatible
-        # Bit n of an entry says that a token of n bytes starts there and has not been tried yet.
-        untried = [0] * size
-        for last, length in self._automaton.iter(piece):
-            untried[last + 1 - length] |= 1 << length
-        tokens, at = [""], 0
-        while at < size:
-            if not untried[at]:
-                at -= len(tokens.pop())
-                continue
-            length = untried[at].bit_length() - 1
-            untried[at] ^= 1 << length
-            token = piece[at : at + length]
-            if compatible[tokens[-1], token]:
-                tokens.append(token)
-                at += length
+        tokens, dead_ends, at = [""], set(), 0
+        while at < len(piece):
+            ahead = piece[at : at + self._longest_token]
+            token = self._leading_token[ahead[: self._automaton.longest_prefix(ahead)]]
+            while at + len(token) in dead_ends or not self._compatible[tokens[-1] + JOINT + token]:
+                while len(token) == 1:
+                    dead_ends.add(at)
+                    token = tokens.pop()
+                    at -= len(token)
+                token = self._leading_token[token[:-1]]
+            tokens.append(token)
+            at += len(token)
         return b"".join(map(self._packed.__getitem__, tokens))
 
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
+    def _find_leading_token(self, match: str) -> str:
+        """The longest token that some bytes start with."""
+        return match if match in self._ranks else self._leading_token[match[:-1]]
+
+    def _survives_merging(self, joined: str) -> bool:
         """Whether two tokens are compatible. At the start of a piece the first one is empty."""
+        pair = joined.split(JOINT)
         rank_of, parts = self._ranks.get, list("".join(pair))
         ranks = [rank_of(left + right, math.inf) for left, right in zip(parts, parts[1:])]
         while (best := min(ranks, default=math.inf)) < math.inf:
@@ -140,6 +148,20 @@ class Codec:
         return parts == [token for token in pair if token]
 
 
+@dataclass
+class CodecSource:
+    """The content of a ranks file and a split pattern, from which the codec is built on first use."""
+
+    content: bytes
+    pattern: str
+    built: Codec | None = None
+
+    @property
+    def codec(self) -> Codec:
+        self.built = self.built or Codec(parse_ranks(self.content), self.pattern)
+        return self.built
+
+
 def encode_texts(rows: DataFrame, ranks_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add each text's packed ``token_ids`` and their number ``n_tokens``.
 
@@ -173,8 +195,9 @@ def encode_and_decode(rows: DataFrame, ranks_file: str, text: str = "text", patt
 def _with_codec(
     rows: DataFrame, ranks_file: str, pattern: str, method: Callable, returns: str, argument: Column
 ) -> Column:
-    content = broadcast_file(rows.sparkSession, ranks_file)
-    return map_texts(lambda: partial(method, Codec(parse_ranks(content.value), pattern)), returns, argument)
+    # A Python worker keeps a broadcast value from task to task, and with it the codec and its memos.
+    source = rows.sparkSession.sparkContext.broadcast(CodecSource(read_file(ranks_file), pattern))
+    return map_texts(lambda: partial(method, source.value.codec), returns, argument)
 
 
 def _counted(rows: DataFrame) -> DataFrame:

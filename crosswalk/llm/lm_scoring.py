@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crosswalk.llm.attention import Architecture, Model
 from crosswalk.llm.batches import Words, from_bytes, lists, map_texts, offsets_of, raw_bytes, rebatch, run_sums, struct
 from crosswalk.llm.columns import text_of
-from crosswalk.llm.vocabulary import broadcast_file, parse_ranks
+from crosswalk.llm.vocabulary import parse_ranks, read_file
 from crosswalk.operators.joins import join_skewed
 from crosswalk.sources.scratch import stage
 
@@ -87,7 +87,7 @@ def score_documents(
     total, distinct, ends = (value or 0 for value in counts.selectExpr("sum(count)", "count(*)", "max(IF(word = '', count, 0))").first())
 
     frequent = counts.filter((F.col("count") >= total * FREQUENT_SHARE) & (F.octet_length("word") <= FREQUENT_WORD_BYTES))
-    frequent, ranks = spark.sparkContext.broadcast(frequent.toArrow()), broadcast_file(spark, ranks_file)
+    frequent, ranks = map(spark.sparkContext.broadcast, [frequent.toArrow(), read_file(ranks_file)])
     read = map_texts(lambda: Reader(parse_ranks(ranks.value), frequent.value), Reader.RETURNS, F.col("text"), limit=SCAN_BYTES)
     turn = F.xxhash64("id", "text", F.lit(training.seed)).alias("turn")
     encoded = stage(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.batches import balanced_slices, from_bytes, map_texts, raw_bytes, run_sums
 from crosswalk.llm.columns import text_of
-from crosswalk.llm.vocabulary import broadcast_file
+from crosswalk.llm.vocabulary import read_file
 
 # Recurring parts are looked for in this much text, and the tokenizer is given this much at a time.
 SCAN_BYTES = 8 << 20
@@ -89,7 +89,7 @@ def count_tokens(rows: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     counter = COUNTERS.get(Path(tokenizer_file).suffix)
     if counter is None:
         raise ValueError(f"A tokenizer file ends in one of {sorted(COUNTERS)}, unlike {tokenizer_file}")
-    content = broadcast_file(rows.sparkSession, tokenizer_file)
+    content = rows.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
     n_tokens = map_texts(lambda: partial(count_batch, counter(content.value)), "long", text_of(text), limit=SCAN_BYTES)
     return rows.withColumns({"n_bytes": F.octet_length(text_of(text)).cast("long"), "n_tokens": n_tokens})
 

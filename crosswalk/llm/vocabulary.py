@@ -1,4 +1,4 @@
-"""Finding tokenizer files and sending them to the executors."""
+"""Finding and reading tokenizer files."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ import base64
 import os
 from pathlib import Path
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Several times the largest published tokenizer; a bigger file is taken to be something else.
@@ -23,11 +20,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """The bytes of a tokenizer file, which has to exist only on the machine that submits the job."""
+def read_file(path: str) -> bytes:
+    """A tokenizer file that is small enough to broadcast, so it has to exist only where the job is submitted."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
