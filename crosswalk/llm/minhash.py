@@ -159,16 +159,21 @@ def _split_families(members: DataFrame, similarity: Similarity) -> DataFrame:
     shingle and all more frequent ones weigh at least that much, and only such shingles need to be matched.
     """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "text"):
             shingles = Shingles(batch["text"], similarity.shingle_words)
-            nodes = batch["node"].take(shingles.owners)
-            yield pa.record_batch({"node": nodes, "bucket": shingles.hashes.view(np.int64), "share": shingles.shares})
-
-    held = stage(members.select("node", "text").mapInArrow(list_shingles, "node long, bucket long, share double"))
+            order, (distinct, counts) = np.argsort(shingles.hashes), np.unique(shingles.hashes, return_counts=True)
+            holders = struct(node=batch["node"].take(shingles.owners[order]), share=shingles.shares[order])
+            yield pa.record_batch({"bucket": distinct.view(np.int64), "holders": lists(holders, offsets_of(counts))})
+
+    # Near copies have most shingles in common. Each of those is counted and looked up once per batch.
+    listed = "bucket long, holders array<struct<node: long, share: double>>"
+    held = stage(members.select("node", "text").mapInArrow(list_holders, listed))
+    shared = held.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count")).filter("count > 1")
     frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     rarest = (
-        join_skewed(held, held.groupBy("bucket").count().filter("count > 1"), ["bucket"])
+        join_skewed(held, shared, ["bucket"])
+        .select("bucket", "count", F.inline("holders"))
         .withColumn("weight", F.sum("share").over(frequent_first.rowsBetween(Window.unboundedPreceding, 0)))
         .filter(F.col("weight") >= similarity.threshold - 2 * ROUNDING_MARGIN)
     )
