@@ -80,7 +80,9 @@ class Model:
         flat: All weights as one vector. Training changes it in place, and it may be replaced by another.
     """
 
-    def __init__(self, architecture: Architecture, id_counts: np.ndarray, starts_word: np.ndarray, seed: int = 0) -> None:
+    def __init__(
+        self, architecture: Architecture, id_counts: np.ndarray, starts_word: np.ndarray, seed: int = 0
+    ) -> None:
         self.architecture = sizes = architecture
         self.end_id = len(id_counts) - 1
         share = (id_counts + 1) / (id_counts + 1).sum()
@@ -204,12 +206,14 @@ class Model:
         stream[ranges(places[:-1] + lead, lengths)] = ids
         passed = ranges(np.zeros_like(counts), counts) * stride
         used = np.minimum(np.repeat(lengths + 1, counts) - passed, stride)
-        return sliding_window_view(stream, context + 1), np.repeat(places[:-1], counts) + passed, used, offsets_of(counts)
+        starts = np.repeat(places[:-1], counts) + passed
+        return sliding_window_view(stream, context + 1), starts, used, offsets_of(counts)
 
     def _batch(self, windows: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The embedding rows of the windows, their targets, and which of those are not padding."""
         stride = self.architecture.stride
-        return self._row.take(windows[:, :-1]), windows[:, -stride:].ravel(), (np.arange(stride) < used[:, None]).ravel()
+        scored = np.arange(stride) < used[:, None]
+        return self._row.take(windows[:, :-1]), windows[:, -stride:].ravel(), scored.ravel()
 
 
 def _frequency_classes(shares: np.ndarray, classes: int) -> np.ndarray:

@@ -81,14 +81,18 @@ def score_documents(
         (log10 probability by the model), ``n_subwords`` (the ids that the model scored) and its ``perplexity``.
     """
     spark = rows.sparkSession
-    texts = rows.select(F.col(doc_id).alias("id"), held_out.eqNullSafe(True).alias("held_out"), text_of(text).alias("text"))
+    texts = rows.select(doc_id, held_out.eqNullSafe(True), text_of(text)).toDF("id", "held_out", "text")
     counted = texts.filter("NOT held_out").select("text").mapInArrow(_count_words, "word string, count long")
     counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    total, distinct, ends = (value or 0 for value in counts.selectExpr("sum(count)", "count(*)", "max(IF(word = '', count, 0))").first())
+    totals = counts.selectExpr("sum(count)", "count(*)", "max(IF(word = '', count, 0))").first()
+    total, distinct, ends = (value or 0 for value in totals)
 
-    frequent = counts.filter((F.col("count") >= total * FREQUENT_SHARE) & (F.octet_length("word") <= FREQUENT_WORD_BYTES))
+    is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
+    frequent = counts.filter((F.col("count") >= total * FREQUENT_SHARE) & is_short)
     frequent, ranks = map(spark.sparkContext.broadcast, [frequent.toArrow(), read_file(ranks_file)])
-    read = map_texts(lambda: Reader(parse_ranks(ranks.value), frequent.value), Reader.RETURNS, F.col("text"), limit=SCAN_BYTES)
+    read = map_texts(
+        lambda: Reader(parse_ranks(ranks.value), frequent.value), Reader.RETURNS, F.col("text"), limit=SCAN_BYTES
+    )
     turn = F.xxhash64("id", "text", F.lit(training.seed)).alias("turn")
     encoded = stage(
         texts.select("id", "held_out", turn, read.alias("read"))

@@ -129,7 +129,8 @@ def _sign(similarity: Similarity, texts: pa.Array) -> pa.Array:
         for registers in np.split(signatures, similarity.band_size, axis=1):
             buckets = scramble(buckets + registers)
         buckets = lists(buckets.ravel().view(np.int64), offsets_of((sizes > 0) * similarity.bands))
-        parts.append(struct(buckets=buckets, load=np.maximum(sizes / similarity.block_shingles, 1 / similarity.block_texts)))
+        load = np.maximum(sizes / similarity.block_shingles, 1 / similarity.block_texts)
+        parts.append(struct(buckets=buckets, load=load))
     return pa.concat_arrays(parts)
 
 
@@ -188,10 +189,11 @@ def _verify_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     guests = centres.join(members.select("node", "company", "text"), "node").withColumn("block", every_block)
     hosts = _in_blocks(members, ["family"]).select(guests.columns)
-    first_links = stage(_verify(hosts.unionByName(guests), ["family", "block"], similarity, ["company"]))
+    first_links = stage(_verify(hosts.unionByName(guests), ["family", "block"], similarity, "company"))
 
     large = centres.filter("blocks > 1")
-    reached = first_links.join(large, F.col("a") == large.node, "left_semi").select(F.explode(F.array("a", "b")).alias("node"))
+    from_centres = first_links.join(large, F.col("a") == large.node, "left_semi")
+    reached = from_centres.select(F.explode(F.array("a", "b")).alias("node"))
     members = members.join(large, "family", "left_semi")
     members = members.join(reached.distinct().withColumn("side", F.lit(-1)), "node", "left").fillna(1, ["side"])
     members = stage(_in_blocks(members, ["family", "side"]).withColumn("block", F.expr("side * (block + 1)")))
@@ -207,9 +209,9 @@ def _verify_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     return union_all([first_links, _verify(tiles, ["family", "low", "high"], similarity)])
 
 
-def _verify(members: DataFrame, tile: list[str], similarity: Similarity, precedence: list[str] | None = None) -> DataFrame:
+def _verify(members: DataFrame, tile: list[str], similarity: Similarity, *precedence: str) -> DataFrame:
     """Links ``(a, b)`` from the first member of each connected set in a tile to its other members."""
-    order = [*(precedence or []), "node"]
+    order = [*precedence, "node"]
     least = similarity.threshold - ROUNDING_MARGIN
 
     def link(rows: pa.Table) -> pa.Table:

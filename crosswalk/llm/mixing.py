@@ -167,8 +167,12 @@ def _schedule(sources: DataFrame) -> DataFrame:
 
     first, last = F.col("first_point"), F.col("first_point") + F.col("points") - 1
     owners = sources.filter("points > 0").withColumn("cell", F.explode(F.sequence(cell(first), cell(last))))
-    drawn = points.withColumn("cell", cell(F.col("point"))).join(owners, "cell").filter(F.col("point").between(first, last))
-    drawn = drawn.select("slot", "source_index", F.shiftright("slot", SLOT_RUN_BITS).alias("range"), F.lit(1).alias("size"))
+    drawn = (
+        points.withColumn("cell", cell(F.col("point")))
+        .join(owners, "cell")
+        .filter(F.col("point").between(first, last))
+        .select("slot", "source_index", F.shiftright("slot", SLOT_RUN_BITS).alias("range"), F.lit(1).alias("size"))
+    )
     return _with_start(drawn, ["source_index"], ["slot"]).select("slot", "source_index", F.col("start").alias("block"))
 
 

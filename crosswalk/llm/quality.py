@@ -103,7 +103,8 @@ def broken_rule(line: Column, rules: QualityRules) -> Column:
     """The name of the first rule that a line breaks, or null."""
     chars = F.length(line).cast("long")
     phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
-    is_menu = _let(_count(line, MENU_SEPARATOR) + 1, lambda items: (items > 2) & (chars <= rules.menu_item_chars * items))
+    items = _count(line, MENU_SEPARATOR) + 1
+    is_menu = _let(items, lambda count: (count > 2) & (chars <= rules.menu_item_chars * count))
     all_capitals = ~line.rlike(r"[\p{Ll}\p{Lo}]") & line.rlike(r"\p{Lu}")
     return (
         F.when(~line.rlike(WORD), F.lit(None))

@@ -45,12 +45,14 @@ def shard_directory(
         still_over = buckets.filter(F.col("splits") & (F.col("depth") == deepest)).select("prefix")
         if still_over.isEmpty():
             break
-        unplaced = unplaced.withColumn("prefix", _prefix("hash", F.lit(deepest))).join(still_over, "prefix", "left_semi")
+        unplaced = unplaced.withColumn("prefix", _prefix("hash", F.lit(deepest)))
+        unplaced = unplaced.join(still_over, "prefix", "left_semi")
 
     # A leading 1 keeps the leading zeros in the name, and is then cut off.
     bits = F.substring(F.bin(F.expr("shiftleft(1L, depth) | prefix")), 2, HASH_BITS)
     name, oversized = F.concat(F.lit("h"), bits).alias("shard"), (F.col("shard_bytes") > max_bytes).alias("oversized")
-    return stage(union_all(shards).select(name, "depth", "prefix", "shard_rows", "shard_bytes", oversized).hint("rebalance"))
+    directory = union_all(shards).select(name, "depth", "prefix", "shard_rows", "shard_bytes", oversized)
+    return stage(directory.hint("rebalance"))
 
 
 def assign_shards(rows: DataFrame, directory: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -58,7 +60,8 @@ def assign_shards(rows: DataFrame, directory: DataFrame, doc_id: str = "doc_id",
     # Indexed by the bits that all shards have. Hashes are even, so few shards share an entry.
     common = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
     entry = F.call_function("shiftright", F.col("prefix"), F.col("depth") - common)
-    entries = directory.groupBy(entry.alias("entry")).agg(F.collect_list(F.struct("shard", "depth", "prefix")).alias("shards"))
+    candidates = F.collect_list(F.struct("shard", "depth", "prefix")).alias("shards")
+    entries = directory.groupBy(entry.alias("entry")).agg(candidates)
     hashed = pack(rows, hash=_hash(doc_id, text)).withColumn("entry", _prefix("hash", common))
     own = F.filter("shards", lambda shard: _prefix("hash", shard.depth) == shard.prefix)
     return unpack(join_skewed(hashed, stage(entries), ["entry"], "left"), shard=F.get(own, 0).shard)

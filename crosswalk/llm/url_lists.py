@@ -56,7 +56,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.filter("action <> 'remove'").select("list", "pattern", "action", "valid_from", "valid_to")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at"
+) -> DataFrame:
     """Add ``blocked``, and the deciding entry as ``rule_list``, ``rule_pattern``, ``rule_from`` and ``rule_to``.
 
     A pattern covers its host and all subdomains in any case, and its path and all below it. Of the entries in force
@@ -76,7 +78,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
             "segments": F.size(_segments(F.col("pattern"))),
         }
     ).withColumn("grid", F.expr(f"int(ceil(length(bin(end - start)) / {GRID_STEP_BITS}) * {GRID_STEP_BITS})"))
-    cells = intervals.withColumn("cell", F.expr("explode(sequence(shiftright(start, grid), shiftright(end - 1, grid)))"))
+    cells = intervals.selectExpr("*", "explode(sequence(shiftright(start, grid), shiftright(end - 1, grid))) AS cell")
     grids = intervals.select("pattern", "grid").distinct()
 
     packed = pack(captures, url=F.col(url), at=_micros(captures, fetched_at))
@@ -117,7 +119,8 @@ def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Col
 
     def with_paths(n_labels: Column) -> Column:
         depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
-        return F.transform(depths, lambda depth: _pattern(F.slice(labels, -n_labels, n_labels), F.slice(segments, 1, depth)))
+        host = F.slice(labels, -n_labels, n_labels)
+        return F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth)))
 
     longest = F.least(F.size(labels), F.lit(most_labels))
     return F.when(longest > 0, F.flatten(F.transform(F.sequence(F.lit(1), longest), with_paths)))

@@ -48,7 +48,7 @@ def test_every_code_point_is_split_as_by_tiktoken():
 
 
 @settings(max_examples=300, deadline=None)
-@given(tokens=st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), text=st.text("abc", max_size=40))
+@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.text("abc", max_size=40))
 def test_ranks_in_any_order_and_unreachable_tokens_are_merged_exactly(tokens, text):
     spellings = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(spellings)}

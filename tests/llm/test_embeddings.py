@@ -15,7 +15,8 @@ from tests.support.tables import assert_same_rows, run_sql
 
 def table_of(spark, vectors, ids=None, **others):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64())), **others}))
+    vectors = pa.array(vectors, pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors, **others}))
 
 
 def test_the_error_is_the_distance_between_a_direction_and_its_codes():

@@ -45,7 +45,8 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_of_its_own_te
         chances = [next_id_chances(model, padded[at // 4 * 4 : at + 3]) for at in range(len(text) + 1)]
         assert np.sum(chances, axis=1) == pytest.approx(1)
         expected.append(sum(math.log10(chance[target]) for chance, target in zip(chances, padded[3:], strict=True)))
-    assert model.log10_probabilities(np.concatenate(texts), offsets_of(list(map(len, texts)))) == pytest.approx(expected)
+    found = model.log10_probabilities(np.concatenate(texts), offsets_of(list(map(len, texts))))
+    assert found == pytest.approx(expected)
 
 
 def test_the_gradient_matches_finite_differences(model):

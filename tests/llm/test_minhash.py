@@ -41,7 +41,8 @@ def classes_by_all_pairs(texts):
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from("abC"), max_size=30).map(" ".join), min_size=2, max_size=2))
 def test_the_similarity_is_exact_and_its_bound_holds(texts):
-    shingles, expected = Shingles(pa.array(texts), 2), probability_jaccard(*(weighted_shingles(text, 2) for text in texts))
+    shingles = Shingles(pa.array(texts), 2)
+    expected = probability_jaccard(*(weighted_shingles(text, 2) for text in texts))
     assert shingles.similarity(0, 1) == pytest.approx(expected)
     assert shingles.may_reach(expected - 1e-9)[0, 1] == (expected > 0)
 
@@ -74,13 +75,15 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [prose(1, 44), prose(1, 54), prose(2, 44), prose(2, 55)]
-    assert [row["class_id"] for row in rows_of(near_duplicates(documents(spark, texts)).orderBy("doc_id"))] == [0, 0, 2, 3]
+    found = rows_of(near_duplicates(documents(spark, texts)).orderBy("doc_id"))
+    assert [row["class_id"] for row in found] == [0, 0, 2, 3]
 
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     long = prose("long", 250_000)
-    texts = [None, "", "Two  words", "two\nWORDS", "twice", "twice", "same id", "no id", "twice", long, edited(long, 1, 9)]
-    rows = documents(spark, texts, [1, 2, 4, 3, 5, 5, 5, None, None, 6, 7], clashing=["id", "key", "row", "digest", "node"])
+    texts = [None, "", "Two  words", "two\nWORDS", "twice", "twice", "same id", "no id", "twice"]
+    texts, ids = [*texts, long, edited(long, 1, 9)], [1, 2, 4, 3, 5, 5, 5, None, None, 6, 7]
+    rows = documents(spark, texts, ids, clashing=["id", "key", "row", "digest", "node"])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == Counter(

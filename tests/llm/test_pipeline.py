@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row["round_trip"] for row in encoded)
 
 
-@pytest.mark.parametrize(("step", "expected_rows"), list(zip(STAGES, [3, 9, 9, None, 11])), ids=lambda value: str(value)[:12])
+@pytest.mark.parametrize(("step", "expected_rows"), list(zip(STAGES, [3, 9, 9, None, 11])), ids=list(dict(STAGES)))
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, step, expected_rows):
     texts = [*ODD_TEXTS, *[f"{prose(1, 40)}."] * 2, f"{prose(2, 50_000)}."]
     rows = corpus(spark, texts, [None, *range(7), 8, 8, 9], clashing=["kept", "clean_text", "row", "key", "token_ids"])

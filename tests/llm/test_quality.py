@@ -37,7 +37,8 @@ def test_each_line_breaks_the_expected_rule(spark):
 
 
 def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
-    texts = [f"Home | News | About\n{SENTENCE}\n\nAll rights reserved.", f"{SENTENCE}\n{'x' * 44}", f"{SENTENCE}\n{'x' * 45}"]
+    texts = [f"Home | News | About\n{SENTENCE}\n\nAll rights reserved."]
+    texts += [f"{SENTENCE}\n{'x' * lost}" for lost in (44, 45)]
     cleaned, at_limit, beyond = rows_of(judge_quality(documents(spark, texts)))
     assert (cleaned["kept"], cleaned["clean_text"]) == (True, f"{SENTENCE}\n")
     assert (cleaned["n_removed_lines"], cleaned["broken_rules"]) == (2, ["boilerplate", "navigation"])

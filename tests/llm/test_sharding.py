@@ -30,7 +30,8 @@ def test_only_oversized_buckets_split_however_deep(spark):
 
 def test_a_growing_corpus_only_splits_shards(spark):
     small, grown = (documents(spark, ["x" * 10] * size) for size in (400, 440))
-    before, after = (rows_of(assign_shards(small, shard_directory(rows, 300)).orderBy("doc_id")) for rows in (small, grown))
+    directories = (shard_directory(rows, 300) for rows in (small, grown))
+    before, after = (rows_of(assign_shards(small, directory).orderBy("doc_id")) for directory in directories)
     assert all(new["shard"].startswith(old["shard"]) for old, new in zip(before, after, strict=True))
     assert sum(new == old for old, new in zip(before, after)) > 200
 
@@ -51,5 +52,6 @@ def test_empty_table(spark, tmp_path):
 
 def test_every_document_of_the_sample_is_in_one_shard(spark, sample):
     found = rows_of(document_shards(spark, sample))
-    assert len({row["doc_id"] for row in found}) == len(found) == spark.read.parquet(f"{sample}/documents.parquet").count()
+    total = spark.read.parquet(f"{sample}/documents.parquet").count()
+    assert len({row["doc_id"] for row in found}) == len(found) == total
     assert sum({row["shard"]: row["shard_bytes"] for row in found}.values()) == sum(row["n_bytes"] for row in found)

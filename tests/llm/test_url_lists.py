@@ -40,8 +40,9 @@ def test_entries_become_intervals(spark):
     ]
     found = rows_of(validity_intervals(frame(spark, ENTRIES, entries)))
     assert {row["pattern"] for row in found} == {"shop.example.com"}
-    spans = Counter((row["list"], row["action"], row["valid_from"].day, row["valid_to"] and row["valid_to"].day) for row in found)
-    assert spans == Counter([("spam", "block", 1, 5), ("spam", "block", 9, None), (None, "allow", 2, None)])
+    spans = Counter((row["list"], row["action"], row["valid_from"], row["valid_to"]) for row in found)
+    expected = [("spam", "block", day(1), day(5)), ("spam", "block", day(9), None), (None, "allow", day(2), None)]
+    assert spans == Counter(expected)
 
 
 def test_verdicts_worked_out_by_hand(spark):
@@ -80,7 +81,7 @@ def test_long_random_histories_match_a_replay(spark, time_type):
     def moment():
         return datetime(1970, 1, 1) + TICK * draw.choice([-1, 1]) * draw.randrange(10 ** draw.randrange(1, 16))
 
-    entries = [(draw.choice("pq"), draw.choice(hosts), draw.choice(paths), draw.choice(ACTIONS), moment()) for _ in range(900)]
+    entries = [(*map(draw.choice, ["pq", hosts, paths, ACTIONS]), moment()) for _ in range(900)]
     captures = [(draw.choice(hosts), draw.choice(paths), moment()) for _ in range(600)]
     entries.sort(key=lambda entry: (entry[4], ACTIONS.index(entry[3])))
 
