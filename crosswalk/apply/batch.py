@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag
 from crosswalk.operators.mutations import latest_per_key, union_all, update_from
 from crosswalk.operators.ordered import OrderedGroups, RunningSum, draw_cuts
-from crosswalk.records.audit import audit_user_id, logged_value
+from crosswalk.records.audit import AUDIT_LOG, audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
 from crosswalk.records.queue import DONE, to_queue_rows
 from crosswalk.settings import Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
-from crosswalk.sources.store import Change
 from crosswalk.sources.tables import Tables
 
 
@@ -44,7 +45,7 @@ def with_new_code_ids(pending: DataFrame, tables: Tables, families: Sequence[Fam
     inserts = F.col("code_id").isNull()
     in_queue_order = OrderedGroups(draw_cuts(pending), ["family"], ["queue_id"])
     numbered = in_queue_order.scan(pending, new_code_id=RunningSum(as_flag(inserts)))
-    taken = per_family({family: tables.highest_id(family.code_table) for family in families})
+    taken = per_family({family: F.lit(tables.highest_id(family.code_table)) for family in families})
     return numbered.withColumn("new_code_id", F.when(inserts, taken + F.col("new_code_id")))
 
 
@@ -80,21 +81,45 @@ def code_inserts(batch: DataFrame, family: Family) -> DataFrame:
     return rows.to(with_lineage(SCHEMAS[family.code_table]))
 
 
-def provider_change(tables: Tables, batch: DataFrame, whole: bool = True) -> Change:
-    """What the batch does to the providers: the ``whole`` next table, or only the rows that it writes."""
-    return _change(tables, "providers", hl7_updates(batch), [], whole)
+def corrections(batch: DataFrame, out_of_order: bool = False) -> list[Change]:
+    """The batch's changes to codes, providers and the audit log; none for a family without entries.
+
+    Entries are ``out_of_order`` if they come from a feed that does not see the tables. One of them then leaves a row
+    alone that a newer entry has written. Nor can it know the ids given out here, so it updates no row that another
+    such entry has inserted.
+    """
+    last_ids = dict(batch.groupBy("family").agg(F.max("new_code_id")).collect())
+    changes = [Change.append(AUDIT_LOG, audit_rows(batch))] if last_ids else []
+    for family in FAMILIES:
+        if family.name in last_ids:
+            changes.append(code_change(batch, family, out_of_order).with_highest_id(last_ids[family.name]))
+    if PM.name in last_ids:
+        changes.append(provider_change(batch, out_of_order))
+    return changes
+
+
+def provider_change(batch: DataFrame, out_of_order: bool = False) -> Change:
+    """What the batch does to the providers."""
+    return _change("providers", hl7_updates(batch), [], out_of_order)
 
 
-def code_change(tables: Tables, batch: DataFrame, family: Family, whole: bool = True) -> Change:
+def code_change(batch: DataFrame, family: Family, out_of_order: bool = False) -> Change:
     """What the batch does to a family's codes. An update of a row that has vanished changes nothing."""
-    return _change(tables, family.code_table, code_updates(batch, family), [code_inserts(batch, family)], whole)
+    inserts = code_inserts(batch, family).withColumn(INSERTED_CODE.name, F.when(F.lit(out_of_order), F.col("code_id")))
+    return _change(family.code_table, code_updates(batch, family), [inserts], out_of_order)
 
 
-def _change(tables: Tables, table: str, updates: DataFrame, inserts: Sequence[DataFrame], whole: bool) -> Change:
+def _change(table: str, updates: DataFrame, inserts: Sequence[DataFrame], out_of_order: bool) -> Change:
     key = SCHEMAS[table].names[:1]
-    stored = tables.read(table, matching=None if whole else updates.select(key))
-    rows = union_all([update_from(stored, updates, key), *inserts])
-    return Change.overwrite(table, rows) if whole else Change.upsert(table, rows, key)
+
+    def is_spared(update: Column) -> Column:
+        return (F.col(LINEAGE.name) > update[LINEAGE.name]) | F.col(INSERTED_CODE.name).isNotNull()
+
+    def merge(stored: DataFrame) -> DataFrame:
+        stored = stored.to(StructType([*SCHEMAS[table], LINEAGE, INSERTED_CODE]))
+        return union_all([update_from(stored, updates, key, unless=is_spared if out_of_order else None), *inserts])
+
+    return Change.rewrite(table, union_all([updates, *inserts]), key, merge)
 
 
 def audit_rows(batch: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def apply_after_stop(
 ) -> DataFrame:
     """Stop each family's apply run before it marks the queue, restart it, and return the control totals.
 
-    The restart opens the store anew, so it knows only what the stopped run had written. The source is never
-    changed.
+    The restart opens the store anew, so it knows only what the stopped run had written. The source is changed
+    only if it is a store and is also named as the ``output``.
     """
     output = output or new_location(spark)
     for family in FAMILIES:

@@ -15,8 +15,10 @@ from crosswalk.records.audit import AUDIT_LOG, audit_user_id
 from crosswalk.records.interfaces import in_family
 from crosswalk.records.queue import QUEUE, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import LINEAGE, SCHEMAS
-from crosswalk.sources.store import Change, Store, open_side_store
+from crosswalk.sources.scratch import stage
+from crosswalk.sources.store import Store, open_side_store
 from crosswalk.sources.tables import open_tables
 
 
@@ -39,7 +41,7 @@ def sync_provider_hl7(spark: SparkSession, source: str, output: str | None = Non
     """Write and return the providers with the HL7 id of their newest pending PM entry."""
     store = open_side_store(spark, source, output)
     pending = pending_entries(store.tables.read(QUEUE), [PM])
-    store.commit(provider_change(store.tables, pending))
+    store.commit(provider_change(pending))
     return store.tables.read("providers", LINEAGE)
 
 
@@ -65,7 +67,7 @@ def append_audit_entries(
 
 def _upsert_codes(store: Store, family: Family) -> DataFrame:
     before, table = store.tables, family.code_table
-    batch = with_new_code_ids(pending_entries(before.read(QUEUE), [family]), before, [family])
-    store.commit(code_change(before, batch, family))
+    batch = stage(with_new_code_ids(pending_entries(before.read(QUEUE), [family]), before, [family]))
+    store.commit(code_change(batch, family).with_highest_id(batch.agg(F.max("new_code_id")).first()[0]))
     old_code_id = before.id_if_present(table).alias("old_code_id")
     return store.tables.read(table, LINEAGE).select(*SCHEMAS[table].names, old_code_id, LINEAGE.name)

@@ -8,26 +8,39 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from crosswalk.apply.live import ConcurrentChangeError, reconcile_database
+from crosswalk.apply.live import ConcurrentChangeError, apply_database, plan_database, reconcile_database
+from crosswalk.apply.regions import apply_regions
 from crosswalk.families import FAMILIES, Family
 from crosswalk.jobs import JOBS
 from crosswalk.plans.loaders import LoadError, plan_interface
-from crosswalk.plans.regions import plan_regions
+from crosswalk.plans.regions import plan_regions, queue_regions
 from crosswalk.plans.requests import MATCH_BY_NPI
 from crosswalk.session import build_session
 from crosswalk.settings import Settings
 from crosswalk.sources.jdbc import Database
 from crosswalk.sources.snapshot import SchemaError
+from crosswalk.sources.store import SourceChangedError
 from crosswalk.streaming.feeds import Feed
 
 log = logging.getLogger(__name__)
 
-COMMANDS = {**JOBS, **{job.__name__: job for job in (plan_interface, plan_regions, reconcile_database)}}
+# The jobs that need something else than a source.
+OTHER_JOBS = (
+    plan_interface,
+    plan_regions,
+    queue_regions,
+    apply_regions,
+    plan_database,
+    apply_database,
+    reconcile_database,
+)
+COMMANDS = {**JOBS, **{job.__name__: job for job in OTHER_JOBS}}
 
 
 def _family(name: str) -> Family:
@@ -58,6 +71,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "match_method": {"type": int, "default": MATCH_BY_NPI},
     "start_date": {"type": date.fromisoformat, "required": True, "help": "first day on which appointments count"},
     "end_date": {"type": date.fromisoformat, "required": True, "help": "last day on which appointments count"},
+    "queue": {"required": True, "help": "the store that holds the central queue of the regions"},
     "regions": {"type": _regions, "required": True, "metavar": "ID=LOCATION,..."},
     "database": {"type": _database, "required": True, "metavar": "FILE", "help": "JSON with the fields of Database"},
     "done_before": {"type": date.fromisoformat, "help": "archive what was applied before this UTC day"},
@@ -96,7 +110,8 @@ def _arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> di
     if "settings" in parameters:
         arguments["settings"] = Settings(run_at=options.run_at or datetime.now(UTC), **options.settings)
     if "feed" in parameters:
-        arguments["feed"] = Feed(options.feed, options.every, options.max_files)
+        clock = None if getattr(options, "run_at", None) else partial(datetime.now, UTC)
+        arguments["feed"] = Feed(options.feed, options.every, options.max_files, clock=clock)
     return arguments
 
 
@@ -108,7 +123,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[options.command]
     try:
         rows = job(build_session(f"crosswalk {options.command}"), **_arguments(job, options))
-    except (LoadError, SchemaError, ConcurrentChangeError) as refusal:
+    except (LoadError, SchemaError, SourceChangedError, ConcurrentChangeError) as refusal:
         log.error("%s", refusal)
         return 1
     if options.result:

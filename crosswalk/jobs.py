@@ -22,7 +22,7 @@ from crosswalk.reports import (
     workplaces,
 )
 from crosswalk.sources import snapshot
-from crosswalk.streaming import apply, audit, codes, encounters, plan
+from crosswalk.streaming import apply, audit, codes, encounters, plan, unattended
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -109,5 +109,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audit.stream_audit_hourly,
         audit.stream_edit_sessions,
         audit.stream_audit_confirmation,
+        unattended.stream_follow_planner,
     )
 }

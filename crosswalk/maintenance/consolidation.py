@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.operators.literals import parameter_table
 from crosswalk.sources import files
+from crosswalk.sources.changes import PARTITION
 from crosswalk.sources.schemas import TEXT, schema_of
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import FEEDS, open_store
 
 
 def consolidate_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rewrite each table that is spread over several folders into one; return the folders no longer in use.
+    """Rewrite each partition that is spread over several folders into one; return the folders no longer in use.
 
-    Nothing is deleted. An operator can remove the returned folders once no reader needs an earlier version and
-    no other store has been started from one.
+    Nothing is deleted. An operator can remove the returned folders once no job is writing, no reader needs an
+    earlier version and no other store has been started from one.
     """
     store = open_store(spark, source, output)
-    store.commit(
-        *(
-            Change.overwrite(table, entry.read(spark), entry.layers[0].partition_by)
-            for table, entry in store.tables.entries.items()
-            if len(entry.folders) > 1
-        )
-    )
-    unused = [
-        (table, folder)
-        for table, entry in store.tables.entries.items()
-        for name in files.list_names(spark, f"{store.location}/{table}")
-        if (folder := f"{store.location}/{table}/{name}") not in entry.folders
-    ]
+    store.publish({table: store.writer(table).merge_folders(entry, 2) for table, entry in store.tables.entries.items()})
+    unused = []
+    for table, entry in store.tables.entries.items():
+        in_use = {*entry.folders(), *store.tables.marks.get(f"{store.location}/{FEEDS}/{table}", [])}
+        unused += [(table, folder) for folder in _unused(spark, f"{store.location}/{table}", in_use)]
     return parameter_table(spark, unused, schema_of(table_name=TEXT, folder=TEXT))
+
+
+def _unused(spark: SparkSession, table_folder: str, in_use: set[str]) -> Iterator[str]:
+    """The writes of which nothing is read any more, and the replaced partitions of the others."""
+    partly_used = set(map(posixpath.dirname, in_use))
+    for name in files.list_names(spark, table_folder):
+        if (write := f"{table_folder}/{name}") in partly_used:
+            parts = (f"{write}/{part}" for part in files.list_names(spark, write) if part.startswith(PARTITION))
+            yield from (part for part in parts if part not in in_use)
+        elif write not in in_use:
+            yield write

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.apply.batch import audit_rows, done_rows, stamp
-from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY
+from crosswalk.families import FAMILIES, MAPPING_COLUMNS, MAPPING_KEY
 from crosswalk.functions.clock import utc_to_local
 from crosswalk.functions.logic import as_flag, first_match
 from crosswalk.operators.joins import join_skewed
@@ -16,10 +16,11 @@ from crosswalk.plans.scope import Scope
 from crosswalk.records.audit import AUDIT_LOG, entry_family, logged_value
 from crosswalk.records.codes import provider_codes
 from crosswalk.records.interfaces import is_on
-from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, pending_condition, pending_entries
+from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, pending_condition, pending_entries, queue_change
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import open_store
 from crosswalk.sources.tables import Tables
 
 WITHDRAWN_ROWS = "mapping_queue_withdrawn"
@@ -61,7 +62,7 @@ def recover_half_applied(
     found = stage(stamp(half_applied(store.tables, settings), store.tables, settings))
     queue_rows = union_all([_pending_except(store.tables, found), done_rows(found)])
     store.commit(
-        Change.overwrite_where(QUEUE, pending_condition(), queue_rows),
+        queue_change(queue_rows, replacing=FAMILIES),
         Change.append(AUDIT_LOG, audit_rows(found.filter(F.col("was_audited") == 0))),
     )
     return found.select("queue_id", *MAPPING_COLUMNS, F.col("new_code_id").alias("code_id"), "was_audited")
@@ -90,10 +91,10 @@ def withdraw_obsolete_actions(
     """
     store = open_store(spark, source, output)
     withdrawn = stage(obsolete(Scope.automated(store.tables, settings)))
+    remaining = _pending_except(store.tables, withdrawn)
     store.commit(
-        Change.overwrite_where(QUEUE, pending_condition(), _pending_except(store.tables, withdrawn)),
+        queue_change(remaining, replacing=FAMILIES).with_highest_id(store.tables.highest_id(QUEUE)),
         Change.append(WITHDRAWN_ROWS, withdrawn.select(*QUEUE_COLUMNS, "reason", "kept_queue_id")),
-        marks=store.tables.reserve_ids(QUEUE),
     )
     return withdrawn.select("queue_id", *MAPPING_COLUMNS, "reason", "kept_queue_id")
 

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.operators.literals import parameter_table
-from crosswalk.records.queue import QUEUE, QUEUE_CONSTRAINTS
+from crosswalk.records.queue import QUEUE, QUEUE_CONSTRAINTS, queue_change
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS
-from crosswalk.sources.store import Change, open_output, open_store
+from crosswalk.sources.store import open_output, open_store, pin_source
 from crosswalk.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,8 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
     Rows that break a null or width constraint go to ``mapping_queue_refused`` with their violations; nothing
     is truncated. Ids that the queue already has are left as they are, so loading again adds no row.
     """
-    incoming = open_tables(spark, source).read(QUEUE)
+    offered = open_tables(spark, source)
+    pin, incoming = pin_source(offered, QUEUE), offered.read(QUEUE)
     broken = QUEUE_CONSTRAINTS.are_broken()
     accepted = incoming.filter(~broken)
     refused = incoming.filter(broken).withColumn("violations", QUEUE_CONSTRAINTS.violations())
@@ -34,7 +36,8 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
         store.commit(Change.overwrite(QUEUE, parameter_table(spark, [], SCHEMAS[QUEUE])))
     else:
         accepted = accepted.join(store.tables.read(QUEUE), "queue_id", "left_anti")
-    store.commit(Change.append(QUEUE, accepted), Change.overwrite(REFUSED_ROWS, refused))
+    loaded = queue_change(accepted).with_highest_id(max(tables.highest_id(QUEUE) for tables in (offered, store.tables)))
+    store.commit(loaded, Change.overwrite(REFUSED_ROWS, refused), marks=pin)
 
     if refusals := store.tables.read(REFUSED_ROWS).count():
         log.warning("%d queue rows were refused; see %s in %s", refusals, REFUSED_ROWS, store.location)

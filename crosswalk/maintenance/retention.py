@@ -16,9 +16,10 @@ from crosswalk.records.codes import is_version, item_flag
 from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, is_done, pending_entries
 from crosswalk.session import map_concurrently
 from crosswalk.settings import DEFAULTS, Settings, shift_months
-from crosswalk.sources.schemas import LINEAGE, SCHEMAS, with_lineage
+from crosswalk.sources.changes import Change
+from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import open_store
 from crosswalk.sources.tables import Tables
 
 QUEUE_ARCHIVE = "mapping_queue_archive"
@@ -40,13 +41,12 @@ def archive_done_actions(
     """
     cutoff = done_before or shift_months(settings.run_at.date().replace(day=1), 1 - MONTHS_KEPT)
     store = open_store(spark, source, output)
-    queue = store.tables.read(QUEUE)
+    queue = store.tables.read(QUEUE, INSERTED_CODE)
     expired = is_done() & (F.col("modified_at") < time_literal(cutoff))
     leaving = queue.filter(expired).withColumn("archive_month", month_of("modified_at"))
     store.commit(
         Change.append(QUEUE_ARCHIVE, leaving, partition_by="archive_month"),
-        Change.overwrite(QUEUE, delete_where(queue, expired)),
-        marks=store.tables.reserve_ids(QUEUE),
+        Change.overwrite(QUEUE, delete_where(queue, expired)).with_highest_id(store.tables.highest_id(QUEUE)),
     )
     places = {"queue": QUEUE, "archive": QUEUE_ARCHIVE}
     stored = (store.tables.read(table).withColumn("stored_in", F.lit(place)) for place, table in places.items())
@@ -56,7 +56,7 @@ def archive_done_actions(
 def code_fates(tables: Tables, family: Family) -> DataFrame:
     """Every row of a code table with the ``current_code_id`` of its item and its ``fate`` in a compaction."""
     item = ["item_id", "item_kind", "interface_id"]
-    rows = tables.read(family.code_table, LINEAGE).withColumn("item_kind", item_flag())
+    rows = tables.read(family.code_table, LINEAGE, INSERTED_CODE).withColumn("item_kind", item_flag())
     revised = (
         rows.filter(is_version())
         .groupBy(*item)
@@ -86,7 +86,7 @@ def compact_code_versions(spark: SparkSession, source: str, output: str | None =
     changes = []
     for family, rows in zip(FAMILIES, judged, strict=True):
         columns = with_lineage(SCHEMAS[family.code_table]).names
-        changes.append(Change.overwrite(family.code_table, rows.filter(~leaves).select(columns)))
+        changes.append(Change.overwrite(family.code_table, rows.filter(~leaves).select(*columns, INSERTED_CODE.name)))
         changes.append(Change.append(f"{family.code_table}_archive", rows.filter(leaves).select(columns)))
     store.commit(*changes)
     return union_all(rows.select("family", "code_id", "current_code_id", "fate") for rows in judged)

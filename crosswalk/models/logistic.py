@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from crosswalk.operators.literals import parameter_table
 from crosswalk.sources.scratch import stage
 
-# Features are put on a grid with this many steps per unit for training. They should span only a few units.
-GRID_STEPS = 8
 RIDGE_PENALTY = 1e-3
 TOLERANCE = 1e-5
 
@@ -25,17 +23,16 @@ WEIGHT_DIGITS = 6
 def fit_probability(examples: DataFrame, features: Mapping[str, Column], label: str) -> Column:
     """Learn a 0/1 ``label`` from non-null features, and return its probability as an expression on them.
 
-    Examples in the same cell of the grid are merged into one weighted row. The optimizer's many passes then
-    run over a table whose size depends on the grid and not on the data.
+    All examples count, with their features as they are. Equal ones are merged into one weighted row.
     """
-    on_grid = ((F.rint(feature * GRID_STEPS) / GRID_STEPS).alias(name) for name, feature in features.items())
-    cells = examples.groupBy(F.col(label), *on_grid).count()
+    values = (feature.cast("double").alias(name) for name, feature in features.items())
+    weighted = examples.groupBy(F.col(label), *values).count()
     # One imagined example of each label keeps the fit finite when the real ones have just one label, or none.
     imagined = [(outcome, *[0.0] * len(features), 1) for outcome in (0, 1)]
-    cells = stage(cells.unionByName(parameter_table(examples.sparkSession, imagined, cells.schema)))
+    weighted = stage(weighted.unionByName(parameter_table(examples.sparkSession, imagined, weighted.schema)))
 
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
-    model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
+    model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted))
     intercept, *weights = np.around([model.intercept, *model.coefficients.toArray()], WEIGHT_DIGITS).tolist()
     log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features.values(), strict=True))
     return 1 / (1 + F.exp(-log_odds))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +32,19 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.filter(fails(condition))
 
 
-def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_from(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], unless: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Overwrite columns of the target rows that match an update, even with null.
 
     ``updates`` has one row per key, and its other columns are the ones to set; those that the target lacks
     are added, null on unmatched rows. Every target row with the key is updated. A null key matches nothing.
+    ``unless`` is given the update as a struct, and says which rows are left alone after all.
     """
     assigned, present = [name for name in updates.columns if name not in keys], set(target.columns)
     joined = join_skewed(target, updates.select(*keys, F.struct(*assigned).alias("_new")), keys, "left")
+    if unless:
+        joined = joined.withColumn("_new", F.when(fails(unless(F.col("_new"))), F.col("_new")))
     values = {name: name for name in target.columns}
     for name in assigned:
         values[name] = f"IF(_new IS NULL, {name if name in present else 'NULL'}, _new.{name}) AS {name}"

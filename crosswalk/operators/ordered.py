@@ -24,6 +24,9 @@ ROWS_PER_SLICE = 10_000
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 50_000
 
+# A group that is drawn this often holds about a whole shuffle partition or more; a small one never is by chance.
+LARGE_GROUP_DRAWS = CUTS_PER_PARTITION
+
 # In a large shuffle, the draws are first thinned out by one task per this many partitions.
 PARTITIONS_PER_THINNER = 100
 
@@ -157,7 +160,7 @@ class OrderedGroups:
         return rows.withColumns({name: measure.within(name, window) for name, measure in measures.items()})
 
     def _choose_cuts(self) -> tuple[DataFrame | None, int]:
-        """The sorted cuts of each group that was drawn more than once, and the most that one group has.
+        """The sorted cuts of each large group, and the most that one group has.
 
         A group is named by a struct of its keys, which matches itself in a join even if a key is null.
         """
@@ -169,10 +172,11 @@ class OrderedGroups:
             draws = draws.repartition(thinners)
         sample = draws.orderBy("_turn").limit(min(MAX_CUTS, CUTS_PER_PARTITION * partitions)).toArrow()
         most = max(Counter(map(repr, sample["_group"].to_pylist())).values(), default=0)
-        if most < 2:
+        if most < LARGE_GROUP_DRAWS:
             return None, 0
         by_group = spark.createDataFrame(sample, draws.schema).groupBy("_group")
-        return by_group.agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")).filter(F.size("_cuts") > 1), most
+        cuts = by_group.agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        return cuts.filter(F.size("_cuts") >= LARGE_GROUP_DRAWS), most
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_slice``, the number of the group's cuts at or before the row, found by binary search."""

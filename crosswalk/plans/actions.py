@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from crosswalk.families import MAPPING_COLUMNS, PM
 from crosswalk.functions.logic import first_match
-from crosswalk.functions.text import fold_value, is_one_of
+from crosswalk.functions.text import is_one_of
 from crosswalk.plans.scope import Scope
-from crosswalk.records.interfaces import is_on
+from crosswalk.records.interfaces import is_on, named
 
 INSERT = "Insert"
 UPDATE = "Update"
@@ -26,9 +26,8 @@ def skip_reason(scope: Scope) -> Column:
     Some PM interfaces do not want certain specialties. And a PM row without an internal code neither counts
     as an existing mapping nor leaves room for a new one, so it is left to staff.
     """
-    named = [i for i in scope.interfaces if i.family == PM.name and i.name is not None]
     exclusions = (
-        is_on([i for i in named if fold_value(i.name) == fold_value(name)]) & is_one_of("specialty", *unwanted)
+        is_on(named(scope.interfaces, PM, name)) & is_one_of("specialty", *unwanted)
         for name, unwanted in scope.settings.excluded_specialties.items()
     )
     return first_match(

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.logic import first_match
 from crosswalk.operators.joins import mark_matches
-from crosswalk.operators.literals import parameter_table
 from crosswalk.plans.actions import needed_actions, skip_reason
 from crosswalk.plans.enqueue import assess, count_per_interface
 from crosswalk.plans.loaders import CONSTRAINT_VIOLATION, PLANNED
-from crosswalk.plans.requests import REQUEST_SCHEMA, check_requests, standard_requests
+from crosswalk.plans.requests import check_requests, with_standard_request
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
-from crosswalk.records.interfaces import listed_interfaces
+from crosswalk.records.interfaces import interface_rows
 from crosswalk.records.queue import QUEUE, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.tables import open_tables
@@ -76,9 +75,7 @@ def skipped_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 def plan_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every listed interface: whether its loader would plan it, and how many actions are new or queued."""
     tables = open_tables(spark, source)
-    listed = listed_interfaces(tables)
-    scope = Scope(tables, settings, [interface for interface in listed if interface.is_live])
-    requests = parameter_table(spark, standard_requests(listed, settings), REQUEST_SCHEMA)
+    scope, requests = Scope.live(tables, settings), with_standard_request(interface_rows(tables), settings)
     marked = mark_matches(assess(scope.gaps(), scope), pending_entries(tables.read(QUEUE)), MAPPING_KEY, "is_queued")
     status = F.coalesce("reject_reason", first_match({CONSTRAINT_VIOLATION: F.col("broken_gaps") > 0}, PLANNED))
     return (

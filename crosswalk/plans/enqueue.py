@@ -1,7 +1,7 @@
 """Merging actions into the work queue.
 
 An action refreshes the pending rows of its interface and provider, or adds one if there is none. So planning
-twice equals planning once. Only pending rows are read and rewritten; the queue's history stays where it is.
+twice equals planning once. A store keeps the pending rows apart, and rewrites only those.
 """
 
 from __future__ import annotations
@@ -9,25 +9,28 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
+from operator import call
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.families import FAMILIES, INTERFACE_KEY, MAPPING_COLUMNS, MAPPING_KEY, PROVIDER_FLAG
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import first_match
-from crosswalk.operators.joins import join_skewed, mark_matches
+from crosswalk.operators.joins import mark_matches
 from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import update_from
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.actions import action_type, skip_reason
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
 from crosswalk.records.interfaces import Interface, families_of, in_family, is_on
-from crosswalk.records.queue import PENDING, QUEUE, pending_condition, pending_entries, to_queue_rows
+from crosswalk.records.queue import PENDING, QUEUE, queue_change, read_pending, to_queue_rows
+from crosswalk.session import map_concurrently
+from crosswalk.settings import Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, TEXT, schema_of
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change
 from crosswalk.sources.tables import Tables
 
 
@@ -71,52 +74,58 @@ class Proposal:
     def __init__(self, assessed: DataFrame, scope: Scope) -> None:
         self._scope = scope
         self._families = families_of(scope.interfaces)
-        self._pending = pending_entries(scope.tables.read(QUEUE), self._families)
-        self._gaps = stage(mark_matches(assessed, self._pending, MAPPING_KEY, "is_queued"))
+        self._pending = read_pending(scope.tables, self._families)
+        marked = mark_matches(assessed, self._pending, MAPPING_KEY, "is_queued")
+        steps = [lambda: stage(marked), lambda: scope.tables.highest_id(QUEUE)]
+        self._gaps, self._highest_id = map_concurrently(scope.tables.spark, call, steps)
         counts = count_per_interface(self._gaps).collect()
         self.tallies = defaultdict(Tally, {(row.family, row.interface_id): Tally(*row[2:]) for row in counts})
 
     def merge(self, interfaces: Sequence[Interface]) -> Change:
         """The change that queues the actions of these interfaces. New ids rise in the order given."""
         added = self._new_rows(interfaces)
-        if not any(self.tallies[interface.key].queued for interface in interfaces):
-            return Change.append(QUEUE, added)
-        rows = self._refreshed(self._pending, interfaces).unionByName(added)
-        return Change.overwrite_where(QUEUE, pending_condition(self._families), rows)
-
-    def merge_few(self, interfaces: Sequence[Interface]) -> Change:
-        """``merge`` for a few actions on a long backlog: only the rows that they touch are written."""
-        touched = join_skewed(self._pending, self._gaps, MAPPING_KEY, "left_semi")
-        rows = self._refreshed(touched, interfaces).unionByName(self._new_rows(interfaces))
-        return Change.upsert(QUEUE, rows, ["queue_id"])
+        tallies = [self.tallies[interface.key] for interface in interfaces]
+        highest_id = self._highest_id + sum(tally.new for tally in tallies)
+        if not any(tally.queued for tally in tallies):
+            return queue_change(added).with_highest_id(highest_id)
+        refreshed = to_queue_rows(update_from(self._pending, self._actions(interfaces, is_queued=True), MAPPING_KEY))
+        return queue_change(refreshed.unionByName(added), self._families).with_highest_id(highest_id)
 
     def _actions(self, interfaces: Sequence[Interface], is_queued: bool) -> DataFrame:
-        """The actions that have a pending row, or those that have none, as the values that they give an entry."""
+        """The actions that have a pending row, or those that have none."""
         wanted = is_on(interfaces) & F.col("action_type").isNotNull() & (F.col("is_queued") == is_queued)
-        new_codes = (F.col("new_code").alias(name) for name in ("code", "internal_code", "provider_hl7_id"))
-        return self._gaps.filter(wanted).select(*MAPPING_COLUMNS, "facility_id", "action_type", "code_id", *new_codes)
-
-    def _refreshed(self, pending: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
-        return to_queue_rows(update_from(pending, self._actions(interfaces, is_queued=True), MAPPING_KEY))
+        return entry_values(self._gaps.filter(wanted))
 
     def _new_rows(self, interfaces: Sequence[Interface]) -> DataFrame:
         """Each interface gets the next block of ids, and fills it in the order of its providers."""
         actions = self._actions(interfaces, is_queued=False)
         sizes = (self.tallies[interface.key].new for interface in interfaces)
-        blocks = [(*i.key, taken) for i, taken in zip(interfaces, accumulate(sizes, initial=0), strict=False)]
+        starts = accumulate(sizes, initial=self._highest_id)
+        blocks = [(*interface.key, taken) for interface, taken in zip(interfaces, starts, strict=False)]
         offsets = parameter_table(actions.sparkSession, blocks, schema_of(family=TEXT, interface_id=ID, taken=ID))
         groups = OrderedGroups(draw_cuts(actions), INTERFACE_KEY, ["provider_id"])
         numbered = groups.scan(actions, cheap_to_reread=True, number=row_number())
-        values = {
-            "queue_id": self._scope.tables.highest_id(QUEUE) + F.col("taken") + F.col("number"),
-            "mapping_type": first_match({family.mapping_type: in_family(family) for family in FAMILIES}),
-            "flag": F.lit(PROVIDER_FLAG),
-            "is_implemented": F.lit(PENDING),
-            "created_at": time_literal(self._scope.settings.run_at),
-        }
+        values = new_entry_values(F.col("taken") + F.col("number"), self._scope.settings)
         return to_queue_rows(numbered.join(offsets, INTERFACE_KEY), values)
 
 
+def entry_values(actions: DataFrame, *others: str) -> DataFrame:
+    """Actions as the values that they give a queue entry, whether that is new or refreshed."""
+    new_codes = (F.col("new_code").alias(name) for name in ("code", "internal_code", "provider_hl7_id"))
+    return actions.select(*MAPPING_COLUMNS, "facility_id", "action_type", "code_id", *new_codes, *others)
+
+
+def new_entry_values(queue_id: Column, settings: Settings) -> dict[str, Column]:
+    """The values that only a new entry gets."""
+    return {
+        "queue_id": queue_id,
+        "mapping_type": first_match({family.mapping_type: in_family(family) for family in FAMILIES}),
+        "flag": F.lit(PROVIDER_FLAG),
+        "is_implemented": F.lit(PENDING),
+        "created_at": time_literal(settings.run_at),
+    }
+
+
 def queue_since(before: Tables, after: Tables) -> DataFrame:
     """The whole queue of ``after``, with ``old_queue_id`` set on the rows that were there ``before``."""
     return after.read(QUEUE).withColumn("old_queue_id", before.id_if_present(QUEUE))

@@ -6,17 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from crosswalk.operators.mutations import union_all
+from crosswalk.families import FAMILIES, MAPPING_COLUMNS, MAPPING_KEY
+from crosswalk.operators.literals import parameter_table
+from crosswalk.operators.mutations import union_all, update_from
+from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.actions import needed_actions
+from crosswalk.plans.enqueue import entry_values, new_entry_values
 from crosswalk.plans.scope import Scope
+from crosswalk.records.queue import QUEUE, queue_change, read_pending, to_queue_rows
 from crosswalk.session import map_concurrently
 from crosswalk.settings import DEFAULTS, Settings
-from crosswalk.sources.store import Change, open_output
+from crosswalk.sources.changes import Change
+from crosswalk.sources.schemas import INT, SCHEMAS
+from crosswalk.sources.scratch import stage
+from crosswalk.sources.store import open_output
 from crosswalk.sources.tables import open_tables
 
 REGIONAL_ACTIONS = "regional_actions"
 
+# One queue for all regions, whose rows also name their region.
+CENTRAL_QUEUE = "central_queue"
+REGION = StructField("region_id", INT)
+
 
 def plan_regions(
     spark: SparkSession, regions: Mapping[int, str], output: str | None = None, settings: Settings = DEFAULTS
@@ -36,3 +49,27 @@ def plan_regions(
     store = open_output(spark, output)
     store.commit(Change.overwrite(REGIONAL_ACTIONS, union_all(map_concurrently(spark, actions_of, list(regions)))))
     return store.tables.read(REGIONAL_ACTIONS)
+
+
+def queue_regions(
+    spark: SparkSession, queue: str, regions: Mapping[int, str], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Plan the regions, merge their actions into the central queue in the store ``queue``, and return that queue.
+
+    As in a single region, an action refreshes the pending row of its mapping, or adds one if there is none.
+    """
+    key = [*MAPPING_KEY, REGION.name]
+    actions = entry_values(plan_regions(spark, regions, queue, settings), REGION.name)
+    store = open_output(spark, queue)
+    if CENTRAL_QUEUE not in store.tables.entries:
+        no_rows = parameter_table(spark, [], StructType([*SCHEMAS[QUEUE], REGION]))
+        store.commit(Change.overwrite(CENTRAL_QUEUE, no_rows).with_highest_id(0))
+    pending, taken = read_pending(store.tables, table=CENTRAL_QUEUE), store.tables.highest_id(CENTRAL_QUEUE)
+
+    new = stage(actions.join(pending, key, "left_anti").withColumn("taken", F.lit(taken)))
+    in_order = OrderedGroups(draw_cuts(new), ["taken"], [REGION.name, *MAPPING_COLUMNS])
+    numbered = in_order.scan(new, cheap_to_reread=True, number=row_number())
+    added = to_queue_rows(numbered, new_entry_values(F.col("taken") + F.col("number"), settings), REGION)
+    refreshed = to_queue_rows(update_from(pending, actions, key), None, REGION)
+    store.commit(queue_change(refreshed.union(added), FAMILIES, CENTRAL_QUEUE).with_highest_id(taken + new.count()))
+    return store.tables.read(CENTRAL_QUEUE)

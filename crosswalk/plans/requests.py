@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from crosswalk.families import PM
 from crosswalk.functions.clock import date_literal
 from crosswalk.functions.logic import fails, first_match
-from crosswalk.records.interfaces import Interface, automated_interface_rows, in_family, is_on
+from crosswalk.records.interfaces import Interfaces, automated_interface_rows, in_family, in_planning_order, is_on
 from crosswalk.settings import DEFAULTS, DateRange, Settings
 from crosswalk.sources.schemas import DATE, ID, INT, TEXT, schema_of
 from crosswalk.sources.tables import open_tables
@@ -43,12 +42,18 @@ class Request(NamedTuple):
         return DateRange(self.start_date, self.end_date)
 
 
-def standard_requests(interfaces: Sequence[Interface], settings: Settings) -> list[Request]:
-    """One request for each of the interfaces, over the planning window."""
-    return [Request(*interface.key, MATCH_BY_NPI, *settings.window) for interface in interfaces]
+def standard_requests(interfaces: Interfaces, settings: Settings) -> list[Request]:
+    """One request for each of the interfaces, over the planning window and in planning order."""
+    return [Request(*interface.key, MATCH_BY_NPI, *settings.window) for interface in in_planning_order(interfaces)]
 
 
-def check_requests(requests: DataFrame, live: Sequence[Interface], settings: Settings) -> DataFrame:
+def with_standard_request(interfaces: DataFrame, settings: Settings) -> DataFrame:
+    """Add the method and the dates that ``standard_requests`` asks for."""
+    start, end = map(date_literal, settings.window)
+    return interfaces.withColumns({"match_method": F.lit(MATCH_BY_NPI), "start_date": start, "end_date": end})
+
+
+def check_requests(requests: DataFrame, live: Interfaces, settings: Settings) -> DataFrame:
     """Add ``reject_reason``: the first check that a request fails, or null if it is accepted.
 
     Only PM requests have their dates checked. A Lab request without dates, or any request that ends before it
@@ -67,11 +72,5 @@ def check_requests(requests: DataFrame, live: Sequence[Interface], settings: Set
 def discover_interfaces(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The requests that a scheduled run makes: one per automated interface, numbered within its family."""
     automated = automated_interface_rows(open_tables(spark, source), settings)
-    return automated.drop("is_live").withColumns(
-        {
-            "ordinal": F.row_number().over(Window.partitionBy("family").orderBy("interface_id")),
-            "match_method": F.lit(MATCH_BY_NPI),
-            "start_date": date_literal(settings.window.start),
-            "end_date": date_literal(settings.window.end),
-        }
-    )
+    ordinal = F.row_number().over(Window.partitionBy("family").orderBy("interface_id"))
+    return with_standard_request(automated.drop("is_live").withColumn("ordinal", ordinal), settings)

@@ -25,7 +25,7 @@ from crosswalk.records.appointments import WORKPLACE_KEY, workplaces
 from crosswalk.records.codes import provider_codes
 from crosswalk.records.facilities import ready_facilities
 from crosswalk.records.interfaces import (
-    Interface,
+    Interfaces,
     automated_interfaces,
     families_of,
     in_family,
@@ -46,7 +46,7 @@ class Scope:
 
     tables: Tables
     settings: Settings
-    interfaces: Sequence[Interface]
+    interfaces: Interfaces
 
     @classmethod
     def live(cls, tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> Scope:
@@ -75,16 +75,24 @@ class Scope:
         A code is correct if it equals an NPI that is no placeholder. PM asks for more than Lab: the code must
         also equal the provider's HL7 id, and a row only counts as existing if it has an internal code.
         """
-        codes = provider_codes(self.tables, families_of(self.interfaces)).filter(is_on(self.interfaces))
+        return self._judged(pairs.join(self._codes(), MAPPING_KEY, "left"))
+
+    def held_codes(self, providers: DataFrame) -> DataFrame:
+        """Each provider row with each code that it has on one of the interfaces, and the status of that code."""
+        return self._judged(providers.join(self._codes(), "provider_id"))
+
+    def _codes(self) -> DataFrame:
+        codes = provider_codes(self.tables, families_of(self.interfaces))
+        return codes.filter(is_on(self.interfaces)).drop("versions")
+
+    def _judged(self, with_codes: DataFrame) -> DataFrame:
         exists = F.col("code_id").isNotNull() & (in_family(LAB) | F.col("internal_code").isNotNull())
         correct = (
             same_text("code", "npi")
             & ~is_placeholder(F.col("npi"), self.settings.placeholder_npi_prefixes)
             & (in_family(LAB) | same_text("code", "hl7_id"))
         )
-        return pairs.join(codes.drop("versions"), MAPPING_KEY, "left").withColumns(
-            {"has_existing": as_flag(exists), "is_correct": as_flag(correct)}
-        )
+        return with_codes.withColumns({"has_existing": as_flag(exists), "is_correct": as_flag(correct)})
 
     def mappings(self, providers: DataFrame) -> DataFrame:
         """Each provider row on each interface that its ``facility_id`` is ready for, with the code status."""

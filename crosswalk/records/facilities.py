@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from crosswalk.functions.logic import as_flag
 from crosswalk.functions.text import has_prefix, same_text
 from crosswalk.operators.mutations import union_all
 from crosswalk.records.codes import code_versions, in_force
-from crosswalk.records.interfaces import Interface, families_of, is_on
+from crosswalk.records.interfaces import Interfaces, families_of, is_on
 from crosswalk.settings import Settings
 from crosswalk.sources.tables import Tables
 
@@ -30,7 +28,7 @@ def active_offices(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def lab_links(tables: Tables, interfaces: Sequence[Interface]) -> DataFrame:
+def lab_links(tables: Tables, interfaces: Interfaces) -> DataFrame:
     """``(family, interface_id, facility_id)``, once for each facility that is linked to one of the labs."""
     return (
         tables.read("lab_facility_links")
@@ -40,7 +38,7 @@ def lab_links(tables: Tables, interfaces: Sequence[Interface]) -> DataFrame:
     )
 
 
-def pm_setups(tables: Tables, settings: Settings, interfaces: Sequence[Interface]) -> DataFrame:
+def pm_setups(tables: Tables, settings: Settings, interfaces: Interfaces) -> DataFrame:
     """Each active office with its code in force on each of the PM interfaces that has one for it.
 
     ``is_ready`` is 1 if the office's own code, its HL7 id and the interface's code all agree.
@@ -51,7 +49,7 @@ def pm_setups(tables: Tables, settings: Settings, interfaces: Sequence[Interface
     return codes.join(active_offices(tables, settings), "facility_id").withColumn("is_ready", as_flag(agree))
 
 
-def ready_facilities(tables: Tables, settings: Settings, interfaces: Sequence[Interface]) -> DataFrame:
+def ready_facilities(tables: Tables, settings: Settings, interfaces: Interfaces) -> DataFrame:
     """``(family, interface_id, facility_id, facility_code)`` of the offices that can use an interface."""
     ready = (
         pm_setups(tables, settings, interfaces).filter(F.col("is_ready") == 1)

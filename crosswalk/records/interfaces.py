@@ -2,6 +2,7 @@
 
 The two interface lists are configuration: a site has a few dozen entries, however many records it keeps. A
 job reads them once and puts them into its plan as constants, so that they filter the large tables in the scan.
+A list that is too long for that stays a DataFrame and is joined instead, with the same result.
 """
 
 from __future__ import annotations
@@ -15,15 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.families import FAMILIES, LAB, PM, Family
-from crosswalk.functions.text import is_one_of
+from crosswalk.functions.text import fold_value, is_one_of
+from crosswalk.operators.joins import MAX_INLINE_IDS
 from crosswalk.operators.literals import repeat_for
 from crosswalk.operators.mutations import union_all
 from crosswalk.settings import Settings
 from crosswalk.sources.schemas import ID, TEXT, schema_of
 from crosswalk.sources.tables import Tables
 
-MAX_INTERFACES = 10_000
-
 
 class Interface(NamedTuple):
     """One entry of an interface list."""
@@ -39,6 +39,10 @@ class Interface(NamedTuple):
         return self.family, self.interface_id
 
 
+# A short list by value, or a list of any length as rows with the same fields.
+Interfaces = Sequence[Interface] | DataFrame
+
+
 def in_family(family: Family) -> Column:
     """Whether a row belongs to the family."""
     return F.expr(f"family = '{family.name}'")
@@ -49,7 +53,8 @@ def per_family(values: Mapping[Family, Column]) -> Column:
     return F.coalesce(*(F.when(in_family(family), value) for family, value in values.items()))
 
 
-def _interface_rows(tables: Tables, families: Sequence[Family]) -> DataFrame:
+def interface_rows(tables: Tables, families: Sequence[Family] = FAMILIES) -> DataFrame:
+    """Every listed interface, with the fields of ``Interface``."""
     is_live = F.col("deleted").eqNullSafe(0).alias("is_live")
     return union_all(
         tables.read(family.interface_table).select(F.lit(family.name).alias("family"), "interface_id", "name", is_live)
@@ -61,47 +66,64 @@ def automated_interface_rows(tables: Tables, settings: Settings, families: Seque
     """The live interfaces that the scheduled run looks after, chosen by name."""
     automated_lab = in_family(LAB) & F.col("name").ilike(settings.lab_name_pattern)
     automated_pm = in_family(PM) & is_one_of("name", settings.pm_name)
-    return _interface_rows(tables, families).filter(F.col("is_live") & (automated_lab | automated_pm))
+    return interface_rows(tables, families).filter(F.col("is_live") & (automated_lab | automated_pm))
+
+
+def listed_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> Interfaces:
+    """All interfaces, deleted or not."""
+    return _inline_if_few(interface_rows(tables, families))
 
 
-def listed_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> list[Interface]:
-    """All interfaces, deleted or not, in planning order."""
-    return _in_planning_order(_interface_rows(tables, families))
+def live_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> Interfaces:
+    """The interfaces that are not deleted."""
+    return _inline_if_few(interface_rows(tables, families).filter("is_live"))
 
 
-def live_interfaces(tables: Tables, families: Sequence[Family] = FAMILIES) -> list[Interface]:
-    """The interfaces that are not deleted, in planning order."""
-    return _in_planning_order(_interface_rows(tables, families).filter("is_live"))
+def automated_interfaces(tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> Interfaces:
+    """The interfaces that the scheduled run looks after."""
+    return _inline_if_few(automated_interface_rows(tables, settings, families))
 
 
-def automated_interfaces(tables: Tables, settings: Settings, families: Sequence[Family] = FAMILIES) -> list[Interface]:
-    """The interfaces that the scheduled run looks after, in planning order."""
-    return _in_planning_order(automated_interface_rows(tables, settings, families))
+def _inline_if_few(rows: DataFrame) -> Interfaces:
+    found = rows.orderBy("family", "interface_id").limit(MAX_INLINE_IDS + 1).collect()
+    return rows if len(found) > MAX_INLINE_IDS else [Interface(*row) for row in found]
 
 
-def _in_planning_order(rows: DataFrame) -> list[Interface]:
-    """Labs by rising id, then PM interfaces by rising id."""
-    found = rows.orderBy(in_family(PM), "interface_id").limit(MAX_INTERFACES + 1).collect()
-    if len(found) > MAX_INTERFACES:
-        raise ValueError(f"The interface lists hold more than {MAX_INTERFACES} entries")
-    return [Interface(*row) for row in found]
+def in_planning_order(interfaces: Interfaces) -> list[Interface]:
+    """The interfaces that a run makes its requests for: labs by rising id, then PM interfaces by rising id."""
+    rows = interfaces.collect() if isinstance(interfaces, DataFrame) else interfaces
+    return sorted((Interface(*row) for row in rows), key=lambda found: (found.family == PM.name, found.interface_id))
 
 
-def families_of(interfaces: Sequence[Interface]) -> Sequence[Family]:
+def named(interfaces: Interfaces, family: Family, name: str) -> Interfaces:
+    """Those of the interfaces that belong to the family and have this name."""
+    if isinstance(interfaces, DataFrame):
+        return interfaces.filter(in_family(family) & is_one_of("name", name))
+    own = (interface for interface in interfaces if interface.family == family.name and interface.name is not None)
+    return [interface for interface in own if fold_value(interface.name) == fold_value(name)]
+
+
+def families_of(interfaces: Interfaces) -> Sequence[Family]:
     """The families whose tables a job on these interfaces has to read; both if there is no interface."""
-    names = {interface.family for interface in interfaces}
+    rows = interfaces.select("family").distinct().collect() if isinstance(interfaces, DataFrame) else interfaces
+    names = {row.family for row in rows}
     return [family for family in FAMILIES if family.name in names] or FAMILIES
 
 
-def is_on(interfaces: Sequence[Interface]) -> Column:
+def is_on(interfaces: Interfaces) -> Column:
     """Whether a row's ``family`` and ``interface_id`` name one of the interfaces."""
-    conditions = (
-        in_family(family) & F.col("interface_id").isin([i.interface_id for i in interfaces if i.family == family.name])
-        for family in families_of(interfaces)
-    )
-    return reduce(or_, conditions)
+
+    def ids(family: Family) -> DataFrame | list[int]:
+        if isinstance(interfaces, DataFrame):
+            return interfaces.filter(in_family(family)).select("interface_id")
+        return [interface.interface_id for interface in interfaces if interface.family == family.name]
+
+    return reduce(or_, (in_family(f) & F.col("interface_id").isin(ids(f)) for f in families_of(interfaces)))
 
 
-def on_each_interface(rows: DataFrame, interfaces: Sequence[Interface]) -> DataFrame:
+def on_each_interface(rows: DataFrame, interfaces: Interfaces) -> DataFrame:
     """Repeat each row for each of the interfaces, adding ``family`` and ``interface_id``."""
+    if isinstance(interfaces, DataFrame):
+        in_each_family = repeat_for(rows, ([family.name] for family in FAMILIES), schema_of(family=TEXT))
+        return in_each_family.join(interfaces.select("family", "interface_id"), "family")
     return repeat_for(rows, (interface.key for interface in interfaces), schema_of(family=TEXT, interface_id=ID))

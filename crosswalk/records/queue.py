@@ -18,7 +18,9 @@ from crosswalk.functions.logic import first_match
 from crosswalk.functions.text import fold_value, is_one_of
 from crosswalk.operators.constraints import Constraints
 from crosswalk.records.interfaces import per_family
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS
+from crosswalk.sources.tables import Tables
 
 QUEUE = "mapping_queue"
 QUEUE_COLUMNS = SCHEMAS[QUEUE].names
@@ -89,6 +91,21 @@ def pending_entries(queue: DataFrame, families: Sequence[Family] = FAMILIES) ->
     return entries(queue.filter(pending_condition(families)))
 
 
+def read_pending(tables: Tables, families: Sequence[Family] = FAMILIES, table: str = QUEUE) -> DataFrame:
+    """The ``pending_entries`` of a stored queue. A store keeps them apart, so its history is not read."""
+    return pending_entries(tables.read(table, partitions=[_pending_partition(f) for f in families]), families)
+
+
+def queue_change(rows: DataFrame, replacing: Sequence[Family] = (), table: str = QUEUE) -> Change:
+    """Add rows to a stored queue, in place of all pending rows of some families."""
+    cases = " ".join(f"WHEN {pending_condition([family])} THEN '{_pending_partition(family)}'" for family in FAMILIES)
+    return Change.replace_partitions(table, [_pending_partition(f) for f in replacing], rows, f"CASE {cases} END")
+
+
+def _pending_partition(family: Family) -> str:
+    return f"pending_{family.name}"
+
+
 def to_queue_rows(rows: DataFrame, changes: Mapping[str, Column] | None = None, *extra: StructField) -> DataFrame:
     """Turn entries back into stored rows, after applying ``changes`` to them.
 

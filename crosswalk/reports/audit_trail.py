@@ -88,14 +88,13 @@ def lab_code_at_appointment(spark: SparkSession, source: str, settings: Settings
     draws = events(draw_cuts(past), draw_cuts(changes))
     # A log entry has no encounter id, so it sorts before an appointment at the same time and applies to it.
     timeline = OrderedGroups(draws, ["provider_id", "interface_id"], ["at", "encounter_id"])
-    judged = (
-        join_skewed(events(past.distinct(), _instants(changes)), providers, ["provider_id"])
-        .withColumn("is_wrong", F.when(F.col("encounter_id").isNull(), fails(same_text("value", "npi"))))
-        .drop("value", "npi")
-    )
+    # Each side meets the providers by itself, so appointments are repeated per lab only on their way into the sort.
+    is_wrong = fails(same_text("value", "npi")).alias("is_wrong")
+    verdicts = join_skewed(_instants(changes), providers, ["provider_id"]).select(*MAPPING_KEY, "updated_at", is_wrong)
+    visits = join_skewed(past, providers.drop("npi"), ["provider_id"], "left_semi").distinct()
     was_wrong = F.col("was_wrong")
     return (
-        timeline.scan(judged, was_wrong=Previous(F.col("is_wrong")))
+        timeline.scan(events(visits, verdicts), was_wrong=Previous(F.col("is_wrong")))
         .filter(F.col("encounter_id").isNotNull())
         .groupBy("interface_id", "facility_id", month_of("at").alias("appt_month"))
         .agg(

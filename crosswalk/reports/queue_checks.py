@@ -10,10 +10,10 @@ from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.logic import fails, first_match
 from crosswalk.functions.text import fold, same_text, text_differs
 from crosswalk.operators.joins import join_skewed
-from crosswalk.operators.mutations import latest_per_key
+from crosswalk.operators.mutations import latest_per_key, union_all
 from crosswalk.plans.scope import Scope
 from crosswalk.records.codes import code_rows, provider_codes
-from crosswalk.records.interfaces import in_family, is_on, live_interfaces, on_each_interface
+from crosswalk.records.interfaces import in_family, is_on, live_interfaces
 from crosswalk.records.providers import eligible
 from crosswalk.records.queue import QUEUE, is_done, mapping_entries, pending_entries
 from crosswalk.settings import DEFAULTS, Settings
@@ -33,8 +33,10 @@ def stale_pending_actions(spark: SparkSession, source: str, settings: Settings =
     npis = eligible(tables, settings).select("provider_id", "npi")
     stored_rows = code_rows(tables).select("family", "code_id", F.lit(True).alias("row_exists"))
 
-    pending = join_skewed(pending_entries(tables.read(QUEUE)), npis, ["provider_id"], "left")
-    pending = join_skewed(pending, stored_rows, ["code_id", "family"], "left")
+    # Inserts name no code row. They go around that join, where their null keys would all meet in one task.
+    queued, is_insert = pending_entries(tables.read(QUEUE)), F.col("code_id").isNull()
+    updates = join_skewed(queued.filter(~is_insert), stored_rows, ["code_id", "family"], "left")
+    pending = join_skewed(union_all([updates, queued.filter(is_insert)]), npis, ["provider_id"], "left")
     pending = join_skewed(pending, _current_codes(tables), MAPPING_KEY, "left")
     verdicts = {
         "dead_interface": fails(is_on(live_interfaces(tables))),
@@ -93,7 +95,7 @@ def hl7_side_effects(spark: SparkSession, source: str, settings: Settings = DEFA
     written = eligible(scope.tables, settings).join(writes, "provider_id")
     changing = written.filter(text_differs("hl7_id", "next_hl7_id"))
     return (
-        scope.with_code_status(on_each_interface(changing, scope.interfaces))
+        scope.held_codes(changing)
         .filter(F.col("is_correct") == 1)
         .select("interface_id", "provider_id", "code_id", "hl7_id", "next_hl7_id", "queue_id")
     )

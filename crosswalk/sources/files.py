@@ -30,9 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    """How much the files and folders hold together."""
+    """How much the files and folders hold together. A missing one holds nothing."""
     resolved = (_resolve(spark, path) for path in paths)
-    return sum(file_system.getContentSummary(location).getLength() for file_system, location in resolved)
+    return sum(system.getContentSummary(path).getLength() for system, path in resolved if system.exists(path))
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder an unused path on the same file system. It is no error if someone else has just done so."""
+    (file_system, location), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination) and file_system.exists(location):
+        raise OSError(f"{path} could not be moved to {target}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructField
 from crosswalk.functions.text import width
 from crosswalk.operators.mutations import union_all
 from crosswalk.session import map_concurrently
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS, TEXT, schema_problems
-from crosswalk.sources.store import Change, Store, open_output
+from crosswalk.sources.store import Store, open_output
 from crosswalk.sources.tables import Tables, last_commit, table_path
 
 CATALOG_PREFIX = "catalog:"

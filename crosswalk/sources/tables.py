@@ -2,97 +2,59 @@
 
 A location is either a plain folder with one ``<table>.parquet`` file or folder per table, or a store that
 jobs have written (see ``crosswalk.sources.store``). A store's newest manifest names the Parquet folders that
-make up each of its tables.
+make up each of its tables, and reading a table is one scan of those folders.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from crosswalk.operators.mutations import delete_where, latest_per_key, union_all
+from crosswalk.operators.literals import parameter_table
 from crosswalk.sources import files
 from crosswalk.sources.schemas import SCHEMAS
 
 MANIFESTS = "_manifests"
 
-# Stored with upserted rows: the commit that wrote the row, and whether the row deletes its key.
-VERSION = "_version"
-DELETED = "_deleted"
-
 
 @dataclass(frozen=True)
-class Layer:
-    """Parquet folders that add rows to a table, and which of the table's earlier rows they supersede.
+class TableFiles:
+    """A table's entry in a manifest.
 
     Attributes:
-        folders: Where the rows are.
-        where: Earlier rows that meet this SQL condition are superseded.
-        key: Earlier rows are superseded by a row with the same values in these columns.
-        partition_by: The column by whose values each folder is divided into subfolders.
+        columns: Every column that has been written to it, as DDL.
+        base: A folder of rows that are not divided into partitions, such as the table of the source.
+        partitions: The folders of each partition, by its name.
+        partition_by: The SQL expression that names a row's partition.
+        buckets: The number of partitions, if they are hash buckets of a key.
+        highest_id: The highest id that it has had, if its last writer knew that.
+        outbox: Where its last writer left the new rows for streams that follow it.
     """
 
-    folders: Sequence[str]
-    where: str | None = None
-    key: Sequence[str] = ()
-    partition_by: str | None = None
-
-    def scan(self, spark: SparkSession, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
-        """The layer's own rows, or only those that agree with a row of ``matching`` in its columns."""
-        options = {"basePath": posixpath.dirname(self.folders[0])} if self.partition_by else {}
-        rows = spark.read.schema(schema).options(**options).parquet(*self.folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return rows if rows.columns == schema.names else rows.select(schema.names)
-
-    def on_top_of(self, earlier: DataFrame, schema: StructType, matching: DataFrame | None) -> DataFrame:
-        """The table once this layer is added to its earlier rows."""
-        spark = earlier.sparkSession
-        if not self.key:
-            kept = delete_where(earlier, F.expr(self.where)) if self.where else earlier
-            return kept.unionByName(self.scan(spark, schema, matching))
-        superseded = self.scan(spark, StructType([schema[name] for name in self.key]), matching)
-        current = self.newest(spark, schema, matching).filter(~F.col(DELETED)).drop(DELETED)
-        return earlier.join(superseded, list(self.key), "left_anti").unionByName(current).select(schema.names)
-
-    def newest(self, spark: SparkSession, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
-        """The last upsert of each key in a layer that has a key, with its ``DELETED`` column."""
-        stored = StructType(list(schema)).add(VERSION, LongType()).add(DELETED, BooleanType())
-        return latest_per_key(self.scan(spark, stored, matching), self.key, VERSION).drop(VERSION)
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """A table's entry in a manifest: its columns as DDL, and its layers from oldest to newest."""
-
     columns: str
-    layers: Sequence[Layer]
-
-    @classmethod
-    def from_json(cls, document: Mapping[str, Any]) -> TableFiles:
-        """The entry that was saved as ``document``."""
-        return cls(document["columns"], [Layer(**layer) for layer in document["layers"]])
+    base: str | None = None
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    partition_by: str | None = None
+    buckets: int = 0
+    highest_id: int | None = None
+    outbox: str | None = None
 
-    @property
-    def folders(self) -> list[str]:
-        """The folders of all layers."""
-        return [folder for layer in self.layers for folder in layer.folders]
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that can hold rows of these partitions; by default, of any."""
+        names = self.partitions if partitions is None else partitions
+        return [*filter(None, [self.base]), *(folder for name in names for folder in self.partitions.get(name, []))]
 
     def read(
-        self, spark: SparkSession, schema: StructType | None = None, matching: DataFrame | None = None
+        self, spark: SparkSession, schema: StructType | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The table's rows, with the given columns or else with all that it was written with."""
-        schema = schema or StructType.fromDDL(self.columns)
-        rows = self.layers[0].scan(spark, schema, matching)
-        for layer in self.layers[1:]:
-            rows = layer.on_top_of(rows, schema, matching)
-        return rows
+        """The rows in ``folders``, with the given columns or else with all."""
+        schema, folders = schema or StructType.fromDDL(self.columns), self.folders(partitions)
+        return spark.read.schema(schema).parquet(*folders) if folders else parameter_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -110,48 +72,42 @@ class Tables:
     spark: SparkSession
     entries: Mapping[str, TableFiles]
     version: int = 0
-    marks: Mapping[str, int] = field(default_factory=dict)
+    marks: Mapping[str, Any] = field(default_factory=dict)
     source: str | None = None
+    _highest_ids: dict[str, int] = field(default_factory=dict, init=False, compare=False)
 
-    def read(self, table: str, *extra: StructField, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, *extra: StructField, partitions: Collection[str] | None = None) -> DataFrame:
         """A source table with its declared schema, or any other table as a job wrote it.
 
         Args:
             table: Its name.
             extra: Columns that jobs store beside a source table's declared ones; null on all other rows.
-            matching: Key columns of the only rows that are wanted. Each layer is narrowed down to them in its
-                scan, so that looking up a few keys does not shuffle the table.
+            partitions: Leave out the folders of all other partitions. Rows that are in none are still read.
         """
         schema = StructType([*SCHEMAS[table], *extra]) if table in SCHEMAS else None
-        return self.entries[table].read(self.spark, schema, matching)
-
-    def size_in_bytes(self, table: str) -> int:
-        """How much a table's files hold."""
-        return files.size_in_bytes(self.spark, self.entries[table].folders)
+        return self.entries[table].read(self.spark, schema, partitions)
 
-    def highest_id(self, table: str) -> Column:
-        """The id after which a source table's new rows are numbered, as a scalar subquery; 0 if it is empty.
+    def highest_id(self, table: str) -> int:
+        """The id after which a source table's new rows are numbered; 0 if it is empty.
 
-        Rows that have left the table still count, so that no id is ever given out twice.
+        The table is scanned only if the manifest does not say. Rows that have left it still count, so that no id
+        is ever given out twice.
         """
-        key = SCHEMAS[table][:1]
-        ever_stored = union_all(layer.scan(self.spark, key) for layer in self.entries[table].layers)
-        highest = F.greatest(F.max(*key.names), F.lit(self.marks.get(id_mark(table))))
-        return ever_stored.agg(F.coalesce(highest, F.lit(0))).scalar()
+        if (known := self.entries[table].highest_id) is not None:
+            return known
+        if table not in self._highest_ids:
+            self._highest_ids[table] = self.read(table).agg(F.max(SCHEMAS[table].names[0])).collect()[0][0] or 0
+        return self._highest_ids[table]
 
     def id_if_present(self, table: str) -> Column:
         """For rows of a later state of the table: the row's id, or null if it has been given out since."""
         row_id = F.col(SCHEMAS[table].names[0])
         return F.when(row_id <= self.highest_id(table), row_id)
 
-    def reserve_ids(self, table: str) -> dict[str, int]:
-        """The mark to commit along with a removal of rows, which keeps their ids taken."""
-        return {id_mark(table): self.spark.range(1, numPartitions=1).select(self.highest_id(table)).first()[0]}
-
-
-def id_mark(table: str) -> str:
-    """The name of the mark that holds the highest id that a table has had."""
-    return f"highest id of {table}"
+    def manifest(self) -> dict[str, Any]:
+        """The document that ``commit_at`` reads these tables from."""
+        entries = {table: asdict(entry) for table, entry in self.entries.items()}
+        return {"source": self.source, "version": self.version, "marks": dict(self.marks), "tables": entries}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -159,21 +115,33 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def manifest_path(location: str, version: int) -> str:
+    """Where a store keeps the manifest of a commit. Commits are numbered from 1 without gaps."""
+    return f"{location}/{MANIFESTS}/{version:010}.json"
+
+
+def commit_at(spark: SparkSession, location: str, version: int) -> Tables:
+    """The tables of the store at ``location`` as one of its commits left them."""
+    manifest = files.read_json(spark, manifest_path(location, version))
+    entries = {table: TableFiles(**entry) for table, entry in manifest["tables"].items()}
+    return Tables(spark, entries, version, manifest["marks"], manifest["source"])
+
+
 def last_commit(spark: SparkSession, location: str) -> Tables | None:
-    """The tables of the store at ``location``, or None if nothing has been committed there."""
-    names = [name for name in files.list_names(spark, f"{location}/{MANIFESTS}") if name.endswith(".json")]
-    if not names:
-        return None
-    manifest = files.read_json(spark, f"{location}/{MANIFESTS}/{names[-1]}")
-    entries = {table: TableFiles.from_json(entry) for table, entry in manifest["tables"].items()}
-    return Tables(spark, entries, manifest["version"], manifest["marks"], manifest["source"])
+    """The tables of the store at ``location``, or None if nothing has been committed there.
+
+    The commit is found by doubling and halving its number, so a long history is never listed.
+    """
+    version, step = 0, 1
+    while files.exists(spark, manifest_path(location, version + step)):
+        version, step = version + step, step * 2
+    while step := step // 2:
+        version += step * files.exists(spark, manifest_path(location, version + step))
+    return commit_at(spark, location, version) if version else None
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The current tables of a store, or the tables of a plain folder."""
     location = files.qualified(spark, str(location))
-    plain = {
-        table: TableFiles(schema.simpleString(), [Layer([table_path(location, table)])])
-        for table, schema in SCHEMAS.items()
-    }
+    plain = {table: TableFiles(schema.simpleString(), table_path(location, table)) for table, schema in SCHEMAS.items()}
     return last_commit(spark, location) or Tables(spark, plain)

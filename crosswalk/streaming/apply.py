@@ -1,35 +1,24 @@
-"""Applying continuously: pending queue rows are carried out as they arrive, each exactly once.
-
-A batch writes only the rows that it changes. Each of them remembers the queue row that wrote it, so that an
-older entry that arrives later cannot undo a newer one.
-"""
+"""Applying continuously: pending queue rows are carried out as they arrive, each exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.apply.batch import (
-    audit_rows,
-    code_inserts,
-    code_updates,
-    done_rows,
-    hl7_updates,
-    stamp,
-    with_new_code_ids,
-)
-from crosswalk.families import FAMILIES, Family
-from crosswalk.functions.logic import fails
+from crosswalk.apply.batch import corrections, done_rows, stamp, with_new_code_ids
+from crosswalk.families import FAMILIES
 from crosswalk.operators.mutations import delete_where, union_all
-from crosswalk.records.audit import AUDIT_LOG
 from crosswalk.records.codes import in_common_shape
-from crosswalk.records.queue import QUEUE, is_done, pending_condition, pending_entries
+from crosswalk.records.queue import QUEUE, QUEUE_COLUMNS, pending_condition, pending_entries, queue_change, read_pending
 from crosswalk.settings import DEFAULTS, Settings
-from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE
+from crosswalk.sources import files
+from crosswalk.sources.changes import Change
+from crosswalk.sources.schemas import LINEAGE
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
-from crosswalk.sources.tables import Tables
-from crosswalk.streaming.feeds import CATCH_UP, Feed, read_feed, run_stream
+from crosswalk.sources.store import open_store, pin_mark
+from crosswalk.streaming.feeds import CATCH_UP, Feed, MicroBatch, read_feed, run_stream, stored_near
+
+IDS_AT_START = "code ids before continuous applying"
 
 
 def stream_apply_queue(
@@ -39,52 +28,47 @@ def stream_apply_queue(
     settings: Settings = DEFAULTS,
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
-    """Apply arriving queue rows to the stored codes, providers, audit log and queue; return both code tables."""
-    store = open_store(spark, source, output)
-
-    def apply(queue_rows: DataFrame) -> list[Change]:
-        tables = store.tables
-        finished = tables.read(QUEUE, matching=queue_rows.select("queue_id")).filter(is_done())
-        arrived = stage(queue_rows.join(finished, "queue_id", "left_anti"), spark)
-        batch = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, settings))
-        recorded = union_all([done_rows(batch), delete_where(arrived, F.expr(pending_condition()))])
-        return [
-            *(_code_change(tables, batch, family) for family in FAMILIES),
-            _provider_change(tables, batch),
-            Change.append(AUDIT_LOG, audit_rows(batch)),
-            Change.upsert(QUEUE, recorded, ["queue_id"]),
-        ]
-
-    run_stream(store, "apply", read_feed(spark, source, QUEUE, feed), apply, feed)
-    old_code_id = F.when(_is_original(), F.col("code_id")).alias("old_code_id")
+    """Apply arriving queue rows to the stored codes, providers, audit log and queue; return both code tables.
+
+    Run on a store in place, it follows that store's own queue as planners fill it. A row is then applied as it
+    stands by that time, and not at all if it has been withdrawn or applied meanwhile.
+
+    Rows from any other feed are added to the stored queue. They may come in any order and more than once: an older
+    entry never undoes a newer one, and updates reach only code rows that were there at the start.
+    """
+    store = open_store(spark, source, output, follows=None if feed.location else QUEUE)
+    is_own_queue = files.qualified(spark, str(feed.location or source)) == store.location
+    ids_at_start = store.tables.marks.get(IDS_AT_START) or {
+        family.name: store.tables.highest_id(family.code_table) for family in FAMILIES
+    }
+
+    def apply(batch: MicroBatch) -> list[Change]:
+        tables, waiting = batch.tables, read_pending(batch.tables).select(QUEUE_COLUMNS)
+        arrived = stage(waiting.join(batch.rows, "queue_id", "left_semi") if is_own_queue else _unsettled(batch), spark)
+        entries = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, batch.settings))
+        others = [waiting.join(arrived, "queue_id", "left_anti"), delete_where(arrived, F.expr(pending_condition()))]
+        batch.marks[IDS_AT_START] = ids_at_start
+        if not is_own_queue and not feed.location:
+            batch.marks[pin_mark(QUEUE)] = None
+        if (last_id := arrived.agg(F.max("queue_id")).first()[0]) is None:
+            return []
+        queue = queue_change(union_all([done_rows(entries), *others]), replacing=FAMILIES)
+        return [*corrections(entries, not is_own_queue), queue.with_highest_id(max(last_id, tables.highest_id(QUEUE)))]
+
+    name = "apply_own" if is_own_queue else "apply"
+    run_stream(store, name, read_feed(spark, source, QUEUE, feed), apply, feed, settings)
     return union_all(
-        in_common_shape(store.tables.read(family.code_table, LINEAGE, INSERTED_CODE), family, old_code_id, LINEAGE.name)
+        in_common_shape(
+            store.tables.read(family.code_table, LINEAGE),
+            family,
+            F.when(F.col("code_id") <= ids_at_start[family.name], F.col("code_id")).alias("old_code_id"),
+            LINEAGE.name,
+        )
         for family in FAMILIES
     )
 
 
-def _is_original() -> Column:
-    """Whether a code row was there before this job, which marks the rows that it inserts."""
-    return F.col(INSERTED_CODE.name).isNull()
-
-
-def _provider_change(tables: Tables, batch: DataFrame) -> Change:
-    updates = hl7_updates(batch)
-    stored = tables.read("providers", LINEAGE, matching=updates.select("provider_id"))
-    return Change.upsert("providers", _overwritten_rows(stored, updates, "provider_id"), ["provider_id"])
-
-
-def _code_change(tables: Tables, batch: DataFrame, family: Family) -> Change:
-    updates = code_updates(batch, family)
-    stored = tables.read(family.code_table, LINEAGE, INSERTED_CODE, matching=updates.select("code_id"))
-    # The feed cannot know the ids that this job gives out. An entry that names one names a vanished row.
-    updated = _overwritten_rows(stored.filter(_is_original()), updates, "code_id")
-    inserted = code_inserts(batch, family).withColumn(INSERTED_CODE.name, F.col("code_id"))
-    return Change.upsert(family.code_table, updated.unionByName(inserted), ["code_id"])
-
-
-def _overwritten_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The stored rows for which there is a newer update than the one that last wrote them, with its values."""
-    is_newer = fails(F.col(f"stored.{LINEAGE.name}") > F.col(f"update.{LINEAGE.name}"))
-    columns = (f"update.{name}" if name in updates.columns else f"stored.{name}" for name in stored.columns)
-    return stored.alias("stored").join(updates.alias("update"), key).filter(is_newer).select(*columns)
+def _unsettled(batch: MicroBatch) -> DataFrame:
+    """The arrived rows, once each, without those that are already in the stored queue's history."""
+    history = delete_where(stored_near(batch.tables, QUEUE, batch.rows, "queue_id"), F.expr(pending_condition()))
+    return batch.rows.dropDuplicates(["queue_id"]).join(history, "queue_id", "left_anti")

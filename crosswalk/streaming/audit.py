@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
 from crosswalk.functions.clock import duration, hour_of, time_slot, utc_to_local
 from crosswalk.functions.logic import as_flag, fails
+from crosswalk.operators.mutations import delete_where, union_all
 from crosswalk.records.audit import (
     AUDIT_LOG,
     LOGGING_TOLERANCE,
@@ -20,29 +21,32 @@ from crosswalk.records.audit import (
 )
 from crosswalk.records.queue import QUEUE, is_done, mapping_entries
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, TIME, schema_of
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
-from crosswalk.sources.tables import DELETED
+from crosswalk.sources.store import open_store
 from crosswalk.streaming.feeds import (
     CATCH_UP,
     Feed,
+    MicroBatch,
     keep_current,
     read_feed,
     run_stream,
+    stored_near,
     stored_or_empty,
-    without_repeats,
+    unseen,
 )
 
 HOURLY_COUNTS = "audit_hourly"
-CONFIRMATIONS = "audit_confirmations"
 SESSIONS = "edit_sessions"
+CONFIRMATIONS = "audit_confirmations"
+SEEN_EVENTS = "audit_confirmation_events"
 
-# Long enough that few queue entries have to wait in two slots for their audit entry.
-MATCH_SLOT = timedelta(minutes=15)
+# A queue entry waits for its audit entry in the two slots that its tolerance reaches.
+MATCH_SLOT = 2 * LOGGING_TOLERANCE
+BY_FOUR_WEEKS = f"slot div {timedelta(weeks=4) // MATCH_SLOT}"
 
 SESSION_GAP = timedelta(minutes=30)
-SESSION_KEY = ["user_id", "session_start"]
 SESSION_COUNTS = ("edits", "pm_edits", "lab_edits")
 SESSION_SCHEMA = schema_of(user_id=ID, session_start=TIME, session_end=TIME, **dict.fromkeys(SESSION_COUNTS, ID))
 
@@ -68,7 +72,7 @@ def stream_audit_hourly(
             F.count_if(~F.col("is_automatic")).alias("manual_entries"),
         )
     )
-    return keep_current(store, HOURLY_COUNTS, counts, key, feed)
+    return keep_current(store, HOURLY_COUNTS, counts, ["hour_start", *INTERFACE_KEY], feed)
 
 
 def stream_edit_sessions(
@@ -82,18 +86,17 @@ def stream_edit_sessions(
 
     A pause of more than 30 minutes ends a session. A late entry is never dropped and can unite two sessions,
     which Spark's ``session_window`` allows only by sending out every session again with every batch. Here the
-    stored table is the state, and a batch writes just the sessions that it changes.
+    stored table is the state, and a batch rewrites just the buckets of its own users.
     """
     store = open_store(spark, source, output)
 
-    def extend_sessions(edits: DataFrame) -> list[Change]:
-        fragments = stage(_session_fragments(edits), spark)
-        stored = stored_or_empty(store, SESSIONS, SESSION_SCHEMA, matching=fragments.select("user_id").distinct())
-        return [Change.upsert(SESSIONS, _session_changes(fragments, stored), SESSION_KEY)]
+    def extend_sessions(batch: MicroBatch) -> list[Change]:
+        fragments = stage(_session_fragments(batch.rows), spark)
+        return [Change.rewrite(SESSIONS, fragments, ["user_id"], lambda stored: _extended(stored, fragments))]
 
     edits = manual_edits(read_feed(spark, source, AUDIT_LOG, feed), store.tables, settings)
     run_stream(store, SESSIONS, edits, extend_sessions, feed)
-    return stored_or_empty(store, SESSIONS, SESSION_SCHEMA)
+    return stored_or_empty(store.tables, SESSIONS, SESSION_SCHEMA)
 
 
 def _session_fragments(edits: DataFrame) -> DataFrame:
@@ -111,32 +114,22 @@ def _session_fragments(edits: DataFrame) -> DataFrame:
     )
 
 
-def _session_changes(fragments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that the fragments create or extend, and a deletion for each stored one that they absorb.
-
-    The first piece of a session takes on its totals. Any other piece that was a stored session is deleted.
-    """
+def _extended(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The stored sessions with the fragments worked in. Only those that a fragment can reach are sorted."""
     gap = duration(SESSION_GAP)
     reach = fragments.groupBy("user_id").agg((F.min("session_start") - gap).alias("earliest"))
-    nearby = stored.join(reach, "user_id").filter(F.col("session_end") >= F.col("earliest")).drop("earliest")
-    pieces = fragments.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+    stored, is_near = stored.join(reach, "user_id", "left"), F.col("session_end") >= F.col("earliest")
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    session = Window.partitionBy("user_id", "session_no")
-    return (
-        pieces.withColumn("opens", fails(F.col("session_start") <= busy_until + gap))
+    united = (
+        union_all([fragments, stored.filter(is_near)])
+        .withColumn("opens", fails(F.col("session_start") <= busy_until + gap))
         .withColumn("session_no", F.sum(as_flag(F.col("opens"))).over(in_order))
-        .withColumns(
-            {
-                "is_changed": F.max("is_new").over(session),
-                "session_end": F.max("session_end").over(session),
-                **{name: F.sum(name).over(session) for name in SESSION_COUNTS},
-            }
-        )
-        .filter(F.col("is_changed") & (F.col("opens") | ~F.col("is_new")))
-        .select(*SESSION_SCHEMA.names, (~F.col("opens")).alias(DELETED))
+        .groupBy("user_id", "session_no")
+        .agg(F.min("session_start"), F.max("session_end"), *map(F.sum, SESSION_COUNTS))
+        .drop("session_no")
     )
+    return delete_where(stored, is_near).select(SESSION_SCHEMA.names).union(united)
 
 
 def stream_audit_confirmation(
@@ -148,24 +141,34 @@ def stream_audit_confirmation(
 ) -> DataFrame:
     """Match applied queue entries with the audit entries of their time, whichever comes first; return all matches.
 
-    The time slot is part of the join key. That spreads a mapping with a long history over all partitions, and
-    lets a row search only the state of its own few minutes.
+    Both sides are kept in a table divided by time, and a batch joins its new events with the stored ones of the
+    same weeks. The time slot is part of the join key, so an event meets only those of its own two minutes, and
+    adaptive execution can split a slot that is still crowded.
     """
     store = open_store(spark, source, output)
-    applied_at, tolerance = F.col("applied_at"), duration(LOGGING_TOLERANCE)
-    earliest, latest = applied_at - tolerance, applied_at + tolerance
+    key, tolerance = ["slot", *MAPPING_KEY], duration(LOGGING_TOLERANCE)
+    earliest, latest = F.col("at") - tolerance, F.col("at") + tolerance
     applied = (
         mapping_entries(read_feed(spark, source, QUEUE, feed).filter(is_done()))
-        .select("queue_id", *MAPPING_COLUMNS, utc_to_local("modified_at", settings.time_zone).alias("applied_at"))
+        .select("queue_id", *MAPPING_COLUMNS, utc_to_local("modified_at", settings.time_zone).alias("at"))
         .withColumn("slot", F.explode(F.sequence(time_slot(earliest, MATCH_SLOT), time_slot(latest, MATCH_SLOT))))
     )
-    changes = provider_changes(read_feed(spark, source, AUDIT_LOG, feed))
-    instants = changes.select(*MAPPING_KEY, F.col("updated_at").alias("audited_at"))
-    logged = without_repeats(instants, instants.columns).withColumn("slot", time_slot(F.col("audited_at"), MATCH_SLOT))
-    matches = (
-        applied.join(logged, [*MAPPING_KEY, "slot"])
-        .filter(F.col("audited_at").between(earliest, latest))
-        .select("queue_id", "audited_at", *MAPPING_COLUMNS)
-    )
-    run_stream(store, CONFIRMATIONS, matches, lambda found: [Change.append(CONFIRMATIONS, found)], feed)
-    return stored_or_empty(store, CONFIRMATIONS, matches.schema)
+    changes = provider_changes(read_feed(spark, source, AUDIT_LOG, feed)).withColumnRenamed("updated_at", "at")
+    logged = changes.select(*MAPPING_COLUMNS, "at", time_slot(F.col("at"), MATCH_SLOT).alias("slot"))
+    # A logged event has no queue id. Inside a struct, that is a key like any other.
+    events = union_all([applied, logged]).select(*key, "at", F.struct("queue_id").alias("action"))
+
+    def matches(actions: DataFrame, entries: DataFrame) -> DataFrame:
+        entries = entries.filter("action.queue_id IS NULL").select(*key, F.col("at").alias("audited_at"))
+        paired = actions.filter("action.queue_id IS NOT NULL").join(entries, key)
+        in_time = paired.filter(F.col("audited_at").between(earliest, latest))
+        return in_time.select("action.queue_id", "audited_at", *MAPPING_COLUMNS)
+
+    def confirm(batch: MicroBatch) -> list[Change]:
+        new = stage(unseen(batch.tables, SEEN_EVENTS, batch.rows, events.columns, BY_FOUR_WEEKS), spark)
+        old = stored_near(batch.tables, SEEN_EVENTS, new, "slot", BY_FOUR_WEEKS)
+        found = matches(new, old.unionByName(new)).union(matches(old, new))
+        return [Change.append(SEEN_EVENTS, new, BY_FOUR_WEEKS), Change.append(CONFIRMATIONS, found)]
+
+    run_stream(store, CONFIRMATIONS, events, confirm, feed)
+    return stored_or_empty(store.tables, CONFIRMATIONS, matches(events, events).schema)

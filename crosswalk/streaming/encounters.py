@@ -1,35 +1,50 @@
-"""Following the appointment feed. An encounter can be delivered again at any later time, and counts once."""
+"""Following the appointment feed. An encounter can be delivered again at any later time, and counts once.
+
+Repeats are found in the stored rows of the months that a batch touches, so these streams keep no other state.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.functions.clock import month_of
+from crosswalk.functions.clock import falls_in, month_of, time_literal
 from crosswalk.functions.logic import first_match
+from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import union_all
 from crosswalk.records.appointments import WORKPLACE_KEY, appointments, summarize_activity
-from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.settings import DEFAULTS, DateRange, Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import Store, open_store
+from crosswalk.sources.tables import Tables
 from crosswalk.streaming.feeds import (
     CATCH_UP,
     Feed,
-    keep_current,
+    MicroBatch,
+    Step,
     read_feed,
+    run_step,
     run_stream,
     stored_or_empty,
-    without_repeats,
+    unseen,
 )
 
 LANDED = "encounters_by_month"
 QUARANTINED = "encounters_quarantine"
 ACTIVITY = "encounter_activity"
+COUNTED = "encounter_activity_appointments"
 
 # An encounter is of no use without these. The first one that is null is named as its problem.
 REQUIRED_COLUMNS = ("provider_id", "facility_id", "enc_ts")
 
+BY_MONTH = "trunc(date(enc_ts), 'month')"
+
 
 def stream_encounter_ingest(
     spark: SparkSession, source: str, output: str | None = None, feed: Feed = CATCH_UP
@@ -38,20 +53,20 @@ def stream_encounter_ingest(
     store = open_store(spark, source, output)
     usable = F.col("problem").isNull()
     arrivals = (
-        without_repeats(read_feed(spark, source, "encounters", feed), ["encounter_id"])
+        read_feed(spark, source, "encounters", feed)
         .withColumn("problem", first_match({name: F.col(name).isNull() for name in REQUIRED_COLUMNS}))
         .withColumn("enc_month", F.when(usable, month_of("enc_ts")))
     )
 
-    def land(batch: DataFrame) -> list[Change]:
-        rows = stage(batch, spark)
+    def land(batch: MicroBatch) -> list[Change]:
+        good, bad = batch.rows.filter(usable).drop("problem"), batch.rows.filter(~usable).drop("enc_month")
         return [
-            Change.append(LANDED, rows.filter(usable).drop("problem"), partition_by="enc_month"),
-            Change.append(QUARANTINED, rows.filter(~usable).drop("enc_month")),
+            Change.append(LANDED, unseen(batch.tables, LANDED, good, ["encounter_id"], "enc_month"), "enc_month"),
+            Change.append(QUARANTINED, unseen(batch.tables, QUARANTINED, bad, ["encounter_id"])),
         ]
 
     run_stream(store, LANDED, arrivals, land, feed)
-    stored = union_all(stored_or_empty(store, table, arrivals.schema) for table in (LANDED, QUARANTINED))
+    stored = union_all(stored_or_empty(store.tables, table, arrivals.schema) for table in (LANDED, QUARANTINED))
     return stored.select(*SCHEMAS["encounters"].names, "enc_month", "problem")
 
 
@@ -64,9 +79,58 @@ def stream_encounter_activity(
 ) -> DataFrame:
     """Keep the table of who works where in the planning window current, and return it.
 
-    Each window has a table and a checkpoint of its own, since counts of different windows must not mix.
+    Appointments beyond the window are kept as well. When the window moves on, the table is counted anew from the
+    months that it then covers; otherwise a batch adds its own appointments to the totals.
+    """
+    store = open_store(spark, source, output)
+
+    def count(batch: MicroBatch) -> list[Change]:
+        window = batch.settings.window
+        booked = appointments(batch.rows, settings).filter(F.col("enc_ts") >= time_literal(window.start))
+        fresh = stage(unseen(batch.tables, COUNTED, booked, ["encounter_id"], BY_MONTH), spark)
+        kept, due = Change.append(COUNTED, fresh, BY_MONTH), fresh.filter(falls_in("enc_ts", window))
+        if last_window(batch.tables, ACTIVITY) != window:
+            due = union_all([due, *stored_on_days(batch.tables, COUNTED, window)])
+            return [kept, Change.overwrite(ACTIVITY, summarize_activity(due))]
+        added = summarize_activity(due)
+        totals = [F.min("first_appt"), F.max("last_appt"), F.sum("appointments")]
+
+        def add_up(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(added).groupBy(*WORKPLACE_KEY).agg(*totals).toDF(*added.columns)
+
+        return [kept, Change.rewrite(ACTIVITY, added, WORKPLACE_KEY, add_up)]
+
+    follow_encounters(store, ACTIVITY, source, count, feed, settings)
+    nothing = appointments(parameter_table(spark, [], SCHEMAS["encounters"]), settings)
+    return stored_or_empty(store.tables, ACTIVITY, summarize_activity(nothing).schema)
+
+
+def follow_encounters(store: Store, name: str, source: str, step: Step, feed: Feed, settings: Settings) -> None:
+    """Run a step on arriving encounters under a planning window that may move on, but never back.
+
+    A job that has caught up runs the step once more without encounters if the window has moved since its last batch.
     """
-    booked = appointments(read_feed(spark, source, "encounters", feed), settings, settings.window)
-    totals = summarize_activity(without_repeats(booked, ["encounter_id"]))
-    table = f"{ACTIVITY}_{settings.window.label}"
-    return keep_current(open_store(spark, source, output), table, totals, WORKPLACE_KEY, feed)
+
+    def in_window(batch: MicroBatch) -> Sequence[Change]:
+        window, earlier = batch.settings.window, last_window(batch.tables, name)
+        if earlier and (window.start < earlier.start or window.end < earlier.end):
+            raise ValueError(f"{name} has moved on to {earlier.label}; an earlier window needs a new store")
+        batch.marks[f"window of {name}"] = [day.isoformat() for day in window]
+        return step(batch)
+
+    run_stream(store, name, read_feed(store.spark, source, "encounters", feed), in_window, feed, settings)
+    now = replace(settings, run_at=feed.clock()) if feed.clock else settings
+    if last_window(store.tables, name) not in (None, now.window):
+        run_step(store, in_window, parameter_table(store.spark, [], SCHEMAS["encounters"]), now)
+
+
+def last_window(tables: Tables, name: str) -> DateRange | None:
+    """The window of the last batch that ``follow_encounters`` has committed under this name."""
+    days = tables.marks.get(f"window of {name}")
+    return days and DateRange(*map(date.fromisoformat, days))
+
+
+def stored_on_days(tables: Tables, table: str, days: DateRange) -> list[DataFrame]:
+    """The appointments on some days in a table that is divided by month; nothing if there is no such table yet."""
+    months = sorted({day.replace(day=1).isoformat() for day in days.days()})
+    return [tables.read(table, partitions=months).filter(falls_in("enc_ts", days))] if table in tables.entries else []

@@ -1,28 +1,36 @@
-"""Reading a source table as a stream, and committing each micro-batch to a store exactly once."""
+"""Reading a table as a stream, and committing each micro-batch to a store exactly once."""
 
 from __future__ import annotations
 
-import posixpath
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from threading import Lock
+from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from crosswalk.operators.literals import parameter_table
-from crosswalk.session import SHUFFLE_PARTITIONS
+from crosswalk.operators.mutations import union_all
+from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources import files
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS
-from crosswalk.sources.scratch import short_lived_staging
-from crosswalk.sources.store import Change, Store
-from crosswalk.sources.tables import open_tables
+from crosswalk.sources.scratch import short_lived_staging, stage
+from crosswalk.sources.store import Store
+from crosswalk.sources.tables import Tables, open_tables
 
 CHECKPOINTS = "_checkpoints"
 
+# How often a micro-batch is worked out when other jobs keep committing to its store first.
+COMMIT_ATTEMPTS = 5
+
 # State is never evicted, so it is kept on disk, and a checkpoint holds only what a batch has changed.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,70 +49,91 @@ class Feed:
     """Where a stream's files arrive, and how it takes them in.
 
     Attributes:
-        location: A folder with the ``<table>.parquet`` to follow, if that is not the job's source.
+        location: A folder with the ``<table>.parquet`` to follow, or a store, if that is not the job's source.
         every: Look for new files at this interval, such as ``"1 minute"``, and never return. By default a job
             takes in what is there, returns, and goes on from that point when it is next started.
         max_files: The most files in a micro-batch. If given, it replaces ``max_bytes``.
         max_bytes: The most bytes in a micro-batch, so that a large backlog is taken in steps.
+        clock: Gives each micro-batch its run time, and with that its window. By default all have that of the settings.
     """
 
     location: str | None = None
     every: str | None = None
     max_files: int | None = None
     max_bytes: int = 64 * 2**30
+    clock: Callable[[], datetime] | None = None
 
 
 CATCH_UP = Feed()
 
 
-def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataFrame:
-    """A table as a stream of the files in its folder, with its declared schema."""
-    path, *later_writes = open_tables(spark, feed.location or source).entries[table].folders
-    if later_writes:
-        raise ValueError(f"Jobs have changed {table}, so it is no longer one folder to follow; name a feed location")
-    if not files.exists(spark, path):
-        raise FileNotFoundError(path)
-    # Written as a pattern, the path may be a folder of files or, which a file stream otherwise refuses, one file.
-    pattern = f"{posixpath.dirname(path)}/{{{posixpath.basename(path)}}}"
-    limit = {"maxFilesPerTrigger": feed.max_files} if feed.max_files else {"maxBytesPerTrigger": feed.max_bytes}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(pattern)
+@dataclass(frozen=True)
+class MicroBatch:
+    """The rows that have arrived, the tables that they meet, and the settings with the batch's own run time.
 
+    What a job puts in ``marks`` is committed together with the batch.
+    """
 
-def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stream without the rows whose key it has seen before, however long ago.
+    rows: DataFrame
+    tables: Tables
+    settings: Settings
+    marks: dict[str, Any] = field(default_factory=dict)
 
-    Spark sends all copies of a row to the one task that keeps its state. So copies within an Arrow batch are
-    dropped before that shuffle, and a flood of one row reaches that task as a trickle.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+Step = Callable[[MicroBatch], Sequence[Change]]
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataFrame:
+    """A table as a stream with its declared schema: of the files in a plain folder, or the rows that a store gets."""
+    location = files.qualified(spark, str(feed.location or source))
+    tables = open_tables(spark, location)
+    folders, arrivals = tables.entries[table].folders(), []
+    if tables.version:
+        folders, *arrivals = Store(location, tables).open_feed(table)
+    elif not files.exists(spark, folders[0]):
+        raise FileNotFoundError(folders[0])
+
+    # A file stream takes one pattern, which may name several folders of a file system and even single files.
+    patterns = defaultdict(list)
+    for folder in [*folders, *arrivals]:
+        root, path = re.fullmatch(r"([^/]+(?://[^/]*)?)/(.*)", folder).groups()
+        patterns[root].append(re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) + "/*" * (folder in arrivals))
+    limit = {"maxFilesPerTrigger": feed.max_files} if feed.max_files else {"maxBytesPerTrigger": feed.max_bytes}
+    return union_all(
+        spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(f"{root}/{{{','.join(paths)}}}")
+        for root, paths in patterns.items()
+    )
 
 
 def run_stream(
     store: Store,
     name: str,
     rows: DataFrame,
-    changes_for: Callable[[DataFrame], Sequence[Change]],
+    step: Step,
     feed: Feed,
+    settings: Settings = DEFAULTS,
     mode: str = "append",
 ) -> None:
     """Commit the changes that each micro-batch of ``rows`` calls for.
 
     The batch number is committed along with them. After a stop Spark offers its last batch again, and a batch
-    that the store already has is passed over. So nothing is lost or done twice.
+    that the store already has is passed over. So nothing is lost or done twice. A batch's time is noted before any
+    work, so it keeps that time when it is offered again.
     """
     checkpoint = f"{store.location}/{CHECKPOINTS}/{name}"
     if checkpoint in store.tables.marks and not files.exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which files the store has taken in")
 
+    def run_time(batch_id: int) -> datetime:
+        if not feed.clock:
+            return settings.run_at
+        if not files.exists(store.spark, note := f"{checkpoint}/times/{batch_id}.json"):
+            files.publish_json(store.spark, note, feed.clock().isoformat())
+        return datetime.fromisoformat(files.read_json(store.spark, note))
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.tables.marks.get(checkpoint, -1):
-            with short_lived_staging(store.spark):
-                store.commit(*changes_for(batch), marks={checkpoint: batch_id})
+            run_step(store, step, batch, replace(settings, run_at=run_time(batch_id)), {checkpoint: batch_id})
         else:
             # Spark saves the state of a batch only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -118,17 +147,54 @@ def run_stream(
         query.stop()
 
 
+def run_step(
+    store: Store, step: Step, rows: DataFrame, settings: Settings, marks: dict[str, Any] | None = None
+) -> None:
+    """Commit what a step makes of some rows. If another job commits first, the step starts again from that commit."""
+    for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
+        store.refresh()
+        batch = MicroBatch(rows, store.tables, settings, dict(marks or {}))
+        try:
+            with short_lived_staging(store.spark):
+                store.commit(*step(batch), marks=batch.marks)
+            return
+        except FileExistsError:
+            if not attempts_left:
+                raise
+
+
 def keep_current(store: Store, table: str, totals: DataFrame, key: Sequence[str], feed: Feed) -> DataFrame:
     """Keep a stored table equal to a streaming aggregate by upserting the rows that change; return the table."""
-    run_stream(store, table, totals, lambda changed: [Change.upsert(table, changed, key)], feed, "update")
-    return stored_or_empty(store, table, totals.schema)
 
+    def upsert(batch: MicroBatch) -> list[Change]:
+        return [Change.upsert(table, stage(batch.rows, store.spark), key)]
 
-def stored_or_empty(store: Store, table: str, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+    run_stream(store, table, totals, upsert, feed, mode="update")
+    return stored_or_empty(store.tables, table, totals.schema)
+
+
+def stored_or_empty(tables: Tables, table: str, schema: StructType) -> DataFrame:
     """A stream's table, which does not exist until the stream has seen its first file."""
-    if table not in store.tables.entries:
-        return parameter_table(store.spark, [], schema)
-    return store.tables.read(table, matching=matching)
+    return tables.read(table) if table in tables.entries else parameter_table(tables.spark, [], schema)
+
+
+def stored_near(tables: Tables, table: str, rows: DataFrame, number: str, partition_by: str | None = None) -> DataFrame:
+    """Those rows of a stored table that lie in the same partitions as ``rows``, and in their range of a number."""
+    if table not in tables.entries:
+        return parameter_table(tables.spark, [], rows.schema)
+    partition = F.expr(partition_by or "NULL").cast("string")
+    names, lowest, highest = rows.agg(F.collect_set(partition), F.min(number), F.max(number)).first()
+    return tables.read(table, partitions=names if partition_by else None).filter(F.col(number).between(lowest, highest))
+
+
+def unseen(
+    tables: Tables, table: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None
+) -> DataFrame:
+    """The distinct rows whose key the stored table does not have yet, however long ago it came.
+
+    Copies are combined in each task before the shuffle, so a flood of one row does not gather anywhere.
+    """
+    return rows.distinct().join(stored_near(tables, table, rows, key[0], partition_by), list(key), "left_anti")
 
 
 def _triggered(writer: DataStreamWriter, feed: Feed) -> DataStreamWriter:
@@ -138,10 +204,9 @@ def _triggered(writer: DataStreamWriter, feed: Feed) -> DataStreamWriter:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open, just while a query starts and copies them."""
-    defaults = {**STATE_STORE_CONF, SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    unset = [key for key in STATE_STORE_CONF if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, defaults[key])
+        spark.conf.set(key, STATE_STORE_CONF[key])
     try:
         yield
     finally:

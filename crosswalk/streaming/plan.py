@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY
+from crosswalk.functions.clock import day_of, falls_in
+from crosswalk.operators.mutations import union_all
 from crosswalk.plans.enqueue import Proposal, assess, queue_since
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
-from crosswalk.records.appointments import WORKPLACE_KEY, workplaces
+from crosswalk.records.appointments import WORKPLACE_KEY, appointments
+from crosswalk.records.interfaces import in_planning_order
 from crosswalk.records.providers import eligible
-from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.settings import DEFAULTS, DateRange, Settings
+from crosswalk.sources.changes import Change
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import Change, open_store
+from crosswalk.sources.store import open_store
 from crosswalk.sources.tables import open_tables
-from crosswalk.streaming.feeds import CATCH_UP, Feed, read_feed, run_stream
+from crosswalk.streaming.encounters import BY_MONTH, follow_encounters, last_window, stored_on_days
+from crosswalk.streaming.feeds import CATCH_UP, Feed, MicroBatch
 
 QUARANTINED_GAPS = "gaps_quarantine"
+EARLY_BOOKINGS = "early_bookings"
 
 
 def stream_plan_queue(
@@ -33,21 +40,32 @@ def stream_plan_queue(
     The other tables are taken as they are when the job starts. So every gap that an appointment could bring
     into scope is found once, and a batch only looks up its own. A stream cannot take back a load: a gap that
     breaks a constraint goes to ``gaps_quarantine`` alone, and its interface carries on.
+
+    An appointment beyond the window waits in ``early_bookings``, and is planned once the window reaches it.
     """
     store, original = open_store(spark, source, output), open_tables(spark, source)
     scope = Scope.live(store.tables, settings)
     columns = [*MAPPING_COLUMNS, "facility_id", "facility_code", "specialty", "new_code", "has_existing", "code_id"]
     possible_gaps = stage(scope.gaps(eligible(store.tables, settings)).select(*columns))
+    interfaces = in_planning_order(scope.interfaces)
+
+    def plan(batch: MicroBatch) -> list[Change]:
+        window = batch.settings.window
+        booked = appointments(batch.rows, settings).filter(day_of("enc_ts") >= window.start)
+        days = stage(booked.select(*WORKPLACE_KEY, day_of("enc_ts").cast("timestamp_ntz")).distinct(), spark)
+        planned_until = (last_window(batch.tables, "plan") or window).end
+        reached = DateRange(max(window.start, planned_until + timedelta(days=1)), window.end)
+        waited = stored_on_days(batch.tables, EARLY_BOOKINGS, reached)
+        due = union_all([days.filter(falls_in("enc_ts", window)), *waited])
 
-    def plan(encounters: DataFrame) -> list[Change]:
-        booked = stage(workplaces(encounters, settings, settings.window), spark)
-        gaps = possible_gaps.join(booked, WORKPLACE_KEY, "left_semi")
+        gaps = possible_gaps.join(due, WORKPLACE_KEY, "left_semi")
         broken = gaps.filter(GAP_CONSTRAINTS.are_broken()).withColumn("violations", GAP_CONSTRAINTS.violations())
         sound = assess(gaps, scope).filter(~F.col("is_broken"))
-        proposal = Proposal(sound, replace(scope, tables=store.tables))
-        return [proposal.merge_few(scope.interfaces), Change.upsert(QUARANTINED_GAPS, broken, MAPPING_KEY)]
+        return [
+            Proposal(sound, replace(scope, tables=batch.tables, settings=batch.settings)).merge(interfaces),
+            Change.upsert(QUARANTINED_GAPS, broken, MAPPING_KEY),
+            Change.append(EARLY_BOOKINGS, days.filter(day_of("enc_ts") > window.end), BY_MONTH),
+        ]
 
-    # Another window brings other appointments into scope, so it starts again from the first file.
-    name = f"plan_{settings.window.label}"
-    run_stream(store, name, read_feed(spark, source, "encounters", feed), plan, feed)
+    follow_encounters(store, "plan", source, plan, feed, settings)
     return queue_since(original, store.tables)

@@ -5,18 +5,19 @@ from datetime import datetime
 import pytest
 
 from crosswalk import LAB, PM, Settings
-from crosswalk.apply import run
 from crosswalk.apply.restart import DrillStop, stop_run
 from crosswalk.apply.run import apply_lab, apply_pending, apply_pm
 from crosswalk.apply.steps import upsert_pm_codes
 from crosswalk.families import FAMILIES
+from crosswalk.plans.loaders import plan_all
 from crosswalk.settings import DEFAULTS
+from crosswalk.sources import changes
 from crosswalk.sources.schemas import LINEAGE, SCHEMAS
-from crosswalk.sources.store import Store, open_store
+from crosswalk.sources.store import SourceChangedError, Store, open_store
 from crosswalk.sources.tables import open_tables
 from tests.support.clinic import LOCAL_RUN_AT, NPI, RUN_AT, SYSTEM_USER, Clinic
 from tests.support.cycle import CORRECTIONS
-from tests.support.tables import assert_same_rows, specified, values
+from tests.support.tables import add_file, assert_same_rows, specified, values
 
 
 def assert_fully_applied(tables, source):
@@ -96,15 +97,25 @@ def test_both_runs_store_all_tables_and_further_runs_change_none(spark, odd, tmp
     assert all(second.entries[table] == first.entries[table] for table in SCHEMAS)
 
 
-def test_a_few_entries_do_not_rewrite_large_tables(spark, odd, monkeypatch):
-    monkeypatch.setattr(run, "REWRITE_BYTES", 0)
-    monkeypatch.setattr(run, "REWRITE_BYTES_PER_ENTRY", 1)
+def test_tables_of_many_buckets_end_up_the_same(spark, odd, monkeypatch):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 1_500)
     store = open_store(spark, odd)
     apply_pending(store, DEFAULTS, FAMILIES)
-    assert all(odd in store.tables.entries[table].folders[0] for table in CORRECTIONS)
+    assert all(store.tables.entries[table].buckets > 1 for table in CORRECTIONS if table != "audit_log")
     assert_fully_applied(store.tables, odd)
 
 
+def test_a_pending_row_that_reaches_the_source_after_its_copy_is_an_error(spark, tmp_path):
+    clinic, output = Clinic(), str(tmp_path / "store")
+    clinic.add_provider(100)
+    clinic.enqueue(PM, 100)
+    source = clinic.write(tmp_path)
+    plan_all(spark, source, output)
+    add_file(source, "mapping_queue", [{**clinic.rows["mapping_queue"][0], "queue_id": 50}])
+    with pytest.raises(SourceChangedError, match="mapping_queue"):
+        apply_pm(spark, source, output)
+
+
 def test_a_stopped_run_shows_nothing_and_its_restart_writes_only_the_rest(spark, odd, tmp_path):
     with pytest.raises(DrillStop):
         apply_pending(open_store(spark, odd, str(tmp_path)), DEFAULTS, FAMILIES, before_acknowledging=stop_run)

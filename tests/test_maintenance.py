@@ -103,7 +103,8 @@ def test_consolidating_keeps_every_row_and_lists_the_folders_that_are_no_longer_
     unused = {row.folder for row in consolidate_store(spark, store, store).collect()}
     after = open_tables(spark, store)
     for table, entry in after.entries.items():
-        assert len(entry.folders) == 1
+        assert all(len(folders) == 1 for folders in entry.partitions.values())
         assert_same_rows(after.read(table), before.read(table))
-    in_use = {folder for entry in after.entries.values() for folder in entry.folders}
-    assert unused == {f"file:{folder}" for folder in tmp_path.glob("*/write=*")} - in_use
+    in_use = {file.replace("///", "/") for table in after.entries for file in after.read(table).inputFiles()}
+    for file in map("file:{}".format, tmp_path.rglob("*.parquet")):
+        assert (file in in_use) != file.startswith(tuple(unused))

@@ -4,7 +4,7 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from crosswalk.apply.cycle import reconcile_all
@@ -15,12 +15,12 @@ from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.dry_run import mapping_actions
 from crosswalk.plans.loaders import plan_all
-from crosswalk.records.queue import QUEUE, pending_entries
+from crosswalk.records.queue import QUEUE, pending_entries, read_pending
 from crosswalk.reports.identity import likely_duplicate_providers
 from crosswalk.settings import DEFAULTS
 from crosswalk.sources.tables import open_tables
+from crosswalk.streaming.feeds import unseen
 
-READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -28,12 +28,28 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_product_no_python_per_row_and_no_window_over_everything(spark, odd, set_conf, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_no_product_no_python_per_row_and_no_window_over_everything(spark, odd, set_conf, monkeypatch, name):
     set_conf(NO_BROADCAST)
-    plan = plan_of(JOBS[name](spark, odd))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        writes.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    result = JOBS[name](spark, odd)
+    assert writes or "output" not in inspect.signature(JOBS[name]).parameters
+    for plan in [*writes, plan_of(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+        assert not (name.startswith("stream_") and "MapInArrow" in plan)
+
+
+def test_a_flood_of_one_row_is_combined_before_the_shuffle(spark, empty):
+    flood = spark.range(100_000, numPartitions=4).selectExpr("id DIV 100000 AS encounter_id")
+    plan = plan_of(unseen(open_tables(spark, empty), "encounters", flood, ["encounter_id"]))
+    assert re.search(r"Exchange hashpartitioning\(encounter_id.*\n.*HashAggregate", plan)
 
 
 def test_all_interfaces_share_one_narrow_filtered_scan_of_the_encounters(spark, odd, set_conf):
@@ -49,10 +65,19 @@ def test_drawing_cuts_reads_only_the_columns_that_it_needs(spark, odd):
     assert "ReadSchema: struct<queue_id:bigint,mapping_type:string,is_implemented:int>" in plan_of(draws)
 
 
-def test_planning_does_not_rewrite_the_queues_history(spark, odd, tmp_path):
+def test_once_a_store_has_its_queue_a_cycle_neither_reads_nor_rewrites_the_history(spark, odd, tmp_path):
     plan_all(spark, odd, str(tmp_path))
-    _, written = open_tables(spark, str(tmp_path)).entries[QUEUE].layers
-    assert spark.read.parquet(*written.folders).select("is_implemented").distinct().collect() == [(0,)]
+    planned = open_tables(spark, str(tmp_path))
+    assert spark.read.parquet(*read_pending(planned).inputFiles()).filter("is_implemented <> 0").isEmpty()
+    reconcile_all(spark, str(tmp_path))
+    history = [tables.entries[QUEUE].partitions["commits_0"] for tables in (planned, open_tables(spark, str(tmp_path)))]
+    assert history[1][:-1] == history[0] and planned.entries[QUEUE].highest_id is not None
+
+
+def test_large_input_without_a_hot_group_is_windowed_without_staging(spark):
+    rows = spark.range(20_000_000, numPartitions=8).withColumn("key", F.col("id") % 500)
+    numbered = OrderedGroups(draw_cuts(rows), ["key"], ["id"]).scan(rows, number=row_number())
+    assert numbered.inputFiles() == [] and "Join" not in plan_of(numbered)
 
 
 @pytest.fixture

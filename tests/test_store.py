@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from crosswalk.operators.literals import parameter_table
-from crosswalk.sources import files
-from crosswalk.sources import store as store_module
+from crosswalk.sources import changes, files
+from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, SCHEMAS, schema_of
 from crosswalk.sources.scratch import shared_folder, short_lived_staging, stage
 from crosswalk.sources.snapshot import SchemaError, snapshot_source_tables, take_snapshot
-from crosswalk.sources.store import Change, open_output, open_store
-from crosswalk.sources.tables import DELETED, open_tables
+from crosswalk.sources.store import open_output, open_store
+from crosswalk.sources.tables import open_tables
 from tests.support.tables import add_file, bag, dicts
 
 
@@ -25,36 +25,59 @@ def pairs(spark, rows):
 
 
 def test_any_sequence_of_changes_reads_like_a_table_that_was_changed_in_place(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SUPERSEDING_WRITES", 6)
+    monkeypatch.setattr(changes, "FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 1_500)
     random, store, expected = Random(3), open_output(spark, str(tmp_path)), {}
     for step in range(24):
         fresh = {100 * step + n: random.choice([1, 2, None]) for n in range(3)}
-        kind = random.choice(["append", "where", "upsert", "upsert"])
+        kind = random.choice(["append", "replace", "upsert", "upsert"])
         if kind == "append":
             store.commit(Change.append("t", pairs(spark, fresh.items())))
             expected |= fresh
-        elif kind == "where":
-            store.commit(Change.overwrite_where("t", "value = 1", pairs(spark, fresh.items())))
+        elif kind == "replace":
+            store.commit(Change.replace_partitions("t", ["1"], pairs(spark, fresh.items()), "value"))
             expected = {key: value for key, value in expected.items() if value != 1} | fresh
         else:
-            changed = {key: random.choice([1, 2, None, -1]) for key in random.choices([*expected, *fresh], k=6)}
-            rows = pairs(spark, changed.items()).selectExpr("*", f"value <=> -1 AS {DELETED}")
-            store.commit(Change.upsert("t", rows, ["key"]))
-            expected = {key: value for key, value in (expected | changed).items() if value != -1}
+            changed = {key: random.choice([1, 2, None]) for key in random.choices([*expected, *fresh], k=6)}
+            store.commit(Change.upsert("t", pairs(spark, changed.items()), ["key"]))
+            expected |= changed
         stored = open_tables(spark, str(tmp_path))
-        assert sorted(stored.read("t").collect()) == sorted(expected.items())
-        assert sum(bool(layer.key or layer.where) for layer in stored.entries["t"].layers) < 6
+        assert (stored.version, sorted(stored.read("t").collect())) == (step + 1, sorted(expected.items()))
 
 
-def test_many_small_upserts_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SUPERSEDING_WRITES", 3)
-    store = open_output(spark, str(tmp_path))
+def test_one_changed_row_rewrites_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 50_000)
+    store, read = open_output(spark, str(tmp_path)), []
     store.commit(Change.overwrite("t", spark.range(50_000).selectExpr("id AS key", "id AS value")))
-    (base,) = store.tables.entries["t"].folders
-    for rows in ([(1, 10), (2, None)], [(1, 11)], [(3, None), (-1, 12)]):
-        store.commit(Change.upsert("t", pairs(spark, rows).selectExpr("*", f"value IS NULL AS {DELETED}"), ["key"]))
-    assert [folder == base for folder in store.tables.entries["t"].folders] == [True, False]
-    assert sorted(store.tables.read("t").filter("key < 5").collect()) == [(-1, 12), (0, 0), (1, 11), (4, 4)]
+    store.commit(Change.upsert("t", pairs(spark, [(1, 10), (-1, 12)]), ["key"]))
+    before = store.tables.entries["t"].folders()
+
+    def remove(stored):
+        read.extend(stored.inputFiles())
+        return stored.filter("key <> 2")
+
+    store.commit(Change.rewrite("t", pairs(spark, [(2, None)]), ["key"], remove))
+    after = store.tables.entries["t"].folders()
+    assert len(before) == len(after) > 5 and len(set(after) - set(before)) == len(read) == 1
+    assert sorted(store.tables.read("t").filter("key < 4").collect()) == [(-1, 12), (0, 0), (1, 10), (3, 3)]
+
+
+def test_a_table_that_has_grown_is_dealt_into_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 50_000)
+    store, counts = open_output(spark, str(tmp_path)), []
+    for keys in (spark.range(10), spark.range(50_000), spark.range(1)):
+        store.commit(Change.upsert("t", keys.selectExpr("id AS key", "id AS value"), ["key"]))
+        counts.append(store.tables.entries["t"].buckets)
+    assert counts[:2] == [1, 1] and counts[2] > 5 and store.tables.read("t").count() == 50_000
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FOLDERS_PER_PARTITION", 4)
+    store = open_output(spark, str(tmp_path))
+    for step in range(11):
+        store.commit(Change.append("t", pairs(spark, [(step, 7)]), partition_by="value"))
+        assert len(store.tables.entries["t"].folders()) < 4
+    assert sorted(store.tables.read("t", partitions=["7"]).collect()) == [(step, 7) for step in range(11)]
 
 
 def test_a_commit_with_a_failed_write_changes_no_table(spark, tmp_path):

@@ -1,24 +1,33 @@
 """Streams end with the result of their SQL whatever the order of arrival, and however they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crosswalk import PM
+from crosswalk import PM, Settings
+from crosswalk.apply.cycle import reconcile_all
+from crosswalk.apply.run import apply_pm
 from crosswalk.families import FAMILIES, MAPPING_COLUMNS
 from crosswalk.jobs import JOBS
-from crosswalk.records.queue import QUEUE, entries
+from crosswalk.operators.literals import parameter_table
+from crosswalk.plans.loaders import plan_all
+from crosswalk.records.queue import QUEUE, entries, queue_change
+from crosswalk.sources import changes, files
 from crosswalk.sources.schemas import LINEAGE, SCHEMAS
+from crosswalk.sources.snapshot import snapshot_source_tables
 from crosswalk.sources.store import Store, open_store
 from crosswalk.sources.tables import open_tables
 from crosswalk.streaming.apply import stream_apply_queue
 from crosswalk.streaming.audit import stream_audit_hourly, stream_edit_sessions
+from crosswalk.streaming.encounters import stream_encounter_activity
 from crosswalk.streaming.feeds import CHECKPOINTS, Feed
-from crosswalk.streaming.plan import QUARANTINED_GAPS
-from tests.support.clinic import Clinic
+from crosswalk.streaming.plan import QUARANTINED_GAPS, stream_plan_queue
+from crosswalk.streaming.unattended import stream_follow_planner
+from tests.support.clinic import NPI, RUN_AT, Clinic
+from tests.support.cycle import WRITTEN_TABLES
 from tests.support.tables import add_file, assert_same_rows, specified, values, write_tables
 
 # The tables that each job follows.
@@ -108,6 +117,108 @@ def test_a_late_entry_changes_neither_a_newer_value_nor_a_new_row_and_a_repeat_d
     assert values(codes, "code_id", "code", "source_queue_id") == [(1, "NEWER", 2), (2, "INSERTED", 3)]
 
 
+@pytest.mark.parametrize("bucket_bytes", [changes.BUCKET_BYTES, 500])
+def test_a_batch_run_in_between_does_not_let_a_late_entry_win(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", bucket_bytes)
+    clinic, output, feed = Clinic(), str(tmp_path / "store"), Feed(str(tmp_path / "feed"))
+    clinic.add_code(100, "BAD", labs=())
+    clinic.add_code(101, "BAD", labs=())
+    clinic.enqueue(PM, 101, "OTHER", code_id=2)
+    source = clinic.write(tmp_path)
+    clinic.enqueue(PM, 100, "OLDER", code_id=1)
+    clinic.enqueue(PM, 100, "NEWER", code_id=1)
+    _, older, newer = clinic.rows[QUEUE]
+
+    add_file(feed.location, QUEUE, [newer])
+    stream_apply_queue(spark, source, output, feed=feed)
+    apply_pm(spark, source, output)
+    add_file(feed.location, QUEUE, [older])
+    codes = stream_apply_queue(spark, source, output, feed=feed)
+    assert values(codes, "code_id", "code") == [(1, "NEWER"), (2, "OTHER")]
+
+
+def test_apply_follows_a_planner_and_the_dashboard_follows_apply_in_place(spark, tmp_path, monkeypatch):
+    clinic, store = Clinic(), str(tmp_path / "store")
+    clinic.add_provider(100, labs=())
+    clinic.enqueue(PM, 101)
+    snapshot_source_tables(spark, clinic.write(tmp_path), store)
+    stream_apply_queue(spark, store, store)
+    assert values(stream_audit_hourly(spark, store, store), "entries") == [(1,)]
+
+    # The planner dies between its commit and handing its new rows to the feed.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move", lambda *_: 1 / 0)
+        plan_all(spark, store, store)
+    for _ in range(2):
+        codes = stream_apply_queue(spark, store, store)
+        assert values(codes.filter("old_code_id IS NULL"), "item_id", "code") == [(100, NPI), (101, NPI)]
+        assert values(stream_audit_hourly(spark, store, store), "entries") == [(2,)]
+    assert values(open_tables(spark, store).read(QUEUE), "queue_id", "is_implemented") == [(1, 1), (2, 1)]
+
+
+def test_a_batch_is_worked_out_again_if_a_planner_commits_first(spark, tmp_path, monkeypatch):
+    clinic, location, publish = Clinic(), str(tmp_path / "store"), Store.publish
+    clinic.enqueue(PM, 100)
+    store = open_store(spark, clinic.write(tmp_path), location)
+    store.open_feed(QUEUE)
+    clinic.enqueue(PM, 101)
+    second = parameter_table(spark, [map(clinic.rows[QUEUE][1].get, SCHEMAS[QUEUE].names)], SCHEMAS[QUEUE])
+
+    def lose_the_race_once(*arguments):
+        monkeypatch.undo()
+        store.commit(queue_change(second).with_highest_id(2))
+        publish(*arguments)
+
+    monkeypatch.setattr(Store, "publish", lose_the_race_once)
+    for _ in range(2):
+        stream_apply_queue(spark, location)
+    assert values(open_tables(spark, location).read("audit_log"), "key_field") == [(100,), (101,)]
+
+
+def test_the_unattended_automation_equals_a_cycle_at_each_run_time_even_if_stopped(spark, odd, tmp_path):
+    followed, cycled = str(tmp_path / "followed"), str(tmp_path / "cycled")
+    stream_follow_planner(spark, odd, followed, after_days=[0])
+    report = stream_follow_planner(spark, odd, followed)
+    for run_at in (RUN_AT + timedelta(days=days) for days in (0, 1, 31)):
+        expected = reconcile_all(spark, odd, cycled, Settings(run_at=run_at))
+        assert_same_rows(report.filter(report.run_date == run_at.date()).select(expected.columns), expected)
+    tables = open_tables(spark, cycled)
+    for table in WRITTEN_TABLES:
+        assert_same_rows(open_tables(spark, followed).read(table), tables.read(table))
+    noon = tables.read("audit_log").filter("hour(updated_at) = 12")
+    keys = noon.selectExpr("date(updated_at)", "decode(interface_type, 1, 'pm', 0, 'lab')", "interface_id").collect()
+    assert all(row.hour_entries == keys.count(row[:3]) for row in report.collect())
+
+
+def test_a_clock_moves_stamps_and_window_and_a_replayed_batch_keeps_its_time(spark, tmp_path, monkeypatch):
+    clinic, output, now = Clinic(), str(tmp_path / "store"), [RUN_AT]
+    for provider_id, day in [(100, date(2024, 4, 30)), (101, date(2024, 5, 1)), (102, date(2024, 5, 2))]:
+        clinic.add_provider(provider_id, labs=(), encounter={"enc_ts": datetime(*day.timetuple()[:3], 9)})
+    source, feed = clinic.write(tmp_path), Feed(clock=lambda: now[-1])
+    assert values(stream_plan_queue(spark, source, output, feed=feed), "provider_id") == [(100,)]
+
+    now.append(RUN_AT + timedelta(days=1))
+    add_file(source, "encounters", [])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "publish", lambda *_: 1 / 0)
+        stream_plan_queue(spark, source, output, feed=feed)
+    now.append(RUN_AT + timedelta(days=2))
+    queue = stream_plan_queue(spark, source, output, feed=feed)
+    assert values(queue, "provider_id", "created_at") == list(zip([100, 101, 102], now, strict=True))
+
+
+def test_the_activity_table_follows_the_window(spark, tmp_path):
+    clinic, output = Clinic(), str(tmp_path / "store")
+    clinic.add_provider(100, encounter={"enc_ts": datetime(2024, 2, 29)})
+    clinic.add_provider(101, encounter={"enc_ts": datetime(2024, 5, 1)})
+    source = clinic.write(tmp_path)
+    assert values(stream_encounter_activity(spark, source, output), "provider_id") == [(100,)]
+    tomorrow = Feed(clock=lambda: RUN_AT + timedelta(days=1))
+    assert values(stream_encounter_activity(spark, source, output, feed=tomorrow), "provider_id") == [(101,)]
+    with pytest.raises(ValueError, match="has moved on"):
+        stream_encounter_activity(spark, source, output)
+
+
 def test_a_late_entry_unites_two_sessions(spark, tmp_path):
     source = write_tables(tmp_path / "source", {})
     for hour, minute in [(10, 0), (9, 0), (10, 31), (9, 30)]:
