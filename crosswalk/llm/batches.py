@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a few dozen times this. Only a single text that is longer makes a larger batch.
@@ -17,6 +18,8 @@ BATCH_BYTES = 1 << 20
 # 2**64 / φ, an odd number whose multiples are spread evenly.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 
+Built = TypeVar("Built")
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
@@ -103,6 +106,21 @@ def map_texts(
     return F.arrow_udf(compute, returns)(F.struct(text, *others))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *inputs: object) -> Callable[[], Built]:
+    """A function that gives tasks ``build(*inputs)``. The inputs must be of bounded size, as they are broadcast.
+
+    A Python worker keeps a broadcast value from task to task, and with it what has been built from it.
+    """
+    shared = spark.sparkContext.broadcast({"inputs": inputs})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["inputs"])
+        return shared.value["built"]
+
+    return built
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers, with the constants of the SplitMix64 generator."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.llm.batches import lists, map_texts, raw_bytes, struct
+from crosswalk.llm.batches import lists, map_texts, once_per_worker, raw_bytes, struct
 from crosswalk.llm.columns import text_of, with_fields
 from crosswalk.llm.vocabulary import parse_ranks, read_file
 
@@ -148,20 +147,6 @@ class Codec:
         return parts == [token for token in pair if token]
 
 
-@dataclass
-class CodecSource:
-    """The content of a ranks file and a split pattern, from which the codec is built on first use."""
-
-    content: bytes
-    pattern: str
-    built: Codec | None = None
-
-    @property
-    def codec(self) -> Codec:
-        self.built = self.built or Codec(parse_ranks(self.content), self.pattern)
-        return self.built
-
-
 def encode_texts(rows: DataFrame, ranks_file: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add each text's packed ``token_ids`` and their number ``n_tokens``.
 
@@ -195,9 +180,8 @@ def encode_and_decode(rows: DataFrame, ranks_file: str, text: str = "text", patt
 def _with_codec(
     rows: DataFrame, ranks_file: str, pattern: str, method: Callable, returns: str, argument: Column
 ) -> Column:
-    # A Python worker keeps a broadcast value from task to task, and with it the codec and its memos.
-    source = rows.sparkSession.sparkContext.broadcast(CodecSource(read_file(ranks_file), pattern))
-    return map_texts(lambda: partial(method, source.value.codec), returns, argument)
+    codec = once_per_worker(rows.sparkSession, Codec, parse_ranks(read_file(ranks_file)), pattern)
+    return map_texts(lambda: partial(method, codec()), returns, argument)
 
 
 def _counted(rows: DataFrame) -> DataFrame:
