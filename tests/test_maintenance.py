@@ -70,7 +70,7 @@ def test_withdrawn_rows_leave_the_queue_whole_and_only_once(spark, odd, tmp_path
 def test_the_archive_is_divided_by_month_and_a_second_run_moves_nothing(spark, odd, tmp_path):
     first, second = (archive_done_actions(spark, odd, str(tmp_path)) for _ in range(2))
     assert_same_rows(second, first)
-    months = {f"archive_month={row['archive_month']}" for row in dicts(first) if row["stored_in"] == "archive"}
+    months = {f"part={row['archive_month']}" for row in dicts(first) if row["stored_in"] == "archive"}
     assert Counter(folder.name for folder in tmp_path.glob("mapping_queue_archive/*/*/")) == Counter(months)
 
 
