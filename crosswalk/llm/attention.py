@@ -22,6 +22,9 @@ from crosswalk.llm.batches import offsets_of, ranges, run_sums
 # Scores and logits are clipped to this, so their exponentials can neither overflow nor all vanish.
 LOGIT_LIMIT = 30.0
 
+# BLAS multiplies this many columns by a small matrix without first copying them, and nearly twice as fast.
+COLUMNS_PER_PRODUCT = 1008
+
 # The decay rates and the floor of the Adam optimizer.
 MOMENTUM, VARIANCE_DECAY, EPSILON = 0.9, 0.99, 1e-8
 
@@ -51,8 +54,8 @@ class Architecture:
     learning_rate: float = 0.02
 
     def __post_init__(self) -> None:
-        if not 1 <= self.stride <= self.context or self.embeddings < 4:
-            raise ValueError("The stride must lie between 1 and the context, and there must be four embeddings")
+        if not 1 <= self.stride <= self.context or self.embeddings < 4 or self.width % 2:
+            raise ValueError("A model needs a stride within its context, and at least four embeddings of even width")
 
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The named weights, as views of one vector."""
@@ -95,7 +98,7 @@ class Model:
 
         distance = np.arange(sizes.context - sizes.stride, sizes.context) - np.arange(sizes.context)[:, None]
         self._causal_mask, self._distance = distance >= 0, distance.clip(min=0)
-        self._embedding_cells = np.arange(sizes.embeddings * sizes.width).reshape(sizes.embeddings, -1)
+        self._embedding_pairs = np.arange(sizes.embeddings * sizes.width // 2).reshape(sizes.embeddings, -1)
 
         count = sum(math.prod(shape) for shape in sizes.shapes().values())
         self.flat = np.random.default_rng(seed).normal(0, sizes.width**-0.5, count).astype(np.float32)
@@ -105,20 +108,20 @@ class Model:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included. The offsets divide the ids into texts."""
-        windows, starts, used, bounds = self._windows(ids, offsets)
-        weights, totals = self.architecture.unpack(self.flat), np.empty(len(starts))
-        for first in range(0, len(starts), self.architecture.batch_windows):
-            batch = slice(first, first + self.architecture.batch_windows)
-            rows, targets, scored = self._batch(windows[starts[batch]], used[batch])
-            odds = self._forward(weights, rows)[-1]
-            chance = odds.take(self._target_cells(targets)) / odds.sum(axis=0)
-            each = (np.log(chance) + self._log_within_class.take(targets)) * scored
-            totals[batch] = each.reshape(len(rows), -1).sum(axis=1)
-        return run_sums(totals, bounds) / math.log(10)
+        windows, starts, used = self._windows(ids, offsets)
+        weights, sizes = self.architecture.unpack(self.flat), self.architecture
+        gate, chances = self._gate(weights, sizes.batch_windows), []
+        for first in range(0, len(starts), sizes.batch_windows):
+            batch = windows[starts[first : first + sizes.batch_windows]]
+            odds = self._forward(weights, gate, self._row.take(batch[:, :-1]))[-1]
+            chances.append(odds.take(self._target_cells(batch)) / odds.sum(axis=0))
+        of_class = np.log(np.concatenate(chances)[self._scored(used)], dtype=np.float64)
+        within_class = run_sums(self._log_within_class.take(ids), offsets) + self._log_within_class[self.end_id]
+        return (run_sums(of_class, offsets + np.arange(len(offsets))) + within_class) / math.log(10)
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, rates: tuple[float, float], seed: int) -> None:
         """One pass of Adam over all windows of the texts in random order, with the step size between two rates."""
-        windows, starts, used, _ = self._windows(ids, offsets)
+        windows, starts, used = self._windows(ids, offsets)
         order = np.random.default_rng(seed).permutation(len(starts))
         batches = np.array_split(order, math.ceil(len(order) / self.architecture.batch_windows))
         weights, mean, variance = self.architecture.unpack(self.flat), *np.zeros((2, len(self.flat)), np.float32)
@@ -132,71 +135,90 @@ class Model:
 
     def gradient(self, weights: dict[str, np.ndarray], windows: np.ndarray, used: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the first ``used`` targets of each window."""
-        rows, targets, scored = self._batch(windows, used)
-        inputs, queries, attention, features, hidden, d_logits = self._forward(weights, rows)
-        share = scored.astype(inputs.dtype) / int(used.sum())
+        rows = self._row.take(windows[:, :-1])
+        gate = self._gate(weights, len(rows))
+        inputs, queries, attention, features, hidden, d_logits = self._forward(weights, gate, rows)
+        share = self._scored(used).astype(inputs.dtype) / int(used.sum())
         d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[self._target_cells(targets)] -= share
-
-        d_hidden = weights["output"][:, :-1].T @ d_logits
-        d_hidden *= hidden[:-1] > 0
-        d_current, d_gathered = (weights["hidden"].T @ d_hidden).reshape(features.shape)
-        d_scores = _by_window(inputs, d_gathered, np.empty_like(attention))
-        d_scores -= np.einsum("ij,ij->j", d_gathered, features[1])
+        d_logits.ravel()[self._target_cells(windows)] -= share
+
+        # Each activation's memory is taken over by a gradient once it is spent, which keeps a batch in the cache.
+        d_output, is_active, width = _outer(d_logits, hidden), hidden[:-1] > 0, self.architecture.width
+        d_hidden = _product(weights["output"][:, :-1].T, d_logits, hidden[:-1])
+        d_hidden *= is_active
+        d_features = _product(weights["hidden"].T, d_hidden, np.empty_like(features))
+        d_current, d_gathered = d_features[:width], d_features[width:]
+        d_inputs = _split(attention, len(rows)) @ _split(d_gathered, len(rows)).mT
+        d_scores = _by_window(inputs, d_gathered, gate)
+        d_scores -= np.einsum("ij,ij->j", d_gathered, features[width:])
         d_scores *= attention
-        d_queries = _by_window(inputs.mT, d_scores, np.empty_like(queries))
-        d_current += weights["query"].T @ d_queries
+        d_inputs += np.matmul(_split(d_scores, len(rows)), _split(queries, len(rows)).mT)
+        d_queries = _by_window(inputs.mT, d_scores, queries)
+        d_current += _product(weights["query"].T, d_queries, d_gathered)
 
-        d_inputs = _split(attention, len(rows)) @ _split(d_gathered, len(rows)).mT
-        d_inputs += _split(d_scores, len(rows)) @ _split(queries, len(rows)).mT
         d_inputs[:, -self.architecture.stride :] += _split(d_current, len(rows)).mT
         by_place = np.ones(len(rows), inputs.dtype) @ d_scores.reshape(len(d_scores), len(rows), -1)
         gradients = {
             "embedding": self._sum_by_row(rows.ravel(), d_inputs),
-            "query": d_queries @ features[0].T,
+            "query": _outer(d_queries, features[:width]),
             "distance_bias": np.bincount(self._distance.ravel(), by_place.ravel()),
-            "hidden": d_hidden @ features.reshape(-1, len(targets)).T,
-            "output": d_logits @ hidden.T,
+            "hidden": _outer(d_hidden, features),
+            "output": d_output,
         }
         return np.concatenate([gradients[name].ravel() for name in weights], dtype=inputs.dtype)
 
-    def _forward(self, weights: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _gate(self, weights: dict[str, np.ndarray], windows: int) -> np.ndarray:
+        """What the odds of attending are multiplied by: the bias for the distance, and 0 for the future."""
+        return np.tile(np.exp(weights["distance_bias"])[self._distance] * self._causal_mask, windows)
+
+    def _forward(self, weights: dict[str, np.ndarray], gate: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """All activations, ending with the odds of the classes.
 
         From the queries on they have one column per scored position, so every sum runs over whole rows.
         """
         sizes, inputs = self.architecture, weights["embedding"].take(rows, axis=0)
-        positions = len(rows) * sizes.stride
-        current, gathered = features = np.empty((2, sizes.width, positions), inputs.dtype)
+
+        def columns(height: int) -> np.ndarray:
+            return np.empty((height, len(rows) * sizes.stride), inputs.dtype)
+
+        features = columns(2 * sizes.width)
+        current, gathered = features[: sizes.width], features[sizes.width :]
         _split(current, len(rows))[:] = inputs[:, -sizes.stride :].mT
-        queries = weights["query"] @ current
-        attention = _exponential(_by_window(inputs, queries, np.empty((sizes.context, positions), inputs.dtype)))
-        attention *= np.tile(np.exp(weights["distance_bias"])[self._distance] * self._causal_mask, len(rows))
+        queries = _product(weights["query"], current, columns(sizes.width))
+        attention = _exponential(_by_window(inputs, queries, columns(sizes.context)))
+        attention *= gate[:, : attention.shape[1]]
         attention *= 1 / attention.sum(axis=0)
         _by_window(inputs.mT, attention, gathered)
 
         # The last unit is always 1 and carries the output's bias.
-        hidden = np.empty((sizes.hidden + 1, positions), inputs.dtype)
-        np.matmul(weights["hidden"], features.reshape(-1, positions), out=hidden[:-1])
+        hidden = columns(sizes.hidden + 1)
+        _product(weights["hidden"], features, hidden[:-1])
         hidden[-1] = 1
         hidden.clip(0, np.inf, out=hidden)
-        return inputs, queries, attention, features, hidden, _exponential(weights["output"] @ hidden)
+        odds = _exponential(_product(weights["output"], hidden, columns(sizes.classes)))
+        return inputs, queries, attention, features, hidden, odds
+
+    def _scored(self, used: np.ndarray) -> np.ndarray:
+        """Which of the windows' targets are not padding."""
+        return np.tri(self.architecture.stride, dtype=bool).take(used - 1, axis=0).ravel()
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where each target's class is in the flattened odds."""
-        return self._class.take(targets) * len(targets) + np.arange(len(targets))
+    def _target_cells(self, windows: np.ndarray) -> np.ndarray:
+        """Where the class of each of the windows' targets is in the flattened odds."""
+        classes = self._class.take(windows[:, -self.architecture.stride :]).ravel()
+        return classes * len(classes) + np.arange(len(classes))
 
     def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        sums = np.zeros(self._embedding_cells.size, values.dtype)
-        np.add.at(sums, self._embedding_cells.take(rows, axis=0).ravel(), values.ravel())
-        return sums
+        """Add up the values for each embedding. Read as complex numbers, they are scattered two at a time."""
+        pairs = values.ravel().view(np.result_type(values, np.complex64))
+        sums = np.zeros(self._embedding_pairs.size, pairs.dtype)
+        np.add.at(sums, self._embedding_pairs.take(rows, axis=0).ravel(), pairs)
+        return sums.view(values.dtype)
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Lay the texts out with end ids before and after each, so that no window reaches into another text.
 
         Returns:
-            A view of all runs of ``context + 1`` ids; the runs that are windows; how many targets each window
-            has; and the offsets that divide the windows by text.
+            A view of all runs of ``context + 1`` ids; the runs that are windows; and how many targets each has.
         """
         context, stride = self.architecture.context, self.architecture.stride
         lengths, lead = np.diff(offsets), context - stride + 1
@@ -206,14 +228,7 @@ class Model:
         stream[ranges(places[:-1] + lead, lengths)] = ids
         passed = ranges(np.zeros_like(counts), counts) * stride
         used = np.minimum(np.repeat(lengths + 1, counts) - passed, stride)
-        starts = np.repeat(places[:-1], counts) + passed
-        return sliding_window_view(stream, context + 1), starts, used, offsets_of(counts)
-
-    def _batch(self, windows: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embedding rows of the windows, their targets, and which of those are not padding."""
-        stride = self.architecture.stride
-        scored = np.arange(stride) < used[:, None]
-        return self._row.take(windows[:, :-1]), windows[:, -stride:].ravel(), scored.ravel()
+        return sliding_window_view(stream, context + 1), np.repeat(places[:-1], counts) + passed, used
 
 
 def _frequency_classes(shares: np.ndarray, classes: int) -> np.ndarray:
@@ -231,6 +246,21 @@ def _exponential(values: np.ndarray) -> np.ndarray:
     return np.exp(values.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=values), out=values)
 
 
+def _product(matrix: np.ndarray, columns: np.ndarray, out: np.ndarray) -> np.ndarray:
+    for part in _parts(columns):
+        np.matmul(matrix, columns[:, part], out=out[:, part])
+    return out
+
+
+def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of corresponding columns."""
+    return sum(left[:, part] @ right[:, part].T for part in _parts(left))
+
+
+def _parts(columns: np.ndarray) -> list[slice]:
+    return [slice(start, start + COLUMNS_PER_PRODUCT) for start in range(0, columns.shape[1], COLUMNS_PER_PRODUCT)]
+
+
 def _split(columns: np.ndarray, windows: int) -> np.ndarray:
     """A view of a matrix as one matrix for each window's columns."""
     return columns.reshape(len(columns), windows, -1).transpose(1, 0, 2)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.llm.attention import Architecture, Model
-from crosswalk.llm.batches import Words, from_bytes, lists, map_texts, offsets_of, raw_bytes, rebatch, run_sums, struct
+from crosswalk.llm.batches import Words, from_bytes, lists, offsets_of, once_per_worker, raw_bytes, rebatch, run_sums
 from crosswalk.llm.columns import text_of
 from crosswalk.llm.vocabulary import parse_ranks, read_file
 from crosswalk.operators.joins import join_skewed
 from crosswalk.sources.scratch import stage
 
 # Words are counted and encoded once per batch of this much text.
-SCAN_BYTES = 4 << 20
+SCAN_BYTES = 32 << 20
 
 # A word is frequent if it makes up this share of all, so there are at most 2**21 of them, each of at most 24 bytes.
 FREQUENT_SHARE = 2**-21
@@ -80,7 +81,6 @@ def score_documents(
         ``train_tokens``, ``base_score`` (log10 probability by add-one unigram counts of these tokens), ``score``
         (log10 probability by the model), ``n_subwords`` (the ids that the model scored) and its ``perplexity``.
     """
-    spark = rows.sparkSession
     texts = rows.select(doc_id, held_out.eqNullSafe(True), text_of(text)).toDF("id", "held_out", "text")
     counted = texts.filter("NOT held_out").select("text").mapInArrow(_count_words, "word string, count long")
     counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -89,32 +89,27 @@ def score_documents(
 
     is_short = F.octet_length("word") <= FREQUENT_WORD_BYTES
     frequent = counts.filter((F.col("count") >= total * FREQUENT_SHARE) & is_short)
-    frequent, ranks = map(spark.sparkContext.broadcast, [frequent.toArrow(), read_file(ranks_file)])
-    read = map_texts(
-        lambda: Reader(parse_ranks(ranks.value), frequent.value), Reader.RETURNS, F.col("text"), limit=SCAN_BYTES
+    ranks = parse_ranks(read_file(ranks_file))
+    reader = once_per_worker(rows.sparkSession, Reader, ranks, frequent.toArrow())
+    turned = texts.select("id", "held_out", F.xxhash64("id", "text", F.lit(training.seed)).alias("turn"), "text")
+    encoded = turned.mapInArrow(
+        lambda batches: (read for batch in rebatch(batches, "text", SCAN_BYTES) for read in reader().read(batch)),
+        f"{turned.drop('text').schema.toDDL()}, {Reader.COLUMNS}",
     )
-    turn = F.xxhash64("id", "text", F.lit(training.seed)).alias("turn")
-    encoded = stage(
-        texts.select("id", "held_out", turn, read.alias("read"))
-        .select("id", "held_out", "turn", "read.*")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-
-    model = _train(encoded.filter("NOT held_out").select("turn", "ids"), parse_ranks(ranks.value), training)
-    vocabulary = model.end_id + 1
-
-    def scores(ids: pa.Array) -> pa.Array:
-        return pa.array(model.log10_probabilities(*_unpacked(ids, vocabulary)))
+    encoded = stage(encoded.withColumn("number", F.monotonically_increasing_id()))
 
+    model = _train(encoded.filter("NOT held_out").select("turn", "ids"), ranks, training)
+    unscored = encoded.drop("turn", "rare_words")
+    scored_columns = f"{unscored.drop('ids').schema.toDDL()}, score double, n_subwords long"
     rare = (
         join_skewed(encoded.select("number", F.explode("rare_words").alias("word")), counts, ["word"])
         .groupBy("number")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
-    n_tokens, n_subwords = F.col("n_words") + 1, F.floor(F.octet_length("ids") / _id_type(vocabulary).itemsize) + 1
+    n_tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.col("rare_log_counts") + math.log10(ends + 1)
     return (
-        encoded.withColumns({"score": map_texts(lambda: scores, "double", F.col("ids")), "n_subwords": n_subwords})
+        unscored.mapInArrow(partial(_score, model), scored_columns)
         .join(rare, "number", "left")
         .fillna(0, ["rare_known", "rare_log_counts"])
         .select(
@@ -134,7 +129,7 @@ def score_documents(
 class Reader:
     """Turns texts into packed subword ids, and adds up ``log10(count + 1)`` over their frequent words."""
 
-    RETURNS = "ids binary, n_words long, n_frequent long, log_counts double, rare_words array<string>"
+    COLUMNS = "ids binary, n_words long, n_frequent long, log_counts double, rare_words array<string>"
 
     def __init__(self, ranks: dict[bytes, int], frequent: pa.Table) -> None:
         self._encoding = tiktoken.Encoding("words", pat_str=WORD_PIECE, mergeable_ranks=ranks, special_tokens={})
@@ -144,23 +139,27 @@ class Reader:
         self._frequent_ids = self._encode(self._frequent)
         self._log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = Words(pc.ascii_lower(texts))
+    def read(self, batch: pa.RecordBatch) -> Batches:
+        """The rows with ``COLUMNS`` in place of their ``text``."""
+        parts = list(rebatch([batch], "text"))
+        words, bounds = zip(*(_lower_case_words(part["text"]) for part in parts), strict=True)
         # Numbered after the frequent words, every word finds its count and its ids by position.
-        numbered = pa.concat_arrays([self._frequent, words.strings]).dictionary_encode()
+        numbered = pa.concat_arrays([self._frequent, *words]).dictionary_encode()
         known = len(self._frequent)
-        numbers = numbered.indices.to_numpy()[known:]
         spellings = pa.concat_arrays([self._frequent_ids, self._encode(numbered.dictionary[known:])])
-        ids, word_offsets = raw_bytes(spellings.take(numbers))
-        rare = np.flatnonzero(numbers >= known)
-        rare_bounds = np.searchsorted(rare, words.bounds)
-        return struct(
-            ids=from_bytes(ids, word_offsets[words.bounds], pa.binary()),
-            n_words=words.counts,
-            n_frequent=words.counts - np.diff(rare_bounds),
-            log_counts=run_sums(self._log_counts.take(numbers, mode="clip"), words.bounds),
-            rare_words=lists(words.strings.take(rare), rare_bounds),
-        )
+        by_part = np.split(numbered.indices.to_numpy()[known:], offsets_of(list(map(len, words)))[1:-1])
+        for part, numbers, part_bounds in zip(parts, by_part, bounds, strict=True):
+            ids, word_offsets = raw_bytes(spellings.take(numbers))
+            rare = np.flatnonzero(numbers >= known)
+            rare_bounds = np.searchsorted(rare, part_bounds)
+            yield _with_columns(
+                part.drop_columns("text"),
+                ids=from_bytes(ids, word_offsets[part_bounds], pa.binary()),
+                n_words=np.diff(part_bounds),
+                n_frequent=np.diff(part_bounds - rare_bounds),
+                log_counts=run_sums(self._log_counts.take(numbers, mode="clip"), part_bounds),
+                rare_words=lists(numbered.dictionary.take(numbers[rare]), rare_bounds),
+            )
 
     def _encode(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word, from one call of the tokenizer on all of them."""
@@ -172,10 +171,27 @@ class Reader:
         return from_bytes(packed, bounds * packed.itemsize, pa.binary())
 
 
+def _lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words = Words(pc.ascii_lower(texts))
+    return words.strings, words.bounds
+
+
+def _with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns, strict=True)) | columns)
+
+
+def _score(model: Model, batches: Batches) -> Batches:
+    for batch in rebatch(batches, "ids"):
+        ids, offsets = _unpacked(batch["ids"], model.end_id + 1)
+        score = model.log10_probabilities(ids, offsets)
+        yield _with_columns(batch.drop_columns("ids"), score=score, n_subwords=np.diff(offsets) + 1)
+
+
 def _count_words(batches: Batches) -> Batches:
     """Each batch's words with their counts. The end token is counted as the empty word."""
     for batch in rebatch(batches, "text", SCAN_BYTES):
-        words, counts = Words(pc.ascii_lower(batch["text"])).strings.value_counts().flatten()
+        parts = [_lower_case_words(part["text"])[0] for part in rebatch([batch], "text")]
+        words, counts = pa.chunked_array(parts).value_counts().flatten()
         yield pa.record_batch({"word": words, "count": counts})
         yield pa.record_batch({"word": [""], "count": [len(batch)]})
 

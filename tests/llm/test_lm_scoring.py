@@ -51,7 +51,7 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_of_its_own_te
 
 def test_the_gradient_matches_finite_differences(model):
     ids, offsets = np.random.default_rng(1).integers(9, size=19), np.array([0, 5, 19])
-    windows, starts, used, _ = model._windows(ids, offsets)
+    windows, starts, used = model._windows(ids, offsets)
     gradient, start = model.gradient(TINY.unpack(model.flat), windows[starts], used), model.flat
 
     def loss(step):
