@@ -3,18 +3,22 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from crosswalk.llm import lm_scoring
 from crosswalk.llm.attention import Architecture, Model
 from crosswalk.llm.batches import offsets_of
 from crosswalk.llm.lm_scoring import Training, score_documents
-from crosswalk.llm.queries import RANKS_FILE, language_model_scores
-from crosswalk.llm.vocabulary import tokenizer_file
+from crosswalk.llm.queries import MULTILINGUAL_RANKS_FILE, RANKS_FILE, language_model_scores
+from crosswalk.llm.vocabulary import parse_ranks, read_file, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words_in
 
 TINY = Architecture(context=6, stride=4, width=4, hidden=5, classes=3, embeddings=8, batch_windows=3)
@@ -102,7 +106,17 @@ def test_without_training_rows_all_ids_are_equally_likely(spark):
     assert rows_of(score_documents(documents(spark, []), tokenizer_file(RANKS_FILE), F.lit(False))) == []
 
 
-def test_held_out_documents_of_the_sample_are_predicted_as_well_as_the_others(spark, sample):
-    scored = language_model_scores(spark, sample).groupBy("held_out")
-    perplexity = dict(scored.agg(F.expr("pow(10, -sum(score) / sum(n_subwords))")).collect())
-    assert perplexity[True] < 150 and perplexity[True] == pytest.approx(perplexity[False], rel=0.15)
+def test_context_halves_the_perplexity_of_the_samples_held_out_documents(spark, sample):
+    ranks = parse_ranks(read_file(tokenizer_file(MULTILINGUAL_RANKS_FILE)))
+    encoding = tiktoken.Encoding("test", pat_str=lm_scoring.WORD_PIECE, mergeable_ranks=ranks, special_tokens={})
+    table, ids = pq.read_table(f"{sample}/documents.parquet"), {False: [], True: []}
+    for doc_id, text in zip(table["doc_id"].to_pylist(), pc.ascii_lower(table["text"]).to_pylist(), strict=True):
+        spaced = "".join(f" {word}" for word in words_in(text))
+        ids[zlib.crc32(str(doc_id).encode()) % 7 == 2] += [*encoding.encode_ordinary(spaced), encoding.n_vocab]
+    counts = np.bincount(ids[False]) + 1
+    without_context = math.exp(-np.log(counts[ids[True]] / counts.sum()).mean())
+
+    held_out = language_model_scores(spark, sample).filter("held_out")
+    score, scored_ids = held_out.agg(F.sum("score"), F.sum("n_subwords")).first()
+    assert scored_ids == len(ids[True])
+    assert 10 ** (-score / scored_ids) < min(150, without_context / 2)
