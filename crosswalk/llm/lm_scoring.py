@@ -3,7 +3,7 @@
 1. The training documents' words are counted.
 2. Every text is encoded once, as subword ids. The same pass looks up its frequent words, which are broadcast; only
    its rare words are joined with the counts.
-3. The model makes one pass over *all* training documents by local SGD. In each round, tasks train copies of it on
+3. The model makes one pass over *all* training documents by local SGD. In each phase, tasks train copies of it on
    shards of bounded size, and Spark averages the copies. Shards are dealt by hash, so the model does not depend on
    how the input is partitioned, and a lost task is simply run again.
 4. The averaged model scores every document.
@@ -49,14 +49,14 @@ class Training:
 
     Attributes:
         architecture: The model.
-        round_shares: The relative share of the training documents in each round. The first rounds are short,
+        phase_shares: The relative share of the training documents in each phase. The first phases are short,
             because copies that start from random weights drift apart fastest.
-        shard_tokens: About how many tokens one task trains on in a round.
+        shard_tokens: About how many tokens one task trains on in a phase.
         seed: Chooses the first weights and the order of the data.
     """
 
     architecture: Architecture = Architecture()
-    round_shares: tuple[int, ...] = (1, 3, 12)
+    phase_shares: tuple[int, ...] = (1, 3, 12)
     shard_tokens: int = 2_000_000
     seed: int = 0
 
@@ -218,21 +218,21 @@ def _id_counts(texts: DataFrame, vocabulary: int) -> np.ndarray:
 
 
 def _train(texts: DataFrame, ranks: dict[bytes, int], training: Training) -> Model:
-    """One pass over the texts in rounds. The step size falls evenly from round to round, to a tenth."""
+    """One pass over the texts in phases. The step size falls evenly from phase to phase, to a tenth."""
     counts = _id_counts(texts, max(ranks.values()) + 2)
     starts_word = np.isin(np.arange(len(counts)), [rank for token, rank in ranks.items() if token.startswith(b" ")])
     model = Model(training.architecture, counts, starts_word, training.seed)
-    edges = offsets_of(training.round_shares).tolist()
+    edges = offsets_of(training.phase_shares).tolist()
     rates = (np.linspace(1, 0.1, len(edges)) * training.architecture.learning_rate).tolist()
-    for number, share in enumerate(training.round_shares):
+    for number, share in enumerate(training.phase_shares):
         shards = 1 + int(counts.sum() * share / edges[-1] / training.shard_tokens)
-        in_round = texts.filter(F.pmod("turn", F.lit(edges[-1])).between(edges[number], edges[number + 1] - 1))
-        dealt = in_round.withColumn("shard", F.pmod(F.xxhash64("turn"), F.lit(shards)))
-        _train_round(model, dealt, (rates[number], rates[number + 1]), training.seed)
+        in_phase = texts.filter(F.pmod("turn", F.lit(edges[-1])).between(edges[number], edges[number + 1] - 1))
+        dealt = in_phase.withColumn("shard", F.pmod(F.xxhash64("turn"), F.lit(shards)))
+        _train_phase(model, dealt, (rates[number], rates[number + 1]), training.seed)
     return model
 
 
-def _train_round(model: Model, dealt: DataFrame, rates: tuple[float, float], seed: int) -> None:
+def _train_phase(model: Model, dealt: DataFrame, rates: tuple[float, float], seed: int) -> None:
     """Replace the model's weights by the average of one trained copy per shard, weighted by the shards' sizes."""
     start = model.flat
 

@@ -19,7 +19,7 @@ from crosswalk.sources.scratch import stage
 
 HASH_BITS = 60
 
-# One pass over the sizes settles this many rounds of splitting.
+# One pass over the sizes settles this many levels of splitting.
 BITS_PER_PASS = 10
 
 SHARD_BYTES = 64 << 20
