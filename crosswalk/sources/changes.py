@@ -115,7 +115,8 @@ class TableWriter:
         rows, expression = change.rows, change.partition_by or stored.partition_by
         unnamed = F.lit(f"commits_{self.version // COMMITS_PER_PARTITION}")
         partition = F.coalesce(F.expr(expression or "NULL").cast("string"), unnamed)
-        if change.replaces and (stored.base or stored.partition_by != expression):
+        # A table that is not divided in this way yet is dealt out once, together with the change.
+        if (change.replaces and stored.base) or (stored.partitions and stored.partition_by != expression):
             rows = union_all([stored.read(self.spark).filter(~partition.isin(*change.replaces)), rows])
             stored = replace(stored, base=None, partitions={})
         rebalance = bool(expression and not change.replaces)

@@ -2,12 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crosswalk import PM, Settings
+from crosswalk import LAB, PM, Settings
 from crosswalk.apply.cycle import reconcile_all
 from crosswalk.apply.run import apply_pm
 from crosswalk.families import FAMILIES, MAPPING_COLUMNS
@@ -19,7 +20,7 @@ from crosswalk.sources import changes, files
 from crosswalk.sources.schemas import LINEAGE, SCHEMAS
 from crosswalk.sources.snapshot import snapshot_source_tables
 from crosswalk.sources.store import Store, open_store
-from crosswalk.sources.tables import open_tables
+from crosswalk.sources.tables import commit_at, open_tables
 from crosswalk.streaming.apply import stream_apply_queue
 from crosswalk.streaming.audit import stream_audit_hourly, stream_edit_sessions
 from crosswalk.streaming.encounters import stream_encounter_activity
@@ -137,6 +138,27 @@ def test_a_batch_run_in_between_does_not_let_a_late_entry_win(spark, tmp_path, m
     assert values(codes, "code_id", "code") == [(1, "NEWER"), (2, "OTHER")]
 
 
+def test_each_one_row_batch_rewrites_one_bucket_and_folders_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 8_000)
+    monkeypatch.setattr(changes, "FOLDERS_PER_PARTITION", 3)
+    clinic, output, feed = Clinic(), str(tmp_path / "store"), Feed(str(tmp_path / "feed"), max_files=1)
+    for provider_id in range(3_000):
+        clinic.add_code(provider_id, "BAD", pm=())
+    source = clinic.write(tmp_path)
+    for code_id in range(1, 7):
+        clinic.enqueue(LAB, code_id - 1, code_id=code_id)
+        add_file(feed.location, QUEUE, clinic.rows[QUEUE][-1:])
+    assert stream_apply_queue(spark, source, output, feed=feed).filter(f"code = '{NPI}'").count() == 6
+
+    for before, after in pairwise(commit_at(spark, output, version).entries for version in range(1, 7)):
+        assert after["lab_codes"].buckets > 3
+        assert len({*after["lab_codes"].folders()} - {*before["lab_codes"].folders()}) == 1
+        assert after["providers"] == before["providers"] and after["pm_codes"] == before["pm_codes"]
+        assert len(after[QUEUE].folders()) <= 3 and len(after["audit_log"].folders()) <= 3
+    with pytest.raises(ValueError, match="in place"):
+        JOBS["stream_current_codes"](spark, output)
+
+
 def test_apply_follows_a_planner_and_the_dashboard_follows_apply_in_place(spark, tmp_path, monkeypatch):
     clinic, store = Clinic(), str(tmp_path / "store")
     clinic.add_provider(100, labs=())
