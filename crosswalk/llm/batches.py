@@ -103,7 +103,8 @@ def map_texts(
             for part in balanced_slices(arguments[0], limit):
                 yield function(*(argument[part] for argument in arguments))
 
-    return F.arrow_udf(compute, returns)(F.struct(text, *others))
+    # Spark would compute a deterministic function once more for every filter on its result.
+    return F.arrow_udf(compute, returns).asNondeterministic()(F.struct(text, *others))
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *inputs: object) -> Callable[[], Built]:

@@ -67,6 +67,11 @@ def test_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
 
+def test_filtering_the_result_cuts_each_text_once(spark):
+    cut = remove_repeats(documents(spark, [prose(1, 40)])).filter("n_removed < n_words")
+    assert final_plan(cut).count("ArrowEvalPython") == 1
+
+
 def test_the_sample_matches_the_sql_with_one_shuffle_of_the_texts(spark, sample, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = repeated_passages(spark, sample)
