@@ -229,4 +229,6 @@ def _verify(members: DataFrame, tile: list[str], similarity: Similarity, *preced
         nodes = rows["node"].to_numpy()
         return pa.table({"a": nodes[root], "b": nodes}).filter(nodes[root] != nodes)
 
-    return members.select(*tile, *order, "text").groupBy(*tile).applyInArrow(link, "a long, b long")
+    # Grouped by the columns themselves, members that were just joined on their family would stay in one task.
+    named = members.select(F.concat_ws(" ", *tile).alias("tile"), *order, "text")
+    return named.groupBy("tile").applyInArrow(link, "a long, b long")
