@@ -7,6 +7,8 @@ account to log under. Once it is stored, every write that follows from it can be
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from crosswalk.operators.ordered import OrderedGroups, RunningSum, draw_cuts
 from crosswalk.records.audit import AUDIT_LOG, audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
 from crosswalk.records.queue import DONE, to_queue_rows
+from crosswalk.session import map_concurrently
 from crosswalk.settings import Settings
 from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
@@ -43,9 +46,11 @@ def with_new_code_ids(pending: DataFrame, tables: Tables, families: Sequence[Fam
     Whether an entry inserts or updates depends on its code id alone, not on its action type.
     """
     inserts = F.col("code_id").isNull()
-    in_queue_order = OrderedGroups(draw_cuts(pending), ["family"], ["queue_id"])
+    steps = [partial(OrderedGroups, draw_cuts(pending), ["family"], ["queue_id"])]
+    steps += [partial(tables.highest_id, family.code_table) for family in families]
+    in_queue_order, *highest_ids = map_concurrently(tables.spark, call, steps)
     numbered = in_queue_order.scan(pending, new_code_id=RunningSum(as_flag(inserts)))
-    taken = per_family({family: F.lit(tables.highest_id(family.code_table)) for family in families})
+    taken = per_family(dict(zip(families, map(F.lit, highest_ids), strict=True)))
     return numbered.withColumn("new_code_id", F.when(inserts, taken + F.col("new_code_id")))
 
 

@@ -8,6 +8,7 @@ only how the work is spread; the result is exactly that of the plain window.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -121,14 +122,16 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns, rising with nulls first.
 
     Creating it reads ``draws`` once to find the large groups. They come from ``draw_cuts``, on the rows to be
-    windowed or on anything cheaper whose keys are distributed alike, such as the same rows before a join.
+    windowed or on anything cheaper whose keys are distributed alike, such as the same rows before a join. They
+    are not read if the caller has counted the rows of the ``largest`` group, and that is small.
     """
 
-    def __init__(self, draws: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, draws: DataFrame, keys: Sequence[str], order: Sequence[str], largest: float = math.inf) -> None:
         self._draws = draws
         self._keys = list(keys)
         self._order = list(order)
-        self._cuts, self._most_cuts = self._choose_cuts()
+        all_small = largest < LARGE_GROUP_DRAWS * ROWS_PER_SLICE
+        self._cuts, self._most_cuts = (None, 0) if all_small else self._choose_cuts()
 
     def divided_by(self, key: str) -> OrderedGroups:
         """The same order in groups with one more key. If no group was large, none is looked for again."""

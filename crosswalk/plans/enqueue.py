@@ -99,11 +99,11 @@ class Proposal:
     def _new_rows(self, interfaces: Sequence[Interface]) -> DataFrame:
         """Each interface gets the next block of ids, and fills it in the order of its providers."""
         actions = self._actions(interfaces, is_queued=False)
-        sizes = (self.tallies[interface.key].new for interface in interfaces)
+        sizes = [self.tallies[interface.key].new for interface in interfaces]
         starts = accumulate(sizes, initial=self._highest_id)
         blocks = [(*interface.key, taken) for interface, taken in zip(interfaces, starts, strict=False)]
         offsets = parameter_table(actions.sparkSession, blocks, schema_of(family=TEXT, interface_id=ID, taken=ID))
-        groups = OrderedGroups(draw_cuts(actions), INTERFACE_KEY, ["provider_id"])
+        groups = OrderedGroups(draw_cuts(actions), INTERFACE_KEY, ["provider_id"], largest=max(sizes, default=0))
         numbered = groups.scan(actions, cheap_to_reread=True, number=row_number())
         values = new_entry_values(F.col("taken") + F.col("number"), self._scope.settings)
         return to_queue_rows(numbered.join(offsets, INTERFACE_KEY), values)
