@@ -12,15 +12,20 @@ proper distribution over the whole vocabulary at the price of a few dozen logits
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from crosswalk.llm.batches import offsets_of, ranges, run_sums
 
+# Powers of two are the cheapest exponentials, so the weights that make scores and logits are first scaled to bits.
+TO_BITS = 1 / math.log(2)
+
 # Scores and logits are clipped to this, so their exponentials can neither overflow nor all vanish.
-LOGIT_LIMIT = 30.0
+LOGIT_LIMIT = 30 * TO_BITS
 
 # BLAS multiplies this many columns by a small matrix without first copying them, and nearly twice as fast.
 COLUMNS_PER_PRODUCT = 1008
@@ -74,6 +79,18 @@ class Architecture:
         }
 
 
+def _unbuffered(method: Callable) -> Callable:
+    """Run a method with NumPy's buffer shorter than a row. A longer one makes it copy rows that it broadcasts."""
+
+    @wraps(method)
+    def run(*arguments: object) -> object:
+        with np.errstate():
+            np.setbufsize(256)
+            return method(*arguments)
+
+    return run
+
+
 class Model:
     """The network, started at random, for a vocabulary whose last id ends a text.
 
@@ -98,6 +115,7 @@ class Model:
 
         distance = np.arange(sizes.context - sizes.stride, sizes.context) - np.arange(sizes.context)[:, None]
         self._causal_mask, self._distance = distance >= 0, distance.clip(min=0)
+        self._first_targets = np.tri(sizes.stride, dtype=bool)
         self._embedding_pairs = np.arange(sizes.embeddings * sizes.width // 2).reshape(sizes.embeddings, -1)
 
         count = sum(math.prod(shape) for shape in sizes.shapes().values())
@@ -106,6 +124,7 @@ class Model:
         weights["distance_bias"][:] = -np.log1p(np.abs(np.arange(sizes.context) - 1)) * 2
         weights["output"][:, :-1], weights["output"][:, -1] = 0, np.log(class_share)
 
+    @_unbuffered
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included. The offsets divide the ids into texts."""
         windows, starts, used = self._windows(ids, offsets)
@@ -119,6 +138,7 @@ class Model:
         within_class = run_sums(self._log_within_class.take(ids), offsets) + self._log_within_class[self.end_id]
         return (run_sums(of_class, offsets + np.arange(len(offsets))) + within_class) / math.log(10)
 
+    @_unbuffered
     def train(self, ids: np.ndarray, offsets: np.ndarray, rates: tuple[float, float], seed: int) -> None:
         """One pass of Adam over all windows of the texts in random order, with the step size between two rates."""
         windows, starts, used = self._windows(ids, offsets)
@@ -146,22 +166,25 @@ class Model:
         d_output, is_active, width = _outer(d_logits, hidden), hidden[:-1] > 0, self.architecture.width
         d_hidden = _product(weights["output"][:, :-1].T, d_logits, hidden[:-1])
         d_hidden *= is_active
-        d_features = _product(weights["hidden"].T, d_hidden, np.empty_like(features))
-        d_current, d_gathered = d_features[:width], d_features[width:]
-        d_inputs = _split(attention, len(rows)) @ _split(d_gathered, len(rows)).mT
+        d_gathered = _product(weights["hidden"][:, width:].T / TO_BITS, d_hidden, np.empty_like(queries))
         d_scores = _by_window(inputs, d_gathered, gate)
         d_scores -= np.einsum("ij,ij->j", d_gathered, features[width:])
         d_scores *= attention
-        d_inputs += np.matmul(_split(d_scores, len(rows)), _split(queries, len(rows)).mT)
-        d_queries = _by_window(inputs.mT, d_scores, queries)
-        d_current += _product(weights["query"].T, d_queries, d_gathered)
-
-        d_inputs[:, -self.architecture.stride :] += _split(d_current, len(rows)).mT
+        d_queries = _by_window(inputs.mT, d_scores, d_gathered)
+
+        # The inputs have one row per position. BLAS transposes for free, so their gradient is made in that shape.
+        by_window = len(rows), -1, width
+        d_context = _row_product(d_hidden, weights["hidden"][:, width:])
+        d_inputs = _split(attention, len(rows)) @ d_context.reshape(by_window)
+        d_inputs += _split(d_scores, len(rows)) @ _split(queries, len(rows)).mT
+        d_current = _row_product(d_queries, weights["query"] * TO_BITS)
+        d_current += _row_product(d_hidden, weights["hidden"][:, :width])
+        d_inputs[:, -self.architecture.stride :] += d_current.reshape(by_window)
         by_place = np.ones(len(rows), inputs.dtype) @ d_scores.reshape(len(d_scores), len(rows), -1)
         gradients = {
             "embedding": self._sum_by_row(rows.ravel(), d_inputs),
-            "query": _outer(d_queries, features[:width]),
-            "distance_bias": np.bincount(self._distance.ravel(), by_place.ravel()),
+            "query": _outer(d_queries, features[:width]) * TO_BITS,
+            "distance_bias": np.bincount(self._distance.ravel(), by_place.ravel()) * TO_BITS,
             "hidden": _outer(d_hidden, features),
             "output": d_output,
         }
@@ -184,7 +207,7 @@ class Model:
         features = columns(2 * sizes.width)
         current, gathered = features[: sizes.width], features[sizes.width :]
         _split(current, len(rows))[:] = inputs[:, -sizes.stride :].mT
-        queries = _product(weights["query"], current, columns(sizes.width))
+        queries = _product(weights["query"] * TO_BITS, current, columns(sizes.width))
         attention = _exponential(_by_window(inputs, queries, columns(sizes.context)))
         attention *= gate[:, : attention.shape[1]]
         attention *= 1 / attention.sum(axis=0)
@@ -195,12 +218,12 @@ class Model:
         _product(weights["hidden"], features, hidden[:-1])
         hidden[-1] = 1
         hidden.clip(0, np.inf, out=hidden)
-        odds = _exponential(_product(weights["output"], hidden, columns(sizes.classes)))
+        odds = _exponential(_product(weights["output"] * TO_BITS, hidden, columns(sizes.classes)))
         return inputs, queries, attention, features, hidden, odds
 
     def _scored(self, used: np.ndarray) -> np.ndarray:
         """Which of the windows' targets are not padding."""
-        return np.tri(self.architecture.stride, dtype=bool).take(used - 1, axis=0).ravel()
+        return self._first_targets.take(used - 1, axis=0).ravel()
 
     def _target_cells(self, windows: np.ndarray) -> np.ndarray:
         """Where the class of each of the windows' targets is in the flattened odds."""
@@ -225,7 +248,8 @@ class Model:
         counts = lengths // stride + 1
         places = offsets_of(lead + counts * stride)
         stream = np.full(places[-1], self.end_id, np.int32)
-        stream[ranges(places[:-1] + lead, lengths)] = ids
+        runs = np.stack([np.full_like(lengths, lead), lengths, counts * stride - lengths], axis=1)
+        stream[np.repeat(np.tile([False, True, False], len(runs)), runs.ravel())] = ids
         passed = ranges(np.zeros_like(counts), counts) * stride
         used = np.minimum(np.repeat(lengths + 1, counts) - passed, stride)
         return sliding_window_view(stream, context + 1), np.repeat(places[:-1], counts) + passed, used
@@ -243,7 +267,7 @@ def _frequency_classes(shares: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _exponential(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=values), out=values)
+    return np.exp2(values.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=values), out=values)
 
 
 def _product(matrix: np.ndarray, columns: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -252,6 +276,13 @@ def _product(matrix: np.ndarray, columns: np.ndarray, out: np.ndarray) -> np.nda
     return out
 
 
+def _row_product(columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    rows = np.empty((columns.shape[1], matrix.shape[1]), columns.dtype)
+    for part in _parts(columns):
+        np.matmul(columns[:, part].T, matrix, out=rows[part])
+    return rows
+
+
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of the outer products of corresponding columns."""
     return sum(left[:, part] @ right[:, part].T for part in _parts(left))

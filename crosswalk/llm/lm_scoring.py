@@ -31,7 +31,7 @@ from crosswalk.operators.joins import join_skewed
 from crosswalk.sources.scratch import stage
 
 # Words are counted and encoded once per batch of this much text.
-SCAN_BYTES = 32 << 20
+SCAN_BYTES = 24 << 20
 
 # A word is frequent if it makes up this share of all, so there are at most 2**21 of them, each of at most 24 bytes.
 FREQUENT_SHARE = 2**-21
@@ -101,8 +101,9 @@ def score_documents(
     model = _train(encoded.filter("NOT held_out").select("turn", "ids"), ranks, training)
     unscored = encoded.drop("turn", "rare_words")
     scored_columns = f"{unscored.drop('ids').schema.toDDL()}, score double, n_subwords long"
+    rare_words = encoded.select("number", F.explode("rare_words").alias("word"))
     rare = (
-        join_skewed(encoded.select("number", F.explode("rare_words").alias("word")), counts, ["word"])
+        join_skewed(rare_words, counts.hint("shuffle_hash"), ["word"])
         .groupBy("number")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
@@ -144,10 +145,11 @@ class Reader:
         parts = list(rebatch([batch], "text"))
         words, bounds = zip(*(_lower_case_words(part["text"]) for part in parts), strict=True)
         # Numbered after the frequent words, every word finds its count and its ids by position.
-        numbered = pa.concat_arrays([self._frequent, *words]).dictionary_encode()
-        known = len(self._frequent)
+        numbered = pa.chunked_array([self._frequent, *words]).dictionary_encode().combine_chunks()
+        known, sizes = len(self._frequent), list(map(len, words))
+        del words
         spellings = pa.concat_arrays([self._frequent_ids, self._encode(numbered.dictionary[known:])])
-        by_part = np.split(numbered.indices.to_numpy()[known:], offsets_of(list(map(len, words)))[1:-1])
+        by_part = np.split(numbered.indices.to_numpy()[known:], offsets_of(sizes)[1:-1])
         for part, numbers, part_bounds in zip(parts, by_part, bounds, strict=True):
             ids, word_offsets = raw_bytes(spellings.take(numbers))
             rare = np.flatnonzero(numbers >= known)
