@@ -50,6 +50,22 @@ def test_odd_vectors_null_ids_repeated_rows_and_a_cosine_of_exactly_the_threshol
     assert Counter(map(tuple, similar_vectors(rows, 0.6, block_rows=block_rows).collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("block_rows", [7, 100])
+def test_pairs_that_the_codes_cannot_tell_apart_are_settled_in_full_precision(spark, block_rows):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(41, 41)))[0]
+    cosines = 0.9 + 1e-10 * (-1) ** np.arange(40)[:, None]
+    vectors = np.vstack([axes[0], cosines * axes[0] + np.sqrt(1 - cosines**2) * axes[1:]])
+    found = rows_of(similar_vectors(table_of(spark, vectors.tolist()), block_rows=block_rows).orderBy("vec_id"))
+    assert [row["n_links"] for row in found] == [20, *[1, 0] * 20]
+    assert [row["kept"] for row in found] == [True, *[False, True] * 20]
+
+
+def test_a_negative_zero_is_a_zero_and_a_trailing_one_makes_another_vector(spark):
+    vectors = [[1.0, -0.0], [1.0, 0.0], [1.0, 0.0, 0.0], [-0.0, 1.0]]
+    found = similar_vectors(table_of(spark, vectors)).orderBy("vec_id").collect()
+    assert list(map(tuple, found)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+
+
 def test_empty_table(spark):
     assert rows_of(similar_vectors(table_of(spark, []))) == []
 

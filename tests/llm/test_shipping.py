@@ -13,6 +13,7 @@ LOAD_WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['crosswalk'] = None;
 def test_task_code_is_shipped_by_value():
     task_code = [
         *(bpe.Codec, token_counts.count_batch, token_counts.COUNTERS, embeddings.quantised, embeddings._link_tile),
+        *(embeddings._screened_pairs, embeddings._recomputed_pairs),
         *(lm_scoring.Reader, lm_scoring.Model, lm_scoring._score, minhash._sign, minhash.Similarity()),
         *(substrings._winnow, substrings._extend, substrings._window_digests, substrings._cut),
     ]
