@@ -5,7 +5,8 @@ is a row of slots, one per block. Slot ``i`` draws the point ``i / φ mod 1`` of
 cumulative weights say whose point that is. A source's ``n``-th slot is then joined to its ``n``-th block. Any stretch
 of slots holds every source within a few blocks of its share, where random draws would stray by a square root.
 
-Only ids and sizes are shuffled. A source is never sorted in one task, and only a count leaves the executors.
+The plan is made from ids and sizes alone. Neither a source nor a long list of sources is sorted in one task, and only
+a few totals leave the executors.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.columns import WORD, pack, text_of, unpack
 from crosswalk.operators.joins import join_skewed
+from crosswalk.operators.ordered import Measure, OrderedGroups, RunningSum, draw_cuts, row_number
 from crosswalk.sources.scratch import stage
 
 GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
@@ -89,7 +91,7 @@ def mix_sources(
     size = F.regexp_count(text_of(text), F.lit(WORD)).cast("long")
     sized = stage(rows.select(key.alias("key"), size.alias("size"), F.monotonically_increasing_id().alias("number")))
     sized = sized.withColumn("origin", F.struct("key.source"))
-    sources = stage(_targets(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), recipe))
+    sources = stage(_targets(stage(sized.groupBy("origin").agg(F.sum("size").alias("source_size"))), recipe))
     sized = join_skewed(sized, sources, ["origin"])
 
     pieces = _cut_into_blocks(sized, recipe).join(_schedule(sources), ["source_index", "block"])
@@ -132,28 +134,37 @@ def _weight(weights: Weights) -> Column:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's target and its range of the points. These windows see one row per source.
+    """Add each source's target and its range of the points.
 
-    The sources fill up in the order of limit per weight. If all before one are full, the rest share what is left
+    The sources fill up in the order of size per weight. If all before one are full, the rest share what is left
     at some number of words per weight; the highest of these levels is the one at which the budget is just spent.
     """
-    by_name = Window.orderBy(F.col("origin.source").asc_nulls_last())
-    sources = sources.withColumn("source_index", F.row_number().over(by_name) - 1)
-    sources = sources.withColumn("weight", _weight(recipe.weights))
-
-    weight, everything = F.col("weight"), Window.partitionBy()
-    limit = F.when(weight > 0, F.col("source_size") * float(recipe.max_passes)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(limit, weight), "source_index")
-    words_left = F.sum("source_size").over(everything) * float(recipe.budget) - (F.sum(limit).over(filling) - limit)
-    weight_left = F.sum(weight).over(everything) - (F.sum(weight).over(filling) - weight)
-    return (
-        sources.withColumn("level", F.try_divide(words_left, weight_left))
-        .withColumn("target", F.least(limit, weight * F.max("level").over(everything)))
+    count, all_words = sources.agg(F.count("*"), F.sum("source_size")).first()
+
+    def in_order(rows: DataFrame, order: list[Column], **measures: Measure) -> DataFrame:
+        rows = rows.withColumns({"whole": F.lit(True), "order": F.struct(*order)})
+        line = OrderedGroups(draw_cuts(rows), ["whole"], ["order"], largest=count)
+        return line.scan(rows, cheap_to_reread=True, **measures).drop("whole", "order")
+
+    name, size, weight = F.col("origin.source"), F.col("source_size"), F.col("weight")
+    sources = in_order(sources, [name.isNull(), name], source_index=row_number())
+    sources = sources.withColumn("source_index", (F.col("source_index") - 1).cast("int"))
+    sources = stage(sources.withColumn("weight", _weight(recipe.weights)))
+
+    wanted, passes = sources.filter(weight > 0), float(recipe.max_passes)
+    full_words = (wanted.agg(F.sum(size)).first()[0] or 0) - F.col("open_words")
+    last_to_fill = [-size / weight, F.col("source_index")]
+    filling = in_order(wanted, last_to_fill, open_words=RunningSum(size), open_weight=RunningSum(weight))
+    words_left = (all_words or 0) * float(recipe.budget) - full_words * passes
+    level = filling.agg(F.max(words_left / F.col("open_weight"))).first()[0] or 0.0
+
+    sources = (
+        sources.withColumn("target", F.least(size * passes, weight * level))
         .withColumn("quota", F.floor(F.round("target", 6)))
         .withColumn("points", F.ceil(F.col("quota") / recipe.block_words))
-        .withColumn("first_point", F.sum("points").over(by_name) - F.col("points"))
-        .drop("level")
     )
+    placed = in_order(sources, [F.col("source_index")], first_point=RunningSum(F.col("points")))
+    return placed.withColumn("first_point", F.col("first_point") - F.col("points"))
 
 
 def _schedule(sources: DataFrame) -> DataFrame:

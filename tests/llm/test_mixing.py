@@ -8,6 +8,7 @@ import pytest
 
 from crosswalk.llm.mixing import Recipe, golden_step, mix_sources
 from crosswalk.llm.queries import source_mix
+from crosswalk.operators import ordered
 from tests.llm.corpus import documents, prose, rows_of
 
 
@@ -39,6 +40,18 @@ def test_the_sample_gives_every_source_its_target_to_the_word(spark, sample):
         assert row["taken"] <= 2 * row["size"]
 
 
+def test_a_long_list_of_sources_is_worked_off_in_slices_with_the_same_result(spark, monkeypatch):
+    sizes = {None: 9} | {f"site{number}": 1 + number * 7 % 40 for number in range(400)}
+    rows = documents(spark, [prose(name, size) for name, size in sizes.items()], source=list(sizes))
+    recipe = Recipe((5, 2, 1), budget=1.5, max_passes=2, block_words=16)
+    whole = rows_of(mix_sources(rows, recipe).blocks.orderBy("slot", "position"))
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 10)
+    sliced = mix_sources(rows, recipe)
+    assert rows_of(sliced.blocks.orderBy("slot", "position")) == whole
+    targets = {row["source"]: row["target"] for row in rows_of(sliced.sources)}
+    assert targets == pytest.approx(reshared_targets(sizes, (5, 2, 1), Fraction(3, 2), 2))
+
+
 def test_blocks_are_full_and_evenly_interleaved_whatever_the_partitioning(spark):
     texts = [prose(seed, 5 + seed * 7 % 90) for seed in range(300)] + [prose(0, 5000)]
     rows = documents(spark, texts, source=[["big", "big", "small", None][seed % 4] for seed in range(301)])
