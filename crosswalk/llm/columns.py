@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once; inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The given working columns, beside all of the caller's in one struct ``row`` where no name can clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.llm.columns import WORD, pack, text_of, unpack
+from crosswalk.llm.columns import WORD, let, pack, text_of, unpack
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import Measure, OrderedGroups, RunningSum, draw_cuts, row_number
 from crosswalk.sources.scratch import stage
@@ -32,6 +32,8 @@ SLOT_RUN_BITS = 16
 # Points find their source through cells of this many.
 POINTS_PER_CELL = 1024
 
+WORD_AND_GAP = WORD + r"[\x20\x09-\x0D]*"
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -68,12 +70,15 @@ class Mix:
         sources: Per source: ``source_size``, ``weight`` and ``target``, which it supplies to the word below.
         blocks: The training order. Each row puts ``n_words`` words of a document, from its ``first_word`` on, at
             ``position`` in the block of ``slot``; ``epoch`` is the pass over its source. All count from 0.
+        sequences: The blocks as text. Per ``slot``: its source, ``n_words``, and the ``doc_ids`` and ``texts`` of its
+            parts in order. Every word keeps the white space after it.
         usage: Per input row: its id, ``size``, ``source_size``, ``target``, the words ``taken``, and its source.
         documents: The input rows themselves, once for every pass that takes at least half of their words.
     """
 
     sources: DataFrame
     blocks: DataFrame
+    sequences: DataFrame
     usage: DataFrame
     documents: DataFrame
 
@@ -85,7 +90,8 @@ def mix_sources(
 
     Null is a source like any other, and ids may be null. A null or empty text has size 0 and is never taken; a
     long one runs through as many blocks as it needs. Repeated rows are separate documents. Ties in the shuffle go
-    by id. An empty table gives an empty mix. Other columns are not read, and come back in ``Mix.documents``.
+    by id. An empty table gives an empty mix. Other columns are not read, and come back in ``Mix.documents``;
+    rows that are equal in id, source and text are taken to be equal in those too.
     """
     key = F.struct(F.col(doc_id).alias("id"), F.col(source).alias("source"), F.xxhash64(text_of(text)).alias("hash"))
     size = F.regexp_count(text_of(text), F.lit(WORD)).cast("long")
@@ -100,10 +106,12 @@ def mix_sources(
 
     passes = usage.filter("taken > 0").groupBy("key").agg(F.sum(F.round(F.expr("taken / size"))).alias("passes"))
     chosen = pack(rows, key=key).dropDuplicates(["key"]).join(passes.filter("passes > 0"), "key")
+    texts = rows.select(key.alias("key"), text_of(text).alias("text")).distinct()
     named_id, named_source = F.col("key.id").alias(doc_id), F.col("key.source").alias(source)
     return Mix(
         sources=sources.select(F.col("origin.source").alias(source), "source_size", "weight", "target"),
         blocks=pieces.select("slot", "position", named_source, named_id, "epoch", "first_word", "n_words"),
+        sequences=_block_texts(pieces, texts).withColumnRenamed("source", source),
         usage=usage.select(named_id, "size", "source_size", "target", "taken", named_source),
         documents=unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("passes").cast("long"))))),
     )
@@ -211,6 +219,27 @@ def _cut_into_blocks(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _block_texts(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words of each slot. A text is joined and split once, however many blocks it runs through."""
+
+    def cut(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            return piece.withField("text", F.array_join(F.slice(words, piece.first_word + 1, piece.n_words), ""))
+
+        return F.transform("pieces", with_text)
+
+    piece = F.struct("slot", "position", *(F.col(name).cast("int").alias(name) for name in ["first_word", "n_words"]))
+    wanted = pieces.groupBy("number", "key").agg(F.collect_list(piece).alias("pieces"))
+    parts = F.sort_array(F.collect_list(F.struct("position", "id", "text")))
+    return (
+        join_skewed(wanted, texts, ["key"])
+        .select("key.id", "key.source", F.inline(let(F.regexp_extract_all("text", F.lit(WORD_AND_GAP), 0), cut)))
+        .groupBy("slot", "source")
+        .agg(F.sum("n_words").alias("n_words"), parts.alias("parts"))
+        .selectExpr("slot", "source", "n_words", "parts.id AS doc_ids", "parts.text AS texts")
+    )
+
+
 def _with_start(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """Add ``start``, the total ``size`` of the group's earlier rows. ``range`` divides the order among tasks."""
 

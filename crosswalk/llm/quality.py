@@ -6,13 +6,12 @@ All of it is built-in expressions on one row at a time, so there is no shuffle a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.llm.columns import WORD, pack, text_of, unpack, words_of
+from crosswalk.llm.columns import WORD, let, pack, text_of, unpack, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 NOISE = r"[#*$%&<>!]"
@@ -104,7 +103,7 @@ def broken_rule(line: Column, rules: QualityRules) -> Column:
     chars = F.length(line).cast("long")
     phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
     items = _count(line, MENU_SEPARATOR) + 1
-    is_menu = _let(items, lambda count: (count > 2) & (chars <= rules.menu_item_chars * count))
+    is_menu = let(items, lambda count: (count > 2) & (chars <= rules.menu_item_chars * count))
     all_capitals = ~line.rlike(r"[\p{Ll}\p{Lo}]") & line.rlike(r"\p{Lu}")
     return (
         F.when(~line.rlike(WORD), F.lit(None))
@@ -125,7 +124,7 @@ def _word_measures(rules: QualityRules) -> Column:
             _repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
         )
 
-    return _let(words_of(F.col("text")), measure)
+    return let(words_of(F.col("text")), measure)
 
 
 def _line_measures(rules: QualityRules) -> Column:
@@ -136,7 +135,7 @@ def _line_measures(rules: QualityRules) -> Column:
         failed = F.filter(judged, lambda one: one.rule.isNotNull())
         worded = F.filter(judged.line, lambda line: line.rlike(WORD))
         return F.struct(
-            _let(worded, lambda lines: _size(lines) - _size(F.array_distinct(lines))).alias("n_dup_lines"),
+            let(worded, lambda lines: _size(lines) - _size(F.array_distinct(lines))).alias("n_dup_lines"),
             _chars(judged.line).alias("line_chars"),
             _size(failed).alias("n_removed_lines"),
             _chars(failed.line).alias("removed_chars"),
@@ -144,7 +143,7 @@ def _line_measures(rules: QualityRules) -> Column:
             F.array_join(F.filter(judged, lambda one: one.rule.isNull()).line, "\n").alias("clean_text"),
         )
 
-    return _let(F.transform(F.split("text", "\n"), judge), measure)
+    return let(F.transform(F.split("text", "\n"), judge), measure)
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -163,16 +162,11 @@ def _repeated_words(words: Column, width: int) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, _let(_let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+        return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-    return F.when(F.size(words) > width, _let(windows, count)).otherwise(0).cast("long")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(F.size(words) > width, let(windows, count)).otherwise(0).cast("long")
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from crosswalk.llm.mixing import Recipe, golden_step, mix_sources
 from crosswalk.llm.queries import source_mix
 from crosswalk.operators import ordered
-from tests.llm.corpus import documents, prose, rows_of
+from tests.llm.corpus import documents, prose, rows_of, words_in
 
 
 def reshared_targets(sizes, cycle, budget, passes):
@@ -71,6 +71,21 @@ def test_blocks_are_full_and_evenly_interleaved_whatever_the_partitioning(spark)
         assert np.abs(np.cumsum([(source == name) - share for source in sources.values()])).max() < 4
 
 
+def test_the_blocks_texts_put_every_document_together_again(spark):
+    texts = [prose(seed, 1 + seed * 7 % 40).replace("1 ", "1\n\t") for seed in range(40)] + [prose(0, 3000), "é 😀\r\n"]
+    rows = documents(spark, [*texts, None], source=[["a", None][number % 2] for number in range(43)])
+    sequences = rows_of(mix_sources(rows, Recipe([1], block_words=16)).sequences.orderBy("slot"))
+    assert [block["slot"] for block in sequences] == list(range(len(sequences)))
+    assert sum(block["n_words"] != 16 for block in sequences) <= 2
+    joined = defaultdict(str)
+    for block in sequences:
+        assert sum(len(words_in(part)) for part in block["texts"]) == block["n_words"]
+        for doc_id, part in zip(block["doc_ids"], block["texts"], strict=True):
+            assert block["source"] == ["a", None][doc_id % 2]
+            joined[doc_id] += part
+    assert joined == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 210, 1000, 30030, 1 << 20])
 def test_the_schedule_draws_every_point_once_and_evenly(slots):
     points = np.arange(slots) * golden_step(slots) % slots
@@ -86,10 +101,11 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     assert taken == {(1, 6): 2, (2, 0): 1, (3, 0): 1, (None, 4): 1, (4, 0): 1}
     assert mix.documents.columns == rows.columns
     assert Counter(row["text"] for row in rows_of(mix.documents)) == {"a b c": 4, "d e": 2}
+    assert {row["source"]: row["texts"] for row in rows_of(mix.sequences)} == {"x": ["a b c"] * 4, None: ["d e"] * 2}
 
 
 def test_empty_table_and_bad_recipe(spark):
     mix = mix_sources(documents(spark, [], source=[]), Recipe([1]))
-    assert rows_of(mix.usage) == rows_of(mix.blocks) == rows_of(mix.documents) == []
+    assert rows_of(mix.usage) == rows_of(mix.blocks) == rows_of(mix.sequences) == rows_of(mix.documents) == []
     with pytest.raises(ValueError, match="negative"):
         Recipe([1, -1])
