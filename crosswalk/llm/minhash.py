@@ -13,6 +13,7 @@ those members that it does not reach are then compared with all others, in tiles
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -64,6 +65,21 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
 
+    @classmethod
+    def at_least(cls, threshold: float, miss_chance: float = 1e-4) -> Similarity:
+        """A search whose bands miss a pair at the threshold with at most that chance.
+
+        The default bands suit 0.8 and would miss most pairs at 0.5. These are the longest, and so the most selective,
+        of which enough fit in a signature of the default size; failing that, single registers as many as it takes.
+        """
+        if not (0 < threshold <= 1 and 0 < miss_chance < 1):
+            raise ValueError("The threshold must lie in (0, 1], and the chance of a miss in (0, 1)")
+        registers = cls.bands * cls.band_size
+        for band_size in range(registers, 0, -1):
+            if (1 - threshold**band_size) ** (bands := registers // band_size) <= miss_chance:
+                return cls(threshold, bands=bands, band_size=band_size)
+        return cls(threshold, bands=math.ceil(math.log(miss_chance) / math.log1p(-threshold)), band_size=1)
+
 
 def near_duplicates(
     rows: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"

@@ -79,6 +79,19 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert [row["class_id"] for row in found] == [0, 0, 2, 3]
 
 
+@pytest.mark.parametrize("threshold", [0.02, 0.3, 0.5, 0.8, 0.95, 1])
+def test_bands_that_follow_the_threshold_rarely_miss_a_pair(threshold):
+    search = Similarity.at_least(threshold)
+    assert (1 - threshold**search.band_size) ** search.bands <= 1e-4
+    assert (search == Similarity()) == (threshold == 0.8)
+
+
+def test_all_pairs_at_a_low_threshold_are_found(spark):
+    texts = [prose(seed, n_words) for seed in range(40) for n_words in (54, 104)]
+    found = rows_of(near_duplicates(documents(spark, texts), Similarity.at_least(0.5)).orderBy("doc_id"))
+    assert [row["class_id"] for row in found] == [number // 2 * 2 for number in range(80)]
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     long = prose("long", 250_000)
     texts = [None, "", "Two  words", "two\nWORDS", "twice", "twice", "same id", "no id", "twice"]
