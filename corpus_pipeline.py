@@ -2,10 +2,19 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``documents``, with ``n_chars`` brought up to date where they change a text.
+
+Run it as ``python corpus_pipeline.py CORPUS OUTPUT``. Started again after a stop, it skips the stages that it finished.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+import logging
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +26,12 @@ from crosswalk.llm.quality import judge_quality
 from crosswalk.llm.queries import RANKS_FILE, RECIPE, read_table
 from crosswalk.llm.substrings import remove_repeats
 from crosswalk.llm.vocabulary import tokenizer_file
-from crosswalk.sources.scratch import stage
+from crosswalk.session import build_session
+from crosswalk.sources import files
+from crosswalk.sources.scratch import short_lived_staging, stage
+from crosswalk.sources.tables import table_path
+
+log = logging.getLogger(__name__)
 
 # Every stage reads these alone, so extra columns are dropped whatever their names. Any of them may be null, and an
 # empty table passes through every stage as an empty table.
@@ -73,13 +87,60 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    Without ``output`` the results go to the shared folder and last until the application ends. With it they stay, and
+    ``output/<stage>.json`` gives each finished stage's folder and number of rows, so that a stopped run can go on.
+
+    Raises:
+        ValueError: ``output`` holds stages that were made from other files.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    origin = output and _fingerprint(spark, table_path(sf_dir, "documents"), docs)
+    for name, function in STAGES:
+        compute = partial(function, spark, docs, sf_dir)
+        docs = _compute_once(spark, compute, output, name, origin) if output else stage(compute())
     return docs
 
 
+def _fingerprint(spark: SparkSession, path: str, table: DataFrame) -> str:
+    """A digest of the names of a table's files and of their total size."""
+    return hashlib.sha256(repr((sorted(table.inputFiles()), files.size_in_bytes(spark, [path]))).encode()).hexdigest()
+
+
+def _compute_once(
+    spark: SparkSession, compute: Callable[[], DataFrame], output: str, name: str, origin: str
+) -> DataFrame:
+    """A stage's stored result. Each attempt writes a new folder, which counts only once a receipt names it."""
+    receipt_path = f"{output}/{name}.json"
+    if not files.exists(spark, receipt_path):
+        folder = f"{name}/{uuid4().hex}"
+        with short_lived_staging(spark):
+            compute().write.parquet(f"{output}/{folder}")
+        rows = spark.read.parquet(f"{output}/{folder}").count()
+        files.publish_json(spark, receipt_path, {"folder": folder, "rows": rows, "origin": origin})
+    receipt = files.read_json(spark, receipt_path)
+    if receipt["origin"] != origin:
+        raise ValueError(f"{output} was started on other documents; name a new output")
+    log.info("%s: %d rows in %s/%s", name, receipt["rows"], output, receipt["folder"])
+    return spark.read.parquet(f"{output}/{receipt['folder']}")
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select(*COLUMNS, F.length("text").cast("long").alias("n_chars"))
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages' results are kept")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus pipeline"), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

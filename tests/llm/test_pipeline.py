@@ -1,8 +1,11 @@
 """The stages from documents to token ids, on a corpus with planted faults."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from crosswalk.llm.bpe import decode_texts
 from crosswalk.llm.queries import RANKS_FILE
@@ -47,6 +50,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row["round_trip"] for row in encoded)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    texts, output = [f"{prose(seed, 60)}." for seed in (1, 1, 2)], str(tmp_path / "output")
+    corpus(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    stopping = [(name, stop_while_writing) for name, _ in STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", STAGES[:2] + stopping[2:])
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, str(tmp_path), output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + STAGES[2:])
+    encoded = rows_of(decode_texts(run(spark, str(tmp_path), output), tokenizer_file(RANKS_FILE)))
+    assert {row["decoded"].decode() for row in encoded} == set(texts)
+    receipts = [json.loads((tmp_path / "output" / f"{name}.json").read_text()) for name, _ in STAGES]
+    assert [receipt["rows"] for receipt in receipts] == [3, 2, 2, 3, 3]
+
+    corpus(spark, ["A late one."]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="other documents"):
+        run(spark, str(tmp_path), output)
+
+
 @pytest.mark.parametrize(("step", "expected_rows"), list(zip(STAGES, [3, 9, 9, None, 11])), ids=list(dict(STAGES)))
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, step, expected_rows):
     texts = [*ODD_TEXTS, *[f"{prose(1, 40)}."] * 2, f"{prose(2, 50_000)}."]
