@@ -2,7 +2,7 @@
 
 Conventions that all operators share: a null text is an empty text, and a word is a run of characters other than
 space, tab, line feed, vertical tab, form feed and carriage return. Columns that an operator does not read never
-affect it, whatever their names; one that is named like a column of the result is replaced by it.
+affect it, whatever their names and even if two share one; one that is named like a result is replaced by it.
 """
 
 import sys

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Added to the name of a packed column that has the name of an earlier one.
+NAMESAKE_MARK = "\N{INFORMATION SEPARATOR ONE}"
+
 
 def text_of(column: str) -> Column:
     """A text column with null as the empty text, and with bytes that are not UTF-8 replaced by U+FFFD."""
@@ -30,16 +33,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def distinct_names(names: Sequence[str], mark: str) -> list[str]:
+    """The names, with marks added to each one that repeats an earlier one in any case, until no other has it."""
+    given, distinct = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in distinct:
+            while name.lower() in given or name.lower() in distinct:
+                name += mark
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """The given working columns, beside all of the caller's in one struct ``row`` where no name can clash."""
+    rows = rows.toDF(*distinct_names(rows.columns, NAMESAKE_MARK))
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
-    """The caller's columns and the results. A result takes the place of a column with its name."""
+    """The caller's columns and the results. A result takes the place of all columns with its name."""
     # The results are computed first, or Spark might take a name in them for one of the caller's columns.
     computed = packed.select("row", *(value.alias(f"result {name}") for name, value in results.items()))
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
+    replaced, columns = {name.lower() for name in results}, {}
+    for field in packed.schema["row"].dataType.names:
+        name = field.rstrip(NAMESAKE_MARK)
+        columns[name.lower() if name.lower() in replaced else field] = F.col("row")[field].alias(name)
     columns |= {name.lower(): F.col(f"`result {name}`").alias(name) for name in results}
     return computed.select(*columns.values())
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswalk.llm.columns import pack, text_of, unpack
+from crosswalk.llm.columns import distinct_names, pack, text_of, unpack
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import union_all
 from crosswalk.sources.scratch import stage
@@ -73,13 +73,15 @@ def write_shards(
     """Write the rows as Parquet to ``output/shards/shard=<name>``, and then their directory to ``output/directory``.
 
     Nothing is overwritten. The directory comes last, so an output that has one is complete. Special cases are as
-    in ``shard_directory``; all columns are written as they are, but for one named ``shard``.
+    in ``shard_directory``; all columns are written as they are, but for one named ``shard``. Parquet cannot hold
+    a name twice, so a column that has the name of an earlier one gets underscores added.
 
     Returns:
         The rows with their ``shard``, and the directory, both as read back.
     """
     directory = shard_directory(rows, max_bytes, doc_id, text)
     placed = assign_shards(rows, directory, doc_id, text)
+    placed = placed.toDF(*distinct_names(placed.columns, "_"))
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{output}/shards", compression="zstd")
     directory.write.parquet(f"{output}/directory")
     spark = rows.sparkSession

@@ -44,7 +44,8 @@ def test_commands_that_change_or_drop_texts(run, corpus):
 
 def test_commands_that_tokenize(run, corpus):
     ranks = "--tokenizer", tokenizer_file(RANKS_FILE)
-    encoded, counted = run(corpus, "encode", *ranks), run(corpus, "count", "--tokenizer", tokenizer_file(TOKENIZER_FILE))
+    encoded = run(corpus, "encode", *ranks)
+    counted = run(corpus, "count", "--tokenizer", tokenizer_file(TOKENIZER_FILE))
     assert column(run(encoded, "decode", *ranks), "text") == TEXTS
     assert column(counted, "n_tokens") == column(encoded, "n_tokens")
     assert column(run(corpus, "score", *ranks, "--held-out", "source = 'books'"), "held_out") == [0, 0, 1, 0]

@@ -72,7 +72,8 @@ def test_blocks_are_full_and_evenly_interleaved_whatever_the_partitioning(spark)
 
 
 def test_the_blocks_texts_put_every_document_together_again(spark):
-    texts = [prose(seed, 1 + seed * 7 % 40).replace("1 ", "1\n\t") for seed in range(40)] + [prose(0, 3000), "é 😀\r\n"]
+    texts = [prose(seed, 1 + seed * 7 % 40).replace("1 ", "1\n\t") for seed in range(40)]
+    texts += [prose(0, 3000), "é 😀\r\n"]
     rows = documents(spark, [*texts, None], source=[["a", None][number % 2] for number in range(43)])
     sequences = rows_of(mix_sources(rows, Recipe([1], block_words=16)).sequences.orderBy("slot"))
     assert [block["slot"] for block in sequences] == list(range(len(sequences)))
