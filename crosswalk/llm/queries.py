@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.llm.bpe import encode_and_decode
+from crosswalk.llm.clustering import KMeans, cluster_vectors
 from crosswalk.llm.columns import single_spaced, text_of
 from crosswalk.llm.embeddings import similar_vectors
+from crosswalk.llm.lexical_search import search_documents
 from crosswalk.llm.lm_scoring import score_documents
 from crosswalk.llm.minhash import near_duplicates
 from crosswalk.llm.mixing import Recipe, mix_sources
 from crosswalk.llm.quality import judge_quality
 from crosswalk.llm.sharding import write_shards
 from crosswalk.llm.substrings import remove_repeats
+from crosswalk.llm.suffix_dedup import remove_later_repeats
 from crosswalk.llm.token_counts import count_tokens
 from crosswalk.llm.vocabulary import tokenizer_file
 from crosswalk.sources.scratch import new_location
@@ -25,6 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 FOLDS, HELD_OUT_FOLD = 7, 2
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
+KMEANS = KMeans(dimensions=64, clusters=8, iterations=10, scale=1024, seed=3)
 
 
 def read_table(spark: SparkSession, corpus: str, table: str, *columns: str) -> DataFrame:
@@ -90,3 +94,28 @@ def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: its quality measures, whether it is kept, and what the line rules remove from it."""
     judged = judge_quality(read_table(spark, corpus, "documents", "doc_id", "text"))
     return judged.drop("text", "clean_text").withColumn("broken_rules", F.array_join("broken_rules", ","))
+
+
+def embedding_clusters(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per usable vector: which of eight clusters it is in, its squared distance, and that cluster's totals."""
+    members, clusters = cluster_vectors(read_table(spark, corpus, "embeddings"), KMEANS)
+    summary = clusters.select(
+        "cluster",
+        "cluster_inertia",
+        members.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # The summary has one row per cluster.
+    return members.join(F.broadcast(summary), "cluster").select("vec_id", "cluster", "distance", *summary.columns[1:])
+
+
+def benchmark_matches(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per benchmark item: the ten documents that BM25 ranks highest for it."""
+    return search_documents(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: the bytes lost to strings of 100 bytes that have occurred before, and the SHA-256 of the rest."""
+    cut = remove_later_repeats(read_table(spark, corpus, "documents", "doc_id", "text"))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
