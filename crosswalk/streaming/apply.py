@@ -30,8 +30,9 @@ def stream_apply_queue(
 ) -> DataFrame:
     """Apply arriving queue rows to the stored codes, providers, audit log and queue; return both code tables.
 
-    Run on a store in place, it follows that store's own queue as planners fill it. A row is then applied as it
-    stands by that time, and not at all if it has been withdrawn or applied meanwhile.
+    Run on a store in place, it follows that store's own queue as planners fill it. Whenever rows arrive, all that
+    the store holds pending are applied together and as they stand by then. So it does not matter how a planner's
+    rows are divided among files and batches, and a row that has been withdrawn or applied meanwhile is left alone.
 
     Rows from any other feed are added to the stored queue. They may come in any order and more than once: an older
     entry never undoes a newer one, and updates reach only code rows that were there at the start.
@@ -44,14 +45,14 @@ def stream_apply_queue(
 
     def apply(batch: MicroBatch) -> list[Change]:
         tables, waiting = batch.tables, read_pending(batch.tables).select(QUEUE_COLUMNS)
-        arrived = stage(waiting.join(batch.rows, "queue_id", "left_semi") if is_own_queue else _unsettled(batch), spark)
-        entries = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, batch.settings))
-        others = [waiting.join(arrived, "queue_id", "left_anti"), delete_where(arrived, F.expr(pending_condition()))]
+        arrived = waiting if is_own_queue else stage(_unsettled(batch), spark)
         batch.marks[IDS_AT_START] = ids_at_start
         if not is_own_queue and not feed.location:
             batch.marks[pin_mark(QUEUE)] = None
         if (last_id := arrived.agg(F.max("queue_id")).first()[0]) is None:
             return []
+        entries = stage(stamp(with_new_code_ids(pending_entries(arrived), tables, FAMILIES), tables, batch.settings))
+        others = [waiting.join(arrived, "queue_id", "left_anti"), delete_where(arrived, F.expr(pending_condition()))]
         queue = queue_change(union_all([done_rows(entries), *others]), replacing=FAMILIES)
         return [*corrections(entries, not is_own_queue), queue.with_highest_id(max(last_id, tables.highest_id(QUEUE)))]
 

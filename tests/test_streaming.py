@@ -138,6 +138,27 @@ def test_a_batch_run_in_between_does_not_let_a_late_entry_win(spark, tmp_path, m
     assert values(codes, "code_id", "code") == [(1, "NEWER"), (2, "OTHER")]
 
 
+@pytest.mark.parametrize("feed", [Feed(), Feed(max_files=1)])
+def test_the_files_of_a_stores_own_queue_may_come_in_any_order_and_batches(spark, tmp_path, feed):
+    clinic, store = Clinic(), str(tmp_path / "store")
+    clinic.add_provider(100, labs=())
+    clinic.add_code(100, "BAD", labs=())
+    source = clinic.write(tmp_path)
+    for provider_id, code, code_id in [(100, "OLDER", 2), (100, "NEWER", 2), (7, "INSERTED", None), (8, "VANISHED", 3)]:
+        clinic.enqueue(PM, provider_id, code, code_id)
+    for place in (1, 2, 0, 3):
+        add_file(source, QUEUE, [clinic.rows[QUEUE][place]])
+    open_store(spark, source, store).commit()
+    codes = stream_apply_queue(spark, store, feed=feed)
+    assert values(codes, "code_id", "code") == [(1, "F100"), (2, "NEWER"), (3, "INSERTED")]
+    assert values(open_tables(spark, store).read("providers"), "hl7_id") == [("NEWER",)]
+
+    clinic.enqueue(PM, 7, "PLANNED LATER", code_id=3)
+    later = parameter_table(spark, [map(clinic.rows[QUEUE][-1].get, SCHEMAS[QUEUE].names)], SCHEMAS[QUEUE])
+    open_store(spark, store).commit(queue_change(later).with_highest_id(5))
+    assert (3, "PLANNED LATER") in values(stream_apply_queue(spark, store, feed=feed), "code_id", "code")
+
+
 def test_each_one_row_batch_rewrites_one_bucket_and_folders_do_not_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "BUCKET_BYTES", 8_000)
     monkeypatch.setattr(changes, "FOLDERS_PER_PARTITION", 3)
