@@ -136,18 +136,14 @@ def _sign(sort: SuffixSort, batches: Batches) -> Batches:
 
 def _deal(sort: SuffixSort, text: str, batches: Batches) -> Batches:
     """Stretches of ``text`` for the buckets, and runs of so many windows that are ``settled`` as repeats already."""
-    waiting, waiting_bytes = [], 0
+    combiner = _Combiner(sort.min_bytes)
     for batch in rebatch((batch.append_column("text", batch["row"].field(text)) for batch in batches), "text"):
         stretches = _stretches(batch, sort)
         is_crowded = pc.is_in(stretches["bucket"], batch["crowded"].flatten())
         yield stretches.filter(pc.invert(is_crowded))
-        for crowded in rebatch([stretches.filter(is_crowded)], "text", SORT_BYTES):
-            waiting, waiting_bytes = [*waiting, crowded], waiting_bytes + crowded["text"].nbytes
-            if waiting_bytes >= SORT_BYTES:
-                yield from _thin_out(pa.concat_batches(waiting), sort.min_bytes)
-                waiting, waiting_bytes = [], 0
-    if waiting:
-        yield from _thin_out(pa.concat_batches(waiting), sort.min_bytes)
+        for crowded in rebatch([stretches.filter(is_crowded)], "text", SORT_BYTES // 2):
+            yield from combiner.add(crowded)
+    yield from combiner.settle(room=0)
 
 
 def _stretches(batch: pa.RecordBatch, sort: SuffixSort) -> pa.RecordBatch:
@@ -163,6 +159,7 @@ class _SortedWindows:
     """The windows of some stretches, of which all but the earliest of each equal group are marked as repeats."""
 
     def __init__(self, stretches: pa.RecordBatch, depth: int) -> None:
+        self.depth = depth
         self.stretches = stretches.sort_by([(name, "ascending") for name in ("bucket", "id", "key", "start")])
         self.data, offsets = raw_bytes(self.stretches["text"])
         sizes = np.diff(offsets) - depth + 1
@@ -182,20 +179,45 @@ class _SortedWindows:
         sizes, firsts = np.diff(firsts, append=len(windows)), windows[firsts]
         return _placed(self.stretches, self.owners[firsts], self.starts[firsts], settled=sizes)
 
-
-def _thin_out(stretches: pa.RecordBatch, depth: int) -> Batches:
-    """Settle the repeats among crowded stretches, and give each other window a bucket of its own."""
-    windows = _SortedWindows(stretches, depth)
-    repeats = windows.repeats()
-    no_text = pa.repeat(pa.scalar(b""), len(repeats))
-    yield repeats.add_column(3, "bucket", repeats["key"]).add_column(4, "text", no_text)
-
-    hashes, unsettled = string_hashes(windows.data, depth).view(np.int64), np.flatnonzero(~windows.is_repeat)
-    for some in np.array_split(unsettled, 1 + len(unsettled) * depth // SORT_BYTES):
-        positions = windows.positions[some]
-        text = _pieces(windows.data, positions, np.full(len(some), depth))
-        columns = {"bucket": hashes[positions], "text": text, "settled": np.zeros_like(some)}
-        yield _placed(windows.stretches, windows.owners[some], windows.starts[some], **columns)
+    def leaders(self) -> pa.RecordBatch:
+        """The stretches with a window that is no repeat."""
+        leading = self.owners[~self.is_repeat]
+        return self.stretches.take(leading[_changes(leading)])
+
+    def singly(self) -> Batches:
+        """Each window that is no repeat as a stretch by itself, in a bucket that all of its bytes choose."""
+        hashes, unsettled = string_hashes(self.data, self.depth).view(np.int64), np.flatnonzero(~self.is_repeat)
+        for some in np.array_split(unsettled, 1 + len(unsettled) * self.depth // SORT_BYTES):
+            text = _pieces(self.data, self.positions[some], np.full(len(some), self.depth))
+            columns = {"bucket": hashes[self.positions[some]], "text": text, "settled": np.zeros_like(some)}
+            yield _placed(self.stretches, self.owners[some], self.starts[some], **columns)
+
+
+class _Combiner:
+    """Sorts a task's crowded stretches as they come, and holds on to those that have the earliest of some window."""
+
+    def __init__(self, depth: int) -> None:
+        self._depth, self._held, self._held_bytes = depth, [], 0
+
+    def add(self, stretches: pa.RecordBatch) -> Batches:
+        """Take in more stretches, and ``settle`` them once there are enough for a sort."""
+        self._held.append(stretches)
+        self._held_bytes += stretches["text"].nbytes
+        if self._held_bytes >= SORT_BYTES:
+            yield from self.settle(room=SORT_BYTES // 2)
+
+    def settle(self, room: int) -> Batches:
+        """The repeats among the stretches. If the rest needs more than ``room`` bytes, its windows follow singly."""
+        if not self._held:
+            return
+        windows = _SortedWindows(pa.concat_batches(self._held), self._depth)
+        repeats, leaders = windows.repeats(), windows.leaders()
+        no_text = pa.repeat(pa.scalar(b""), len(repeats))
+        yield repeats.add_column(3, "bucket", repeats["key"]).add_column(4, "text", no_text)
+        self._held, self._held_bytes = [leaders], leaders["text"].nbytes
+        if self._held_bytes > room:
+            self._held, self._held_bytes = [], 0
+            yield from windows.singly()
 
 
 def _sort_buckets(sort: SuffixSort, batches: Batches) -> Batches:
@@ -206,8 +228,7 @@ def _sort_buckets(sort: SuffixSort, batches: Batches) -> Batches:
         yield batch.filter(is_settled).drop_columns(["bucket", "text"])
         windows = _SortedWindows(pa.concat_batches([*held, batch.filter(pc.invert(is_settled))]), sort.min_bytes)
         yield windows.repeats()
-        leading = windows.owners[~windows.is_repeat]
-        leaders = windows.stretches.take(leading[_changes(leading)])
+        leaders = windows.leaders()
         held = [leaders.filter(pc.equal(leaders["bucket"], batch["bucket"][-1]))]
 
 
