@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from crosswalk.llm.cells import Centres
 from crosswalk.llm.embeddings import quantised, similar_vectors
 from crosswalk.llm.queries import embedding_components
 from crosswalk.specs import spec_sql
@@ -60,6 +61,37 @@ def test_pairs_that_the_codes_cannot_tell_apart_are_settled_in_full_precision(sp
     assert [row["kept"] for row in found] == [True, *[False, True] * 20]
 
 
+def close_pairs(count, cosine, length=64):
+    """Evenly spread directions, and for each another at exactly this cosine."""
+    draw = np.random.default_rng(count)
+    first, aside = (np.linalg.qr(draw.normal(size=(count, length, 2)))[0][..., side] for side in (0, 1))
+    aside -= np.vecdot(aside, first)[:, None] * first
+    return first, cosine * first + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("cells", "visits"), [(16, 6), (256, 12), (4096, 24)])
+def test_pairs_at_the_threshold_keep_meeting_while_visits_grow_with_the_fourth_root(cells, visits):
+    def codes(vectors):
+        return quantised(pa.array(vectors.tolist())).field("codes")
+
+    centres = Centres(codes(np.random.default_rng(0).normal(size=(cells, 64))), reach=3)
+    one, other = (centres.nearest(codes(side)).to_pylist() for side in close_pairs(2000, 0.9))
+    assert {len(visited) for visited in one} == {visits}
+    assert np.mean([a[0] in b or b[0] in a for a, b in zip(one, other, strict=True)]) > 0.98
+
+
+@pytest.mark.parametrize(("cell_rows", "least_recall"), [(12, 0.98), (None, 1)])
+def test_recall_against_all_cosines_with_a_crowded_cell(spark, cell_rows, least_recall):
+    crowd = np.random.default_rng(0).normal(1, 0.3, (300, 64))
+    vectors = np.vstack([*close_pairs(600, 0.9001), *close_pairs(100, 0.8999), crowd])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = similar_vectors(table_of(spark, vectors.tolist()), block_rows=200, cell_rows=cell_rows)
+    links = np.array([row["n_links"] for row in rows_of(found.orderBy("vec_id"))])
+    assert (links <= expected).all()
+    assert min(links[:1200].mean(), links[1400:].sum() / expected[1400:].sum()) >= least_recall
+
+
 def test_a_negative_zero_is_a_zero_and_a_trailing_one_makes_another_vector(spark):
     vectors = [[1.0, -0.0], [1.0, 0.0], [1.0, 0.0, 0.0], [-0.0, 1.0]]
     found = similar_vectors(table_of(spark, vectors)).orderBy("vec_id").collect()
