@@ -7,8 +7,9 @@
 
 A larger family is verified without losing a link either. One that is held together by a common passage falls apart
 when members must also share one of their rarest shingles, as all similar texts do. What is still large is dealt
-into blocks that all contain its most typical member, which connects a group of near copies in linear time. Only
-those members that it does not reach are then compared with all others, in tiles of two blocks.
+into blocks that all contain its most typical member, which connects a group of near copies in linear time. The
+members that it does not reach are screened against the others by small sketches, which bound a similarity from above.
+A text moves again only to meet one that its sketch cannot rule out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from crosswalk.llm.batches import lists, map_texts, offsets_of, rebatch, scramble, struct
 from crosswalk.llm.classes import collapse_copies, with_classes
 from crosswalk.llm.columns import pack, text_of, unpack
-from crosswalk.llm.shingles import Shingles
+from crosswalk.llm.shingles import SKETCH, Shingles, Sketches
 from crosswalk.operators.components import connected_components
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import union_all
@@ -35,6 +36,9 @@ from crosswalk.sources.scratch import stage
 # Even a one-word text draws over a thousand arrivals, so signing is bounded by texts as well as by bytes.
 TEXTS_PER_SIGNING = 128
 
+# A sketch is an eighth of its text, so a task screens this many blocks against as many others.
+BLOCKS_PER_SCREEN = 8
+
 # Lets a similarity of exactly the threshold pass despite rounding.
 ROUNDING_MARGIN = 1e-9
 
@@ -173,7 +177,9 @@ def _split_families(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Regroup the members by their rarest shingles, leaving out those that share none.
 
     Two similar texts have at least ``threshold`` of their weight in common. So in each of them, their rarest common
-    shingle and all more frequent ones weigh at least that much, and only such shingles need to be matched.
+    shingle and all more frequent ones weigh at least that much, and only such shingles need to be matched. If they
+    weigh ``a`` and ``b``, the similarity is at most ``1 / (1/a + 1/b - 1)``. A holder for whom that is too little
+    even beside the best of all holders drops out, as do most fillings of one template.
     """
 
     def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +200,10 @@ def _split_families(members: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("weight", F.sum("share").over(frequent_first.rowsBetween(Window.unboundedPreceding, 0)))
         .filter(F.col("weight") >= similarity.threshold - 2 * ROUNDING_MARGIN)
     )
-    families = _families(stage(rarest.select("node", "bucket")))
+    rarest = stage(rarest.select("node", "bucket", "weight"))
+    paired = join_skewed(rarest, rarest.groupBy("bucket").agg(F.max("weight").alias("best")), ["bucket"])
+    hopeful = paired.filter(F.expr("1 / (1 / weight + 1 / best - 1)") >= similarity.threshold - 2 * ROUNDING_MARGIN)
+    families = _families(stage(hopeful.select("node", "bucket")))
     return stage(members.select("node", "load", "text").join(families, "node"))
 
 
@@ -212,17 +221,49 @@ def _verify_in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     reached = from_centres.select(F.explode(F.array("a", "b")).alias("node"))
     members = members.join(large, "family", "left_semi")
     members = members.join(reached.distinct().withColumn("side", F.lit(-1)), "node", "left").fillna(1, ["side"])
-    members = stage(_in_blocks(members, ["family", "side"]).withColumn("block", F.expr("side * (block + 1)")))
+    members = stage(_in_blocks(members, ["family", "side"]))
+    doubtful = _screen(members, similarity).join(members.select("node", "family", "text"), "node")
+    return union_all([first_links, _verify(doubtful, ["family", "low", "high"], similarity)])
+
 
-    # Blocks of reached members are numbered from -1 down, and need not meet each other. The rest go from 1 up.
-    extents = members.groupBy("family").agg(F.min("block").alias("lowest"), F.max("block").alias("highest"))
-    tiles = (
-        join_skewed(members, extents.filter("highest > 0"), ["family"])
-        .withColumn("partner", F.explode(F.sequence(F.expr("IF(side > 0, lowest, 1)"), "highest")))
+def _screen(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with every pair of blocks, ``low`` and ``high``, in which the sketches leave it a partner.
+
+    Blocks of reached members, and their groups, are numbered from -1 down and need not meet each other. The rest go
+    from 1 up. A task takes two groups.
+    """
+    group, block = F.expr(f"side * (block div {BLOCKS_PER_SCREEN} + 1)"), F.expr("side * (block + 1)")
+    members = members.withColumns({"group": group, "block": block})
+    words = F.ceil(F.avg(F.octet_length("text")) / 64).alias("words")
+    extents = members.groupBy("family").agg(F.min("group").alias("lowest"), F.max("group").alias("highest"), words)
+    least = similarity.threshold - 2 * ROUNDING_MARGIN
+
+    def draw(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+        return Shingles(texts, similarity.shingle_words).sketches(sizes.to_numpy())
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("group")
+        nodes, blocks, groups = (rows[name].to_numpy() for name in ("node", "block", "group"))
+        _, low, high = map(int, rows["tile"][0].as_py().split())
+        names, places = np.unique(blocks, return_inverse=True)
+        sketches, meets = Sketches(rows["sketch"].combine_chunks()), np.zeros((len(rows), len(names)), bool)
+        for member in np.flatnonzero(groups == low):
+            partners = sketches.partners(member, max(member + 1, np.searchsorted(groups, high)), least)
+            meets[member, places[partners]] = meets[partners, places[member]] = True
+        found, other = np.nonzero(meets)
+        lower, higher = np.sort([blocks[found], names[other]], axis=0)
+        return pa.table({"node": nodes[found], "low": lower, "high": higher})
+
+    sketch = map_texts(lambda: draw, SKETCH, F.col("text"), F.col("words"))
+    sketched = join_skewed(members, extents.filter("highest > 0"), ["family"]).withColumn("sketch", sketch)
+    tile = F.concat_ws(" ", "family", F.least("group", "partner"), F.greatest("group", "partner"))
+    return (
+        sketched.withColumn("partner", F.explode(F.sequence(F.expr("IF(side > 0, lowest, 1)"), "highest")))
         .filter("partner <> 0")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(tile.alias("tile"), "node", "block", "group", "sketch")
+        .groupBy("tile")
+        .applyInArrow(compare, "node long, low long, high long")
     )
-    return union_all([first_links, _verify(tiles, ["family", "low", "high"], similarity)])
 
 
 def _verify(members: DataFrame, tile: list[str], similarity: Similarity, *precedence: str) -> DataFrame:

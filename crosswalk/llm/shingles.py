@@ -13,11 +13,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crosswalk.llm.batches import GOLDEN_GAMMA, Words, offsets_of, phrase_hashes, ranges, scramble
+from crosswalk.llm.batches import (
+    GOLDEN_GAMMA,
+    Words,
+    from_bytes,
+    offsets_of,
+    phrase_hashes,
+    ranges,
+    raw_bytes,
+    scramble,
+    struct,
+)
 
 # The most cells in one slab of the matrix of texts by shingles.
 SLAB_CELLS = 1 << 21
 
+SKETCH = "bits binary, distinct long, total long"
+
 
 class Shingles:
     """Each text's distinct runs of ``width`` lower-cased words. A shorter text is one shingle, unless it has no word.
@@ -27,6 +39,7 @@ class Shingles:
         shares: How often each occurs, as a share of all in its text.
         owners: The text that each belongs to.
         bounds: Where each text's shingles start, and where the last ones end.
+        totals: How many shingles each text has, with repeats.
     """
 
     def __init__(self, texts: pa.Array, width: int) -> None:
@@ -46,6 +59,7 @@ class Shingles:
         self.hashes, self.owners = every[firsts], owners[firsts]
         self.shares = np.diff(firsts, append=len(every)) / totals[self.owners]
         self.bounds = np.searchsorted(self.owners, np.arange(len(texts) + 1))
+        self.totals = totals
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -75,6 +89,14 @@ class Shingles:
             drawn += len(turns)
         return holder.reshape(-1, size)
 
+    def sketches(self, words: np.ndarray) -> pa.Array:
+        """For each text a ``SKETCH``: so many 64-bit words in which each shingle flips one bit, and its size."""
+        offsets = offsets_of(words)
+        places = 64 * offsets[self.owners] + (self.hashes >> np.uint64(1)).view(np.int64) % (64 * words[self.owners])
+        bits = np.zeros(8 * offsets[-1], np.uint8)
+        np.bitwise_xor.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
+        return struct(bits=from_bytes(bits, 8 * offsets, pa.binary()), distinct=np.diff(self.bounds), total=self.totals)
+
     def similarity(self, first: int, second: int) -> float:
         """The exact probability Jaccard of two of the texts."""
         one, other = (slice(self.bounds[text], self.bounds[text + 1]) for text in (first, second))
@@ -103,3 +125,24 @@ class Shingles:
             common += slab @ np.sign(slab).T
         both = common * common.T
         return (both > 0) & (both >= threshold * (common + common.T - both))
+
+
+class Sketches:
+    """Sketches of one length, which rule out pairs of texts without ever ruling out a similar one.
+
+    A common shingle flips the same bit in both, so two sketches differ in at most as many bits as the texts differ in
+    shingles (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins", 2020).
+    """
+
+    def __init__(self, sketches: pa.Array) -> None:
+        self._bits = raw_bytes(sketches.field("bits"))[0].view(np.uint64).reshape(len(sketches), -1)
+        self._distinct, self._totals = (sketches.field(name).to_numpy() for name in ("distinct", "total"))
+
+    def partners(self, text: int, first: int, threshold: float) -> np.ndarray:
+        """The texts from ``first`` on whose similarity with one text may reach the threshold."""
+        apart = np.bitwise_count(self._bits[first:] ^ self._bits[text]).sum(axis=1, dtype=np.int64)
+        surplus = self._distinct[text] - self._distinct[first:]
+        # Each shingle that only one of them has takes at least one occurrence from that one's common share.
+        own = 1 - np.maximum(apart + surplus, 0) / (2 * self._totals[text])
+        other = 1 - np.maximum(apart - surplus, 0) / (2 * self._totals[first:])
+        return first + np.flatnonzero(own * other >= threshold * (own + other - own * other))

@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crosswalk.llm import minhash
 from crosswalk.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
 from crosswalk.llm.queries import near_duplicate_classes
-from crosswalk.llm.shingles import Shingles
+from crosswalk.llm.shingles import Shingles, Sketches
 from tests.llm.corpus import documents, edited, lowest_connected, prose, rows_of, words_in
 
 
@@ -45,6 +46,8 @@ def test_the_similarity_is_exact_and_its_bound_holds(texts):
     expected = probability_jaccard(*(weighted_shingles(text, 2) for text in texts))
     assert shingles.similarity(0, 1) == pytest.approx(expected)
     assert shingles.may_reach(expected - 1e-9)[0, 1] == (expected > 0)
+    if expected:
+        assert Sketches(shingles.sketches(np.array([1, 1]))).partners(0, 1, expected - 1e-9).tolist() == [1]
 
 
 @pytest.mark.parametrize(
@@ -73,6 +76,39 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert [row["doc_id"] for row in found if row["kept"]] == sorted(set(expected))
 
 
+@pytest.fixture
+def moved(monkeypatch):
+    """How many texts each verification step is sent."""
+    verify, counts = minhash._verify, []
+
+    def count_and_verify(members, *arguments):
+        counts.append(members.count())
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(minhash, "_verify", count_and_verify)
+    return counts
+
+
+def test_fillings_of_a_template_do_not_all_meet_each_other(spark, moved):
+    # The edits of one variant lie five words apart or more, and no two variants have more than one place in common.
+    template, places = prose("template", 350).split(), range(17)
+    edits = [{5 + 5 * (17 * n + (a + b * n) % 17) for n in range(4)} for a in places for b in places]
+    texts = [" ".join(f"{v}x{at}" if at in own else w for at, w in enumerate(template)) for v, own in enumerate(edits)]
+    texts += [edited(text, 0, 1) for text in texts[:5]]
+    found = near_duplicates(documents(spark, texts), Similarity(0.87, block_texts=10)).orderBy("doc_id")
+    assert [row["class_id"] for row in rows_of(found)] == [*range(289), *range(5)]
+    assert sum(moved) < 2 * len(texts)
+
+
+def test_sketches_spare_the_texts_that_rare_shingles_cannot_tell_apart(spark, moved):
+    # The last variant is so near the template that it might link with any other.
+    template = prose("template", 400)
+    texts = [edited(template, seed, 14) for seed in range(300)] + [edited(template, -1, 3)]
+    found = near_duplicates(documents(spark, texts), Similarity(block_texts=10)).orderBy("doc_id")
+    assert [row["class_id"] for row in rows_of(found)] == classes_by_all_pairs(texts)
+    assert moved[1] > 200 and moved[2] < 30
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [prose(1, 44), prose(1, 54), prose(2, 44), prose(2, 55)]
     found = rows_of(near_duplicates(documents(spark, texts)).orderBy("doc_id"))
@@ -104,6 +140,13 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     )
 
 
+def test_every_odd_row_gets_its_class(spark):
+    texts, ids = [None, "", " ", "twice", "twice", "TWICE", "no id"], [1, 2, 3, 5, 5, None, None]
+    found = near_duplicates(documents(spark, texts, ids, clashing=["id", "digest", "node", "class_id", "kept"]))
+    expected = [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), *[(5, 5, 3, True)] * 2]
+    assert Counter(map(tuple, found.collect())) == Counter([*expected, (None, 5, 3, False), (None, None, 1, True)])
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
