@@ -72,8 +72,10 @@ class Mix:
             ``position`` in the block of ``slot``; ``epoch`` is the pass over its source. All count from 0.
         sequences: The blocks as text. Per ``slot``: its source, ``n_words``, and the ``doc_ids`` and ``texts`` of its
             parts in order. Every word keeps the white space after it.
-        usage: Per input row: its id, ``size``, ``source_size``, ``target``, the words ``taken``, and its source.
+        usage: Per input row: its id, ``size``, ``source_size``, ``target``, the words ``taken``, its source, and the
+            ``first_slot`` and ``last_slot`` that hold any of them.
         documents: The input rows themselves, once for every pass that takes at least half of their words.
+        scheduled: The same with the ``slot`` and ``position`` at which each begins, which give the training order.
     """
 
     sources: DataFrame
@@ -81,6 +83,7 @@ class Mix:
     sequences: DataFrame
     usage: DataFrame
     documents: DataFrame
+    scheduled: DataFrame
 
 
 def mix_sources(
@@ -101,19 +104,23 @@ def mix_sources(
     sized = join_skewed(sized, sources, ["origin"])
 
     pieces = _cut_into_blocks(sized, recipe).join(_schedule(sources), ["source_index", "block"])
-    taken = pieces.groupBy("number").agg(F.sum("n_words").alias("taken"))
-    usage = sized.join(taken, "number", "left").fillna(0, ["taken"])
-
-    passes = usage.filter("taken > 0").groupBy("key").agg(F.sum(F.round(F.expr("taken / size"))).alias("passes"))
-    chosen = pack(rows, key=key).dropDuplicates(["key"]).join(passes.filter("passes > 0"), "key")
+    words = F.sum("n_words").alias("taken")
+    slots = F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    usage = sized.join(pieces.groupBy("number").agg(words, *slots), "number", "left").fillna(0, ["taken"])
+
+    # Only the first piece of a pass can begin in the middle of a block.
+    beginning = F.min("slot").alias("slot"), F.max("position").alias("position")
+    passes = pieces.groupBy("number", "epoch", "key", "size").agg(words, *beginning).filter("2 * taken >= size")
+    chosen = pack(rows, key=key).dropDuplicates(["key"]).join(passes.select("key", "slot", "position"), "key")
     texts = rows.select(key.alias("key"), text_of(text).alias("text")).distinct()
     named_id, named_source = F.col("key.id").alias(doc_id), F.col("key.source").alias(source)
     return Mix(
         sources=sources.select(F.col("origin.source").alias(source), "source_size", "weight", "target"),
         blocks=pieces.select("slot", "position", named_source, named_id, "epoch", "first_word", "n_words"),
         sequences=_block_texts(pieces, texts).withColumnRenamed("source", source),
-        usage=usage.select(named_id, "size", "source_size", "target", "taken", named_source),
-        documents=unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("passes").cast("long"))))),
+        usage=usage.select(named_id, "size", "source_size", "target", "taken", named_source, "first_slot", "last_slot"),
+        documents=unpack(chosen),
+        scheduled=unpack(chosen, slot=F.col("slot"), position=F.col("position")),
     )
 
 

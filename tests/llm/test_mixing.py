@@ -5,7 +5,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from crosswalk.llm import mixing
 from crosswalk.llm.mixing import Recipe, golden_step, mix_sources
 from crosswalk.llm.queries import source_mix
 from crosswalk.operators import ordered
@@ -71,6 +73,42 @@ def test_blocks_are_full_and_evenly_interleaved_whatever_the_partitioning(spark)
         assert np.abs(np.cumsum([(source == name) - share for source in sources.values()])).max() < 4
 
 
+def plain_schedule(shuffled, sizes, quotas, block_words):
+    """The slot and position of every word that is taken, by document and pass; one word at a time."""
+    blocks = {}
+    for source, passes in sorted(shuffled.items()):
+        words = [one for one in passes for _ in range(sizes[one[0]])][: quotas[source]]
+        blocks[source] = [words[start : start + block_words] for start in range(0, len(words), block_words)]
+    owners, places = [source for source in blocks for _ in blocks[source]], defaultdict(list)
+    for slot in range(len(owners)):
+        for position, one in enumerate(blocks[owners[slot * golden_step(len(owners)) % len(owners)]].pop(0)):
+            places[one].append((slot, position))
+    return places
+
+
+def test_slots_and_words_taken_equal_a_plain_schedule_and_depend_on_the_golden_step(spark, monkeypatch):
+    sizes, sources = [3 + number * 7 % 30 for number in range(90)], ["a", "b", "c"] * 30
+    rows = documents(spark, [prose(number, size) for number, size in enumerate(sizes)], source=sources)
+    recipe = Recipe((5, 2, 1), budget=1.5, max_passes=2, block_words=16)
+    turn = F.xxhash64(F.struct("doc_id", "source", F.xxhash64("text")), "epoch", F.lit(recipe.seed))
+    shuffled = defaultdict(list)
+    for row in rows.selectExpr("*", "explode(array(0L, 1L)) AS epoch").orderBy("epoch", turn).collect():
+        shuffled[row.source].append((row.doc_id, row.epoch))
+    targets = reshared_targets({name: sum(sizes[n::3]) for n, name in enumerate("abc")}, (5, 2, 1), Fraction(3, 2), 2)
+    places = plain_schedule(shuffled, sizes, {name: int(target) for name, target in targets.items()}, 16)
+
+    mix = mix_sources(rows, recipe)
+    for row in rows_of(mix.usage):
+        slots = [slot for epoch in (0, 1) for slot, _ in places[row["doc_id"], epoch]]
+        expected = len(slots), min(slots, default=None), max(slots, default=None)
+        assert (row["taken"], row["first_slot"], row["last_slot"]) == expected
+    order = sorted((*own[0], doc_id) for (doc_id, _), own in places.items() if 2 * len(own) >= sizes[doc_id])
+    assert sorted(mix.scheduled.select("slot", "position", "doc_id").collect()) == order
+
+    monkeypatch.setattr(mixing, "golden_step", lambda slots: 1)
+    assert sorted(mix_sources(rows, recipe).scheduled.select("slot", "position", "doc_id").collect()) != order
+
+
 def test_the_blocks_texts_put_every_document_together_again(spark):
     texts = [prose(seed, 1 + seed * 7 % 40).replace("1 ", "1\n\t") for seed in range(40)]
     texts += [prose(0, 3000), "é 😀\r\n"]
