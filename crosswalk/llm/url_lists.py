@@ -6,6 +6,8 @@ into validity intervals that do not overlap. An as-of join then finds the interv
 That join is an equi-join. An interval is filed in at most two cells of a time grid about as coarse as it is long, so
 a cell holds few intervals of one pattern, and a capture looks up one cell in each grid that the pattern uses. A busy
 host with a long history thus meets only a few entries per capture, and its captures are never sorted in one task.
+
+Patterns and captures are compared in their canonical form (see ``urls``), so no other spelling gets past an entry.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from crosswalk.llm.columns import pack, unpack
+from crosswalk.llm.urls import PARTS, url_parts
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import Next, OrderedGroups, draw_cuts
 from crosswalk.sources.scratch import stage
@@ -22,9 +25,6 @@ from crosswalk.sources.scratch import stage
 # What an entry can say about a pattern. Where entries tie, the later of these prevails.
 ACTIONS = ["remove", "allow", "block"]
 
-# Optional scheme and login, host, optional port, path. The query and the fragment are not matched.
-URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
-
 # Microseconds from 1970 to a time after every timestamp.
 FOREVER = 2**58
 
@@ -36,19 +36,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each pattern was blocked or allowed by each list.
 
     Args:
-        entries: ``list``, ``pattern`` (a host, optionally with a path), ``action`` (block, allow or remove) and
-            ``listed_at``. An entry without a host, a known action or a time is ignored, and repeats count once.
+        entries: ``list``, ``pattern`` (a host, optionally with a path and a query), ``action`` (block, allow or remove)
+            and ``listed_at``. An entry without a host, a known action or a time is ignored, and repeats count once.
             Null is a list like any other. At one and the same time, block prevails over allow and that over remove.
 
     Returns:
-        ``list``, the normalized ``pattern``, ``action``, ``valid_from`` (included) and ``valid_to`` (excluded; null
+        ``list``, the canonical ``pattern``, ``action``, ``valid_from`` (included) and ``valid_to`` (excluded; null
         if the entry is still in force).
     """
-    labels, segments = _labels(F.col("pattern")), _segments(F.col("pattern"))
+    pattern = _pattern(_place(F.col("url.labels"), F.col("url.segments")), F.col("url.parameters"))
     strength = F.array_position(F.lit(ACTIONS), F.lower(F.trim("action")))
     changes = stage(
-        entries.filter((F.size(labels) > 0) & (strength > 0) & F.col("listed_at").isNotNull())
-        .groupBy("list", _pattern(labels, segments).alias("pattern"), F.col("listed_at").alias("valid_from"))
+        entries.select("list", "action", "listed_at", url_parts("pattern").alias("url"))
+        .filter((F.size("url.labels") > 0) & (strength > 0) & F.col("listed_at").isNotNull())
+        .groupBy("list", pattern.alias("pattern"), F.col("listed_at").alias("valid_from"))
         .agg(F.element_at(F.lit(ACTIONS), F.max(strength).cast("int")).alias("action"))
     )
     histories = OrderedGroups(draw_cuts(changes), ["list", "pattern"], ["valid_from"])
@@ -61,35 +62,35 @@ def judge_captures(
 ) -> DataFrame:
     """Add ``blocked``, and the deciding entry as ``rule_list``, ``rule_pattern``, ``rule_from`` and ``rule_to``.
 
-    A pattern covers its host and all subdomains in any case, and its path and all below it. Of the entries in force
-    at the time of the fetch, the one with the longest host decides, and then the one with the longest path. Among
-    those, block prevails over allow, and then the list whose name sorts last. Times without a zone count as UTC.
+    A pattern covers its host and all subdomains, and its path and all below it. One with a query covers only that very
+    path, where the parameters that it names have just its values; further parameters do not matter. Of the entries in
+    force at the time of the fetch, the one with the longest host decides, then the longest path, then the most
+    parameters. Among those, block prevails over allow, and then the list and the pattern that sort last. Times without
+    a zone count as UTC.
 
     A capture without a URL, a time or an entry in force is not blocked and has no rule. URLs may be of any length.
     Every row gives one row, so repeated rows stay repeated, and either table may be empty. Other columns pass
     through unless they are named like a result, which replaces them.
     """
-    intervals = stage(validity_intervals(entries))
-    intervals = intervals.withColumns(
-        {
-            "start": _micros(intervals, "valid_from"),
-            "end": F.coalesce(_micros(intervals, "valid_to"), F.lit(FOREVER)),
-            "labels": F.size(_labels(F.col("pattern"))),
-            "segments": F.size(_segments(F.col("pattern"))),
-        }
-    ).withColumn("grid", F.expr(f"int(ceil(length(bin(end - start)) / {GRID_STEP_BITS}) * {GRID_STEP_BITS})"))
+    intervals = _filed(validity_intervals(entries))
     cells = intervals.selectExpr("*", "explode(sequence(shiftright(start, grid), shiftright(end - 1, grid))) AS cell")
-    grids = intervals.select("pattern", "grid").distinct()
+    shapes = intervals.select("place", "names", "grid").distinct()
 
     packed = pack(captures, url=F.col(url), at=_micros(captures, fetched_at))
     deepest = intervals.agg(F.max("labels"), F.max("segments")).first()
-    patterns = _covering_patterns(F.col("url"), *(depth or 0 for depth in deepest))
-    probes = packed.select("url", "at").dropna().distinct().withColumn("pattern", F.explode(patterns))
-    probes = join_skewed(probes, grids, ["pattern"]).withColumn("cell", F.expr("shiftright(at, grid)"))
+    places = _covering_places(F.col("parts"), *(depth or 0 for depth in deepest))
+    parsed = packed.select("url", "at").dropna().withColumn("parts", url_parts("url"))
+    named = F.filter("parameters", lambda parameter: F.array_contains("names", _name(parameter)))
+    probes = (
+        join_skewed(parsed.select("url", "at", "parts.parameters", F.inline(places)), shapes, ["place"])
+        .filter("is_whole_path OR size(names) = 0")
+        .select("url", "at", "grid", _pattern(F.col("place"), named).alias("pattern"))
+        .withColumn("cell", F.expr("shiftright(at, grid)"))
+    )
     in_force = join_skewed(probes, cells, ["pattern", "grid", "cell"]).filter("start <= at AND at < end")
 
     blocks = (F.col("action") == "block").alias("blocks")
-    precedence = F.struct("labels", "segments", blocks, "list", "pattern", "valid_from", "valid_to")
+    precedence = F.struct("labels", "segments", "parameters", blocks, "list", "pattern", "valid_from", "valid_to")
     rules = in_force.groupBy("url", "at").agg(F.max(precedence).alias("rule"))
     return unpack(
         join_skewed(packed, rules, ["url", "at"], "left"),
@@ -101,26 +102,43 @@ def judge_captures(
     )
 
 
-def _labels(url: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(url, URL, 1)), r"\."), "")
+def _filed(intervals: DataFrame) -> DataFrame:
+    """The intervals with their times as numbers, their ``grid``, and the parts of their patterns or their counts."""
+    parts = F.col("parts")
+    described = intervals.withColumn("parts", url_parts("pattern")).select(
+        *intervals.columns,
+        _micros(intervals, "valid_from").alias("start"),
+        F.coalesce(_micros(intervals, "valid_to"), F.lit(FOREVER)).alias("end"),
+        _place(parts.labels, parts.segments).alias("place"),
+        F.array_distinct(F.transform(parts.parameters, _name)).alias("names"),
+        *(F.size(parts[name]).alias(name) for name in PARTS),
+    )
+    grid = F.expr(f"int(ceil(length(bin(end - start)) / {GRID_STEP_BITS}) * {GRID_STEP_BITS})")
+    return stage(described.withColumn("grid", grid))
 
 
-def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, URL, 2), "/"), "")
+def _name(parameter: Column) -> Column:
+    return F.substring_index(parameter, "=", 1)
 
 
-def _pattern(labels: Column, segments: Column) -> Column:
+def _place(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:
+def _pattern(place: Column, parameters: Column) -> Column:
+    return F.concat_ws("?", place, F.nullif(F.array_join(parameters, "&"), F.lit("")))
+
+
+def _covering_places(url: Column, most_labels: int, most_segments: int) -> Column:
     """Every ending of the host with every beginning of the path, as far as any listed pattern is that long."""
-    labels, segments = _labels(url), _segments(url)
+    labels, segments = url.labels, url.segments
 
     def with_paths(n_labels: Column) -> Column:
-        depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
-        host = F.slice(labels, -n_labels, n_labels)
-        return F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth)))
+        def to_depth(depth: Column) -> Column:
+            place = _place(F.slice(labels, -n_labels, n_labels), F.slice(segments, 1, depth))
+            return F.struct(place.alias("place"), (depth == F.size(segments)).alias("is_whole_path"))
+
+        return F.transform(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments))), to_depth)
 
     longest = F.least(F.size(labels), F.lit(most_labels))
     return F.when(longest > 0, F.flatten(F.transform(F.sequence(F.lit(1), longest), with_paths)))

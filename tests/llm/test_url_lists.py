@@ -5,9 +5,12 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crosswalk.llm.url_lists import ACTIONS, judge_captures, validity_intervals
+from crosswalk.llm.urls import canonical
 from crosswalk.operators.literals import parameter_table
 from crosswalk.sources.schemas import TEXT, schema_of
 from tests.llm.corpus import rows_of
@@ -73,6 +76,31 @@ def test_verdicts_worked_out_by_hand(spark):
     assert {(row["url"], row["fetched_at"]): row["blocked"] for row in found} == expected
 
 
+def test_queries_are_part_of_an_entry_and_no_other_spelling_gets_past_one(spark):
+    blocked = ["blog.test/?p=7", "video.test/watch?v=bad", "f.test/t?id=1", "f.test/t?id=2", "q.test/s?b=2&a=x+y"]
+    entries = [("spam", pattern, "block", day(1)) for pattern in [*blocked, "a.test/spam", "Bücher.test/é"]]
+    entries += [("spam", "f.test/t?id=2", "remove", day(2)), ("ours", "a.test/spam?keep", "allow", day(2))]
+    expected = {
+        **{"blog.test/?p=7": True, "blog.test?utm=x&p=7#top": True},
+        **{"blog.test/": False, "blog.test/?p=70": False, "blog.test/about?p=7": False},
+        **{"www.video.test/watch?v=%62ad": True, "video.test/watch?v=good": False},
+        **{"f.test/t?id=1": True, "f.test/t?id=2": False},
+        **{"q.test/s?a=x%20y&c=3&b=2": True, "q.test/s?b=2": False},
+        **{"a.test/%73pam": True, "a.test/%2573pam": True, "a.test/x/../spam": True, "a.test/./%2e%2e//spam/1": True},
+        **{"a.test/spam/../ham": False, "a.test/spam?other": True, "a.test/spam?keep=": False},
+        **{"xn--bcher-kva.test/%C3%A9": True, "B%C3%9CCHER。test/%c3%a9": True, "bucher.test/é": False},
+    }
+    captures = frame(spark, CAPTURES, [(f"https://{url}", day(3)) for url in expected])
+    found = rows_of(judge_captures(captures, frame(spark, ENTRIES, entries)))
+    assert {row["url"].removeprefix("https://"): row["blocked"] for row in found} == expected
+
+
+@given(st.lists(st.sampled_from([*"/\\.?&=#+ %aü", "%25", "%2F", "%3F", "%26", "%2B", "%ff", ".."])).map("".join))
+def test_the_canonical_form_is_its_own_canonical_form(rest):
+    labels, segments, parameters = parts = canonical(f"Ü.test/{rest}")
+    assert canonical(f"{'/'.join(['.'.join(labels), *segments])}?{'&'.join(parameters)}") == parts
+
+
 @pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp"])
 def test_long_random_histories_match_a_replay(spark, time_type):
     draw = random.Random(0)
