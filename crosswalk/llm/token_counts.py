@@ -2,16 +2,20 @@
 
 An Arrow function takes batches that are balanced by bytes and returns lengths only. Texts are cut at *safe
 boundaries*, where the tokenizer itself always starts a new token, so the lengths of the parts add up to that of the
-whole. A long text then never reaches the tokenizer in one piece, and a part that recurs in a batch is encoded once.
-Whether a tokenizer has such boundaries is read from its file; one that does not is given whole texts.
+whole, and a part that recurs in a batch is encoded once.
+
+Most cuts are at plain spaces. What is still long, in any script, is cut before other white space, before punctuation,
+or between two characters that no token of the vocabulary joins. Which boundaries are safe is read from the tokenizer's
+file. Only a stretch that has none, such as one letter over and over, reaches the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
-from functools import partial
+import unicodedata
+from collections.abc import Iterable, Mapping
+from functools import cached_property, partial
 from pathlib import Path
 from typing import Any
 
@@ -30,6 +34,14 @@ from crosswalk.llm.vocabulary import read_file
 SCAN_BYTES = 8 << 20
 ENCODE_BYTES = 16 << 10
 
+# A part that is longer than that is cut again, at the first safe boundary after every so many characters.
+STRETCH_CHARS = 2 << 10
+
+# A boundary is judged by this many characters on either side.
+CONTEXT_CHARS = 8
+
+WHITE_SPACE = " \t\n\r"
+
 # The pieces of a text that CLIP style vocabularies keep; the white space between them is dropped.
 WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
@@ -54,11 +66,29 @@ class JsonCounter:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.splits_at_spaces = _splits_at_spaces(json.loads(content))
+        config = json.loads(content)
+        self.splits_at_spaces = _splits_at_spaces(config)
+        self._merges_bytes_only = _merges_bytes_only(config)
+        self._added_pairs = _adjacent_pairs(token["content"] for token in config.get("added_tokens", []))
+        self._as_bytes = tokenizers.normalizers.ByteLevel().normalize_str
 
     def lengths(self, parts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)))
 
+    def is_boundary(self, before: str, after: str) -> bool:
+        """Whether a token always ends between two texts, and the last character alone tells how it goes on."""
+        last, first = before[-1], after[0]
+        # An apostrophe may begin a contraction, which ends a token by itself.
+        if last.isspace() or "'" in before or not self._added_pairs.isdisjoint([before[-2:], last + first]):
+            return False
+        if first in WHITE_SPACE or (last.isalpha() and unicodedata.category(first).startswith("P")):
+            return True
+        return self._merges_bytes_only and self._as_bytes(last)[-1] + self._as_bytes(first)[0] not in self._joined
+
+    @cached_property
+    def _joined(self) -> set[str]:
+        return _adjacent_pairs(self._tokenizer.get_vocab())
+
 
 class PieceCounter:
     """Lengths by a SentencePiece model, which puts a space in front of every part by itself."""
@@ -68,12 +98,21 @@ class PieceCounter:
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = self._model.id_to_piece(list(range(self._model.vocab_size())))
+        self._joined = _adjacent_pairs(pieces)
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) or " " in piece for piece in pieces)
         self.splits_at_spaces = not spans_words and self._model.normalize("a b") == f"{SPACE_MARK}a{SPACE_MARK}b"
 
     def lengths(self, parts: list[str]) -> list[int]:
         return list(map(len, self._model.encode(parts, num_threads=1)))
 
+    def is_boundary(self, before: str, after: str) -> bool:
+        """Whether no piece joins the characters that meet between two texts, once they are normalized."""
+        if before[-1] + after[0] in self._joined:
+            return False
+        last, left, both = map(self._model.normalize, [before[-1], before, before + after])
+        is_stable = last == SPACE_MARK + before[-1] and left.endswith(before[-1]) and both.startswith(left)
+        return is_stable and len(both) > len(left) and both[len(left) - 1 : len(left) + 1] not in self._joined
+
 
 COUNTERS = {".json": JsonCounter, ".model": PieceCounter}
 
@@ -105,10 +144,35 @@ def count_batch(counter: JsonCounter | PieceCounter, texts: pa.Array) -> pa.Arra
     parts = from_bytes(data, cuts).dictionary_encode()
     lengths = np.empty(len(parts.dictionary), np.int64)
     for some in balanced_slices(parts.dictionary, ENCODE_BYTES):
-        lengths[some] = counter.lengths(parts.dictionary[some].to_numpy(zero_copy_only=False).tolist())
+        strings = parts.dictionary[some].to_numpy(zero_copy_only=False).tolist()
+        is_long = len(strings) == 1 and counter.splits_at_spaces
+        lengths[some] = _length_by_stretches(counter, *strings) if is_long else counter.lengths(strings)
     return pa.array(run_sums(lengths[parts.indices.to_numpy()], spaces_before + np.arange(len(offsets))))
 
 
+def _length_by_stretches(counter: JsonCounter | PieceCounter, part: str) -> int:
+    """The length of a long part.
+
+    Each stretch is encoded behind the character before it, whose tokens are then taken off again. So nothing counts
+    that a tokenizer adds at the start of a text.
+    """
+    total = start = 0
+    while start < len(part):
+        end = start + STRETCH_CHARS
+        while end < len(part) and not counter.is_boundary(
+            part[max(0, end - CONTEXT_CHARS) : end], part[end : end + CONTEXT_CHARS]
+        ):
+            end += 1
+        lead = part[max(0, start - 1) : start]
+        with_lead, lead_alone = counter.lengths([lead + part[start:end], lead])
+        total, start = total + with_lead - lead_alone, end
+    return total
+
+
+def _adjacent_pairs(tokens: Iterable[str]) -> set[str]:
+    return {token[at : at + 2] for token in tokens for at in range(len(token) - 1)}
+
+
 def _lone_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The positions of spaces that stand between two characters of one text, neither of which can be white space.
 
@@ -134,5 +198,15 @@ def _splits_at_spaces(config: Mapping[str, Any]) -> bool:
         (first == keeps_words or (first["type"] == "ByteLevel" and first.get("use_regex", True)))
         and all(step["type"] == "ByteLevel" for step in later)
         and all(step in LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(" " in token["content"] or token["rstrip"] for token in config.get("added_tokens", []))
+        and not any(
+            token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            for token in config.get("added_tokens", [])
+        )
     )
+
+
+def _merges_bytes_only(config: Mapping[str, Any]) -> bool:
+    """Whether a configuration does nothing to the pieces of a text but merge their bytes."""
+    model, extras = config["model"], ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    is_byte_level = (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not config.get("normalizer")
+    return is_byte_level and "merges" in model and not any(map(model.get, extras))
