@@ -5,8 +5,9 @@ predict, so every token is scored once and sees at least ``context - stride`` id
 the window up to itself, with a learned bias for the distance, and a hidden layer reads the token and what it gathered.
 
 The output is factored by frequency classes (Mikolov et al., "Extensions of recurrent neural network language model",
-2011): the network predicts the next token's class, and corpus counts share the class among its tokens. That is a
-proper distribution over the whole vocabulary at the price of a few dozen logits.
+2011): first the next token's class, then the token in it. That is a proper distribution over the whole vocabulary at
+the price of a few dozen logits. The id before is also connected directly to both steps (see ``bigrams``): it shares a
+class among its tokens, and sets the odds that the network starts from, which so is free to learn from further back.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from crosswalk.llm.batches import offsets_of, ranges, run_sums
+from crosswalk.llm.bigrams import adjacent_pairs, smoothed
 
 # Powers of two are the cheapest exponentials, so the weights that make scores and logits are first scaled to bits.
 TO_BITS = 1 / math.log(2)
@@ -45,6 +47,7 @@ class Architecture:
         hidden: The units of the hidden layer.
         classes: The frequency classes of the output.
         embeddings: The input embeddings. The most frequent ids have their own; the others share the last quarter.
+        direct: The most frequent ids that have direct connections of their own. The others share one per class.
         batch_windows: The windows in a batch. With a power of two, the rows of a matrix collide in the CPU's cache.
         learning_rate: Adam's step size at the start of training.
     """
@@ -55,6 +58,7 @@ class Architecture:
     hidden: int = 24
     classes: int = 32
     embeddings: int = 1024
+    direct: int = 1536
     batch_windows: int = 125
     learning_rate: float = 0.02
 
@@ -98,6 +102,9 @@ class Model:
 
     Attributes:
         flat: All weights as one vector. Training changes it in place, and it may be replaced by another.
+        symbols: For each id, its number in the direct connections.
+        log_within_class: For two symbols, the log chance that the second follows the first if its class does. Only
+            scoring reads it.
     """
 
     def __init__(
@@ -110,8 +117,10 @@ class Model:
         shared = sizes.embeddings // 4
         self._row = np.where(rank < sizes.embeddings, rank, sizes.embeddings - 1 - rank % shared)
         self._class = _frequency_classes(share[by_kind], sizes.classes)[np.argsort(by_kind)]
-        class_share = np.bincount(self._class, share, sizes.classes)
-        self._log_within_class = np.log(share / class_share[self._class])
+        self.symbols = np.unique(np.where(rank < sizes.direct, rank, len(rank) + self._class), return_inverse=True)[1]
+        self._symbol_share = np.bincount(self.symbols, share)
+        self._log_within_symbol = np.log(share / self._symbol_share[self.symbols])
+        self.connect(np.zeros((len(self._symbol_share),) * 2))
 
         distance = np.arange(sizes.context - sizes.stride, sizes.context) - np.arange(sizes.context)[:, None]
         self._causal_mask, self._distance = distance >= 0, distance.clip(min=0)
@@ -122,7 +131,16 @@ class Model:
         self.flat = np.random.default_rng(seed).normal(0, sizes.width**-0.5, count).astype(np.float32)
         weights = sizes.unpack(self.flat)
         weights["distance_bias"][:] = -np.log1p(np.abs(np.arange(sizes.context) - 1)) * 2
-        weights["output"][:, :-1], weights["output"][:, -1] = 0, np.log(class_share)
+        weights["output"][:] = 0
+
+    def connect(self, pair_counts: np.ndarray) -> None:
+        """Set the direct connections from how often each symbol follows each."""
+        classes = np.empty(len(pair_counts), np.int64)
+        classes[self.symbols] = self._class
+        chances = smoothed(pair_counts, self._symbol_share)
+        of_class = chances @ np.eye(self.architecture.classes)[classes]
+        self._direct_odds = of_class.astype(np.float32)
+        self.log_within_class = np.log(chances / of_class[:, classes], dtype=np.float32)
 
     @_unbuffered
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -132,11 +150,12 @@ class Model:
         gate, chances = self._gate(weights, sizes.batch_windows), []
         for first in range(0, len(starts), sizes.batch_windows):
             batch = windows[starts[first : first + sizes.batch_windows]]
-            odds = self._forward(weights, gate, self._row.take(batch[:, :-1]))[-1]
+            odds = self._forward(weights, gate, batch)[-1]
             chances.append(odds.take(self._target_cells(batch)) / odds.sum(axis=0))
         of_class = np.log(np.concatenate(chances)[self._scored(used)], dtype=np.float64)
-        within_class = run_sums(self._log_within_class.take(ids), offsets) + self._log_within_class[self.end_id]
-        return (run_sums(of_class, offsets + np.arange(len(offsets))) + within_class) / math.log(10)
+        of_symbol = of_class + self.log_within_class.take(adjacent_pairs(self.symbols, ids, offsets))
+        within_symbol = run_sums(self._log_within_symbol.take(ids), offsets) + self._log_within_symbol[self.end_id]
+        return (run_sums(of_symbol, offsets + np.arange(len(offsets))) + within_symbol) / math.log(10)
 
     @_unbuffered
     def train(self, ids: np.ndarray, offsets: np.ndarray, rates: tuple[float, float], seed: int) -> None:
@@ -155,9 +174,8 @@ class Model:
 
     def gradient(self, weights: dict[str, np.ndarray], windows: np.ndarray, used: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the first ``used`` targets of each window."""
-        rows = self._row.take(windows[:, :-1])
-        gate = self._gate(weights, len(rows))
-        inputs, queries, attention, features, hidden, d_logits = self._forward(weights, gate, rows)
+        gate = self._gate(weights, len(windows))
+        rows, inputs, queries, attention, features, hidden, d_logits = self._forward(weights, gate, windows)
         share = self._scored(used).astype(inputs.dtype) / int(used.sum())
         d_logits *= share / d_logits.sum(axis=0)
         d_logits.ravel()[self._target_cells(windows)] -= share
@@ -194,12 +212,13 @@ class Model:
         """What the odds of attending are multiplied by: the bias for the distance, and 0 for the future."""
         return np.tile(np.exp(weights["distance_bias"])[self._distance] * self._causal_mask, windows)
 
-    def _forward(self, weights: dict[str, np.ndarray], gate: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All activations, ending with the odds of the classes.
+    def _forward(self, weights: dict[str, np.ndarray], gate: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embeddings that some windows of ids use, and all activations, ending with the odds of the classes.
 
         From the queries on they have one column per scored position, so every sum runs over whole rows.
         """
-        sizes, inputs = self.architecture, weights["embedding"].take(rows, axis=0)
+        sizes, rows = self.architecture, self._row.take(ids[:, :-1])
+        inputs = weights["embedding"].take(rows, axis=0)
 
         def columns(height: int) -> np.ndarray:
             return np.empty((height, len(rows) * sizes.stride), inputs.dtype)
@@ -219,7 +238,8 @@ class Model:
         hidden[-1] = 1
         hidden.clip(0, np.inf, out=hidden)
         odds = _exponential(_product(weights["output"] * TO_BITS, hidden, columns(sizes.classes)))
-        return inputs, queries, attention, features, hidden, odds
+        odds *= self._direct_odds.take(self.symbols.take(ids[:, -sizes.stride - 1 : -1]).ravel(), axis=0).T
+        return rows, inputs, queries, attention, features, hidden, odds
 
     def _scored(self, used: np.ndarray) -> np.ndarray:
         """Which of the windows' targets are not padding."""

@@ -3,16 +3,17 @@
 1. The training documents' words are counted.
 2. Every text is encoded once, as subword ids. The same pass looks up its frequent words, which are broadcast; only
    its rare words are joined with the counts.
-3. The model makes one pass over *all* training documents by local SGD. In each phase, tasks train copies of it on
-   shards of bounded size, and Spark averages the copies. Shards are dealt by hash, so the model does not depend on
-   how the input is partitioned, and a lost task is simply run again.
+3. Ids and their pairs are counted, and the model makes one pass by local SGD, both over *all* training documents. In
+   each phase, tasks train copies of it on shards of bounded size, and Spark averages the copies. Shards are dealt by
+   hash, so the model does not depend on how the input is partitioned, and a lost task is simply run again.
 4. The averaged model scores every document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.attention import Architecture, Model
 from crosswalk.llm.batches import Words, from_bytes, lists, offsets_of, once_per_worker, raw_bytes, rebatch, run_sums
+from crosswalk.llm.bigrams import adjacent_pairs
 from crosswalk.llm.columns import text_of
 from crosswalk.llm.vocabulary import parse_ranks, read_file
 from crosswalk.operators.joins import join_skewed
@@ -103,7 +105,7 @@ def score_documents(
     scored_columns = f"{unscored.drop('ids').schema.toDDL()}, score double, n_subwords long"
     rare_words = encoded.select("number", F.explode("rare_words").alias("word"))
     rare = (
-        join_skewed(rare_words, counts.hint("shuffle_hash"), ["word"])
+        join_skewed(rare_words, counts, ["word"])
         .groupBy("number")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
@@ -207,23 +209,30 @@ def _unpacked(packed: pa.Array, vocabulary: int) -> tuple[np.ndarray, np.ndarray
     return data.view(kind), offsets // kind.itemsize
 
 
-def _id_counts(texts: DataFrame, vocabulary: int) -> np.ndarray:
+def _count(
+    texts: DataFrame, vocabulary: int, size: int, cells: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """How often each number below ``size`` is among the ``cells`` of the texts' ids and offsets."""
+
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(vocabulary, np.int64)
+        totals = np.zeros(size, np.int64)
         for batch in rebatch(batches, "ids"):
-            totals += np.bincount(_unpacked(batch["ids"], vocabulary)[0], minlength=vocabulary)
-            totals[-1] += len(batch)
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+            np.add.at(totals, cells(*_unpacked(batch["ids"], vocabulary)), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    ids, counts = texts.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
-    return np.bincount(ids.to_numpy(), counts.to_numpy(), vocabulary)
+    counted = texts.select("ids").mapInArrow(count, "cell long, count long")
+    found, counts = counted.groupBy("cell").sum("count").toArrow()
+    return np.bincount(found.to_numpy(), counts.to_numpy(), size)
 
 
 def _train(texts: DataFrame, ranks: dict[bytes, int], training: Training) -> Model:
     """One pass over the texts in phases. The step size falls evenly from phase to phase, to a tenth."""
-    counts = _id_counts(texts, max(ranks.values()) + 2)
+    vocabulary = max(ranks.values()) + 2
+    counts = _count(texts, vocabulary, vocabulary, lambda ids, offsets: np.insert(ids, offsets[1:], vocabulary - 1))
     starts_word = np.isin(np.arange(len(counts)), [rank for token, rank in ranks.items() if token.startswith(b" ")])
     model = Model(training.architecture, counts, starts_word, training.seed)
+    symbols = int(model.symbols.max()) + 1
+    model.connect(_count(texts, vocabulary, symbols**2, partial(adjacent_pairs, model.symbols)).reshape(symbols, -1))
     edges = offsets_of(training.phase_shares).tolist()
     rates = (np.linspace(1, 0.1, len(edges)) * training.architecture.learning_rate).tolist()
     for number, share in enumerate(training.phase_shares):
@@ -236,13 +245,14 @@ def _train(texts: DataFrame, ranks: dict[bytes, int], training: Training) -> Mod
 
 def _train_phase(model: Model, dealt: DataFrame, rates: tuple[float, float], seed: int) -> None:
     """Replace the model's weights by the average of one trained copy per shard, weighted by the shards' sizes."""
-    start = model.flat
+    start, learner = model.flat, copy(model)
+    learner.log_within_class = None
 
     def train_copy(shard: pa.Table) -> pa.Table:
-        ids, offsets = _unpacked(shard.sort_by("turn")["ids"].combine_chunks(), model.end_id + 1)
-        model.flat = start.copy()
-        model.train(ids, offsets, rates, seed)
-        return pa.table({"weights": lists(model.flat, np.array([0, len(start)])), "tokens": [len(ids) + len(shard)]})
+        ids, offsets = _unpacked(shard.sort_by("turn")["ids"].combine_chunks(), learner.end_id + 1)
+        learner.flat = start.copy()
+        learner.train(ids, offsets, rates, seed)
+        return pa.table({"weights": lists(learner.flat, np.array([0, len(start)])), "tokens": [len(ids) + len(shard)]})
 
     averaged = (
         dealt.groupBy("shard")

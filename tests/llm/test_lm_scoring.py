@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.compute as pc
@@ -16,29 +17,32 @@ from pyspark.sql import functions as F
 from crosswalk.llm import lm_scoring
 from crosswalk.llm.attention import Architecture, Model
 from crosswalk.llm.batches import offsets_of
+from crosswalk.llm.bigrams import adjacent_pairs
 from crosswalk.llm.lm_scoring import Training, score_documents
 from crosswalk.llm.queries import MULTILINGUAL_RANKS_FILE, RANKS_FILE, language_model_scores
 from crosswalk.llm.vocabulary import parse_ranks, read_file, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, words_in
 
-TINY = Architecture(context=6, stride=4, width=4, hidden=5, classes=3, embeddings=8, batch_windows=3)
+TINY = Architecture(context=6, stride=4, width=4, hidden=5, classes=3, embeddings=8, direct=4, batch_windows=3)
 
 
 @pytest.fixture
 def model():
     model = Model(TINY, np.array([50, 20, 9, 9, 3, 1, 0, 0, 0, 5]), np.arange(10) % 2 == 0)
     model.flat = np.random.default_rng(0).normal(0, 0.6, len(model.flat))
+    model.connect(np.random.default_rng(0).poisson(1, (model.symbols.max() + 1,) * 2))
     return model
 
 
 def next_id_chances(model, context):
     """The distribution of the id after a context, computed for that one position."""
-    weights = TINY.unpack(model.flat)
+    weights, before = TINY.unpack(model.flat), model.symbols[context[-1]]
     inputs = weights["embedding"][model._row[context]]
     attention = np.exp(inputs @ weights["query"] @ inputs[-1] + weights["distance_bias"][: len(context)][::-1])
     hidden = weights["hidden"] @ np.append(inputs[-1], attention @ inputs / attention.sum())
-    odds = np.exp(weights["output"] @ np.append(np.maximum(hidden, 0), 1))
-    return (odds / odds.sum())[model._class] * np.exp(model._log_within_class)
+    odds = np.exp(weights["output"] @ np.append(np.maximum(hidden, 0), 1)) * model._direct_odds[before]
+    within_class = model.log_within_class[before, model.symbols] + model._log_within_symbol
+    return (odds / odds.sum())[model._class] * np.exp(within_class)
 
 
 def test_batched_windows_score_each_token_once_from_earlier_tokens_of_its_own_text(model):
@@ -106,17 +110,48 @@ def test_without_training_rows_all_ids_are_equally_likely(spark):
     assert rows_of(score_documents(documents(spark, []), tokenizer_file(RANKS_FILE), F.lit(False))) == []
 
 
-def test_context_halves_the_perplexity_of_the_samples_held_out_documents(spark, sample):
+@pytest.fixture(scope="module")
+def sample_ids(sample):
+    """The ranks, and the ids of the training and of the held-out documents, each followed by the end id."""
     ranks = parse_ranks(read_file(tokenizer_file(MULTILINGUAL_RANKS_FILE)))
     encoding = tiktoken.Encoding("test", pat_str=lm_scoring.WORD_PIECE, mergeable_ranks=ranks, special_tokens={})
     table, ids = pq.read_table(f"{sample}/documents.parquet"), {False: [], True: []}
     for doc_id, text in zip(table["doc_id"].to_pylist(), pc.ascii_lower(table["text"]).to_pylist(), strict=True):
         spaced = "".join(f" {word}" for word in words_in(text))
         ids[zlib.crc32(str(doc_id).encode()) % 7 == 2] += [*encoding.encode_ordinary(spaced), encoding.n_vocab]
-    counts = np.bincount(ids[False]) + 1
-    without_context = math.exp(-np.log(counts[ids[True]] / counts.sum()).mean())
-
-    held_out = language_model_scores(spark, sample).filter("held_out")
-    score, scored_ids = held_out.agg(F.sum("score"), F.sum("n_subwords")).first()
-    assert scored_ids == len(ids[True])
-    assert 10 ** (-score / scored_ids) < min(150, without_context / 2)
+    return ranks, ids[False], ids[True]
+
+
+def test_the_samples_held_out_documents_are_likelier_than_by_unigram_or_bigram_counts(spark, sample, sample_ids):
+    _, training, held_out = sample_ids
+    counts, pairs = np.bincount(training) + 1, Counter(pairwise(training))
+    shares, followers = counts / counts.sum(), Counter(first for first, _ in pairs)
+    by_bigrams = [
+        (max(pairs[a, b] - 0.75, 0) + (0.75 * followers[a] + 1) * shares[b]) / counts[a] for a, b in pairwise(held_out)
+    ]
+    unigram, bigram = (math.exp(-np.log(chances).mean()) for chances in (shares[held_out], by_bigrams))
+
+    scored = language_model_scores(spark, sample).filter("held_out")
+    score, scored_ids = scored.agg(F.sum("score"), F.sum("n_subwords")).first()
+    assert scored_ids == len(held_out)
+    assert 10 ** (-score / scored_ids) < min(unigram / 4, 0.9 * bigram)
+
+
+def test_the_same_model_without_attention_is_worse(sample_ids):
+    ranks, *parts = sample_ids
+    counts = np.bincount(parts[0])
+    starts_word = np.isin(np.arange(len(counts)), [rank for token, rank in ranks.items() if token.startswith(b" ")])
+
+    def as_texts(ids):
+        ends = np.flatnonzero(np.array(ids) == len(counts) - 1)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def perplexity(farthest):
+        model = Model(Architecture(), counts, starts_word)
+        model._causal_mask &= model._distance <= farthest
+        size, training = model.symbols.max() + 1, as_texts(parts[0])
+        model.connect(np.bincount(adjacent_pairs(model.symbols, *training), minlength=size**2).reshape(size, size))
+        model.train(*training, (0.02, 0.002), 0)
+        return 10 ** (-model.log10_probabilities(*as_texts(parts[1])).sum() / len(parts[1]))
+
+    assert perplexity(farthest=math.inf) < 0.9 * perplexity(farthest=0)
