@@ -181,7 +181,13 @@ def _with_codec(
     rows: DataFrame, ranks_file: str, pattern: str, method: Callable, returns: str, argument: Column
 ) -> Column:
     codec = once_per_worker(rows.sparkSession, Codec, parse_ranks(read_file(ranks_file)), pattern)
-    return map_texts(lambda: partial(method, codec()), returns, argument)
+    return map_texts(lambda: partial(_once_per_value, partial(method, codec())), returns, argument)
+
+
+def _once_per_value(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """The function's results, of which repeated values in a batch share one, as do the passes of a mix."""
+    numbered = values.dictionary_encode()
+    return function(numbered.dictionary).take(numbered.indices)
 
 
 def _counted(rows: DataFrame) -> DataFrame:

@@ -134,8 +134,7 @@ def remove_repeats(
 def _seeds(anchors: DataFrame, crowd: int) -> DataFrame:
     """Per document, the list of its crowded ``seeds`` and the list of its others."""
     shared = anchors.groupBy("anchor").count().filter("count > 1")
-    # Shared anchors are few, distinct and evenly spread, so hashing them saves sorting all the others.
-    shared = shared.select("anchor", (F.col("count") > crowd).alias("crowded")).hint("shuffle_hash")
+    shared = shared.select("anchor", (F.col("count") > crowd).alias("crowded"))
     seeds = join_skewed(anchors, shared, ["anchor"])
     seed = F.struct("start", "windows", "anchor", "lead")
     return seeds.groupBy(*KEY, "crowded").agg(F.collect_set(seed).alias("seeds"))
