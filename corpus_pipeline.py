@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: clean, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns of ``documents``, with ``n_chars`` brought up to date where they change a text.
+columns of ``documents``, with ``n_chars`` brought up to date where they change a text. From the mixing on, rows also
+have a ``slot`` and a ``position``: sorted by these, every stretch of the output keeps to the sources' shares.
 
 Run it as ``python corpus_pipeline.py CORPUS OUTPUT``. Started again after a stop, it skips the stages that it finished.
 """
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 # Every stage reads these alone, so extra columns are dropped whatever their names. Any of them may be null, and an
 # empty table passes through every stage as an empty table.
 COLUMNS = ["doc_id", "text", "lang", "source"]
+TRAINING_ORDER = ["slot", "position"]
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,24 +60,31 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all occurrences of passages that recur, and drop the documents that lose every word that way.
 
-    Null, empty and short texts stay as they are. Repeated rows recur in each other.
+    Null, empty and short texts stay as they are, and long ones are searched whole. No occurrence stays, so there are no
+    ties. Repeated rows recur in each other.
     """
     return _as_documents(remove_repeats(docs.select(COLUMNS)).filter("n_removed = 0 OR n_removed < n_words"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source has its share. A repeat keeps its ``doc_id``.
+    """Repeat or leave out whole documents so that each source has its share, and place them in the training order.
 
-    Null is a source of its own, texts without words are left out, and repeated rows count separately.
+    A repeat keeps its ``doc_id``. Null is a source of its own, texts without words are left out, and a long text stands
+    whole where it begins. Repeated rows count separately, and ties in the shuffle go by id.
     """
-    return mix_sources(docs.select(*COLUMNS, "n_chars"), RECIPE).documents
+    return mix_sources(docs.select(*COLUMNS, "n_chars"), RECIPE).scheduled
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: the packed token ids of its whole text, none if that is null, and whether they decode to it again."""
-    encoded = encode_and_decode(docs.select(COLUMNS), tokenizer_file(RANKS_FILE))
+    """Per row: the packed token ids of its whole text, none if that is null, and whether they decode to it again.
+
+    A row keeps its place in the training order, which is null if it has none. Repeats share one encoding.
+    """
+    order = (F.expr(name if name in docs.columns else "NULL").try_cast("long") for name in TRAINING_ORDER)
+    placed = docs.select(*COLUMNS, *order).toDF(*COLUMNS, *TRAINING_ORDER)
+    encoded = encode_and_decode(placed, tokenizer_file(RANKS_FILE))
     round_trip = (F.col("decoded") == text_of("text").cast("binary")).alias("round_trip")
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip, *TRAINING_ORDER)
 
 
 STAGES = [
