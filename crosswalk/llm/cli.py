@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.llm.bpe import decode_texts, encode_texts
+from crosswalk.llm.clustering import KMeans, cluster_vectors
 from crosswalk.llm.embeddings import similar_vectors
+from crosswalk.llm.lexical_search import Ranking, search_documents
 from crosswalk.llm.lm_scoring import score_documents
 from crosswalk.llm.minhash import Similarity, drop_near_duplicates
 from crosswalk.llm.mixing import Recipe, Weights, mix_sources
 from crosswalk.llm.quality import judge_quality
 from crosswalk.llm.sharding import SHARD_BYTES, write_shards
 from crosswalk.llm.substrings import RepeatSearch, remove_repeats
+from crosswalk.llm.suffix_dedup import SuffixSort, remove_later_repeats
 from crosswalk.llm.token_counts import count_tokens
 from crosswalk.llm.url_lists import judge_captures
 from crosswalk.session import build_session
@@ -46,9 +49,27 @@ def cut_repeats(rows: DataFrame, output: str, min_words: int = RepeatSearch.min_
     remove_repeats(rows, RepeatSearch(min_words, min(min_words, RepeatSearch.anchor_words))).write.parquet(output)
 
 
-def group_vectors(rows: DataFrame, output: str, threshold: float = 0.9) -> None:
+def cut_later_repeats(rows: DataFrame, output: str, min_bytes: int = SuffixSort.min_bytes) -> None:
+    """Write the documents with only the first occurrence of each long string."""
+    sort = SuffixSort(min_bytes, whole_characters=True, phrase_bytes=min(min_bytes, SuffixSort.phrase_bytes))
+    cut = remove_later_repeats(rows, sort)
+    cut.withColumn("text", F.col("kept_bytes").cast("string")).drop("kept_bytes").write.parquet(output)
+
+
+def group_vectors(rows: DataFrame, output: str, threshold: float = 0.9, exact: bool = False) -> None:
     """Write each embedding's group of near-identical ones."""
-    similar_vectors(rows, threshold).write.parquet(output)
+    similar_vectors(rows, threshold, **{"cell_rows": None} if exact else {}).write.parquet(output)
+
+
+def cluster(rows: DataFrame, output: str, dimensions: int, clusters: int, iterations: int = KMeans.iterations) -> None:
+    """Write each embedding's k-means cluster to the subfolder members, and the centroids to clusters."""
+    for name, table in cluster_vectors(rows, KMeans(dimensions, clusters, iterations))._asdict().items():
+        table.write.parquet(f"{output}/{name}")
+
+
+def search(rows: DataFrame, output: str, queries: str, hits: int = Ranking.hits) -> None:
+    """Write the documents that BM25 ranks highest for each query."""
+    search_documents(rows, rows.sparkSession.read.parquet(queries), Ranking(hits)).write.parquet(output)
 
 
 def score(rows: DataFrame, output: str, tokenizer: str, held_out: str = "false") -> None:
@@ -82,7 +103,11 @@ def shard(rows: DataFrame, output: str, max_bytes: int = SHARD_BYTES) -> None:
     write_shards(rows, output, max_bytes)
 
 
-COMMANDS = (clean, filter_urls, drop_copies, cut_repeats, group_vectors, score, count, encode, decode, mix, shard)
+COMMANDS = (
+    *(clean, filter_urls, drop_copies, cut_repeats, cut_later_repeats),
+    *(group_vectors, cluster, search, score),
+    *(count, encode, decode, mix, shard),
+)
 
 # Each parameter of a command becomes the option of the same name, which is required if it has no default.
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -90,6 +115,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "lists": {"help": "a Parquet table of list, pattern, action and listed_at"},
     "threshold": {"type": float, "help": "the least similarity of near duplicates; by default %(default)s"},
     "min_words": {"type": int, "help": "the shortest passage to remove; by default %(default)s"},
+    "min_bytes": {"type": int, "help": "the shortest string to remove; by default %(default)s"},
+    "exact": {"action": "store_true", "help": "compare all vectors with all, without an index"},
+    "dimensions": {"type": int, "help": "the components of a usable vector"},
+    "clusters": {"type": int, "help": "the number of centroids"},
+    "iterations": {"type": int, "help": "how often the centroids move at most; by default %(default)s"},
+    "queries": {"help": "a Parquet table of item_id and text"},
+    "hits": {"type": int, "help": "the documents per query; by default %(default)s"},
     "tokenizer": {"help": "a .tiktoken file; for counting, a .json or .model file"},
     "held_out": {"help": "an SQL condition for the rows that are scored but not learned from"},
     "weights": {"type": json.loads, "help": "JSON with the weight of each source"},

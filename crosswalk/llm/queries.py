@@ -14,7 +14,7 @@ from crosswalk.llm.lm_scoring import score_documents
 from crosswalk.llm.minhash import near_duplicates
 from crosswalk.llm.mixing import Recipe, mix_sources
 from crosswalk.llm.quality import judge_quality
-from crosswalk.llm.sharding import write_shards
+from crosswalk.llm.sharding import SHARD_BYTES, write_shards
 from crosswalk.llm.substrings import remove_repeats
 from crosswalk.llm.suffix_dedup import remove_later_repeats
 from crosswalk.llm.token_counts import count_tokens
@@ -57,9 +57,11 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     return mix_sources(read_table(spark, corpus, "documents", "doc_id", "text", "source"), RECIPE).usage
 
 
-def document_shards(spark: SparkSession, corpus: str, output: str | None = None) -> DataFrame:
+def document_shards(
+    spark: SparkSession, corpus: str, output: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Write the documents as shards, by default in the shared folder, and list where each one was written."""
-    written, directory = write_shards(read_table(spark, corpus, "documents"), output or new_location(spark))
+    written, directory = write_shards(read_table(spark, corpus, "documents"), output or new_location(spark), max_bytes)
     sizes = written.select("doc_id", F.octet_length(text_of("text")).cast("long").alias("n_bytes"), "shard")
     return sizes.join(directory, "shard").select("doc_id", "n_bytes", *directory.columns)
 

@@ -62,7 +62,7 @@ def test_commands_that_arrange_documents(run, corpus):
 
 def test_commands_on_vectors_and_captures(run, spark, tmp_path):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0])], ["vec_id", "embedding"])
-    assert column(run(vectors, "group_vectors", "--threshold", "0.7"), "component_id") == [1, 1, 3]
+    assert column(run(vectors, "group_vectors", "--threshold", "0.7", "--exact"), "component_id") == [1, 1, 3]
     entry = "spam", "example.com", "block", datetime(2024, 2, 1)
     spark.createDataFrame([entry], ["list", "pattern", "action", "listed_at"]).write.parquet(f"{tmp_path}/lists")
     fetches = [(month, "https://example.com/", datetime(2024, month, 1)) for month in (1, 3)]
@@ -70,6 +70,15 @@ def test_commands_on_vectors_and_captures(run, spark, tmp_path):
     assert column(run(captures, "filter_urls", "--lists", f"{tmp_path}/lists"), "page_id") == [1]
 
 
+def test_commands_that_cluster_search_and_keep_first_occurrences(run, spark, corpus, tmp_path):
+    vectors = spark.createDataFrame([(1, [0.0]), (2, [0.5]), (3, [9.0])], ["vec_id", "embedding"])
+    clusters = run(vectors, "cluster", "--dimensions", "1", "--clusters", "2", part="clusters")
+    assert sorted(column(clusters, "centroid")) == [[256], [9216]]
+    spark.createDataFrame([(7, "short")], ["item_id", "text"]).write.parquet(f"{tmp_path}/queries")
+    assert column(run(corpus, "search", "--queries", f"{tmp_path}/queries"), "doc_id") == [3]
+    assert column(run(documents(spark, ["éabcé", "©abcè"]), "cut_later_repeats", "--min-bytes", "4"), "text")[1] == "©è"
+
+
 def test_an_existing_output_is_refused(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["clean", "--input", f"{tmp_path}/unread", "--output", str(tmp_path)])

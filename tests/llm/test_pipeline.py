@@ -1,12 +1,14 @@
 """The stages from documents to token ids, on a corpus with planted faults."""
 
 import json
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, TRAINING_ORDER, run
 from crosswalk.llm.bpe import decode_texts
 from crosswalk.llm.queries import RANKS_FILE
 from crosswalk.llm.vocabulary import tokenizer_file
@@ -36,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     states = []
     for _, function in STAGES[:-1]:
         docs = stage(function(spark, docs, str(tmp_path)))
-        assert docs.dtypes == source.dtypes
+        assert docs.drop(*TRAINING_ORDER).dtypes == source.dtypes
         states.append(rows_of(docs.orderBy("doc_id")))
         assert all(row["n_chars"] == len(row["text"]) for row in states[-1])
     cleaned, distinct, cut, mixed = states
@@ -72,10 +74,35 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         run(spark, str(tmp_path), output)
 
 
-@pytest.mark.parametrize(("step", "expected_rows"), list(zip(STAGES, [3, 9, 9, None, 11])), ids=list(dict(STAGES)))
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, step, expected_rows):
-    texts = [*ODD_TEXTS, *[f"{prose(1, 40)}."] * 2, f"{prose(2, 50_000)}."]
-    rows = corpus(spark, texts, [None, *range(7), 8, 8, 9], clashing=["kept", "clean_text", "row", "key", "token_ids"])
-    found = rows_of(step[1](spark, rows, str(tmp_path)))
-    assert len(found) == expected_rows if expected_rows else {row["text"] for row in found} == set(texts[3:])
-    assert rows_of(step[1](spark, corpus(spark, []), str(tmp_path))) == []
+def test_every_prefix_of_the_training_order_keeps_the_sources_shares(spark):
+    sources = ["a"] * 250 + ["b"] * 100 + ["c"] * 50
+    rows = documents(spark, [prose(seed, 256) for seed in range(400)], lang=sources, source=sources)
+    mixed = stage(corpus_pipeline.mix(spark, rows.withColumn("n_chars", F.length("text")), ""))
+    encoded = rows_of(corpus_pipeline.encode(spark, mixed, "").drop("token_ids").orderBy(*TRAINING_ORDER))
+    assert len({(row["slot"], row["position"]) for row in encoded}) == len(encoded) == 600
+    for name, share in {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}.items():
+        assert np.abs(np.cumsum([(row["source"] == name) - share for row in encoded])).max() < 3 * 2048 / 256
+
+
+TWICE, LONG = f"{prose(1, 40)}.", f"{prose(2, 50_000)}."
+ODD_ROWS = list(zip([None, *range(7), 8, 8, 9], [*ODD_TEXTS, TWICE, TWICE, LONG], strict=True))
+
+# The rows that each stage gives back. Null and the empty text are copies, and of those the one with an id stays.
+KEPT_ROWS = {
+    "quality_rules": ODD_ROWS[8:],
+    "minhash_near_dedup": [*ODD_ROWS[1:9], ODD_ROWS[10]],
+    "substring_dedup": [*ODD_ROWS[:8], ODD_ROWS[10]],
+    "source_mixing": ODD_ROWS[3:],
+    "bpe_encoding": [(doc_id, text or "") for doc_id, text in ODD_ROWS],
+}
+
+
+@pytest.mark.parametrize(("name", "function"), STAGES, ids=list(dict(STAGES)))
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, name, function):
+    ids, texts = zip(*ODD_ROWS, strict=True)
+    result = function(spark, corpus(spark, texts, ids, clashing=["kept", "row", "key", "token_ids", "slot"]), "")
+    if name == "bpe_encoding":
+        result = decode_texts(result, tokenizer_file(RANKS_FILE)).withColumn("text", F.col("decoded").cast("string"))
+    found, expected = Counter((row["doc_id"], row["text"]) for row in rows_of(result)), Counter(KEPT_ROWS[name])
+    assert expected <= found <= (expected + expected if name == "source_mixing" else expected)
+    assert rows_of(function(spark, corpus(spark, []), str(tmp_path))) == []

@@ -1,11 +1,16 @@
 """The line rules, the document measures and the verdict."""
 
+import random
+import re
+import unicodedata
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from crosswalk.llm.quality import QualityRules, broken_rule, judge_quality
+from crosswalk.llm.quality import BOILERPLATE_PHRASES, QualityRules, broken_rule, judge_quality
 from crosswalk.llm.queries import quality_verdicts
 from crosswalk.specs import spec_sql
-from tests.llm.corpus import ODD_TEXTS, documents, final_plan, prose, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, final_plan, prose, rows_of, words_in
 from tests.support.tables import assert_same_rows, run_sql
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -36,6 +41,34 @@ def test_each_line_breaks_the_expected_rule(spark):
     assert dict(found.collect()) == LINES
 
 
+def plain_rule(line):
+    """The first rule that a line breaks, stated with string methods."""
+    if not (words := words_in(line)):
+        return None
+    items, kinds = len(re.split(" [|>»›·•] ", line)), set(map(unicodedata.category, line))
+    ends = any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…؟।")) for word in words) or set(line) & set("。！？")
+    broken = {
+        "navigation": items >= 3 and len(line) <= 25 * items,
+        "boilerplate": len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES),
+        "noise": 10 * sum(map(line.removesuffix("!").count, "#*$%&<>!")) > len(line),
+        "punctuation": not ends,
+        "shouting": len(line) >= 20 and kinds & {"Lu", "Ll", "Lo"} == {"Lu"},
+    }
+    return next((name for name, is_broken in broken.items() if is_broken), None)
+
+
+def test_cleaned_texts_and_verdicts_equal_a_plain_version(spark, sample):
+    draw, pieces = random.Random(0), [*LINES, *LINES, " | ", "!", " ", "É", *["\n"] * 25, *filter(None, ODD_TEXTS)]
+    texts = ["".join(draw.choices(pieces, k=12)) + f"\n{prose(seed, seed % 40)}." for seed in range(400)]
+    texts += pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist()
+    for row in rows_of(judge_quality(documents(spark, texts))):
+        rules = [(line, plain_rule(line)) for line in (row["text"] or "").split("\n")]
+        lost, whole = sum(len(line) for line, rule in rules if rule), sum(len(line) for line, _ in rules)
+        assert row["clean_text"] == "\n".join(line for line, rule in rules if not rule)
+        assert row["broken_rules"] == sorted({rule for _, rule in rules if rule})
+        assert row["kept"] == (not row["base_failed"] and 10 * lost <= 4 * whole)
+
+
 def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     texts = [f"Home | News | About\n{SENTENCE}\n\nAll rights reserved."]
     texts += [f"{SENTENCE}\n{'x' * lost}" for lost in (44, 45)]

@@ -1,11 +1,13 @@
 """Extendible hashing against splitting one bucket at a time."""
 
 from collections import Counter
+from operator import itemgetter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crosswalk.llm.queries import document_shards
-from crosswalk.llm.sharding import assign_shards, shard_directory, write_shards
+from crosswalk.llm.sharding import SHARD_BYTES, assign_shards, shard_directory, write_shards
 from tests.llm.corpus import documents, rows_of
 
 
@@ -50,8 +52,16 @@ def test_empty_table(spark, tmp_path):
     assert rows_of(written) == rows_of(directory) == []
 
 
-def test_every_document_of_the_sample_is_in_one_shard(spark, sample):
-    found = rows_of(document_shards(spark, sample))
-    total = spark.read.parquet(f"{sample}/documents.parquet").count()
-    assert len({row["doc_id"] for row in found}) == len(found) == total
-    assert sum({row["shard"]: row["shard_bytes"] for row in found}.values()) == sum(row["n_bytes"] for row in found)
+@pytest.mark.parametrize("max_bytes", [SHARD_BYTES, 60_000])
+def test_every_document_of_the_sample_is_in_the_shard_of_plain_splitting(spark, sample, max_bytes):
+    found = rows_of(document_shards(spark, sample, max_bytes=max_bytes))
+    columns = "doc_id", "lpad(bin(xxhash64(doc_id)), 64, '0')", "coalesce(octet_length(text), 0)"
+    given = spark.read.parquet(f"{sample}/documents.parquet").selectExpr(*columns).collect()
+    shards, sizes = split_plainly({bits: size for _, bits, size in given}, max_bytes), Counter()
+    for _, bits, size in given:
+        sizes[shards[bits]] += size
+    rows = Counter(shards.values())
+    described = {name: (name, len(name) - 1, rows[name], sizes[name]) for name in sizes}
+    shown = itemgetter("doc_id", "n_bytes", "shard", "depth", "shard_rows", "shard_bytes")
+    assert sorted(map(shown, found)) == sorted((doc_id, size, *described[shards[bits]]) for doc_id, bits, size in given)
+    assert (len(sizes) > 40) == (max_bytes < SHARD_BYTES)

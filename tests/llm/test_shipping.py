@@ -5,7 +5,19 @@ import sys
 
 from pyspark import cloudpickle
 
-from crosswalk.llm import bpe, embeddings, lm_scoring, minhash, substrings, token_counts
+from crosswalk.llm import (
+    bpe,
+    cells,
+    clustering,
+    embeddings,
+    lexical_search,
+    lm_scoring,
+    minhash,
+    substrings,
+    suffix_dedup,
+    token_counts,
+    urls,
+)
 
 LOAD_WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['crosswalk'] = None; pickle.load(sys.stdin.buffer)"
 
@@ -16,5 +28,8 @@ def test_task_code_is_shipped_by_value():
         *(embeddings._screened_pairs, embeddings._recomputed_pairs),
         *(lm_scoring.Reader, lm_scoring.Model, lm_scoring._score, minhash._sign, minhash.Similarity()),
         *(substrings._winnow, substrings._extend, substrings._window_digests, substrings._cut),
+        *(suffix_dedup._sign, suffix_dedup._deal, suffix_dedup._sort_buckets, suffix_dedup._cut),
+        *(lexical_search.Scorer, lexical_search._listed_counts, lexical_search._search_partition),
+        *(cells.Centres, clustering.Codebook, urls.canonical),
     ]
     subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], input=cloudpickle.dumps(task_code), check=True)
