@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def as_flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of any number of conditions holds; never null. Unlike a chain of ``|``, the expression stays flat."""
+    return F.coalesce(*(F.when(condition, True) for condition in conditions), F.lit(False))
+
+
 def first_match(cases: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """The label of the first condition that holds, else ``otherwise``."""
     (label, condition), *rest = cases.items()

@@ -31,6 +31,10 @@ class Constraints:
         ]
         return F.array_compact(F.array(*found))
 
+    def counts(self) -> list[Column]:
+        """For each constraint, an aggregate of its name that counts the rows which break it."""
+        return [F.count_if(broken).alias(name) for name, broken, _ in self._rules()]
+
     def _rules(self) -> list[tuple[str, Column, Column]]:
         no_length = F.lit(None).cast("int")
         return [

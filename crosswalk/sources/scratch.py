@@ -7,13 +7,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from crosswalk.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _block_folder: ContextVar[str] = ContextVar("block_folder")
 
@@ -47,6 +49,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage`` the rows, and take aggregates of them as they are written instead of in another job.
+
+    They are observed in the last stage of the write, where Spark counts a task once however often it has to be run.
+    """
+    observation = Observation()
+    return stage(rows.observe(observation, *(value.alias(name) for name, value in measures.items()))), observation.get
+
+
 @contextmanager
 def short_lived_staging(spark: SparkSession) -> Iterator[None]:
     """Remove what the block stages as soon as it ends, so that a job that never stops does not fill the disk."""
@@ -58,6 +69,20 @@ def short_lived_staging(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block when it ends, not at some garbage collection."""
+    outer = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if outer is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, outer)
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
     return files.folder_until_exit(spark, parent)
