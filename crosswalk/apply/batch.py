@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from crosswalk.families import FAMILIES, PM, Family
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import as_flag
-from crosswalk.operators.mutations import latest_per_key, union_all, update_from
+from crosswalk.operators.mutations import latest_per_key, update_from
 from crosswalk.operators.ordered import OrderedGroups, RunningSum, draw_cuts
 from crosswalk.records.audit import AUDIT_LOG, audit_user_id, logged_value
 from crosswalk.records.interfaces import in_family, per_family
@@ -105,16 +105,16 @@ def corrections(batch: DataFrame, out_of_order: bool = False) -> list[Change]:
 
 def provider_change(batch: DataFrame, out_of_order: bool = False) -> Change:
     """What the batch does to the providers."""
-    return _change("providers", hl7_updates(batch), [], out_of_order)
+    return _change("providers", hl7_updates(batch), None, out_of_order)
 
 
 def code_change(batch: DataFrame, family: Family, out_of_order: bool = False) -> Change:
     """What the batch does to a family's codes. An update of a row that has vanished changes nothing."""
     inserts = code_inserts(batch, family).withColumn(INSERTED_CODE.name, F.when(F.lit(out_of_order), F.col("code_id")))
-    return _change(family.code_table, code_updates(batch, family), [inserts], out_of_order)
+    return _change(family.code_table, code_updates(batch, family), inserts, out_of_order)
 
 
-def _change(table: str, updates: DataFrame, inserts: Sequence[DataFrame], out_of_order: bool) -> Change:
+def _change(table: str, updates: DataFrame, inserts: DataFrame | None, out_of_order: bool) -> Change:
     key = SCHEMAS[table].names[:1]
 
     def is_spared(update: Column) -> Column:
@@ -122,9 +122,9 @@ def _change(table: str, updates: DataFrame, inserts: Sequence[DataFrame], out_of
 
     def merge(stored: DataFrame) -> DataFrame:
         stored = stored.to(StructType([*SCHEMAS[table], LINEAGE, INSERTED_CODE]))
-        return union_all([update_from(stored, updates, key, unless=is_spared if out_of_order else None), *inserts])
+        return update_from(stored, updates, key, unless=is_spared if out_of_order else None)
 
-    return Change.rewrite(table, union_all([updates, *inserts]), key, merge)
+    return Change.rewrite(table, updates, key, merge, inserts)
 
 
 def audit_rows(batch: DataFrame) -> DataFrame:

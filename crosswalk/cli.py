@@ -12,18 +12,24 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crosswalk.apply.live import ConcurrentChangeError, apply_database, plan_database, reconcile_database
 from crosswalk.apply.regions import apply_regions
+from crosswalk.apply.undo import UndoError, undo_apply
 from crosswalk.families import FAMILIES, Family
 from crosswalk.jobs import JOBS
-from crosswalk.plans.loaders import LoadError, plan_interface
+from crosswalk.maintenance.edits import EditError, import_edits
+from crosswalk.plans.loaders import LoadError, plan_by_rules, plan_interface
 from crosswalk.plans.regions import plan_regions, queue_regions
+from crosswalk.plans.request_table import plan_requests
 from crosswalk.plans.requests import MATCH_BY_NPI
+from crosswalk.plans.rules import RuleError, read_rules
 from crosswalk.session import build_session
 from crosswalk.settings import Settings
+from crosswalk.sources.history import store_history, table_changes
 from crosswalk.sources.jdbc import Database
+from crosswalk.sources.schemas import KEYED_TABLES
 from crosswalk.sources.snapshot import SchemaError
 from crosswalk.sources.store import SourceChangedError
 from crosswalk.streaming.feeds import Feed
@@ -33,6 +39,12 @@ log = logging.getLogger(__name__)
 # The jobs that need something else than a source.
 OTHER_JOBS = (
     plan_interface,
+    plan_requests,
+    plan_by_rules,
+    import_edits,
+    store_history,
+    table_changes,
+    undo_apply,
     plan_regions,
     queue_regions,
     apply_regions,
@@ -42,6 +54,9 @@ OTHER_JOBS = (
 )
 COMMANDS = {**JOBS, **{job.__name__: job for job in OTHER_JOBS}}
 
+# What a job raises when it declines to run; it has then written nothing.
+REFUSALS = (LoadError, RuleError, EditError, UndoError, SchemaError, SourceChangedError, ConcurrentChangeError)
+
 
 def _family(name: str) -> Family:
     for family in FAMILIES:
@@ -71,6 +86,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "match_method": {"type": int, "default": MATCH_BY_NPI},
     "start_date": {"type": date.fromisoformat, "required": True, "help": "first day on which appointments count"},
     "end_date": {"type": date.fromisoformat, "required": True, "help": "last day on which appointments count"},
+    "requests": {"required": True, "metavar": "TABLE", "help": "a Parquet table of loader requests"},
+    "rules": {"required": True, "metavar": "TABLE", "help": "a Parquet table of the site's own exclusion rules"},
+    "edits": {"required": True, "metavar": "FOLDER", "help": "a <table>.parquet of edited rows for some tables"},
+    "table": {"required": True, "choices": KEYED_TABLES},
+    "first_commit": {"type": int, "required": True, "help": "as store_history lists it"},
+    "last_commit": {"type": int, "required": True, "help": "the same for a single commit"},
+    "buckets": {"type": int, "help": "hash the providers and their accounts into this many files"},
     "queue": {"required": True, "help": "the store that holds the central queue of the regions"},
     "regions": {"type": _regions, "required": True, "metavar": "ID=LOCATION,..."},
     "database": {"type": _database, "required": True, "metavar": "FILE", "help": "JSON with the fields of Database"},
@@ -97,6 +119,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "settings" in parameters:
         command.add_argument("--settings", type=_json_file, default={}, metavar="FILE", help="the site's rules as JSON")
         command.add_argument("--run-at", type=datetime.fromisoformat, help="the run time in UTC; by default, now")
+        if "rules" not in parameters:
+            command.add_argument("--rules", **OPTIONS["rules"] | {"required": False})
     if "feed" in parameters:
         command.add_argument("--feed", metavar="FOLDER", help="where new files arrive, if not in the source")
         command.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
@@ -104,11 +128,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--result", metavar="FOLDER", help="write the returned rows to a new Parquet folder")
 
 
-def _arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
+def _arguments(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in OPTIONS and value is not None}
+    arguments |= {name: spark.read.parquet(arguments[name]) for name in arguments.keys() & {"requests", "rules"}}
     if "settings" in parameters:
-        arguments["settings"] = Settings(run_at=options.run_at or datetime.now(UTC), **options.settings)
+        site = dict(options.settings)
+        if options.rules and "rules" not in parameters:
+            site["exclusion_rules"] = read_rules(arguments.pop("rules"))
+        arguments["settings"] = Settings(run_at=options.run_at or datetime.now(UTC), **site)
     if "feed" in parameters:
         clock = None if getattr(options, "run_at", None) else partial(datetime.now, UTC)
         arguments["feed"] = Feed(options.feed, options.every, options.max_files, clock=clock)
@@ -120,10 +148,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crosswalk").setLevel(logging.INFO)
-    job = COMMANDS[options.command]
+    job, spark = COMMANDS[options.command], build_session(f"crosswalk {options.command}")
     try:
-        rows = job(build_session(f"crosswalk {options.command}"), **_arguments(job, options))
-    except (LoadError, SchemaError, SourceChangedError, ConcurrentChangeError) as refusal:
+        rows = job(spark, **_arguments(spark, job, options))
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
     if options.result:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from crosswalk.apply import cycle, restart, run, steps
 from crosswalk.maintenance import consolidation, queue_repair, queue_setup, retention
 from crosswalk.models import cancellation, edit_patterns, gap_return, inflow
-from crosswalk.plans import dry_run, loaders, requests, status
+from crosswalk.plans import dry_run, gap_view, loaders, requests, status
 from crosswalk.reports import (
     audit_trail,
     code_quality,
@@ -51,9 +51,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dry_run.gap_constraint_violations,
         dry_run.skipped_gaps,
         dry_run.mapping_actions,
+        dry_run.snapshot_actions,
         dry_run.pm_actions,
         dry_run.lab_actions,
         dry_run.plan_report,
+        gap_view.refresh_gaps,
         steps.pending_actions,
         steps.sync_provider_hl7,
         steps.upsert_pm_codes,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crosswalk.operators.literals import parameter_table
 from crosswalk.records.queue import QUEUE, QUEUE_CONSTRAINTS, queue_change
@@ -29,6 +30,7 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
     broken = QUEUE_CONSTRAINTS.are_broken()
     accepted = incoming.filter(~broken)
     refused = incoming.filter(broken).withColumn("violations", QUEUE_CONSTRAINTS.violations())
+    refused = refused.observe(refusals := Observation(), F.count("*").alias("rows"), *QUEUE_CONSTRAINTS.counts())
 
     store = open_output(spark, output)
     if store.is_new:
@@ -39,6 +41,7 @@ def create_mapping_queue(spark: SparkSession, source: str, output: str | None =
     loaded = queue_change(accepted).with_highest_id(max(tables.highest_id(QUEUE) for tables in (offered, store.tables)))
     store.commit(loaded, Change.overwrite(REFUSED_ROWS, refused), marks=pin)
 
-    if refusals := store.tables.read(REFUSED_ROWS).count():
-        log.warning("%d queue rows were refused; see %s in %s", refusals, REFUSED_ROWS, store.location)
+    if counts := {name: count for name, count in refusals.get.items() if count}:
+        rows = counts.pop("rows")
+        log.warning("%d queue rows were refused for %s; see %s in %s", rows, counts, REFUSED_ROWS, store.location)
     return store.tables.read(QUEUE)

@@ -19,7 +19,7 @@ from crosswalk.settings import DEFAULTS, Settings, shift_months
 from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import INSERTED_CODE, LINEAGE, SCHEMAS, with_lineage
 from crosswalk.sources.scratch import stage
-from crosswalk.sources.store import open_store
+from crosswalk.sources.store import Store, open_store
 from crosswalk.sources.tables import Tables
 
 QUEUE_ARCHIVE = "mapping_queue_archive"
@@ -80,13 +80,18 @@ def compact_code_versions(spark: SparkSession, source: str, output: str | None =
 
     No code in force changes. A superseded row is held back while a pending entry still names it.
     """
-    store = open_store(spark, source, output)
-    judged = map_concurrently(spark, lambda family: stage(code_fates(store.tables, family)), FAMILIES)
+    return compact_codes(open_store(spark, source, output))
+
+
+def compact_codes(store: Store, label: str | None = None) -> DataFrame:
+    """``compact_code_versions`` on an open store, under a label if one is given."""
+    judged = map_concurrently(store.spark, lambda family: stage(code_fates(store.tables, family)), FAMILIES)
     leaves = F.col("fate") == "archived"
     changes = []
     for family, rows in zip(FAMILIES, judged, strict=True):
         columns = with_lineage(SCHEMAS[family.code_table]).names
-        changes.append(Change.overwrite(family.code_table, rows.filter(~leaves).select(*columns, INSERTED_CODE.name)))
+        remaining = Change.overwrite(family.code_table, rows.filter(~leaves).select(*columns, INSERTED_CODE.name))
+        changes.append(remaining.with_highest_id(store.tables.entries[family.code_table].highest_id))
         changes.append(Change.append(f"{family.code_table}_archive", rows.filter(leaves).select(columns)))
-    store.commit(*changes)
+    store.commit(*changes, label=label)
     return union_all(rows.select("family", "code_id", "current_code_id", "fate") for rows in judged)

@@ -2,40 +2,33 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswalk.families import MAPPING_COLUMNS, PM
+from crosswalk.families import MAPPING_COLUMNS
 from crosswalk.functions.logic import first_match
-from crosswalk.functions.text import is_one_of
+from crosswalk.plans.rules import is_excluded
 from crosswalk.plans.scope import Scope
-from crosswalk.records.interfaces import is_on, named
 
 INSERT = "Insert"
 UPDATE = "Update"
 
+EXCLUDED = "excluded"
+NULL_INTERNAL_CODE = "null_internal_code"
+
 ACTION_COLUMNS = [*MAPPING_COLUMNS, "facility_id", "action_type", "code_id", "new_code"]
 
 
 def skip_reason(scope: Scope) -> Column:
     """Why a gap gets no action; null if it gets one.
 
-    Some PM interfaces do not want certain specialties. And a PM row without an internal code neither counts
-    as an existing mapping nor leaves room for a new one, so it is left to staff.
+    An exclusion rule may match it; by default these name the specialties that some PM interfaces do not want. And a PM
+    row without an internal code neither counts as an existing mapping nor leaves room for a new one, so it is left
+    to staff.
     """
-    exclusions = (
-        is_on(named(scope.interfaces, PM, name)) & is_one_of("specialty", *unwanted)
-        for name, unwanted in scope.settings.excluded_specialties.items()
-    )
-    return first_match(
-        {
-            "excluded_specialty": reduce(or_, exclusions, F.lit(False)),
-            "null_internal_code": (F.col("has_existing") == 0) & F.col("code_id").isNotNull(),
-        }
-    )
+    excluded = "excluded_specialty" if scope.settings.exclusion_rules is None else EXCLUDED
+    lacks_internal_code = (F.col("has_existing") == 0) & F.col("code_id").isNotNull()
+    return first_match({excluded: is_excluded(scope), NULL_INTERNAL_CODE: lacks_internal_code})
 
 
 def action_type() -> Column:

@@ -1,4 +1,4 @@
-"""What the loaders would find and do on every live interface. Nothing here writes."""
+"""What the loaders would find and do on every live interface. Nothing here changes a table."""
 
 from __future__ import annotations
 
@@ -12,22 +12,16 @@ from crosswalk.plans.actions import needed_actions, skip_reason
 from crosswalk.plans.enqueue import assess, count_per_interface
 from crosswalk.plans.loaders import CONSTRAINT_VIOLATION, PLANNED
 from crosswalk.plans.requests import check_requests, with_standard_request
-from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
+from crosswalk.plans.scope import GAP_CONSTRAINTS, GAP_SCHEMA, Scope
 from crosswalk.records.interfaces import interface_rows
 from crosswalk.records.queue import QUEUE, pending_entries
+from crosswalk.session import shuffle_partitions
 from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.sources.snapshot import reader_for, take_snapshot
+from crosswalk.sources.store import open_output
 from crosswalk.sources.tables import open_tables
 
-GAP_COLUMNS = [
-    "interface_id",
-    "provider_id",
-    "facility_id",
-    "facility_code",
-    "specialty",
-    "new_code",
-    "has_existing",
-    "code_id",
-]
+GAP_COLUMNS = [name for name in GAP_SCHEMA.names if name != "family"]
 
 
 def pm_mapping_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,6 +49,23 @@ def mapping_actions(spark: SparkSession, source: str, settings: Settings = DEFAU
     return needed_actions(Scope.live(open_tables(spark, source), settings))
 
 
+def snapshot_actions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Freeze the source as a bucketed snapshot, and return the ``mapping_actions`` of that.
+
+    This starts a review, in which further dry runs and reports see the same rows and join providers to their
+    accounts without a shuffle. By default there are as many ``buckets`` as the session has shuffle partitions.
+    """
+    store = open_output(spark, output)
+    take_snapshot(store, reader_for(spark, str(source)), buckets or shuffle_partitions(spark))
+    return mapping_actions(spark, store.location, settings)
+
+
 def pm_actions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The actions that the automated PM interfaces need. No lab code or link is read."""
     return needed_actions(Scope.automated(open_tables(spark, source), settings, [PM]))

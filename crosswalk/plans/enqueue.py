@@ -23,16 +23,27 @@ from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import update_from
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
 from crosswalk.plans.actions import action_type, skip_reason
+from crosswalk.plans.rules import matched_rules
 from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
-from crosswalk.records.interfaces import Interface, families_of, in_family, is_on
+from crosswalk.records.interfaces import Interface, Interfaces, families_of, in_family, is_on
 from crosswalk.records.queue import PENDING, QUEUE, queue_change, read_pending, to_queue_rows
 from crosswalk.session import map_concurrently
 from crosswalk.settings import Settings
 from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, TEXT, schema_of
-from crosswalk.sources.scratch import stage
+from crosswalk.sources.scratch import stage, stage_and_measure
 from crosswalk.sources.tables import Tables
 
+# An observation cannot group, so it tests each row once per interface. More than this many are counted afterwards.
+MAX_OBSERVED_INTERFACES = 32
+
+# The fields of a ``Tally`` as columns, and what each counts among assessed gaps that are marked with ``is_queued``.
+TALLIED = {
+    "broken_gaps": "is_broken",
+    "new_actions": "action_type IS NOT NULL AND NOT is_queued",
+    "queued_actions": "action_type IS NOT NULL AND is_queued",
+}
+
 
 class Tally(NamedTuple):
     """How many of an interface's gaps break a constraint, need a new queue row, or have a pending one."""
@@ -43,7 +54,11 @@ class Tally(NamedTuple):
 
 
 def assess(gaps: DataFrame, scope: Scope) -> DataFrame:
-    """What a load needs to know of each gap. ``action_type`` is null if the gap is skipped."""
+    """What a load needs to know of each gap. ``action_type`` is null if the gap is skipped.
+
+    Under a site's own exclusion rules, the ids of those that a gap matches follow as ``matched_rules``.
+    """
+    matches = [] if scope.settings.exclusion_rules is None else [matched_rules(scope).alias("matched_rules")]
     return gaps.select(
         *MAPPING_COLUMNS,
         "facility_id",
@@ -51,23 +66,35 @@ def assess(gaps: DataFrame, scope: Scope) -> DataFrame:
         "new_code",
         F.when(skip_reason(scope).isNull(), action_type()).alias("action_type"),
         GAP_CONSTRAINTS.are_broken().alias("is_broken"),
+        *matches,
     )
 
 
 def count_per_interface(marked: DataFrame) -> DataFrame:
     """The ``Tally`` of each interface, from assessed gaps that are marked with ``is_queued``."""
-    wanted, queued = F.col("action_type").isNotNull(), F.col("is_queued")
-    return marked.groupBy(*INTERFACE_KEY).agg(
-        F.count_if("is_broken").alias("broken_gaps"),
-        F.count_if(wanted & ~queued).alias("new_actions"),
-        F.count_if(wanted & queued).alias("queued_actions"),
-    )
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in TALLIED.items())
+    return marked.groupBy(*INTERFACE_KEY).agg(*counts)
+
+
+def _stage_with_tallies(marked: DataFrame, interfaces: Interfaces) -> tuple[DataFrame, dict[tuple[str, int], Tally]]:
+    if isinstance(interfaces, DataFrame) or not 0 < len(interfaces) <= MAX_OBSERVED_INTERFACES:
+        gaps = stage(marked)
+        return gaps, {row[:2]: Tally(*row[2:]) for row in count_per_interface(gaps).collect()}
+
+    def tally(family: str, interface_id: int) -> Column:
+        own = f"interface_id = {interface_id} AND family = '{family}'"
+        return F.expr(f"concat_ws(' ', {', '.join(f'count_if({own} AND {test})' for test in TALLIED.values())})")
+
+    keys = {f"interface_{number}": interface.key for number, interface in enumerate(interfaces)}
+    gaps, counted = stage_and_measure(marked, **{name: tally(*key) for name, key in keys.items()})
+    return gaps, {key: Tally(*map(int, counted[name].split())) for name, key in keys.items()}
 
 
 class Proposal:
-    """Assessed gaps set against the pending rows, computed once so that they can be counted before merging.
+    """Assessed gaps set against the pending rows, computed once and counted on the way, before any is merged.
 
     Attributes:
+        gaps: The assessed gaps, with whether each ``is_queued``.
         tallies: The counts of each interface, by its key.
     """
 
@@ -76,10 +103,9 @@ class Proposal:
         self._families = families_of(scope.interfaces)
         self._pending = read_pending(scope.tables, self._families)
         marked = mark_matches(assessed, self._pending, MAPPING_KEY, "is_queued")
-        steps = [lambda: stage(marked), lambda: scope.tables.highest_id(QUEUE)]
-        self._gaps, self._highest_id = map_concurrently(scope.tables.spark, call, steps)
-        counts = count_per_interface(self._gaps).collect()
-        self.tallies = defaultdict(Tally, {(row.family, row.interface_id): Tally(*row[2:]) for row in counts})
+        steps = [lambda: _stage_with_tallies(marked, scope.interfaces), lambda: scope.tables.highest_id(QUEUE)]
+        (self.gaps, tallies), self._highest_id = map_concurrently(scope.tables.spark, call, steps)
+        self.tallies = defaultdict(Tally, tallies)
 
     def merge(self, interfaces: Sequence[Interface]) -> Change:
         """The change that queues the actions of these interfaces. New ids rise in the order given."""
@@ -94,7 +120,7 @@ class Proposal:
     def _actions(self, interfaces: Sequence[Interface], is_queued: bool) -> DataFrame:
         """The actions that have a pending row, or those that have none."""
         wanted = is_on(interfaces) & F.col("action_type").isNotNull() & (F.col("is_queued") == is_queued)
-        return entry_values(self._gaps.filter(wanted))
+        return entry_values(self.gaps.filter(wanted))
 
     def _new_rows(self, interfaces: Sequence[Interface]) -> DataFrame:
         """Each interface gets the next block of ids, and fills it in the order of its providers."""

@@ -9,11 +9,12 @@ interfaces only through the facilities that use them, never as a full product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from crosswalk.families import FAMILIES, LAB, MAPPING_KEY, Family
 from crosswalk.functions.logic import as_flag
@@ -21,6 +22,7 @@ from crosswalk.functions.npi import is_placeholder
 from crosswalk.functions.text import same_text
 from crosswalk.operators.constraints import Constraints
 from crosswalk.operators.joins import join_skewed
+from crosswalk.operators.semi_joins import KeyFilter
 from crosswalk.records.appointments import WORKPLACE_KEY, workplaces
 from crosswalk.records.codes import provider_codes
 from crosswalk.records.facilities import ready_facilities
@@ -34,11 +36,50 @@ from crosswalk.records.interfaces import (
 )
 from crosswalk.records.providers import eligible
 from crosswalk.settings import DateRange, Settings
+from crosswalk.sources.schemas import ID, INT, TEXT, schema_of
 from crosswalk.sources.tables import Tables
 
 # What a gap must satisfy to be loaded: a specialty, and these widths in characters.
 GAP_CONSTRAINTS = Constraints(required=["specialty"], max_widths={"specialty": 60, "facility_code": 10})
 
+GAP_SCHEMA = schema_of(
+    family=TEXT,
+    interface_id=ID,
+    provider_id=ID,
+    facility_id=ID,
+    facility_code=TEXT,
+    specialty=TEXT,
+    new_code=TEXT,
+    has_existing=INT,
+    code_id=ID,
+)
+
+# The tables whose rows are each about one provider or facility, and the column that names it.
+ID_COLUMNS = {
+    "providers": "provider_id",
+    "users": "user_id",
+    "group_members": "user_id",
+    "facilities": "facility_id",
+    "lab_facility_links": "facility_id",
+    **{family.code_table: "item_id" for family in FAMILIES},
+}
+
+
+def new_code() -> Column:
+    """The code that a provider should have."""
+    return F.trim("npi")
+
+
+@dataclass(frozen=True, kw_only=True)
+class NarrowedTables(Tables):
+    """Tables that leave out, in the scan, nearly all rows about other providers and facilities than some ``ids``."""
+
+    ids: KeyFilter
+
+    def read(self, table: str, *extra: StructField, partitions: Collection[str] | None = None) -> DataFrame:
+        rows = super().read(table, *extra, partitions=partitions)
+        return self.ids.narrow(rows, [ID_COLUMNS[table]]) if table in ID_COLUMNS else rows
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -58,6 +99,11 @@ class Scope:
         """The interfaces of the families that the scheduled run looks after."""
         return cls(tables, settings, automated_interfaces(tables, settings, families))
 
+    def around(self, named: DataFrame) -> Scope:
+        """A scope for judging only the providers and facilities whose ids are in the columns of some staged rows."""
+        tables, ids = self.tables, KeyFilter(named.select(F.explode(F.array(*named.columns))))
+        return replace(self, tables=NarrowedTables(tables.spark, tables.entries, tables.version, ids=ids))
+
     def workplaces(self, days: DateRange | None = None) -> DataFrame:
         """The pairs of provider and facility with an appointment on the days; by default, in the window."""
         return workplaces(self.tables.read("encounters"), self.settings, days or self.settings.window)
@@ -102,4 +148,9 @@ class Scope:
     def gaps(self, providers: DataFrame | None = None) -> DataFrame:
         """The incorrect ``mappings`` of the providers, by default the working ones, with the ``new_code``."""
         providers = self.working_providers() if providers is None else providers
-        return self.mappings(providers).filter(F.col("is_correct") == 0).withColumn("new_code", F.trim("npi"))
+        return self.mappings(providers).filter(F.col("is_correct") == 0).withColumn("new_code", new_code())
+
+    def gaps_at(self, pairs: DataFrame) -> DataFrame:
+        """The gaps that some staged, distinct workplaces bring into scope. What is joined follows their number."""
+        near = self.around(pairs)
+        return near.gaps(near.working_providers(pairs))

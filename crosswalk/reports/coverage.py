@@ -12,7 +12,7 @@ from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import union_all
 from crosswalk.operators.range_sets import RangeSets
 from crosswalk.plans.actions import action_type, skip_reason
-from crosswalk.plans.scope import Scope
+from crosswalk.plans.scope import Scope, new_code
 from crosswalk.records.appointments import WORKPLACE_KEY, appointments
 from crosswalk.records.facilities import ready_facilities
 from crosswalk.records.interfaces import on_each_interface
@@ -79,7 +79,7 @@ def provider_outcomes(spark: SparkSession, source: str, settings: Settings = DEF
     # for each interface.
     ready_on = (
         ready_facilities(scope.tables, settings, scope.interfaces)
-        .groupBy("facility_id")
+        .groupBy("facility_id", "facility_code")
         .agg(F.collect_list(interface).alias("ready_on"))
     )
     workplaces = scope.workplaces().withColumn("works_at_home", F.lit(True))
@@ -89,7 +89,7 @@ def provider_outcomes(spark: SparkSession, source: str, settings: Settings = DEF
         "facility_not_ready": fails(F.array_contains("ready_on", interface)),
         "no_appointment": F.col("works_at_home").isNull(),
     }
-    pairs = pairs.withColumn("ruled_out", F.coalesce("ruled_out", first_match(out_of_scope)))
+    pairs = pairs.withColumns({"ruled_out": F.coalesce("ruled_out", first_match(out_of_scope)), "new_code": new_code()})
     outcome = F.coalesce(
         "ruled_out", F.when(F.col("is_correct") == 1, "correct"), skip_reason(scope), F.lower(action_type())
     )

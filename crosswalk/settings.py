@@ -9,6 +9,8 @@ from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
+from crosswalk.families import PM
+
 # Specialties that are not given a code on the admissions feed.
 ADMISSION_FEED_EXCLUSIONS = (
     "Dietician",
@@ -58,6 +60,23 @@ class DateRange(NamedTuple):
         return [self.start + timedelta(days=offset) for offset in range((self.end - self.start).days + 1)]
 
 
+class Condition(NamedTuple):
+    """A test of one column of a gap; ``crosswalk.plans.rules`` lists the tests."""
+
+    column: str
+    test: str
+    values: Sequence[str | int] = ()
+
+
+class Rule(NamedTuple):
+    """Gaps that meet all the conditions get no action on the interfaces of this family and name; None is any."""
+
+    rule_id: int
+    family: str | None
+    interface_name: str | None
+    conditions: Sequence[Condition]
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that differs between sites or between runs.
@@ -72,6 +91,7 @@ class Settings:
         lab_name_pattern: SQL ``LIKE`` pattern for the names of the automated lab interfaces.
         pm_name: The name of the automated PM interfaces.
         excluded_specialties: By PM interface name, the specialties that get no code there.
+        exclusion_rules: The site's own rules for leaving gaps alone. If given, they replace ``excluded_specialties``.
         system_user_name: The login that automatic changes are audited under.
         excluded_group_ids: Permission groups whose members are left alone.
         office_pos: The place-of-service code of an office.
@@ -90,6 +110,7 @@ class Settings:
     excluded_specialties: Mapping[str, Sequence[str]] = field(
         default_factory=lambda: {"AdtFeed": ADMISSION_FEED_EXCLUSIONS}
     )
+    exclusion_rules: Sequence[Rule] | None = None
     system_user_name: str = "system_user"
     excluded_group_ids: Sequence[int] = (58,)
     office_pos: int = 11
@@ -102,6 +123,14 @@ class Settings:
         if self.run_at.tzinfo is not None:
             object.__setattr__(self, "run_at", self.run_at.astimezone(UTC).replace(tzinfo=None))
 
+    @property
+    def rules(self) -> Sequence[Rule]:
+        """The exclusion rules in force: the site's own, or else one for each interface with excluded specialties."""
+        if self.exclusion_rules is not None:
+            return self.exclusion_rules
+        listed = enumerate(self.excluded_specialties.items(), 1)
+        return [Rule(n, PM.name, name, [Condition("specialty", "in", found)]) for n, (name, found) in listed if found]
+
     @property
     def local_run_at(self) -> datetime:
         """The run time on the site's clock."""

@@ -6,6 +6,7 @@ hold them; all other partitions stay where they are.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -16,6 +17,17 @@ from pyspark.sql.types import StructType
 
 from crosswalk.operators.mutations import union_all
 from crosswalk.sources import files
+from crosswalk.sources.buckets import (
+    LOWEST_KEY,
+    bucket_of,
+    bucket_starts,
+    buckets_holding,
+    even_cuts,
+    key_number,
+    key_of,
+    layout_of,
+)
+from crosswalk.sources.catalog import Hashing, write_hashed
 from crosswalk.sources.tables import TableFiles
 
 PARTITION = "part"
@@ -26,7 +38,7 @@ COMMITS_PER_PARTITION = 1_000
 # A partition that has been appended to this often is rewritten as one folder.
 FOLDERS_PER_PARTITION = 50
 
-# The size that a table's hash buckets start at. Once they have doubled, the table is dealt into twice as many.
+# The size that a table's buckets start at. One that has doubled is split when it is next rewritten.
 BUCKET_BYTES = 128 * 2**20
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -36,7 +48,8 @@ Merge = Callable[[DataFrame], DataFrame]
 class Change:
     """Rows to write to a table, and what becomes of its earlier rows.
 
-    A change that gives out ids, or removes rows that had one, has to state the table's ``highest_id``.
+    A change that gives out ids, or removes rows that had one, has to state the table's ``highest_id``. A table that
+    does not exist yet gets the ``columns``, by default those of the rows.
     """
 
     table: str
@@ -46,12 +59,15 @@ class Change:
     replaces: Collection[str] = ()
     key: Sequence[str] = ()
     merge: Merge | None = None
+    inserts: DataFrame | None = None
+    columns: StructType | None = None
+    hashing: Hashing | None = None
     highest_id: int | None = None
 
     @classmethod
-    def overwrite(cls, table: str, rows: DataFrame) -> Change:
+    def overwrite(cls, table: str, rows: DataFrame, hashing: Hashing | None = None) -> Change:
         """The rows become the whole table."""
-        return cls(table, rows, keeps_earlier=False)
+        return cls(table, rows, keeps_earlier=False, hashing=hashing)
 
     @classmethod
     def append(cls, table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
@@ -64,9 +80,24 @@ class Change:
         return cls(table, rows, partition_by=partition_by, replaces=names)
 
     @classmethod
-    def rewrite(cls, table: str, rows: DataFrame, key: Sequence[str], merge: Merge) -> Change:
-        """The hash buckets in which the rows' keys fall are read, and replaced by what ``merge`` makes of them."""
-        return cls(table, rows, key=key, merge=merge)
+    def rewrite(
+        cls, table: str, rows: DataFrame, key: Sequence[str], merge: Merge, inserts: DataFrame | None = None
+    ) -> Change:
+        """The buckets in which the rows' keys fall are read, and replaced by what ``merge`` makes of them.
+
+        The key's first column, a whole number or a time, picks the bucket. ``inserts`` are rows whose keys are above
+        all stored ones. They are added without reading or rewriting anything.
+        """
+        return cls(table, rows, key=key, merge=merge, inserts=inserts)
+
+    @classmethod
+    def replace_keys(cls, table: str, keys: DataFrame, rows: DataFrame) -> Change:
+        """All stored rows with one of the keys go, and the rows, which have no other keys, take their place."""
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return union_all([rows, stored.join(keys, keys.columns, "anti")])
+
+        return cls(table, keys, key=keys.columns, merge=merge, columns=rows.schema)
 
     @classmethod
     def upsert(cls, table: str, rows: DataFrame, key: Sequence[str]) -> Change:
@@ -89,16 +120,19 @@ class TableWriter:
     def write(self, change: Change, stored: TableFiles | None) -> TableFiles:
         """Carry out a change, and return the manifest entry that would make it visible."""
         if stored is None or not change.keeps_earlier:
-            stored = TableFiles(change.rows.schema.simpleString())
+            stored = TableFiles((change.columns or change.rows.schema).simpleString())
         if change.highest_id is not None:
             stored = replace(stored, highest_id=change.highest_id)
+        if change.hashing:
+            write_hashed(change.rows, folder := self._new_folder(), change.hashing)
+            return replace(stored, base=folder, hashing=list(change.hashing))
         if not change.keeps_earlier:
             return replace(stored, base=self.write_folder(change.rows))
         return self._rewrite_buckets(change, stored) if change.key else self._add_rows(change, stored)
 
     def write_folder(self, rows: DataFrame, *partition_columns: str) -> str:
         """Write the rows to a new folder, and return its path."""
-        folder = f"{self.folder}/write=v{self.version}-{uuid4().hex}"
+        folder = self._new_folder()
         rows.write.parquet(folder, partitionBy=list(partition_columns) or None)
         return folder
 
@@ -111,33 +145,52 @@ class TableWriter:
         rows = union_all(divided.read(self.spark, None, [name]).withColumn(PARTITION, F.lit(name)) for name in names)
         return self._put(stored, rows, F.col(PARTITION), names, rebalance=False)
 
+    def _new_folder(self) -> str:
+        return f"{self.folder}/write=v{self.version}-{uuid4().hex}"
+
     def _add_rows(self, change: Change, stored: TableFiles) -> TableFiles:
         rows, expression = change.rows, change.partition_by or stored.partition_by
+        if key := key_of(expression):
+            return self._rewrite_buckets(Change.rewrite(change.table, rows, [key], rows.unionByName), stored)
         unnamed = F.lit(f"commits_{self.version // COMMITS_PER_PARTITION}")
         partition = F.coalesce(F.expr(expression or "NULL").cast("string"), unnamed)
         # A table that is not divided in this way yet is dealt out once, together with the change.
         if (change.replaces and stored.base) or (stored.partitions and stored.partition_by != expression):
             rows = union_all([stored.read(self.spark).filter(~partition.isin(*change.replaces)), rows])
-            stored = replace(stored, base=None, partitions={})
+            stored = replace(stored, base=None, partitions={}, buckets=0)
         rebalance = bool(expression and not change.replaces)
         stored = self._put(replace(stored, partition_by=expression), rows, partition, change.replaces, rebalance)
         return self.merge_folders(stored, FOLDERS_PER_PARTITION)
 
     def _rewrite_buckets(self, change: Change, stored: TableFiles) -> TableFiles:
-        def bucket(count: int) -> str:
-            return f"pmod(xxhash64({', '.join(change.key)}), {count})"
-
-        is_dealt = stored.partition_by == bucket(stored.buckets)
-        touched = list(stored.partitions)
-        if is_dealt and stored.buckets > 1:
-            touched = [str(row[0]) for row in change.rows.selectExpr(stored.partition_by).distinct().collect()]
-        if not is_dealt or files.size_in_bytes(self.spark, stored.folders(touched[:1])) > 2 * BUCKET_BYTES:
-            count = 1 + files.size_in_bytes(self.spark, stored.folders()) // BUCKET_BYTES
-            if not is_dealt or count >= 2 * stored.buckets:
-                stored, touched = replace(stored, partition_by=bucket(count), buckets=count), list(stored.partitions)
-        rows = change.merge(stored.read(self.spark, partitions=touched))
-        partition = F.expr(stored.partition_by) if stored.buckets > 1 else F.lit(0)
-        return self._put(replace(stored, base=None), rows, partition, touched, rebalance=stored.buckets > 1)
+        key = change.key[0]
+        if stored.partition_by != layout_of(key):
+            # A table that is not divided in this way yet is one bucket, and is split like any other.
+            stored = replace(stored, base=None, partitions={str(LOWEST_KEY): stored.folders()})
+        starts = bucket_starts(stored.partitions)
+        touched = buckets_holding(change.rows, key, starts)
+        rows, cuts = change.merge(stored.read(self.spark, partitions=touched)), self._splits(stored, touched, key)
+        if change.inserts is not None:
+            rows = union_all([rows, change.inserts])
+            if self._size(stored, str(starts[-1])) >= BUCKET_BYTES:
+                cuts += change.inserts.agg(F.min(key_number(rows, key))).dropna().first() or []
+        starts = bucket_starts([*starts, *cuts])
+        stored = self._put(stored, rows, bucket_of(key_number(rows, key), starts), touched, rebalance=len(starts) > 1)
+        stored = replace(stored, partition_by=layout_of(key), buckets=len(stored.partitions))
+        return self.merge_folders(stored, FOLDERS_PER_PARTITION)
+
+    def _splits(self, stored: TableFiles, touched: Collection[str], key: str) -> list[int]:
+        """The keys at which those of the touched buckets are cut that have doubled."""
+        large = {name: size for name in touched if (size := self._size(stored, name)) > 2 * BUCKET_BYTES}
+        if not large:
+            return []
+        cuts = even_cuts(stored.read(self.spark, partitions=large), key, 1 + sum(large.values()) // BUCKET_BYTES)
+        # Percentiles are rounded to doubles, which could move a cut into a bucket that is not being rewritten.
+        starts = bucket_starts(stored.partitions)
+        return [cut for cut in cuts if str(starts[bisect_right(starts, cut) - 1]) in large]
+
+    def _size(self, stored: TableFiles, partition: str) -> int:
+        return files.size_in_bytes(self.spark, stored.folders([partition]))
 
     def _put(
         self, stored: TableFiles, rows: DataFrame, partition: Column, emptied: Collection[str], rebalance: bool

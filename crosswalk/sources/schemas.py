@@ -88,6 +88,9 @@ SCHEMAS = {
     ),
 }
 
+# The master tables: their first column is unique, and their rows are edited in place.
+KEYED_TABLES = ("providers", "users", "facilities", "pm_codes", "lab_codes")
+
 # An apply run stores these beside the declared columns: on every row that it writes, the queue row behind the
 # write, and where that was an insert, the id that the new code row got.
 LINEAGE = StructField("source_queue_id", ID)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 from crosswalk.functions.text import width
 from crosswalk.operators.mutations import union_all
 from crosswalk.session import map_concurrently
+from crosswalk.sources.catalog import Hashing
 from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import SCHEMAS, TEXT, schema_problems
 from crosswalk.sources.store import Store, open_output
@@ -19,6 +20,10 @@ from crosswalk.sources.tables import Tables, last_commit, table_path
 
 CATALOG_PREFIX = "catalog:"
 
+# The tables that every plan joins on the provider's id. Encounters and codes are left out: one provider may hold a
+# large share of them, and Spark cannot divide a hashed file among tasks.
+PROVIDER_KEYS = {"providers": "provider_id", "users": "user_id", "group_members": "user_id"}
+
 TableReader = Callable[[str], DataFrame]
 
 
@@ -35,8 +40,8 @@ def reader_for(spark: SparkSession, source: str) -> TableReader:
     return lambda table: spark.read.parquet(table_path(source, table))
 
 
-def take_snapshot(store: Store, read: TableReader) -> None:
-    """Check all twelve tables, then copy them to the store in one commit.
+def take_snapshot(store: Store, read: TableReader, buckets: int | None = None) -> None:
+    """Check all twelve tables, then copy them to the store in one commit, some of them hashed into ``buckets``.
 
     Raises:
         SchemaError: With every problem that was found. Nothing has been written.
@@ -52,7 +57,9 @@ def take_snapshot(store: Store, read: TableReader) -> None:
     checked = dict(zip(SCHEMAS, map_concurrently(store.spark, check, list(SCHEMAS)), strict=True))
     if problems := [problem for _, found in checked.values() for problem in found]:
         raise SchemaError("; ".join(problems))
-    store.commit(*(Change.overwrite(table, rows.select(SCHEMAS[table].names)) for table, (rows, _) in checked.items()))
+    copies = {table: rows.select(SCHEMAS[table].names) for table, (rows, _) in checked.items()}
+    hashings = {table: Hashing(key, buckets) for table, key in PROVIDER_KEYS.items() if buckets}
+    store.commit(*(Change.overwrite(table, rows, hashings.get(table)) for table, rows in copies.items()))
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -76,11 +83,15 @@ def column_profile(tables: Tables) -> DataFrame:
     )
 
 
-def snapshot_source_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def snapshot_source_tables(
+    spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Copy the twelve source tables to a store for later jobs, and return a profile of what it holds.
 
-    The copy becomes readable only once it is complete.
+    The copy becomes readable only once it is complete. With ``buckets``, providers, accounts and group members are
+    hashed and sorted by the provider's id into so many files. Every job then joins them without a shuffle, until an
+    apply run rewrites the providers.
     """
     store = open_output(spark, output)
-    take_snapshot(store, reader_for(spark, str(source)))
+    take_snapshot(store, reader_for(spark, str(source)), buckets)
     return column_profile(store.tables)

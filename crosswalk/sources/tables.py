@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from crosswalk.operators.diffs import row_changes
 from crosswalk.operators.literals import parameter_table
 from crosswalk.sources import files
-from crosswalk.sources.schemas import SCHEMAS
+from crosswalk.sources.buckets import bucket_starts, buckets_holding, layout_of
+from crosswalk.sources.catalog import Hashing, read_hashed
+from crosswalk.sources.schemas import KEYED_TABLES, SCHEMAS
 
 MANIFESTS = "_manifests"
 
@@ -30,10 +33,11 @@ class TableFiles:
         columns: Every column that has been written to it, as DDL.
         base: A folder of rows that are not divided into partitions, such as the table of the source.
         partitions: The folders of each partition, by its name.
-        partition_by: The SQL expression that names a row's partition.
-        buckets: The number of partitions, if they are hash buckets of a key.
+        partition_by: The SQL expression that names a row's partition, or the key whose ranges they are.
+        buckets: The number of partitions, if they are ranges of a key.
         highest_id: The highest id that it has had, if its last writer knew that.
-        outbox: Where its last writer left the new rows for streams that follow it.
+        outbox: Where its last writer left the new or changed rows for streams that follow it.
+        hashing: The fields of the ``Hashing`` that ``base`` was written with, if any.
     """
 
     columns: str
@@ -43,6 +47,7 @@ class TableFiles:
     buckets: int = 0
     highest_id: int | None = None
     outbox: str | None = None
+    hashing: Sequence[str | int] | None = None
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that can hold rows of these partitions; by default, of any."""
@@ -54,7 +59,18 @@ class TableFiles:
     ) -> DataFrame:
         """The rows in ``folders``, with the given columns or else with all."""
         schema, folders = schema or StructType.fromDDL(self.columns), self.folders(partitions)
-        return spark.read.schema(schema).parquet(*folders) if folders else parameter_table(spark, [], schema)
+        if self.hashing and folders == [self.base]:
+            return read_hashed(spark, self.base, StructType.fromDDL(self.columns), Hashing(*self.hashing)).to(schema)
+        return _read_folders(spark, folders, schema)
+
+    def read_unshared(self, spark: SparkSession, schema: StructType, other: TableFiles) -> DataFrame:
+        """The rows of those folders that another state of the table does not have. No other row can differ."""
+        return _read_folders(spark, sorted({*self.folders()} - {*other.folders()}), schema)
+
+    def changes_since(self, spark: SparkSession, schema: StructType, earlier: TableFiles) -> DataFrame:
+        """The ``row_changes`` since an earlier state of a table whose first column is its key."""
+        old, new = earlier.read_unshared(spark, schema, self), self.read_unshared(spark, schema, earlier)
+        return row_changes(old, new, schema.names[:1])
 
 
 @dataclass(frozen=True)
@@ -87,6 +103,28 @@ class Tables:
         schema = StructType([*SCHEMAS[table], *extra]) if table in SCHEMAS else None
         return self.entries[table].read(self.spark, schema, partitions)
 
+    def read_near(self, table: str, rows: DataFrame, key: str, *extra: StructField) -> DataFrame:
+        """A table without the buckets in which no key of the rows falls, if it is divided by that key."""
+        entry = self.entries[table]
+        if entry.partition_by != layout_of(key):
+            return self.read(table, *extra)
+        return self.read(table, *extra, partitions=buckets_holding(rows, key, bucket_starts(entry.partitions)))
+
+    def changes_since(self, earlier: Tables, table: str, *extra: StructField) -> DataFrame:
+        """The ``row_changes`` of a master table since an earlier state. Only what was written since is read.
+
+        Raises:
+            ValueError: The table has no key to match its rows by.
+        """
+        if table not in KEYED_TABLES:
+            raise ValueError(f"Changed rows are known only for {', '.join(KEYED_TABLES)}")
+        schema = StructType([*SCHEMAS[table], *extra])
+        return self.entries[table].changes_since(self.spark, schema, earlier.entries[table])
+
+    def commit_labelled(self, label: str) -> int | None:
+        """The number of the last commit that was given this label, by which a job can tell that a step is done."""
+        return self.marks.get(label_mark(label))
+
     def highest_id(self, table: str) -> int:
         """The id after which a source table's new rows are numbered; 0 if it is empty.
 
@@ -110,6 +148,15 @@ class Tables:
         return {"source": self.source, "version": self.version, "marks": dict(self.marks), "tables": entries}
 
 
+def label_mark(label: str) -> str:
+    """The name of the mark that holds the number of a labelled commit."""
+    return f"commit of {label}"
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else parameter_table(spark, [], schema)
+
+
 def table_path(folder: str, table: str) -> str:
     """Where a plain folder keeps a table."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -121,8 +168,9 @@ def manifest_path(location: str, version: int) -> str:
 
 
 def commit_at(spark: SparkSession, location: str, version: int) -> Tables:
-    """The tables of the store at ``location`` as one of its commits left them."""
-    manifest = files.read_json(spark, manifest_path(location, version))
+    """The tables of the store at ``location`` as one of its commits left them; for 0, those that it started from."""
+    manifest = files.read_json(spark, manifest_path(location, version or 1))
+    manifest = manifest if version else manifest["started_from"]
     entries = {table: TableFiles(**entry) for table, entry in manifest["tables"].items()}
     return Tables(spark, entries, version, manifest["marks"], manifest["source"])
 

@@ -71,5 +71,5 @@ def stream_apply_queue(
 
 def _unsettled(batch: MicroBatch) -> DataFrame:
     """The arrived rows, once each, without those that are already in the stored queue's history."""
-    history = delete_where(stored_near(batch.tables, QUEUE, batch.rows, "queue_id"), F.expr(pending_condition()))
+    history = delete_where(stored_near(batch.tables, QUEUE, batch.rows, ["queue_id"]), F.expr(pending_condition()))
     return batch.rows.dropDuplicates(["queue_id"]).join(history, "queue_id", "left_anti")

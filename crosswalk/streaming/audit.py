@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crosswalk.families import INTERFACE_KEY, LAB, MAPPING_COLUMNS, MAPPING_KEY, PM
-from crosswalk.functions.clock import duration, hour_of, time_slot, utc_to_local
+from crosswalk.functions.clock import duration, hour_of, time_literal, time_slot, utc_to_local
 from crosswalk.functions.logic import as_flag, fails
-from crosswalk.operators.mutations import delete_where, union_all
+from crosswalk.operators.joins import join_skewed
+from crosswalk.operators.mutations import union_all
 from crosswalk.records.audit import (
     AUDIT_LOG,
     LOGGING_TOLERANCE,
@@ -25,6 +26,7 @@ from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, TIME, schema_of
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import open_store
+from crosswalk.sources.tables import Tables
 from crosswalk.streaming.feeds import (
     CATCH_UP,
     Feed,
@@ -86,13 +88,16 @@ def stream_edit_sessions(
 
     A pause of more than 30 minutes ends a session. A late entry is never dropped and can unite two sessions,
     which Spark's ``session_window`` allows only by sending out every session again with every batch. Here the
-    stored table is the state, and a batch rewrites just the buckets of its own users.
+    stored table is the state. It is divided by time, so a batch rewrites only the buckets of the sessions that it
+    extends, which are normally the last.
     """
     store = open_store(spark, source, output)
 
     def extend_sessions(batch: MicroBatch) -> list[Change]:
         fragments = stage(_session_fragments(batch.rows), spark)
-        return [Change.rewrite(SESSIONS, fragments, ["user_id"], lambda stored: _extended(stored, fragments))]
+        reached = _within_reach(batch.tables, fragments)
+        united = stage(_united(union_all([fragments, *reached])))
+        return [Change.replace_keys(SESSIONS, union_all([united, *reached]).select("session_end", "user_id"), united)]
 
     edits = manual_edits(read_feed(spark, source, AUDIT_LOG, feed), store.tables, settings)
     run_stream(store, SESSIONS, edits, extend_sessions, feed)
@@ -114,22 +119,32 @@ def _session_fragments(edits: DataFrame) -> DataFrame:
     )
 
 
-def _extended(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The stored sessions with the fragments worked in. Only those that a fragment can reach are sorted."""
+def _within_reach(tables: Tables, fragments: DataFrame) -> list[DataFrame]:
+    """The stored sessions from just before each user's first fragment to just after the last; nothing if none is."""
+    if SESSIONS not in tables.entries:
+        return []
     gap = duration(SESSION_GAP)
-    reach = fragments.groupBy("user_id").agg((F.min("session_start") - gap).alias("earliest"))
-    stored, is_near = stored.join(reach, "user_id", "left"), F.col("session_end") >= F.col("earliest")
+    span = (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+    # As a constant, the earliest of all lets the scan skip the older files.
+    earliest = fragments.agg(*span).first().earliest or date.max
+    recent = tables.read(SESSIONS).filter(F.col("session_end") >= time_literal(earliest))
+    is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    near = join_skewed(recent, fragments.groupBy("user_id").agg(*span), ["user_id"]).filter(is_near)
+    return [stage(near.select(SESSION_SCHEMA.names))]
+
+
+def _united(parts: DataFrame) -> DataFrame:
+    """The sessions that fragments and earlier sessions make up."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    united = (
-        union_all([fragments, stored.filter(is_near)])
-        .withColumn("opens", fails(F.col("session_start") <= busy_until + gap))
+    return (
+        parts.withColumn("opens", fails(F.col("session_start") <= busy_until + duration(SESSION_GAP)))
         .withColumn("session_no", F.sum(as_flag(F.col("opens"))).over(in_order))
         .groupBy("user_id", "session_no")
         .agg(F.min("session_start"), F.max("session_end"), *map(F.sum, SESSION_COUNTS))
         .drop("session_no")
+        .toDF(*SESSION_SCHEMA.names)
     )
-    return delete_where(stored, is_near).select(SESSION_SCHEMA.names).union(united)
 
 
 def stream_audit_confirmation(
@@ -166,7 +181,7 @@ def stream_audit_confirmation(
 
     def confirm(batch: MicroBatch) -> list[Change]:
         new = stage(unseen(batch.tables, SEEN_EVENTS, batch.rows, events.columns, BY_FOUR_WEEKS), spark)
-        old = stored_near(batch.tables, SEEN_EVENTS, new, "slot", BY_FOUR_WEEKS)
+        old = stored_near(batch.tables, SEEN_EVENTS, new, key, BY_FOUR_WEEKS)
         found = matches(new, old.unionByName(new)).union(matches(old, new))
         return [Change.append(SEEN_EVENTS, new, BY_FOUR_WEEKS), Change.append(CONFIRMATIONS, found)]
 

@@ -1,22 +1,73 @@
-"""Following the feeds of new code versions."""
+"""Keeping the codes in force current from the feeds of inserted, updated and deleted code rows.
+
+A change takes back its before image and adds its after image. The stream keeps the sum of these weights for every
+version, so changes may come in any order and batches. That sum also holds what a running maximum would have forgotten:
+when the newest version is deleted, the one before it is in force again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswalk.families import FAMILIES
+from crosswalk.operators.diffs import signed_rows
+from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.mutations import union_all
 from crosswalk.records.codes import ITEM_KEY, in_common_shape, in_force, only_versions
+from crosswalk.sources.changes import Change
+from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import open_store
-from crosswalk.streaming.feeds import CATCH_UP, Feed, keep_current, read_feed
+from crosswalk.streaming.feeds import (
+    CATCH_UP,
+    Feed,
+    MicroBatch,
+    read_changes,
+    run_stream,
+    stored_near,
+    stored_or_empty,
+)
 
 CURRENT_CODES = "current_codes"
+VERSION_WEIGHTS = "current_codes_versions"
 
 
 def stream_current_codes(
     spark: SparkSession, source: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Keep the lookup table of codes in force current, and return it. A late old version changes no code."""
-    feeds = (in_common_shape(read_feed(spark, source, family.code_table, feed), family) for family in FAMILIES)
-    current = in_force(only_versions(union_all(feeds)))
-    return keep_current(open_store(spark, source, output), CURRENT_CODES, current, ITEM_KEY, feed)
+    """Keep the lookup table of codes in force current, and return it. A late old version changes no code.
+
+    In a plain folder, new versions arrive as files. A store is followed through all that jobs do to its code tables,
+    such as applying, compacting and undoing. An item that loses its last version leaves the lookup.
+    """
+    feeds = (
+        in_common_shape(signed_rows(read_changes(spark, source, family.code_table, feed)), family, "weight")
+        for family in FAMILIES
+    )
+    signed = only_versions(union_all(feeds))
+    store = open_store(spark, source, output)
+    run_stream(store, CURRENT_CODES, signed, _revise_items, feed)
+    return stored_or_empty(store.tables, CURRENT_CODES, _in_force(signed).schema)
+
+
+def _revise_items(batch: MicroBatch) -> list[Change]:
+    """Add the batch's weights to those of its items, and look up the code in force again for these alone."""
+    arrived = weights = stage(_netted(batch.rows), batch.tables.spark)
+    items = arrived.select(ITEM_KEY).distinct()
+    if VERSION_WEIGHTS in batch.tables.entries:
+        earlier = join_skewed(stored_near(batch.tables, VERSION_WEIGHTS, arrived, ITEM_KEY), items, ITEM_KEY, "semi")
+        weights = stage(_netted(arrived.unionByName(earlier)))
+    return [
+        Change.replace_keys(VERSION_WEIGHTS, items, weights),
+        Change.replace_keys(CURRENT_CODES, items, _in_force(weights)),
+    ]
+
+
+def _netted(signed: DataFrame) -> DataFrame:
+    """Each distinct version with the sum of its weights, unless they cancel out."""
+    return signed.groupBy(signed.drop("weight").columns).agg(F.sum("weight").alias("weight")).filter("weight <> 0")
+
+
+def _in_force(weights: DataFrame) -> DataFrame:
+    """A negative weight waits for the change that it takes back, and stands for no version."""
+    return in_force(weights.filter("weight > 0").drop("weight"))

@@ -106,10 +106,19 @@ def stream_encounter_activity(
 
 
 def follow_encounters(store: Store, name: str, source: str, step: Step, feed: Feed, settings: Settings) -> None:
-    """Run a step on arriving encounters under a planning window that may move on, but never back.
+    """Run a step on arriving encounters ``under_moving_window``.
 
     A job that has caught up runs the step once more without encounters if the window has moved since its last batch.
     """
+    in_window = under_moving_window(name, step)
+    run_stream(store, name, read_feed(store.spark, source, "encounters", feed), in_window, feed, settings)
+    now = replace(settings, run_at=feed.clock()) if feed.clock else settings
+    if last_window(store.tables, name) not in (None, now.window):
+        run_step(store, in_window, parameter_table(store.spark, [], SCHEMAS["encounters"]), now)
+
+
+def under_moving_window(name: str, step: Step) -> Step:
+    """The step under a planning window that may move on, but never back. Each batch commits its window."""
 
     def in_window(batch: MicroBatch) -> Sequence[Change]:
         window, earlier = batch.settings.window, last_window(batch.tables, name)
@@ -118,14 +127,11 @@ def follow_encounters(store: Store, name: str, source: str, step: Step, feed: Fe
         batch.marks[f"window of {name}"] = [day.isoformat() for day in window]
         return step(batch)
 
-    run_stream(store, name, read_feed(store.spark, source, "encounters", feed), in_window, feed, settings)
-    now = replace(settings, run_at=feed.clock()) if feed.clock else settings
-    if last_window(store.tables, name) not in (None, now.window):
-        run_step(store, in_window, parameter_table(store.spark, [], SCHEMAS["encounters"]), now)
+    return in_window
 
 
 def last_window(tables: Tables, name: str) -> DateRange | None:
-    """The window of the last batch that ``follow_encounters`` has committed under this name."""
+    """The window of the last batch that ``under_moving_window`` has committed under this name."""
     days = tables.marks.get(f"window of {name}")
     return days and DateRange(*map(date.fromisoformat, days))
 

@@ -13,15 +13,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from crosswalk.operators.diffs import as_inserts, image_schema
 from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import union_all
+from crosswalk.operators.semi_joins import KeyFilter
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources import files
 from crosswalk.sources.changes import Change
-from crosswalk.sources.schemas import SCHEMAS
+from crosswalk.sources.schemas import ID, SCHEMAS
 from crosswalk.sources.scratch import short_lived_staging, stage
 from crosswalk.sources.store import Store
 from crosswalk.sources.tables import Tables, open_tables
@@ -85,6 +87,36 @@ Step = Callable[[MicroBatch], Sequence[Change]]
 
 def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataFrame:
     """A table as a stream with its declared schema: of the files in a plain folder, or the rows that a store gets."""
+    return _read_files(spark, *_followed_folders(spark, source, table, feed), SCHEMAS[table], feed)
+
+
+def read_changes(spark: SparkSession, source: str, table: str, feed: Feed) -> DataFrame:
+    """A master table as a stream of ``row_changes``, each with the ``commit`` that made it.
+
+    The rows of a plain folder, and those that a store had when it was first followed, are inserts of commit 0.
+    """
+    folders, arrivals = _followed_folders(spark, source, table, feed)
+    streams = [_read_files(spark, [], arrivals, _change_schema(table), feed)] if arrivals else []
+    if folders:
+        first_rows = _read_files(spark, folders, [], SCHEMAS[table], feed)
+        streams.append(as_inserts(first_rows).withColumn("commit", F.lit(0).cast(ID)))
+    return union_all(streams)
+
+
+def published_changes(store: Store, table: str) -> DataFrame:
+    """All that commits have left in the feed of a master table so far."""
+    _, feed = store.open_feed(table)
+    if not files.exists(store.spark, feed):
+        return parameter_table(store.spark, [], _change_schema(table))
+    return store.spark.read.schema(_change_schema(table)).parquet(feed, recursiveFileLookup=True)
+
+
+def _change_schema(table: str) -> StructType:
+    return image_schema(SCHEMAS[table]).add("commit", ID)
+
+
+def _followed_folders(spark: SparkSession, source: str, table: str, feed: Feed) -> tuple[list[str], list[str]]:
+    """The folders that hold a table's files, and for a store also the one in which commits leave subfolders."""
     location = files.qualified(spark, str(feed.location or source))
     tables = open_tables(spark, location)
     folders, arrivals = tables.entries[table].folders(), []
@@ -92,7 +124,12 @@ def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataF
         folders, *arrivals = Store(location, tables).open_feed(table)
     elif not files.exists(spark, folders[0]):
         raise FileNotFoundError(folders[0])
+    return folders, arrivals
+
 
+def _read_files(
+    spark: SparkSession, folders: Sequence[str], arrivals: Sequence[str], schema: StructType, feed: Feed
+) -> DataFrame:
     # A file stream takes one pattern, which may name several folders of a file system and even single files.
     patterns = defaultdict(list)
     for folder in [*folders, *arrivals]:
@@ -100,7 +137,7 @@ def read_feed(spark: SparkSession, source: str, table: str, feed: Feed) -> DataF
         patterns[root].append(re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) + "/*" * (folder in arrivals))
     limit = {"maxFilesPerTrigger": feed.max_files} if feed.max_files else {"maxBytesPerTrigger": feed.max_bytes}
     return union_all(
-        spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(f"{root}/{{{','.join(paths)}}}")
+        spark.readStream.schema(schema).options(**limit).parquet(f"{root}/{{{','.join(paths)}}}")
         for root, paths in patterns.items()
     )
 
@@ -114,7 +151,24 @@ def run_stream(
     settings: Settings = DEFAULTS,
     mode: str = "append",
 ) -> None:
-    """Commit the changes that each micro-batch of ``rows`` calls for.
+    """``start_stream``, and wait until it ends."""
+    query = start_stream(store, name, rows, step, feed, settings, mode)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def start_stream(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    step: Step,
+    feed: Feed,
+    settings: Settings = DEFAULTS,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start committing the changes that each micro-batch of ``rows`` calls for.
 
     The batch number is committed along with them. After a stop Spark offers its last batch again, and a batch
     that the store already has is passed over. So nothing is lost or done twice. A batch's time is noted before any
@@ -140,11 +194,7 @@ def run_stream(
 
     writer = rows.writeStream.foreachBatch(commit_batch).outputMode(mode).option("checkpointLocation", checkpoint)
     with _STARTING, _state_store_defaults(store.spark):
-        query = _triggered(writer, feed).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        return _triggered(writer, feed).start()
 
 
 def run_step(
@@ -178,13 +228,21 @@ def stored_or_empty(tables: Tables, table: str, schema: StructType) -> DataFrame
     return tables.read(table) if table in tables.entries else parameter_table(tables.spark, [], schema)
 
 
-def stored_near(tables: Tables, table: str, rows: DataFrame, number: str, partition_by: str | None = None) -> DataFrame:
-    """Those rows of a stored table that lie in the same partitions as ``rows``, and in their range of a number."""
+def stored_near(
+    tables: Tables, table: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None
+) -> DataFrame:
+    """The rows of a stored table that share their key with one of ``rows``, and a few more, however long its history.
+
+    Only the partitions of ``rows`` are read, and there only the ranges of the key's first column that they have.
+    """
     if table not in tables.entries:
         return parameter_table(tables.spark, [], rows.schema)
-    partition = F.expr(partition_by or "NULL").cast("string")
-    names, lowest, highest = rows.agg(F.collect_set(partition), F.min(number), F.max(number)).first()
-    return tables.read(table, partitions=names if partition_by else None).filter(F.col(number).between(lowest, highest))
+    if partition_by:
+        (names,) = rows.agg(F.collect_set(F.expr(partition_by).cast("string"))).first()
+        stored = tables.read(table, partitions=names)
+    else:
+        stored = tables.read_near(table, rows, key[0])
+    return KeyFilter(rows.select(*key)).narrow(stored, key)
 
 
 def unseen(
@@ -194,7 +252,7 @@ def unseen(
 
     Copies are combined in each task before the shuffle, so a flood of one row does not gather anywhere.
     """
-    return rows.distinct().join(stored_near(tables, table, rows, key[0], partition_by), list(key), "left_anti")
+    return rows.distinct().join(stored_near(tables, table, rows, key, partition_by), list(key), "left_anti")
 
 
 def _triggered(writer: DataStreamWriter, feed: Feed) -> DataStreamWriter:

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from crosswalk.families import MAPPING_COLUMNS, MAPPING_KEY
-from crosswalk.functions.clock import day_of, falls_in
+from crosswalk.functions.clock import day_of, falls_in, time_literal
 from crosswalk.operators.mutations import union_all
+from crosswalk.plans.actions import ACTION_COLUMNS
 from crosswalk.plans.enqueue import Proposal, assess, queue_since
-from crosswalk.plans.scope import GAP_CONSTRAINTS, Scope
+from crosswalk.plans.scope import GAP_CONSTRAINTS, GAP_SCHEMA, Scope
 from crosswalk.records.appointments import WORKPLACE_KEY, appointments
 from crosswalk.records.interfaces import in_planning_order
-from crosswalk.records.providers import eligible
 from crosswalk.settings import DEFAULTS, DateRange, Settings
 from crosswalk.sources.changes import Change
+from crosswalk.sources.schemas import ID
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.store import open_store
 from crosswalk.sources.tables import open_tables
-from crosswalk.streaming.encounters import BY_MONTH, follow_encounters, last_window, stored_on_days
-from crosswalk.streaming.feeds import CATCH_UP, Feed, MicroBatch
+from crosswalk.streaming.encounters import BY_MONTH, follow_encounters, last_window, stored_on_days, under_moving_window
+from crosswalk.streaming.feeds import CATCH_UP, Feed, MicroBatch, read_feed, start_stream
 
+PLANNER = "plan"
 QUARANTINED_GAPS = "gaps_quarantine"
 EARLY_BOOKINGS = "early_bookings"
+MERGED_ACTIONS = "merged_actions"
 
 
 def stream_plan_queue(
@@ -37,35 +39,44 @@ def stream_plan_queue(
 ) -> DataFrame:
     """Merge the actions that arriving appointments call for into the stored queue, and return the queue.
 
-    The other tables are taken as they are when the job starts. So every gap that an appointment could bring
-    into scope is found once, and a batch only looks up its own. A stream cannot take back a load: a gap that
-    breaks a constraint goes to ``gaps_quarantine`` alone, and its interface carries on.
+    A batch judges its own providers, and no others, against the store as it is by then. So other jobs may run beside
+    it: a gap that an apply run has closed is not queued again, and a new provider is planned at its next appointment.
+    ``merged_actions`` logs what each commit has queued or refreshed.
 
-    An appointment beyond the window waits in ``early_bookings``, and is planned once the window reaches it.
+    A stream cannot take back a load, so a gap that breaks a constraint goes to ``gaps_quarantine`` alone, until a
+    later appointment finds it mended. An appointment beyond the window waits in ``early_bookings``, and is planned
+    once the window reaches it.
     """
     store, original = open_store(spark, source, output), open_tables(spark, source)
-    scope = Scope.live(store.tables, settings)
-    columns = [*MAPPING_COLUMNS, "facility_id", "facility_code", "specialty", "new_code", "has_existing", "code_id"]
-    possible_gaps = stage(scope.gaps(eligible(store.tables, settings)).select(*columns))
-    interfaces = in_planning_order(scope.interfaces)
+    follow_encounters(store, PLANNER, source, _plan_batch, feed, settings)
+    return queue_since(original, store.tables)
 
-    def plan(batch: MicroBatch) -> list[Change]:
-        window = batch.settings.window
-        booked = appointments(batch.rows, settings).filter(day_of("enc_ts") >= window.start)
-        days = stage(booked.select(*WORKPLACE_KEY, day_of("enc_ts").cast("timestamp_ntz")).distinct(), spark)
-        planned_until = (last_window(batch.tables, "plan") or window).end
-        reached = DateRange(max(window.start, planned_until + timedelta(days=1)), window.end)
-        waited = stored_on_days(batch.tables, EARLY_BOOKINGS, reached)
-        due = union_all([days.filter(falls_in("enc_ts", window)), *waited])
 
-        gaps = possible_gaps.join(due, WORKPLACE_KEY, "left_semi")
-        broken = gaps.filter(GAP_CONSTRAINTS.are_broken()).withColumn("violations", GAP_CONSTRAINTS.violations())
-        sound = assess(gaps, scope).filter(~F.col("is_broken"))
-        return [
-            Proposal(sound, replace(scope, tables=batch.tables, settings=batch.settings)).merge(interfaces),
-            Change.upsert(QUARANTINED_GAPS, broken, MAPPING_KEY),
-            Change.append(EARLY_BOOKINGS, days.filter(day_of("enc_ts") > window.end), BY_MONTH),
-        ]
+def start_planner(
+    spark: SparkSession, source: str, output: str, feed: Feed, settings: Settings = DEFAULTS
+) -> StreamingQuery:
+    """Start ``stream_plan_queue`` without waiting for it, so that the same application can go on with other jobs."""
+    store, encounters = open_store(spark, source, output), read_feed(spark, source, "encounters", feed)
+    return start_stream(store, PLANNER, encounters, under_moving_window(PLANNER, _plan_batch), feed, settings)
 
-    follow_encounters(store, "plan", source, plan, feed, settings)
-    return queue_since(original, store.tables)
+
+def _plan_batch(batch: MicroBatch) -> list[Change]:
+    tables, settings, window = batch.tables, batch.settings, batch.settings.window
+    booked = appointments(batch.rows, settings).filter(day_of("enc_ts") >= window.start)
+    days = stage(booked.select(*WORKPLACE_KEY, day_of("enc_ts").cast("timestamp_ntz")).distinct(), tables.spark)
+    planned_until = (last_window(tables, PLANNER) or window).end
+    reached = DateRange(max(window.start, planned_until + timedelta(days=1)), window.end)
+    due = union_all([days.filter(falls_in("enc_ts", window)), *stored_on_days(tables, EARLY_BOOKINGS, reached)])
+    workplaces = stage(due.select(WORKPLACE_KEY).distinct())
+
+    scope = Scope.live(tables, settings)
+    gaps = stage(scope.gaps_at(workplaces).select(GAP_SCHEMA.names))
+    broken = gaps.filter(GAP_CONSTRAINTS.are_broken()).withColumn("violations", GAP_CONSTRAINTS.violations())
+    actions = assess(gaps, scope).filter(~F.col("is_broken")).dropna(subset="action_type")
+    stamps = {"commit": F.lit(tables.version + 1).cast(ID), "run_at": time_literal(settings.run_at)}
+    return [
+        Proposal(actions, scope).merge(in_planning_order(scope.interfaces)),
+        Change.append(MERGED_ACTIONS, actions.select(ACTION_COLUMNS).withColumns(stamps)),
+        Change.replace_keys(QUARANTINED_GAPS, workplaces, broken),
+        Change.append(EARLY_BOOKINGS, days.filter(day_of("enc_ts") > window.end), BY_MONTH),
+    ]

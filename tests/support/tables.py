@@ -7,7 +7,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from crosswalk.maintenance.edits import REMOVE, commit_edits
+from crosswalk.operators.literals import parameter_table
 from crosswalk.sources.schemas import SCHEMAS
 from crosswalk.specs import spec_sql
 
@@ -29,6 +32,17 @@ def write_tables(folder, rows_by_table):
     return str(folder)
 
 
+def edit_rows(store, **rows_by_table):
+    """Commit edits that are given as dicts. Columns that a row does not name are null."""
+
+    def frame(table):
+        schema = StructType([*SCHEMAS[table]]).add(REMOVE, "boolean")
+        return parameter_table(store.spark, [map(row.get, schema.names) for row in rows_by_table[table]], schema)
+
+    store.refresh()
+    commit_edits(store, {table: frame(table) for table in rows_by_table})
+
+
 def run_sql(source, sql):
     """Run DuckDB over the tables of a plain folder."""
     with duckdb.connect() as connection:

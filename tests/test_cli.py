@@ -7,6 +7,9 @@ import pytest
 
 from crosswalk import Settings
 from crosswalk.cli import COMMANDS, main
+from crosswalk.operators.literals import parameter_table
+from crosswalk.plans.requests import REQUEST_SCHEMA
+from crosswalk.plans.rules import RULE_SCHEMA
 from crosswalk.sources.tables import open_tables
 from tests.support.clinic import NPI, Clinic
 from tests.support.tables import add_file, values
@@ -31,6 +34,21 @@ def test_a_cycle_with_site_settings_and_a_run_time(spark, tmp_path):
     assert values(open_tables(spark, str(store)).read("audit_log"), "updated_at") == [(datetime(2025, 6, 15, 12),)]
 
 
+def test_requests_and_rules_are_read_from_tables_and_a_run_is_undone_by_its_commit(spark, tmp_path):
+    clinic, store = Clinic(), f"{tmp_path}/store"
+    clinic.add_provider(100)
+    requests = [(family, 1, 1, "2024-03-01", "2024-04-01") for family in ("pm", "lab")]
+    parameter_table(spark, requests, REQUEST_SCHEMA).write.parquet(f"{tmp_path}/requests")
+    parameter_table(spark, [(1, "pm", None, None, None, None)], RULE_SCHEMA).write.parquet(f"{tmp_path}/rules")
+    tables = f"--requests {tmp_path}/requests --rules {tmp_path}/rules"
+    assert main(f"plan_requests --source {clinic.write(tmp_path)} --output {store} {tables}".split()) == 0
+    assert main(f"apply_lab --source {store} --output {store}".split()) == 0
+    assert values(open_tables(spark, store).read("mapping_queue"), "mapping_type", "lab_code_id") == [("LabCodes", 1)]
+    assert main(f"undo_apply --source {store} --first-commit 2 --last-commit 3".split()) == 1
+    assert main(f"undo_apply --source {store} --first-commit 2 --last-commit 2".split()) == 0
+    assert open_tables(spark, store).read("lab_codes").isEmpty()
+
+
 def test_regions_are_given_as_a_list(spark, tmp_path):
     clinic = Clinic()
     clinic.add_provider(100, pm=())

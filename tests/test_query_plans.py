@@ -13,13 +13,20 @@ from crosswalk.maintenance.queue_repair import half_applied
 from crosswalk.operators import near_matches, ordered
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.ordered import OrderedGroups, draw_cuts, row_number
+from crosswalk.plans import enqueue
 from crosswalk.plans.dry_run import mapping_actions
+from crosswalk.plans.enqueue import Proposal, assess
 from crosswalk.plans.loaders import plan_all
+from crosswalk.plans.scope import Scope
+from crosswalk.plans.status import eligible_providers
 from crosswalk.records.queue import QUEUE, pending_entries, read_pending
 from crosswalk.reports.identity import likely_duplicate_providers
 from crosswalk.settings import DEFAULTS
+from crosswalk.sources.catalog import catalog_name
+from crosswalk.sources.snapshot import PROVIDER_KEYS, snapshot_source_tables
 from crosswalk.sources.tables import open_tables
 from crosswalk.streaming.feeds import unseen
+from tests.support.tables import assert_same_rows, specified
 
 # A new store has nothing to consolidate.
 WRITING_JOBS = {name for name in JOBS if "output" in inspect.signature(JOBS[name]).parameters} - {"consolidate_store"}
@@ -62,6 +69,30 @@ def test_all_interfaces_share_one_narrow_filtered_scan_of_the_encounters(spark,
     assert "encounter_id" not in scan
 
 
+def test_a_bucketed_snapshot_joins_providers_and_accounts_without_a_shuffle(spark, odd, tmp_path, set_conf):
+    set_conf(NO_BROADCAST)
+    store = str(tmp_path / "the site's store")
+    snapshot_source_tables(spark, odd, store, buckets=4)
+    # A later session starts with an empty catalog.
+    for table in PROVIDER_KEYS:
+        spark.sql(f"DROP TABLE {catalog_name(open_tables(spark, store).entries[table].base)}")
+    assert [plan_of(eligible_providers(spark, source)).count("Exchange") for source in (odd, store)] == [3, 0]
+    assert plan_of(mapping_actions(spark, store)).count("Bucketed: true") == 3
+    assert_same_rows(mapping_actions(spark, store), specified(odd, "mapping_actions"))
+    assert_same_rows(reconcile_all(spark, store), specified(odd, "reconcile_all"))
+
+
+def test_tallies_are_observed_while_the_gaps_are_staged_and_equal_those_of_another_job(spark, odd, monkeypatch):
+    scope = Scope.live(open_tables(spark, odd), DEFAULTS)
+    with monkeypatch.context() as patch:
+        patch.delattr(enqueue, "count_per_interface")
+        observed = Proposal(assess(scope.gaps(), scope), scope).tallies
+    monkeypatch.setattr(enqueue, "MAX_OBSERVED_INTERFACES", 0)
+    counted = Proposal(assess(scope.gaps(), scope), scope).tallies
+    assert {key: tally for key, tally in observed.items() if any(tally)} == counted
+    assert all(map(any, zip(*counted.values(), strict=True)))
+
+
 def test_drawing_cuts_reads_only_the_columns_that_it_needs(spark, odd):
     draws = draw_cuts(pending_entries(open_tables(spark, odd).read(QUEUE))).select("family", "queue_id")
     assert "ReadSchema: struct<queue_id:bigint,mapping_type:string,is_implemented:int>" in plan_of(draws)

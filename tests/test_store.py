@@ -1,5 +1,6 @@
 """Commits, snapshots and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -71,6 +72,40 @@ def test_a_table_that_has_grown_is_dealt_into_more_buckets(spark, tmp_path, monk
     assert counts[:2] == [1, 1] and counts[2] > 5 and store.tables.read("t").count() == 50_000
 
 
+def numbered(spark, first, end):
+    return spark.range(first, end).selectExpr("id AS key", "xxhash64(id) AS value")
+
+
+@pytest.mark.parametrize("history", [50_000, 400_000])
+def test_a_batch_of_many_new_and_recent_keys_writes_as_much_however_long_the_history(
+    spark, tmp_path, monkeypatch, history
+):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 60_000)
+    store = open_output(spark, str(tmp_path))
+    store.commit(Change.overwrite("t", numbered(spark, 0, history)))
+    store.commit(Change.upsert("t", numbered(spark, 0, 1), ["key"]))
+    for first, recent in [(history, 0), (history + 5_000, 1_000), (history + 10_000, 0)]:
+        before, updated = set(store.tables.entries["t"].folders()), numbered(spark, first - recent, first)
+        store.commit(Change.rewrite("t", updated, ["key"], lambda rows: rows, numbered(spark, first, first + 5_000)))
+        after = set(store.tables.entries["t"].folders())
+        assert len(before - after) <= 2 * bool(recent)
+        assert files.size_in_bytes(spark, after - before) < (3 if recent else 1.5) * changes.BUCKET_BYTES
+    assert store.tables.read("t").exceptAll(numbered(spark, 0, history + 15_000)).isEmpty()
+    assert store.tables.read("t").count() == history + 15_000
+    assert store.tables.read_near("t", numbered(spark, 7, 9), "key").count() < 8_000
+
+
+def test_times_and_null_can_be_keys_of_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "BUCKET_BYTES", 10_000)
+    store = open_output(spark, str(tmp_path))
+    hour = "TIMESTAMP_NTZ '2024-03-10' + make_dt_interval(0, nullif(int(id), 0)) AS hour"
+    store.commit(Change.overwrite("t", spark.range(9_000).selectExpr(hour, "0 AS value")))
+    for value in (1, 2):
+        store.commit(Change.upsert("t", spark.range(2, 3).selectExpr(hour, f"{value} AS value"), ["hour"]))
+    assert store.tables.entries["t"].buckets > 3 and store.tables.read("t").count() == 9_000
+    assert store.tables.read("t").filter("value > 0").collect() == [(datetime(2024, 3, 10, 2), 2)]
+
+
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "FOLDERS_PER_PARTITION", 4)
     store = open_output(spark, str(tmp_path))

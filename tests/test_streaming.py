@@ -13,6 +13,7 @@ from crosswalk.apply.cycle import reconcile_all
 from crosswalk.apply.run import apply_pm
 from crosswalk.families import FAMILIES, MAPPING_COLUMNS
 from crosswalk.jobs import JOBS
+from crosswalk.maintenance.edits import import_edits
 from crosswalk.operators.literals import parameter_table
 from crosswalk.plans.loaders import plan_all
 from crosswalk.records.queue import QUEUE, entries, queue_change
@@ -25,7 +26,7 @@ from crosswalk.streaming.apply import stream_apply_queue
 from crosswalk.streaming.audit import stream_audit_hourly, stream_edit_sessions
 from crosswalk.streaming.encounters import stream_encounter_activity
 from crosswalk.streaming.feeds import CHECKPOINTS, Feed
-from crosswalk.streaming.plan import QUARANTINED_GAPS, stream_plan_queue
+from crosswalk.streaming.plan import MERGED_ACTIONS, QUARANTINED_GAPS, start_planner, stream_plan_queue
 from crosswalk.streaming.unattended import stream_follow_planner
 from tests.support.clinic import NPI, RUN_AT, Clinic
 from tests.support.cycle import WRITTEN_TABLES
@@ -89,6 +90,32 @@ def test_continuous_planning_queues_each_action_once_and_sets_broken_gaps_aside(
     assert_same_rows(set_aside, specified(odd, "gap_constraint_violations").select(set_aside.columns))
 
 
+def test_a_running_planner_sees_what_apply_runs_and_edits_have_done_since_it_started(spark, tmp_path):
+    clinic, store = Clinic(), str(tmp_path / "store")
+    clinic.add_provider(100, labs=())
+    clinic.add_provider(101, labs=(), provider={"specialty": None})
+    clinic.add_provider(102, labs=())
+    newcomer, visits = clinic.rows["providers"].pop(), clinic.rows.pop("encounters")
+    add_file(tmp_path / "edits", "providers", [newcomer, {**clinic.rows["providers"][1], "specialty": "Urology"}])
+    source, quarantined = clinic.write(tmp_path), []
+    planner = start_planner(spark, source, store, Feed(every="100 milliseconds"))
+    try:
+        for delivery in range(3):
+            add_file(source, "encounters", visits)
+            planner.processAllAvailable()
+            quarantined += values(open_tables(spark, store).read(QUARANTINED_GAPS), "provider_id")
+            apply_pm(spark, store)
+            if delivery == 0:
+                import_edits(spark, store, str(tmp_path / "edits"))
+    finally:
+        planner.stop()
+    tables, once_each = open_tables(spark, store), [(100,), (101,), (102,)]
+    assert quarantined == [(101,)]
+    assert values(tables.read(QUEUE), "provider_id") == values(tables.read(MERGED_ACTIONS), "provider_id") == once_each
+    assert values(tables.read("pm_codes").filter("flag = 'D'"), "item_id") == once_each
+    assert values(tables.read("audit_log"), "key_field") == once_each
+
+
 def test_continuous_applying_carries_out_each_entry_once(run_with_crashes, odd, odd_rows):
     codes, tables = run_with_crashes("stream_apply_queue")
     expected = specified(odd, "stream_apply_queue")
@@ -176,8 +203,7 @@ def test_each_one_row_batch_rewrites_one_bucket_and_folders_do_not_pile_up(spark
         assert len({*after["lab_codes"].folders()} - {*before["lab_codes"].folders()}) == 1
         assert after["providers"] == before["providers"] and after["pm_codes"] == before["pm_codes"]
         assert len(after[QUEUE].folders()) <= 3 and len(after["audit_log"].folders()) <= 3
-    with pytest.raises(ValueError, match="in place"):
-        JOBS["stream_current_codes"](spark, output)
+    assert JOBS["stream_current_codes"](spark, output).filter(f"code = '{NPI}'").count() == 6
 
 
 def test_apply_follows_a_planner_and_the_dashboard_follows_apply_in_place(spark, tmp_path, monkeypatch):
