@@ -5,7 +5,7 @@
    its rare words are joined with the counts.
 3. Ids and their pairs are counted, and the model makes one pass by local SGD, both over *all* training documents. In
    each phase, tasks train copies of it on shards of bounded size, and Spark averages the copies. Shards are dealt by
-   hash, so the model does not depend on how the input is partitioned, and a lost task is simply run again.
+   hash, so a lost task is simply run again, and the input's partitioning matters only if rows are repeated.
 4. The averaged model scores every document.
 """
 
@@ -95,7 +95,7 @@ def score_documents(
     reader = once_per_worker(rows.sparkSession, Reader, ranks, frequent.toArrow())
     turned = texts.select("id", "held_out", F.xxhash64("id", "text", F.lit(training.seed)).alias("turn"), "text")
     encoded = turned.mapInArrow(
-        lambda batches: (read for batch in rebatch(batches, "text", SCAN_BYTES) for read in reader().read(batch)),
+        lambda batches: (read for batch in _with_own_turns(batches) for read in reader().read(batch)),
         f"{turned.drop('text').schema.toDDL()}, {Reader.COLUMNS}",
     )
     encoded = stage(encoded.withColumn("number", F.monotonically_increasing_id()))
@@ -175,6 +175,15 @@ class Reader:
         return from_bytes(packed, bounds * packed.itemsize, pa.binary())
 
 
+def _with_own_turns(batches: Batches) -> Batches:
+    """Batches in which repeated rows have different turns, so that they do not all land in one shard."""
+    for batch in rebatch(batches, "text", SCAN_BYTES):
+        turns = batch["turn"].to_numpy().copy()
+        order = np.argsort(turns)
+        turns[order] += np.arange(len(turns)) - np.searchsorted(turns[order], turns[order])
+        yield _with_columns(batch, turn=turns)
+
+
 def _lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     return words.strings, words.bounds
