@@ -180,8 +180,9 @@ class TableWriter:
         return self.merge_folders(stored, FOLDERS_PER_PARTITION)
 
     def _splits(self, stored: TableFiles, touched: Collection[str], key: str) -> list[int]:
-        """The keys at which those of the touched buckets are cut that have doubled."""
-        large = {name: size for name in touched if (size := self._size(stored, name)) > 2 * BUCKET_BYTES}
+        """The keys at which a table is cut into buckets, or those of its touched buckets that have doubled."""
+        limit = 2 * BUCKET_BYTES if stored.partition_by == layout_of(key) else BUCKET_BYTES
+        large = {name: size for name in touched if (size := self._size(stored, name)) > limit}
         if not large:
             return []
         cuts = even_cuts(stored.read(self.spark, partitions=large), key, 1 + sum(large.values()) // BUCKET_BYTES)
