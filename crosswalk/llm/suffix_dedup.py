@@ -151,16 +151,30 @@ def _stretches(batch: pa.RecordBatch, sort: SuffixSort) -> pa.RecordBatch:
     runs, (data, offsets) = signature_runs(batch["text"], sort.min_bytes, sort.phrase_bytes), raw_bytes(batch["text"])
     is_shared = pc.is_in(runs.signatures, batch["buckets"].flatten()).to_numpy(zero_copy_only=False)
     owners, starts, sizes, buckets = (values[is_shared] for values in runs)
+    # In periodic text a signature returns every few bytes, and its runs would cover the same bytes many times over.
+    firsts = _changes(owners, buckets, starts - offsets_of(sizes)[:-1], starts // (SORT_BYTES // 8))
+    owners, starts, buckets, sizes = owners[firsts], starts[firsts], buckets[firsts], np.add.reduceat(sizes, firsts)
     covered = _pieces(data, offsets[owners] + starts, sizes + sort.min_bytes - 1)
     return _placed(batch, owners, starts, bucket=buckets, text=covered, settled=np.zeros_like(starts))
 
 
+def _split_off_copies(stretches: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first stretch with each text, and the others as repeats: their suffixes would sort right behind its own."""
+    texts = stretches["text"].dictionary_encode().indices.to_numpy()
+    firsts = np.unique(texts, return_index=True)[1]
+    keys, starts = (stretches[name].to_numpy() for name in ("key", "start"))
+    copies = np.flatnonzero((keys != keys[firsts[texts]]) | (starts != starts[firsts[texts]]))
+    sizes = np.diff(raw_bytes(stretches["text"])[1])[copies] - depth + 1
+    return stretches.take(firsts), _placed(stretches, copies, starts[copies], settled=sizes)
+
+
 class _SortedWindows:
     """The windows of some stretches, of which all but the earliest of each equal group are marked as repeats."""
 
     def __init__(self, stretches: pa.RecordBatch, depth: int) -> None:
         self.depth = depth
-        self.stretches = stretches.sort_by([(name, "ascending") for name in ("bucket", "id", "key", "start")])
+        in_order = stretches.sort_by([(name, "ascending") for name in ("bucket", "id", "key", "start")])
+        self.stretches, self._copies = _split_off_copies(in_order, depth)
         self.data, offsets = raw_bytes(self.stretches["text"])
         sizes = np.diff(offsets) - depth + 1
         self.owners, self.positions = np.repeat(np.arange(len(sizes)), sizes), ranges(offsets[:-1], sizes)
@@ -177,7 +191,8 @@ class _SortedWindows:
         windows = np.flatnonzero(self.is_repeat)
         firsts = _changes(windows - np.arange(len(windows)), self.owners[windows])
         sizes, firsts = np.diff(firsts, append=len(windows)), windows[firsts]
-        return _placed(self.stretches, self.owners[firsts], self.starts[firsts], settled=sizes)
+        runs = _placed(self.stretches, self.owners[firsts], self.starts[firsts], settled=sizes)
+        return pa.concat_batches([self._copies, runs])
 
     def leaders(self) -> pa.RecordBatch:
         """The stretches with a window that is no repeat."""
