@@ -30,7 +30,7 @@ from crosswalk.llm.batches import from_bytes, lists, map_texts, offsets_of, rang
 from crosswalk.llm.columns import pack, unpack
 from crosswalk.llm.suffixes import signature_runs, sort_suffixes, string_hashes
 from crosswalk.operators.joins import join_skewed, mark_matches
-from crosswalk.sources.scratch import stage
+from crosswalk.sources.scratch import short_lived_shuffles, stage
 
 # The bytes of text whose suffixes a task sorts at a time. Each suffix takes about a hundred bytes meanwhile.
 SORT_BYTES = 1 << 20
@@ -82,7 +82,8 @@ def remove_later_repeats(
     own_text, id_type = content(F.col("row")[text]), packed.schema["id"].dataType.simpleString()
     place = f"key long, id {id_type}, start long"
 
-    buckets = _shared_buckets(packed.select("key", own_text.alias("text")), sort)
+    with short_lived_shuffles(rows.sparkSession):
+        buckets = stage(_shared_buckets(packed.select("key", own_text.alias("text")), sort))
     repeats = (
         join_skewed(packed, buckets, ["key"])
         .withColumn("row", F.col("row").withField(f"`{text}`", own_text))
