@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import MAPPING_KEY
+from crosswalk.families import INTERFACE_KEY, MAPPING_KEY
 from crosswalk.functions.clock import time_literal
 from crosswalk.functions.logic import first_match
 from crosswalk.operators.joins import join_skewed
@@ -15,7 +17,7 @@ from crosswalk.plans.loaders import CONSTRAINT_VIOLATION, FAILED, PLANNED, LoadE
 from crosswalk.plans.requests import REQUEST_SCHEMA, check_requests
 from crosswalk.plans.scope import Scope
 from crosswalk.plans.windows import find_requested_gaps
-from crosswalk.records.interfaces import in_planning_order
+from crosswalk.records.interfaces import in_planning_order, interface_rows
 from crosswalk.records.queue import read_pending
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.changes import Change
@@ -52,7 +54,10 @@ def plan_requests(
     store = open_store(spark, source, output)
     scope = Scope.live(store.tables, settings)
     checked = stage(check_requests(_numbered(requests), scope.interfaces, settings))
-    possible, found = find_requested_gaps(scope, checked.filter(F.col("reject_reason").isNull()))
+    accepted = checked.filter(F.col("reject_reason").isNull())
+    named = interface_rows(store.tables).join(accepted.select(INTERFACE_KEY).distinct(), INTERFACE_KEY)
+    scope = replace(scope, interfaces=in_planning_order(named))
+    possible, found = find_requested_gaps(scope, accepted)
     found = stage(found)
     report = stage(_report(checked, found))
 
@@ -64,7 +69,7 @@ def plan_requests(
     )
     proposal = Proposal(possible.join(demand, MAPPING_KEY), scope)
     store.commit(
-        proposal.merge(in_planning_order(scope.interfaces)),
+        proposal.merge(scope.interfaces),
         Change.append(REQUEST_LOG, report.drop("request").withColumn("run_at", time_literal(settings.run_at))),
     )
     queued = read_pending(store.tables).groupBy(*MAPPING_KEY).agg(F.count("*").alias("pending_rows"))
