@@ -52,21 +52,20 @@ class BallTree:
 
     Args:
         rows: At least one row.
-        stretch: For each column, a positive factor by which the balls multiply rows and divide queries. That changes
-            no product, and makes the bounds tighter if it evens out the columns.
+        width: The number of columns.
         leaf_rows: The most rows in a leaf; at least 2.
 
     Attributes:
         scored: How many products of a query and a row the searches have computed so far.
     """
 
-    def __init__(self, rows: SparseRows, stretch: np.ndarray, leaf_rows: int) -> None:
+    def __init__(self, rows: SparseRows, width: int, leaf_rows: int) -> None:
         self.scored = 0
-        self._stretch, self._width = stretch, len(stretch)
+        self._width = width
         self._first_leaf = 2 ** max(0, math.ceil(math.log2(len(rows) / leaf_rows)))
         self._radii = np.zeros(2 * self._first_leaf)
         self._leaves = np.full((self._first_leaf, leaf_rows), -1)
-        self._grow(SparseRows(rows.offsets, rows.columns, rows.values * stretch[rows.columns]))
+        self._grow(SparseRows(rows.offsets, rows.columns, rows.values.astype(np.float64)))
 
         leaves, places = np.nonzero(self._leaves >= 0)
         held = rows.take(self._leaves[leaves, places])
@@ -105,9 +104,8 @@ class BallTree:
     def bounds(self, queries: SparseRows, nodes: np.ndarray) -> np.ndarray:
         """For each query, a number that its product with no row of its node exceeds."""
         askers, cells, weights = self._match(queries, nodes)
-        weights = weights / self._stretch[self._keys[cells] % self._width]
         with_centroid = np.bincount(askers, weights * self._centroids[cells], len(queries))
-        length = np.sqrt(np.bincount(askers, weights**2, len(queries)))
+        length = np.sqrt(np.bincount(askers, np.square(weights, dtype=np.float64), len(queries)))
         return (with_centroid + length * self._radii[nodes]) * (1 + ROUNDING_MARGIN)
 
     def _grow(self, points: SparseRows) -> None:

@@ -139,7 +139,7 @@ class Scorer:
         relative = np.array([100 - b + b * length * self._documents // self._length for length in lengths.tolist()])
         saturated = 10**9 * times // (1000 * times + k1 * counts.per_cell(relative))
         vectors = SparseRows(counts.offsets, counts.columns.astype(np.intp), saturated)
-        return BallTree(vectors, np.maximum(self._weights, 1.0), self._ranking.leaf_rows)
+        return BallTree(vectors, len(self._weights), self._ranking.leaf_rows)
 
 
 def _in_blocks(queries: DataFrame, ranking: Ranking) -> DataFrame:

@@ -56,8 +56,8 @@ def sparse(matrix):
     return SparseRows(np.searchsorted(rows, np.arange(len(matrix) + 1)), columns, matrix[rows, columns])
 
 
-def assert_finds_the_best(points, queries, stretch, hits, leaf_rows):
-    tree, products = BallTree(sparse(points), stretch, leaf_rows), queries @ points.T
+def assert_finds_the_best(points, queries, hits, leaf_rows):
+    tree, products = BallTree(sparse(points), points.shape[1], leaf_rows), queries @ points.T
     steps = tree.search(sparse(queries), np.zeros((len(queries), hits), np.int64))
     found = {(query, row): product for step in steps for query, row, product in zip(*step)}
     assert all(products[pair] == product for pair, product in found.items())
@@ -71,14 +71,14 @@ def assert_finds_the_best(points, queries, stretch, hits, leaf_rows):
 def test_the_tree_misses_no_best_product_and_no_tie(seed, size, width, limit, leaf_rows):
     draw = np.random.default_rng(seed)
     points, queries = (draw.integers(1, limit, (n, width)) * (draw.random((n, width)) < 0.5) for n in (size, 6))
-    assert_finds_the_best(points, queries, draw.uniform(0.1, 10, width), 3, leaf_rows)
+    assert_finds_the_best(points, queries, 3, leaf_rows)
 
 
 def test_balls_prune_rows_that_all_share_the_columns_of_the_query():
     draw = np.random.default_rng(0)
     topics = draw.integers(1, 1000, (16, 20))
     points = topics[draw.integers(0, 16, 2048)] + draw.integers(0, 20, (2048, 20))
-    tree = assert_finds_the_best(points, topics, np.ones(20), 10, 16)
+    tree = assert_finds_the_best(points, topics, 10, 16)
     assert tree.scored < 0.3 * len(points) * len(topics)
 
 
