@@ -1,18 +1,7 @@
 -- The gaps of the automated interfaces after one cycle, and why each is there.
--- uses: cycle_codes, cycle_providers, discover_interfaces, active_facilities, ready_facilities
--- uses: eligible_providers, encounter_activity, mapping_gaps
-WITH ready_afterwards AS (
-    SELECT family, interface_id, facility_id FROM ready_facilities WHERE family = 'lab'
-    UNION ALL
-    SELECT family, interface_id, facility_id
-    FROM cycle_codes
-    JOIN active_facilities ON facility_id = item_id
-    WHERE family = 'pm' AND kind = 'F'
-      AND lower(rtrim(facility_code, ' ')) = lower(rtrim(code, ' '))
-      AND lower(rtrim(facility_code, ' ')) = lower(rtrim(hl7_id, ' '))
-)
+-- uses: cycle_gaps, discover_interfaces, mapping_gaps
 SELECT family, interface_id, provider_id, CAST(new_code IS NOT NULL AS INTEGER) AS was_gap, code AS current_code,
-       CASE WHEN family = 'pm' AND lower(rtrim(p.specialty, ' ')) IN (
+       CASE WHEN family = 'pm' AND lower(rtrim(g.specialty, ' ')) IN (
                 -- Specialties that are not given a code on the admissions feed.
                 'dietician', 'emergency medicine', 'hospitalist', 'pharm d', 'radiology',
                 'social worker - clinical'
@@ -21,15 +10,6 @@ SELECT family, interface_id, provider_id, CAST(new_code IS NOT NULL AS INTEGER)
             WHEN left(npi, 7) IN ('9999999', '0000000') THEN 'placeholder_npi'
             WHEN left(npi, 1) = ' ' THEN 'leading_space'
             ELSE 'other' END AS cause
-FROM cycle_providers p
-SEMI JOIN eligible_providers USING (provider_id)
-JOIN encounter_activity USING (provider_id, facility_id)
-JOIN ready_afterwards USING (facility_id)
+FROM cycle_gaps g
 JOIN discover_interfaces USING (family, interface_id)
-LEFT JOIN (SELECT *, item_id AS provider_id FROM cycle_codes WHERE kind = 'D')
-    USING (family, interface_id, provider_id)
 LEFT JOIN mapping_gaps USING (family, interface_id, provider_id)
-WHERE (
-    lower(rtrim(code, ' ')) = lower(rtrim(npi, ' ')) AND left(npi, 7) NOT IN ('9999999', '0000000')
-    AND (family = 'lab' OR lower(rtrim(code, ' ')) = lower(rtrim(hl7_id, ' ')))
-) IS NOT TRUE

@@ -98,6 +98,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "database": {"type": _database, "required": True, "metavar": "FILE", "help": "JSON with the fields of Database"},
     "done_before": {"type": date.fromisoformat, "help": "archive what was applied before this UTC day"},
     "start": {"type": date.fromisoformat, "help": "the first day to forecast"},
+    "weeks": {"type": int, "help": "how many weekly runs to look ahead"},
     "within_hours": {"type": int, "help": "how soon after the automation an edit counts as an override"},
 }
 

@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from crosswalk.apply import cycle, restart, run, steps
+from crosswalk.apply import cycle, incremental, restart, run, steps
 from crosswalk.maintenance import consolidation, queue_repair, queue_setup, retention
 from crosswalk.models import cancellation, edit_patterns, gap_return, inflow
-from crosswalk.plans import dry_run, gap_view, loaders, requests, status
+from crosswalk.plans import dry_run, gap_outlook, gap_view, loaders, requests, status
 from crosswalk.reports import (
     audit_trail,
     code_quality,
@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         run.apply_pm,
         run.apply_lab,
         cycle.reconcile_all,
+        incremental.reconcile_incrementally,
         cycle.reconcile_until_stable,
         cycle.gaps_left_after_reconcile,
         restart.apply_after_stop,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dry_run.lab_actions,
         dry_run.plan_report,
         gap_view.refresh_gaps,
+        gap_outlook.upcoming_gap_changes,
         steps.pending_actions,
         steps.sync_provider_hl7,
         steps.upsert_pm_codes,

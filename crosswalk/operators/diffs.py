@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,22 @@ def signed_rows(changes: DataFrame) -> DataFrame:
     return changes.select(F.inline(F.array(*images))).dropna(subset="row").select("row.*", F.col("weight").cast("long"))
 
 
+def net_counts(changes: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
+    """By how much the changes raise or lower each group's number of rows that meet each condition.
+
+    A row that moves leaves one group and joins another. A group whose counts all stay as they are gets no row.
+    """
+    weights = (F.when(condition, F.col("weight")).otherwise(0).alias(name) for name, condition in conditions.items())
+    return add_counts(signed_rows(changes).select(*key, *weights), key)
+
+
+def add_counts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key, such as stored counts and ``net_counts``. Groups of only zeros go."""
+    names = [name for name in counts.columns if name not in key]
+    summed = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in names))
+    return summed.filter(" OR ".join(f"{name} <> 0" for name in names))
+
+
 def replay(table: DataFrame, changes: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The table after the changes. Of several changes to one key, that with the highest ``order`` decides."""
     keyed = changes.select(*(F.coalesce("after", "before")[name].alias(name) for name in key), "after", order)

@@ -1,54 +1,71 @@
 """A stored list of all gaps that is kept current from the changes to the tables behind it.
 
-A provider's gaps follow from its own rows and from the interfaces that its home is ready for. So a refresh:
+A provider's gaps follow from its own rows, from its appointments at home and from the interfaces that its home is ready
+for. So a refresh:
 
 1. takes the rows that differ since its last commit, reading only the folders that have been written since;
-2. finds the providers that those rows name, before or after, and those whose home's readiness has really changed;
-3. judges these providers again, and sets the result against their stored gaps.
+2. slides the stored workplaces to the new window and bookings (see ``workplace_view``);
+3. finds the providers that those rows name, before or after, those that have begun or ceased to work at home, and
+   those whose home's readiness has really changed;
+4. judges these providers again, and sets the result against their stored gaps;
+5. subtracts the old state of each changed gap from its office's totals, and adds the new one.
 
-The gaps, the log of what opened, closed and changed, and the position are committed together. Who works where is
-stored beside them, so a refresh reads no encounter.
+The gaps, their totals, the log of what opened, closed and changed, and the position are committed together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.families import FACILITY_FLAG, FAMILIES, MAPPING_KEY, PM, PROVIDER_FLAG
+from crosswalk.families import FACILITY_FLAG, FAMILIES, INTERFACE_KEY, MAPPING_KEY, PM, PROVIDER_FLAG
 from crosswalk.functions.logic import first_match
 from crosswalk.functions.text import is_one_of
-from crosswalk.operators.diffs import as_inserts, row_changes, signed_rows
+from crosswalk.operators.diffs import UPDATE, add_counts, as_inserts, net_counts, row_changes, signed_rows
 from crosswalk.operators.joins import join_skewed
 from crosswalk.operators.literals import parameter_table
 from crosswalk.operators.mutations import union_all
 from crosswalk.plans.scope import GAP_SCHEMA, ID_COLUMNS, Scope
+from crosswalk.plans.workplace_view import dated_workplaces, workplace_changes
 from crosswalk.records.appointments import WORKPLACE_KEY
 from crosswalk.records.facilities import ready_facilities
-from crosswalk.settings import DEFAULTS, Settings
+from crosswalk.records.interfaces import interface_rows
+from crosswalk.settings import DEFAULTS, DateRange, Settings
 from crosswalk.sources import files
 from crosswalk.sources.changes import Change
 from crosswalk.sources.schemas import ID, KEYED_TABLES, SCHEMAS, schema_of
 from crosswalk.sources.scratch import short_lived_staging, stage, stage_and_measure
 from crosswalk.sources.store import Store, open_store, pin_source
-from crosswalk.sources.tables import Tables, commit_at
+from crosswalk.sources.tables import TableFiles, Tables, commit_at
 
 log = logging.getLogger(__name__)
 
 GAPS = "mapping_gaps"
 GAP_CHANGES = "mapping_gap_changes"
+GAP_TOTALS = "mapping_gap_totals"
 WORKPLACES = "mapping_gap_workplaces"
 
+TOTALS_KEY = ["facility_id", *INTERFACE_KEY]
+
 # What the last refresh went by.
 LAST_REFRESH = "last refresh of the gaps"
 
-# A change to one of these can affect any provider.
-BASIS_TABLES = ("encounters", *(family.interface_table for family in FAMILIES))
+INTERFACE_TABLES = [family.interface_table for family in FAMILIES]
+
+
+class Position(NamedTuple):
+    """The tables and window of the last refresh, and its ``encounters`` unless their folders have changed since."""
+
+    tables: Tables
+    window: DateRange
+    encounters: TableFiles | None
 
 
 def refresh_gaps(
@@ -56,8 +73,9 @@ def refresh_gaps(
 ) -> DataFrame:
     """Bring the stored ``mapping_gaps`` up to date, and return the gaps that this opened, closed or changed.
 
-    Only the providers that the store's commits since the last refresh can have affected are judged again. All are
-    judged the first time, and whenever the window, the settings, the interfaces or the encounters have changed.
+    Only the providers that the store's commits, new bookings or a move of the window can have affected are judged
+    again. All are judged the first time, under other settings, and if a master table's files in the source have
+    changed. ``mapping_gap_totals`` counts the ``gaps`` per office and interface, ``missing`` and ``wrong``.
     Each row has the ``commit`` of the refresh, and the gap as it is now or, if it is closed, as it was.
     """
     store = open_store(spark, source, output)
@@ -70,15 +88,10 @@ def refresh(store: Store, settings: Settings, label: str | None = None) -> None:
     scope, basis = Scope.live(store.tables, settings), _basis(store, settings)
     sources = dict(pin for table in SCHEMAS for pin in pin_source(store.tables, table).values())
     with short_lived_staging(store.spark):
-        if earlier := _last_refreshed(store, basis):
-            affected = affected_providers(touched_rows(earlier, store.tables), replace(scope, tables=earlier), scope)
-            affected, measured = stage_and_measure(affected, providers=F.count("*"))
-            log.info("%d providers are judged again", measured["providers"])
-            gaps, workplaces = (store.tables.read_near(table, affected, "provider_id") for table in (GAPS, WORKPLACES))
-            changes = _recorded(stage(revise_gaps(gaps, workplaces, affected, scope)), store.tables)
-        else:
-            changes = _rebuilt(scope)
-        position = {"basis": basis, "sources": sources, "commit": store.tables.version + 1}
+        last = _last_refreshed(store, basis)
+        changes = _revised(last, scope) if last else _rebuilt(scope)
+        window = [day.isoformat() for day in settings.window]
+        position = {"basis": basis, "sources": sources, "window": window, "commit": store.tables.version + 1}
         store.commit(*changes, marks={LAST_REFRESH: position}, label=label)
 
 
@@ -90,8 +103,7 @@ def touched_rows(earlier: Tables, later: Tables) -> dict[str, DataFrame]:
             return signed_rows(later.changes_since(earlier, table))
         return _in_one_only(earlier.read(table), later.read(table))
 
-    written = (table for table in ID_COLUMNS if earlier.entries[table].folders() != later.entries[table].folders())
-    return {table: differing(table) for table in written}
+    return {table: differing(table) for table in ID_COLUMNS if _is_written(table, earlier, later)}
 
 
 def affected_providers(touched: Mapping[str, DataFrame], earlier: Scope, later: Scope) -> DataFrame:
@@ -102,15 +114,13 @@ def affected_providers(touched: Mapping[str, DataFrame], earlier: Scope, later:
     if not facilities.isEmpty():
         narrowed = (scope.around(facilities) for scope in (earlier, later))
         altered = _in_one_only(*(ready_facilities(near.tables, near.settings, near.interfaces) for near in narrowed))
-        homes = later.tables.read("providers").select(WORKPLACE_KEY)
-        residents = join_skewed(homes, altered.select("facility_id").distinct(), ["facility_id"], "left_semi")
-        providers = providers.union(residents.select("provider_id")).distinct()
+        providers = providers.union(_residents(altered, later.tables)).distinct()
     return providers
 
 
 def revise_gaps(gaps: DataFrame, workplaces: DataFrame, providers: DataFrame, scope: Scope) -> DataFrame:
     """The ``row_changes`` that make the stored gaps of some providers agree with the scope's tables."""
-    working = stage(join_skewed(workplaces, providers, ["provider_id"], "left_semi"))
+    working = stage(join_skewed(workplaces.select(WORKPLACE_KEY), providers, ["provider_id"], "left_semi"))
     current = scope.gaps_at(working).select(GAP_SCHEMA.names)
     return row_changes(gaps.join(providers, "provider_id", "left_semi").select(GAP_SCHEMA.names), current, MAPPING_KEY)
 
@@ -126,19 +136,73 @@ def _named_ids(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.when(is_one_of("flag", PROVIDER_FLAG), item), F.when(is_facility, item)).toDF(*WORKPLACE_KEY)
 
 
+def _is_written(table: str, earlier: Tables, later: Tables) -> bool:
+    return earlier.entries[table].folders() != later.entries[table].folders()
+
+
+def _residents(facilities: DataFrame, tables: Tables) -> DataFrame:
+    homes, named = tables.read("providers").select(WORKPLACE_KEY), facilities.select("facility_id").distinct()
+    return join_skewed(homes, named, ["facility_id"], "left_semi").select("provider_id")
+
+
+def _on_switched_interfaces(earlier: Tables, scope: Scope) -> DataFrame:
+    """The providers whose home is or was ready for an interface that has gone live or been deleted."""
+    states = earlier, scope.tables
+    switched = stage(_in_one_only(*(interface_rows(state).filter("is_live").select(INTERFACE_KEY) for state in states)))
+    return _residents(union_all(ready_facilities(state, scope.settings, switched) for state in states), scope.tables)
+
+
 def _in_one_only(one: DataFrame, other: DataFrame) -> DataFrame:
     sides = union_all(rows.withColumn("side", F.lit(side)) for side, rows in enumerate([one, other]))
     return sides.groupBy(one.columns).agg((F.min("side") == F.max("side")).alias("alone")).filter("alone").drop("alone")
 
 
+def _revised(last: Position, scope: Scope) -> list[Change]:
+    """The changes of a refresh that judges only the affected providers."""
+    tables, changes = scope.tables, []
+    affected = [affected_providers(touched_rows(last.tables, tables), replace(scope, tables=last.tables), scope)]
+    if any(_is_written(table, last.tables, tables) for table in INTERFACE_TABLES):
+        affected.append(_on_switched_interfaces(last.tables, scope))
+    slid = workplace_changes(tables.read(WORKPLACES), last.window, last.encounters, tables, scope.settings)
+    if slid is not None:
+        slid = stage(slid)
+        begun_or_ceased = signed_rows(slid.filter(F.col("change") != UPDATE))
+        at_home = tables.read("providers").join(begun_or_ceased, WORKPLACE_KEY, "left_semi")
+        affected.append(at_home.select("provider_id"))
+        changes.append(_replayed(WORKPLACES, slid, WORKPLACE_KEY))
+
+    providers, measured = stage_and_measure(union_all(affected).distinct(), providers=F.count("*"))
+    log.info("%d providers are judged again", measured["providers"])
+    if not measured["providers"]:
+        return changes
+    gaps, workplaces = (tables.read_near(table, providers, "provider_id") for table in (GAPS, WORKPLACES))
+    for change in changes:
+        workplaces = change.merge(workplaces)
+    images = stage(revise_gaps(gaps, workplaces, providers, scope))
+    net = _net_totals(images)
+    totals = Change.rewrite(GAP_TOTALS, net, TOTALS_KEY, lambda stored: add_counts(stored.unionByName(net), TOTALS_KEY))
+    return [*changes, totals, *_recorded(images, tables)]
+
+
 def _rebuilt(scope: Scope) -> list[Change]:
     """The changes of a refresh that judges every provider."""
-    workplaces = stage(scope.workplaces())
-    gaps = scope.gaps(scope.working_providers(workplaces)).select(GAP_SCHEMA.names)
+    workplaces = stage(dated_workplaces(scope.tables, scope.settings))
+    gaps = stage(scope.gaps(scope.working_providers(workplaces.select(WORKPLACE_KEY))).select(GAP_SCHEMA.names))
     images = as_inserts(gaps)
+    changes = [Change.overwrite(WORKPLACES, workplaces), Change.overwrite(GAP_TOTALS, _net_totals(images))]
     if GAPS in scope.tables.entries:
-        images = row_changes(scope.tables.read(GAPS).select(GAP_SCHEMA.names), gaps, MAPPING_KEY)
-    return [Change.overwrite(WORKPLACES, workplaces), *_recorded(stage(images), scope.tables)]
+        images = stage(row_changes(scope.tables.read(GAPS).select(GAP_SCHEMA.names), gaps, MAPPING_KEY))
+    return [*changes, *_recorded(images, scope.tables)]
+
+
+def _net_totals(images: DataFrame) -> DataFrame:
+    is_missing = F.col("code_id").isNull()
+    return net_counts(images, TOTALS_KEY, gaps=F.lit(True), missing=is_missing, wrong=~is_missing)
+
+
+def _replayed(table: str, images: DataFrame, key: Sequence[str]) -> Change:
+    keys = images.select(*(F.coalesce("after", "before")[name].alias(name) for name in key))
+    return Change.replace_keys(table, keys, images.dropna(subset="after").select("after.*"))
 
 
 def _recorded(images: DataFrame, tables: Tables) -> list[Change]:
@@ -147,28 +211,27 @@ def _recorded(images: DataFrame, tables: Tables) -> list[Change]:
     change = first_match({"opened": F.col("before").isNull(), "closed": F.col("after").isNull()}, "changed")
     logged = images.select(F.lit(tables.version + 1).cast(ID), change, gap).toDF("commit", "change", "gap")
     logged = logged.select("commit", "change", "gap.*")
-    return [
-        Change.replace_keys(GAPS, logged.select(MAPPING_KEY), images.dropna(subset="after").select("after.*")),
-        Change.append(GAP_CHANGES, logged),
-    ]
+    return [_replayed(GAPS, images, MAPPING_KEY), Change.append(GAP_CHANGES, logged)]
 
 
 def _basis(store: Store, settings: Settings) -> str:
     """A digest of all that has to stay the same for a refresh to go by changed rows alone."""
-    folders = [store.tables.entries[table].folders() for table in BASIS_TABLES]
-    parts = store.location, folders, settings.window, replace(settings, run_at=DEFAULTS.run_at)
+    parts = store.location, replace(settings, run_at=DEFAULTS.run_at, window_months=DEFAULTS.window_months)
     return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
-def _last_refreshed(store: Store, basis: str) -> Tables | None:
-    """The tables as of the last refresh, if the rows changed since can be told and are all that matters.
+def _last_refreshed(store: Store, basis: str) -> Position | None:
+    """Where the last refresh stood, if the rows changed since can be told and are all that matters.
 
     No commit shows a file that has arrived in the source, and an operator may have removed folders of that time.
     """
     spark, last = store.spark, store.tables.marks.get(LAST_REFRESH)
     if not last or last["basis"] != basis:
         return None
-    earlier = commit_at(spark, store.location, last["commit"])
-    then, now = ({f for name in ID_COLUMNS for f in state.entries[name].folders()} for state in (earlier, store.tables))
-    is_unchanged = all(files.size_in_bytes(spark, [folder]) == size for folder, size in last["sources"].items())
-    return earlier if is_unchanged and all(files.exists(spark, folder) for folder in then - now) else None
+    earlier, compared = commit_at(spark, store.location, last["commit"]), [*ID_COLUMNS, *INTERFACE_TABLES]
+    then, now = ({f for name in compared for f in state.entries[name].folders()} for state in (earlier, store.tables))
+    resized = {folder for folder, size in last["sources"].items() if files.size_in_bytes(spark, [folder]) != size}
+    if resized & then or not all(files.exists(spark, folder) for folder in then - now):
+        return None
+    encounters, window = earlier.entries["encounters"], DateRange(*map(date.fromisoformat, last["window"]))
+    return Position(earlier, window, None if encounters.base in resized else encounters)

@@ -2,18 +2,24 @@
 
 import logging
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosswalk import Settings
 from crosswalk.apply.cycle import reconcile_all
-from crosswalk.plans.gap_view import GAP_CHANGES, GAPS, refresh_gaps
+from crosswalk.apply.incremental import reconcile_incrementally
+from crosswalk.operators.literals import parameter_table
+from crosswalk.plans import workplace_view
+from crosswalk.plans.gap_outlook import upcoming_gap_changes
+from crosswalk.plans.gap_view import GAP_CHANGES, GAP_TOTALS, GAPS, TOTALS_KEY, WORKPLACES, refresh_gaps
 from crosswalk.plans.scope import GAP_SCHEMA, Scope
 from crosswalk.settings import DEFAULTS
 from crosswalk.sources.changes import Change
-from crosswalk.sources.schemas import KEYED_TABLES
+from crosswalk.sources.schemas import KEYED_TABLES, SCHEMAS
 from crosswalk.sources.store import Store, open_store
+from crosswalk.sources.tables import open_tables
 from tests.support.clinic import NPI, Clinic
 from tests.support.odd_site import odd_site
 from tests.support.tables import add_file, assert_same_rows, edit_rows, values
@@ -28,7 +34,12 @@ def refreshed(caplog):
         caplog.clear()
         changed = refresh_gaps(store.spark, store.tables.source, store.location, settings)
         store.refresh()
-        assert_same_rows(store.tables.read(GAPS), Scope.live(store.tables, settings).gaps().select(GAP_SCHEMA.names))
+        gaps = Scope.live(store.tables, settings).gaps().select(GAP_SCHEMA.names).toArrow()
+        assert_same_rows(store.tables.read(GAPS), gaps)
+        assert_same_rows(store.tables.read(WORKPLACES), workplace_view.dated_workplaces(store.tables, settings))
+        counts = F.count("*"), F.count_if(F.isnull("code_id")), F.count("code_id")
+        totals = store.tables.read(GAPS).groupBy(TOTALS_KEY).agg(*counts).toDF(*TOTALS_KEY, "gaps", "missing", "wrong")
+        assert_same_rows(store.tables.read(GAP_TOTALS), totals)
         judged = re.search(r"(\d+) providers are judged again", caplog.text)
         return values(changed, "provider_id", "family", "change"), judged and int(judged[1])
 
@@ -78,14 +89,85 @@ def test_changes_worked_out_by_hand_reach_only_their_own_providers(spark, clinic
     assert refreshed(store) == ([(102, "pm", "opened"), *closed], 3)
 
 
-def test_all_are_judged_when_the_window_moves_or_the_source_gets_a_file(spark, clinic, refreshed, tmp_path):
+def on_both(change, *providers):
+    return [(provider_id, family, change) for provider_id in providers for family in ("lab", "pm")]
+
+
+def test_a_file_in_the_source_has_all_judged_unless_it_holds_encounters(spark, clinic, refreshed, tmp_path):
     late_visit = {**clinic.rows["encounters"].pop(), "enc_ts": datetime(2024, 4, 30)}
     store = open_store(spark, source := clinic.write(tmp_path))
     refreshed(store)
     add_file(source, "encounters", [late_visit])
-    assert refreshed(store) == ([(109, "lab", "opened"), (109, "pm", "opened")], None)
-    closed, judged = refreshed(store, Settings(run_at=datetime(2024, 5, 15)))
-    assert (len(closed), judged) == (18, None)
+    assert refreshed(store) == (on_both("opened", 109), 1)
+    assert refreshed(store, later := Settings(run_at=datetime(2024, 5, 15))) == (on_both("closed", *range(100, 109)), 9)
+    add_file(source, "group_members", [{"user_id": 109, "group_id": 58}])
+    assert refreshed(store, later) == (on_both("closed", 109), None)
+
+
+def test_a_sliding_window_reads_only_entering_days_and_new_bookings(spark, clinic, refreshed, tmp_path, monkeypatch):
+    visits, first_day, next_day = clinic.rows["encounters"], datetime(2024, 2, 29), datetime(2024, 5, 1, 23, 59)
+    for visit, time in zip(visits, [first_day, first_day, next_day, datetime(2024, 5, 2), datetime(2024, 3, 1)]):
+        visit["enc_ts"] = time
+    # Provider 101 has one appointment leave and one enter. Provider 105 gets one away from home.
+    visits += [{**visits[1], "enc_ts": next_day}, {**visits[5], "facility_id": 106, "enc_ts": next_day}]
+    booking = [map(visits.pop(9).get, SCHEMAS["encounters"].names)]
+    store = open_store(spark, source := clinic.write(tmp_path))
+    refreshed(store)
+
+    searched, search = [], workplace_view.appointments
+
+    def recording(encounters, settings, days):
+        searched.append((any(source in file for file in encounters.inputFiles()), len(days.days())))
+        return search(encounters, settings, days)
+
+    monkeypatch.setattr(workplace_view, "appointments", recording)
+    store.commit(Change.append("encounters", parameter_table(spark, booking, SCHEMAS["encounters"])))
+    changed = [*on_both("closed", 100), *on_both("opened", 102, 109)]
+    assert refreshed(store, Settings(run_at=datetime(2024, 4, 1, 17))) == (changed, 3)
+    # The last search is the recomputation that the result is compared with.
+    assert searched[:-1] == [(False, 62), (True, 1)]
+
+    assert refreshed(store) == ([*on_both("opened", 100), *on_both("closed", 102)], 2)
+    store.commit(Change.overwrite("encounters", store.tables.read("encounters").filter("provider_id <> 107")))
+    assert refreshed(store) == (on_both("closed", 107), 1)
+
+
+def test_switching_an_interface_reaches_only_the_offices_that_use_it(spark, clinic, refreshed, tmp_path):
+    clinic.add_provider(110, pm=[2], labs=[])
+    clinic.add_provider(111, pm=[], labs=[2])
+    clinic.rows["lab_interfaces"][1]["deleted"] = 1
+    store = open_store(spark, clinic.write(tmp_path))
+    refreshed(store)
+    store.commit(
+        Change.overwrite("pm_interfaces", store.tables.read("pm_interfaces").filter("interface_id = 1")),
+        Change.overwrite("lab_interfaces", store.tables.read("lab_interfaces").withColumn("deleted", F.lit(0))),
+    )
+    assert refreshed(store) == ([(110, "pm", "closed"), (111, "lab", "opened")], 2)
+
+
+def test_the_outlook_names_the_week_of_each_change_and_leaves_its_store_alone(spark, clinic, tmp_path):
+    for visit, day in zip(clinic.rows["encounters"], [(3, 6), (3, 7), (5, 7), (5, 8), (5, 15)]):
+        visit["enc_ts"] = datetime(2024, *day)
+    source, store = clinic.write(tmp_path), str(tmp_path / "store")
+    for months in (3, 1):
+        refresh_gaps(spark, source, store, Settings(window_months=months))
+    outlook = upcoming_gap_changes(spark, store).filter("family = 'pm'")
+    assert values(outlook, "provider_id", "run_date", "change") == [
+        (100, date(2024, 4, 7), "closed"),
+        (101, date(2024, 4, 14), "closed"),
+        (102, date(2024, 4, 7), "opened"),
+        (103, date(2024, 4, 14), "opened"),
+    ]
+    assert open_tables(spark, store).version == 2
+
+
+def test_cycles_from_the_stored_gaps_leave_the_tables_of_full_cycles(spark, odd, tmp_path):
+    stores = {job: str(tmp_path / job.__name__) for job in (reconcile_incrementally, reconcile_all)}
+    for job, store in stores.items():
+        for run_at in (DEFAULTS.run_at, datetime(2024, 4, 2, 17)):
+            job(spark, odd, store, Settings(run_at=run_at))
+    for table in ("providers", "pm_codes", "lab_codes", "mapping_queue", "audit_log"):
+        assert_same_rows(*(open_tables(spark, store).read(table) for store in stores.values()))
 
 
 def test_awkward_edits_and_a_cycle_with_a_refresh_that_stops_and_is_repeated(spark, odd, refreshed, monkeypatch):
