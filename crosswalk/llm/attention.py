@@ -32,6 +32,9 @@ LOGIT_LIMIT = 30 * TO_BITS
 # BLAS multiplies this many columns by a small matrix without first copying them, and nearly twice as fast.
 COLUMNS_PER_PRODUCT = 1008
 
+# The gate of one window is first repeated this often, so that the gate of a batch is copied in longer runs.
+GATES_PER_COPY = 5
+
 # The decay rates and the floor of the Adam optimizer.
 MOMENTUM, VARIANCE_DECAY, EPSILON = 0.9, 0.99, 1e-8
 
@@ -151,7 +154,7 @@ class Model:
         for first in range(0, len(starts), sizes.batch_windows):
             batch = windows[starts[first : first + sizes.batch_windows]]
             odds = self._forward(weights, gate, batch)[-1]
-            chances.append(odds.take(self._target_cells(batch)) / odds.sum(axis=0))
+            chances.append(odds.take(self._target_cells(batch)) / _row_sums(odds))
         of_class = np.log(np.concatenate(chances)[self._scored(used)], dtype=np.float64)
         of_symbol = of_class + self.log_within_class.take(adjacent_pairs(self.symbols, ids, offsets))
         within_symbol = run_sums(self._log_within_symbol.take(ids), offsets) + self._log_within_symbol[self.end_id]
@@ -176,14 +179,17 @@ class Model:
         """The gradient of the mean negative log probability of the first ``used`` targets of each window."""
         gate = self._gate(weights, len(windows))
         rows, inputs, queries, attention, features, hidden, d_logits = self._forward(weights, gate, windows)
-        share = self._scored(used).astype(inputs.dtype) / int(used.sum())
-        d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[self._target_cells(windows)] -= share
+        # A position's share of the loss is applied to its column of the hidden layer instead of its row of logits.
+        totals = _row_sums(d_logits)
+        share = self._scored(used) / (totals * int(used.sum()))
+        d_logits.ravel()[self._target_cells(windows)] -= totals
 
         # Each activation's memory is taken over by a gradient once it is spent, which keeps a batch in the cache.
-        d_output, is_active, width = _outer(d_logits, hidden), hidden[:-1] > 0, self.architecture.width
-        d_hidden = _product(weights["output"][:, :-1].T, d_logits, hidden[:-1])
+        hidden *= share
+        d_output, is_active, width = _outer(hidden, d_logits.T).T, hidden[:-1] > 0, self.architecture.width
+        d_hidden = _product(weights["output"][:, :-1].T, d_logits.T, hidden[:-1])
         d_hidden *= is_active
+        d_hidden *= share
         d_gathered = _product(weights["hidden"][:, width:].T / TO_BITS, d_hidden, np.empty_like(queries))
         d_scores = _by_window(inputs, d_gathered, gate)
         d_scores -= np.einsum("ij,ij->j", d_gathered, features[width:])
@@ -210,12 +216,14 @@ class Model:
 
     def _gate(self, weights: dict[str, np.ndarray], windows: int) -> np.ndarray:
         """What the odds of attending are multiplied by: the bias for the distance, and 0 for the future."""
-        return np.tile(np.exp(weights["distance_bias"])[self._distance] * self._causal_mask, windows)
+        gate = np.exp(weights["distance_bias"])[self._distance] * self._causal_mask
+        return np.tile(np.tile(gate, GATES_PER_COPY), math.ceil(windows / GATES_PER_COPY))[:, : windows * gate.shape[1]]
 
     def _forward(self, weights: dict[str, np.ndarray], gate: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The embeddings that some windows of ids use, and all activations, ending with the odds of the classes.
 
-        From the queries on they have one column per scored position, so every sum runs over whole rows.
+        From the queries on they have one column per scored position, so every sum runs over whole rows. Only the odds
+        have a row for each, like the direct odds that they are multiplied with.
         """
         sizes, rows = self.architecture, self._row.take(ids[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
@@ -236,9 +244,9 @@ class Model:
         hidden = columns(sizes.hidden + 1)
         _product(weights["hidden"], features, hidden[:-1])
         hidden[-1] = 1
-        hidden.clip(0, np.inf, out=hidden)
-        odds = _exponential(_product(weights["output"] * TO_BITS, hidden, columns(sizes.classes)))
-        odds *= self._direct_odds.take(self.symbols.take(ids[:, -sizes.stride - 1 : -1]).ravel(), axis=0).T
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        odds = _exponential(_row_product(hidden, np.multiply(weights["output"].T, TO_BITS, order="C")))
+        odds *= self._direct_odds.take(self.symbols.take(ids[:, -sizes.stride - 1 : -1]).ravel(), axis=0)
         return rows, inputs, queries, attention, features, hidden, odds
 
     def _scored(self, used: np.ndarray) -> np.ndarray:
@@ -248,7 +256,7 @@ class Model:
     def _target_cells(self, windows: np.ndarray) -> np.ndarray:
         """Where the class of each of the windows' targets is in the flattened odds."""
         classes = self._class.take(windows[:, -self.architecture.stride :]).ravel()
-        return classes * len(classes) + np.arange(len(classes))
+        return classes + np.arange(0, len(classes) * self.architecture.classes, self.architecture.classes)
 
     def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Add up the values for each embedding. Read as complex numbers, they are scattered two at a time."""
@@ -287,7 +295,10 @@ def _frequency_classes(shares: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _exponential(values: np.ndarray) -> np.ndarray:
-    return np.exp2(values.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=values), out=values)
+    # Looking for a value to clip is several times faster than clipping.
+    if max(values.max(), -values.min()) > LOGIT_LIMIT:
+        values.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=values)
+    return np.exp2(values, out=values)
 
 
 def _product(matrix: np.ndarray, columns: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -303,6 +314,10 @@ def _row_product(columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones(rows.shape[1], rows.dtype)
+
+
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of the outer products of corresponding columns."""
     return sum(left[:, part] @ right[:, part].T for part in _parts(left))
