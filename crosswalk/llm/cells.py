@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from crosswalk.llm.batches import lists, offsets_of, once_per_worker, raw_bytes
 
+# The usual number of distinct vectors per cell.
+CELL_ROWS = 1024
+
 # The centres are collected and broadcast, so together they have no more bytes than this. Cells then grow instead.
 MAX_CENTRE_BYTES = 16 << 20
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.llm.bpe import decode_texts, encode_texts
+from crosswalk.llm.cells import CELL_ROWS
 from crosswalk.llm.clustering import KMeans, cluster_vectors
 from crosswalk.llm.embeddings import similar_vectors
 from crosswalk.llm.lexical_search import Ranking, search_documents
@@ -56,9 +57,9 @@ def cut_later_repeats(rows: DataFrame, output: str, min_bytes: int = SuffixSort.
     cut.withColumn("text", F.col("kept_bytes").cast("string")).drop("kept_bytes").write.parquet(output)
 
 
-def group_vectors(rows: DataFrame, output: str, threshold: float = 0.9, exact: bool = False) -> None:
+def group_vectors(rows: DataFrame, output: str, threshold: float = 0.9, exact: bool = True) -> None:
     """Write each embedding's group of near-identical ones."""
-    similar_vectors(rows, threshold, **{"cell_rows": None} if exact else {}).write.parquet(output)
+    similar_vectors(rows, threshold, cell_rows=None if exact else CELL_ROWS).write.parquet(output)
 
 
 def cluster(rows: DataFrame, output: str, dimensions: int, clusters: int, iterations: int = KMeans.iterations) -> None:
@@ -116,7 +117,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "threshold": {"type": float, "help": "the least similarity of near duplicates; by default %(default)s"},
     "min_words": {"type": int, "help": "the shortest passage to remove; by default %(default)s"},
     "min_bytes": {"type": int, "help": "the shortest string to remove; by default %(default)s"},
-    "exact": {"action": "store_true", "help": "compare all vectors with all, without an index"},
+    "exact": {"action": argparse.BooleanOptionalAction, "help": "find every link (the default), or use an index"},
     "dimensions": {"type": int, "help": "the components of a usable vector"},
     "clusters": {"type": int, "help": "the number of centroids"},
     "iterations": {"type": int, "help": "how often the centroids move at most; by default %(default)s"},

@@ -5,15 +5,19 @@ Cauchy-Schwarz inequality, a cosine differs from the product of two coded vector
 ``error_u + error_v + error_u * error_v``. Nearly all pairs are thereby proved to be below the threshold, or above it.
 Only those in between are computed again in double precision, so every pair that is compared is judged exactly.
 
-An index (see ``cells``) says which distinct vectors to compare. Each task multiplies one *tile*: a block of the *hosts*
-that live in a cell by a block of the *guests* that visit it. A crowded cell simply has more blocks. A tile returns a
-link count and a spanning forest rather than pairs, so its output is linear even where all vectors are alike. Only codes
-are sent to the tiles. A vector itself follows in a second pass, to those tiles that left one of its pairs in doubt.
+The distinct vectors are dealt into blocks. Each task multiplies one *tile*: a block of *hosts* by a block of *guests*.
+Every two blocks share a tile, so no link is missed. A tile returns a link count and a spanning forest rather than
+pairs, so its output is linear even where all vectors are alike. Only codes are sent to the tiles. A vector itself
+follows in a second pass, to those tiles that left one of its pairs in doubt.
+
+A caller that can do without a few links may ask for an index (see ``cells``). The hosts of a tile then live in one
+cell, and its guests visit that cell. A crowded cell simply has more blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +33,17 @@ from crosswalk.sources.scratch import stage
 
 LARGEST_CODE = 127
 
+# A vector is sent to one tile per block. So there are just enough blocks to share the work, until they hold this many
+# bytes of codes each.
+FEWEST_BLOCKS = 8
+BLOCK_BYTES = 8 << 20
+
+# About the most vectors in a block of an index's cell.
+CELL_BLOCK_ROWS = 8192
+
 # A tile is worked off in stripes of about this many products, and this many components are gathered at a time.
 STRIPE_CELLS = 1 << 20
+STRIPE_GUESTS = 4096
 
 # Covers the rounding of the screen's own single-precision arithmetic.
 ROUNDING_MARGIN = 1e-5
@@ -44,8 +57,8 @@ def similar_vectors(
     threshold: float = 0.9,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 8192,
-    cell_rows: int | None = 1024,
+    block_rows: int | None = None,
+    cell_rows: int | None = None,
     reach: float = 3.0,
 ) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold``, and group those that links connect.
@@ -59,16 +72,16 @@ def similar_vectors(
         threshold: The least cosine of a link. No pair below it is ever linked.
         vec_id: The column of the ids.
         vector: The column of the vectors.
-        block_rows: About the most vectors in a block. It does not affect the result.
-        cell_rows: The index has up to one cell for this many distinct vectors. With None there is no index: no link
-            is missed, and the work grows with the square of their number.
+        block_rows: About the most vectors in a block; by default it follows their number. No result depends on it.
+        cell_rows: By default no link is missed, and the work grows with the square of the number of distinct vectors.
+            A number, such as 1024, asks for an index with up to one cell for that many, which may miss some links.
         reach: Among ``k`` cells a vector visits ``reach * k**0.25``. More visits miss fewer links.
 
     Returns:
         Per row: its id, ``n_links`` (other rows linked directly), ``component_id`` (the lowest id that links reach,
         its own included) and ``kept`` (whether that is its own).
     """
-    if not 0 < threshold <= 1 or block_rows < 1 or reach <= 0 or (cell_rows or 0) < 0:
+    if not 0 < threshold <= 1 or (block_rows is not None and block_rows < 1) or reach <= 0 or (cell_rows or 0) < 0:
         raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive")
     finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
     usable = finite & F.exists(vector, lambda value: value != 0)
@@ -76,8 +89,13 @@ def similar_vectors(
     nodes = collapse_copies(vectors.dropna(subset="vector"), "vector")
     quantise = F.arrow_udf(quantised, "codes binary, scale double, error double")
     coded = stage(nodes.select("node", "copies", quantise("vector").alias("coded")).select("node", "copies", "coded.*"))
-    cells = visited_cells(coded, threshold, cell_rows, reach) if cell_rows else F.lit([0])
-    found = _search(stage(coded.withColumn("cells", cells)), nodes.select("node", "vector"), threshold, block_rows)
+    if cell_rows:
+        coded = stage(coded.withColumn("cells", visited_cells(coded, threshold, cell_rows, reach)))
+        tiles = _tiles_of_cells(coded, block_rows or CELL_BLOCK_ROWS)
+    else:
+        coded = stage(_dealt_into_blocks(coded, block_rows))
+        tiles = _tiles_of_all_blocks(coded)
+    found = _search(tiles, coded, nodes.select("node", "vector"), threshold)
 
     links = found.filter("node <> root").selectExpr("root AS a", "node AS b")
     classes = (
@@ -108,7 +126,7 @@ def _digest(vector: str) -> Column:
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low")).alias("digest")
 
 
-def _search(coded: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _search(tiles: DataFrame, coded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Rows ``(node, root, links)`` that together span every connected set and count every link once."""
 
     def link(members: DataFrame, pairs: Callable[[pa.RecordBatch, float], Pairs]) -> DataFrame:
@@ -119,13 +137,31 @@ def _search(coded: DataFrame, vectors: DataFrame, threshold: float, block_rows:
         returns = "tile string, is_guest boolean, node long, root long, links long, in_doubt boolean"
         return stage(members.groupBy("tile").applyInArrow(in_tile, returns))
 
-    screened = link(_tiles(coded, block_rows), _screened_pairs)
+    screened = link(tiles, _screened_pairs)
     in_doubt = screened.filter("in_doubt").select("node", "tile", "is_guest")
     recomputed = link(in_doubt.join(coded, "node").join(vectors, "node"), _recomputed_pairs)
     return screened.unionByName(recomputed).select("node", "root", "links")
 
 
-def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
+def _dealt_into_blocks(coded: DataFrame, block_rows: int | None) -> DataFrame:
+    """Add the number of ``blocks`` for vectors of the row's length, and its own block as the only one of ``cells``."""
+    needed = f"count(*) / {block_rows}" if block_rows else f"greatest(sum(length) / {BLOCK_BYTES}, {FEWEST_BLOCKS})"
+    coded = coded.withColumn("length", F.octet_length("codes"))
+    sizes = stage(coded.groupBy("length").agg(F.expr(f"ceil({needed}) AS blocks")))
+    return join_skewed(coded, sizes, ["length"]).withColumn("cells", F.expr("array(int(pmod(xxhash64(node), blocks)))"))
+
+
+def _tiles_of_all_blocks(dealt: DataFrame) -> DataFrame:
+    """Each vector as a guest of the blocks up to its own, and as a host to the blocks from its own on."""
+    tile = "concat_ws(' ', length, IF(is_guest, turn, cells[0]), IF(is_guest, cells[0], turn - 1)) AS tile"
+    return (
+        dealt.withColumn("turn", F.expr("explode(sequence(0, blocks))"))
+        .withColumn("is_guest", F.expr("turn <= cells[0]"))
+        .selectExpr(tile, "is_guest", *dealt.drop("length", "blocks").columns)
+    )
+
+
+def _tiles_of_cells(coded: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every ``tile`` that it takes part in, with whether it ``is_guest`` there."""
     roles = F.concat(F.array(F.col("cells")[0]), "cells")
     placed = coded.select("*", F.posexplode(roles).alias("role", "cell")).withColumn("is_guest", F.col("role") > 0)
@@ -162,7 +198,7 @@ def _link_tile(tile: pa.RecordBatch, pairs: Pairs) -> pa.Table:
 def _screened_pairs(tile: pa.RecordBatch, threshold: float) -> Pairs:
     """The pairs of a host and a guest that the codes cannot rule out, and that no other tile answers for."""
     length, hosts = int(tile["tile"][0].as_py().split()[0]), tile["is_guest"].false_count
-    if hosts == len(tile):
+    if hosts in (0, len(tile)):
         return
     nodes, scale, error = (tile[name].to_numpy() for name in ("node", "scale", "error"))
     cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
@@ -170,15 +206,15 @@ def _screened_pairs(tile: pa.RecordBatch, threshold: float) -> Pairs:
     # BLAS has no integer product, but floating point holds every partial sum of these integers exactly.
     exact = np.float32 if length * LARGEST_CODE**2 < 2**24 else np.float64
     codes = raw_bytes(tile["codes"])[0].view(np.int8).reshape(-1, length).astype(exact)
-    guest_scale = scale[hosts:].astype(exact)
+    rounded_scale = scale.astype(exact)
     least_product = ((threshold - _margin(error, error.max())) / scale).astype(exact)
 
-    height = max(1, STRIPE_CELLS // len(guest_scale))
-    for top in range(0, hosts, height):
-        stripe = slice(top, min(top + height, hosts))
-        products = codes[stripe] @ codes[hosts:].T
-        high = np.flatnonzero(products * guest_scale >= least_product[stripe, None])
-        first, second = high // len(guest_scale) + top, high % len(guest_scale) + hosts
+    height = STRIPE_CELLS // min(len(tile) - hosts, STRIPE_GUESTS)
+    for left, top in product(range(hosts, len(tile), STRIPE_GUESTS), range(0, hosts, height)):
+        stripe, guests = slice(top, min(top + height, hosts)), slice(left, left + STRIPE_GUESTS)
+        products = codes[stripe] @ codes[guests].T
+        high = np.flatnonzero(products * rounded_scale[guests] >= least_product[stripe, None])
+        first, second = high // products.shape[1] + top, high % products.shape[1] + left
         # Rounded alike whichever row comes first, so that both passes agree on which pairs are proved.
         excess = products.ravel()[high] * (scale[first] * scale[second]) - threshold
         margin = _margin(error[first], error[second])

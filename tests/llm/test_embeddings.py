@@ -92,6 +92,13 @@ def test_recall_against_all_cosines_with_a_crowded_cell(spark, cell_rows, least_
     assert min(links[:1200].mean(), links[1400:].sum() / expected[1400:].sum()) >= least_recall
 
 
+def test_by_default_no_pair_at_the_threshold_is_missed_among_many_vectors(spark):
+    count = 20_000
+    found = similar_vectors(table_of(spark, np.vstack(close_pairs(count, 0.9001)).tolist())).toArrow().sort_by("vec_id")
+    assert Counter(found["n_links"].to_pylist()) == {1: 2 * count}
+    assert found["component_id"].to_pylist() == [*range(count)] * 2
+
+
 def test_a_negative_zero_is_a_zero_and_a_trailing_one_makes_another_vector(spark):
     vectors = [[1.0, -0.0], [1.0, 0.0], [1.0, 0.0, 0.0], [-0.0, 1.0]]
     found = similar_vectors(table_of(spark, vectors)).orderBy("vec_id").collect()
