@@ -91,6 +91,7 @@ def compact_codes(store: Store, label: str | None = None) -> DataFrame:
     for family, rows in zip(FAMILIES, judged, strict=True):
         columns = with_lineage(SCHEMAS[family.code_table]).names
         remaining = Change.overwrite(family.code_table, rows.filter(~leaves).select(*columns, INSERTED_CODE.name))
+        remaining = remaining.differing_only_in(rows.filter(leaves).select("code_id"))
         changes.append(remaining.with_highest_id(store.tables.entries[family.code_table].highest_id))
         changes.append(Change.append(f"{family.code_table}_archive", rows.filter(leaves).select(columns)))
     store.commit(*changes, label=label)
