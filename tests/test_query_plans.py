@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from crosswalk.apply.cycle import reconcile_all
+from crosswalk.apply.cycle import before_and_after, reconcile_all
 from crosswalk.jobs import JOBS
 from crosswalk.maintenance.queue_repair import half_applied
 from crosswalk.operators import near_matches, ordered
@@ -162,6 +162,13 @@ def test_a_few_entries_narrow_a_large_table_down_before_it_is_shuffled(spark, od
     assert "LeftSemi" in above_scan.rsplit("Exchange hashpartitioning", 1)[-1]
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_the_codes_before_they_are_shuffled(spark, odd, set_conf):
+    set_conf({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "2000"})
+    tables = open_tables(spark, odd)
+    *above_scans, _ = plan_of(before_and_after(read_pending(tables), tables, tables)).split("/pm_codes.parquet")
+    assert ["LeftSemi" in above.rsplit("partial_max_by", 1)[-1] for above in above_scans] == [True, True]
+
+
 def test_exploded_name_patterns_are_never_broadcast(spark, odd, monkeypatch):
     monkeypatch.setattr(near_matches, "stage", lambda rows: rows)
     joins = re.findall(r"(\w+Join) \[[^]]*(pattern|share)#", plan_of(likely_duplicate_providers(spark, odd)))
