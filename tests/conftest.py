@@ -1,13 +1,14 @@
 """The Spark session and the sets of tables that the tests share."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from crosswalk.session import build_session
+from crosswalk.session import TASK_BYTES, build_session
 from tests.support.odd_site import odd_site
-from tests.support.tables import write_tables
+from tests.support.tables import add_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +79,23 @@ def odd(odd_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
 
 
+@pytest.fixture
+def backlog(tmp_path, set_conf, monkeypatch):
+    """Ten files of 500 bookings that each fill a bounded task, and a session that would give them all to one task."""
+    booking = {"facility_id": 1, "enc_type": 1, "status": "PEN", "deleted": 0}
+    rows = [
+        {**booking, "encounter_id": number, "provider_id": number % 50, "enc_ts": datetime(2024, 2 + number % 2, 5)}
+        for number in range(5_000)
+    ]
+    for first in range(0, len(rows), 500):
+        add_file(tmp_path, "encounters", rows[first : first + 500])
+    for key in TASK_BYTES:
+        monkeypatch.setitem(TASK_BYTES, key, max(path.stat().st_size for path in tmp_path.glob("*/*.parquet")))
+    set_conf({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
+    set_conf({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    return str(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """All twelve tables without a row."""

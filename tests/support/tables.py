@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,11 @@ def specified(source, name):
     return run_sql(source, spec_sql(name))
 
 
+def most_rows_in_a_task(rows):
+    """The size of the largest partition."""
+    return max(bag(rows.select(F.spark_partition_id())).values(), default=0)
+
+
 def as_arrow(rows):
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
