@@ -10,6 +10,7 @@ from crosswalk.functions.logic import as_flag
 from crosswalk.models.logistic import fit_probability
 from crosswalk.operators.joins import join_skewed
 from crosswalk.records.appointments import WORKPLACE_KEY, is_booking, is_cancelled
+from crosswalk.session import bounded_tasks
 from crosswalk.settings import DEFAULTS, Settings
 from crosswalk.sources.scratch import stage
 from crosswalk.sources.tables import open_tables
@@ -17,6 +18,9 @@ from crosswalk.sources.tables import open_tables
 # What a booking's chance of being cancelled is taken to depend on.
 TRAITS = ("provider_id", "facility_id", "weekday", "hour")
 
+# These have 7 and 24 values, however many bookings there are.
+CALENDAR_TRAITS = ("weekday", "hour")
+
 # Every rate starts from this many imagined bookings at the overall rate, so that a short record says little.
 PRIOR_BOOKINGS = 20
 
@@ -27,8 +31,13 @@ def predict_cancellation(spark: SparkSession, source: str, settings: Settings =
     Only earlier bookings are learned from. They give each provider, facility, weekday and hour a cancellation
     rate, and a logistic regression weighs the four. Whatever is null or unseen gets the overall rate.
     """
-    is_past = F.col("enc_ts") < time_literal(settings.run_date.replace(day=1))
     encounters = open_tables(spark, source).read("encounters")
+    with bounded_tasks(spark, encounters):
+        return stage(_predictions(encounters, settings))
+
+
+def _predictions(encounters: DataFrame, settings: Settings) -> DataFrame:
+    is_past = F.col("enc_ts") < time_literal(settings.run_date.replace(day=1))
     past = stage(_bookings(encounters.filter(is_past), settings).drop("encounter_id"))
     later = _bookings(encounters.filter(~is_past), settings)
 
@@ -72,7 +81,7 @@ def _with_log_odds(bookings: DataFrame, records: DataFrame, overall: float, is_c
     for number, trait in enumerate(TRAITS):
         record = records.filter(F.col("trait") == number).withColumnRenamed("value", trait).drop("trait")
         bookings = (
-            join_skewed(bookings, record, [trait], "left")
+            join_skewed(bookings, F.broadcast(record) if trait in CALENDAR_TRAITS else record, [trait], "left")
             .withColumn(f"{trait}_log_odds", shift)
             .drop("bookings", "cancellations")
         )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.operators.literals import parameter_table
+from crosswalk.session import bounded_tasks
 from crosswalk.sources.scratch import stage
 
 RIDGE_PENALTY = 1e-3
@@ -29,7 +30,8 @@ def fit_probability(examples: DataFrame, features: Mapping[str, Column], label:
     weighted = examples.groupBy(F.col(label), *values).count()
     # One imagined example of each label keeps the fit finite when the real ones have just one label, or none.
     imagined = [(outcome, *[0.0] * len(features), 1) for outcome in (0, 1)]
-    weighted = stage(weighted.unionByName(parameter_table(examples.sparkSession, imagined, weighted.schema)))
+    with bounded_tasks(examples.sparkSession):
+        weighted = stage(weighted.unionByName(parameter_table(examples.sparkSession, imagined, weighted.schema)))
 
     learner = LogisticRegression(labelCol=label, weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
     model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted))

@@ -5,13 +5,15 @@ from random import Random
 
 import pytest
 
+from crosswalk.models import cancellation
 from crosswalk.models.cancellation import predict_cancellation
 from crosswalk.models.edit_patterns import unusual_edit_days
 from crosswalk.models.gap_return import predict_gap_return
 from crosswalk.models.inflow import forecast_queue_inflow
 from crosswalk.operators import ordered
+from crosswalk.sources.scratch import stage
 from tests.support.clinic import SYSTEM_USER, Clinic
-from tests.support.tables import assert_same_rows, dicts, run_sql, specified, values, write_tables
+from tests.support.tables import assert_same_rows, dicts, most_rows_in_a_task, run_sql, specified, values, write_tables
 
 
 def area_under_curve(scored, label):
@@ -70,6 +72,19 @@ def test_cancellation_probabilities_ignore_the_status_of_the_scored_bookings(spa
     assert first == {encounter_id: second[encounter_id] for encounter_id in first}
 
 
+def test_many_bookings_are_learned_from_and_scored_by_many_small_tasks(spark, backlog, monkeypatch):
+    sizes = []
+
+    def note_size(rows):
+        sizes.append(most_rows_in_a_task(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(cancellation, "stage", note_size)
+    scored = predict_cancellation(spark, backlog)
+    assert_same_rows(scored.drop("probability"), specified(backlog, "cancellation_labels"))
+    assert 0 < max(sizes) < 1_250
+
+
 def test_queue_models_ignore_what_happened_later(spark, sample, tmp_path):
     cutoff = datetime(2024, 2, 1)
 
