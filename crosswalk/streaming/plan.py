@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosswalk.functions.clock import day_of, falls_in, time_literal
+from crosswalk.functions.clock import day_of, time_literal
 from crosswalk.operators.mutations import union_all
 from crosswalk.plans.actions import ACTION_COLUMNS
 from crosswalk.plans.enqueue import Proposal, assess, queue_since
@@ -63,11 +63,15 @@ def start_planner(
 def _plan_batch(batch: MicroBatch) -> list[Change]:
     tables, settings, window = batch.tables, batch.settings, batch.settings.window
     booked = appointments(batch.rows, settings).filter(day_of("enc_ts") >= window.start)
-    days = stage(booked.select(*WORKPLACE_KEY, day_of("enc_ts").cast("timestamp_ntz")).distinct(), tables.spark)
+    # Only an appointment that has to wait keeps its day, so all others at a workplace become one row.
+    awaited = F.when(day_of("enc_ts") > window.end, day_of("enc_ts").cast("timestamp_ntz")).alias("enc_ts")
+    days = stage(booked.select(*WORKPLACE_KEY, awaited).distinct(), tables.spark)
+    workplaces = days.filter(F.col("enc_ts").isNull()).select(WORKPLACE_KEY)
     planned_until = (last_window(tables, PLANNER) or window).end
     reached = DateRange(max(window.start, planned_until + timedelta(days=1)), window.end)
-    due = union_all([days.filter(falls_in("enc_ts", window)), *stored_on_days(tables, EARLY_BOOKINGS, reached)])
-    workplaces = stage(due.select(WORKPLACE_KEY).distinct())
+    if reached.days():
+        due = union_all([workplaces, *stored_on_days(tables, EARLY_BOOKINGS, reached)])
+        workplaces = stage(due.select(WORKPLACE_KEY).distinct())
 
     scope = Scope.live(tables, settings)
     gaps = stage(scope.gaps_at(workplaces).select(GAP_SCHEMA.names))
@@ -78,5 +82,5 @@ def _plan_batch(batch: MicroBatch) -> list[Change]:
         Proposal(actions, scope).merge(in_planning_order(scope.interfaces)),
         Change.append(MERGED_ACTIONS, actions.select(ACTION_COLUMNS).withColumns(stamps)),
         Change.replace_keys(QUARANTINED_GAPS, workplaces, broken),
-        Change.append(EARLY_BOOKINGS, days.filter(day_of("enc_ts") > window.end), BY_MONTH),
+        Change.append(EARLY_BOOKINGS, days.dropna(subset="enc_ts"), BY_MONTH),
     ]
